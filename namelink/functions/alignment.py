@@ -1,7 +1,7 @@
-"""Longest common subsequences of string pairs, the one measure that Spark has no function for.
+"""Longest common subsequences (LCS) of string pairs, the one measure that Spark has no function for.
 
 ``levenshtein`` is no substitute: it counts a replaced letter as one edit, where these scores
-count two. Both functions here rest on seaweed combing (Tiskin, "Semi-local string comparison",
+count two. Both measures here rest on seaweed combing (Tiskin, "Semi-local string comparison",
 2008), which aligns one string with every stretch of another in a single pass. It needs only
 element-wise steps, so NumPy runs it for a whole Arrow batch at once, on strings of any length.
 """
@@ -11,9 +11,6 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 # Pairs are combed in groups of about this many characters, which fit the processor's cache.
 _CHARACTERS_PER_GROUP = 1 << 16
@@ -21,65 +18,61 @@ _CHARACTERS_PER_GROUP = 1 << 16
 _Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def whole_ratio(a: Column, b: Column) -> Column:
-    """200 * LCS / (sum of both lengths), counted in code points; 100 if both are empty."""
-    return _as_udf(_whole_ratio)(a, b)
+def common_length(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """The length of each pair's LCS."""
+    return _measure_unequal(a, b, lambda origins, *_: (origins < 0).sum(axis=0), if_equal=lengths(a))
 
 
-def window_ratio(a: Column, b: Column) -> Column:
-    """The best ratio of the shorter string against the stretch of the longer one that it covers.
+def best_window_ratio(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """The best 200 * LCS / (sum of lengths) of the shorter string against the stretch of the longer that it covers.
 
     The shorter string may overhang either end. Strings of equal length try both roles.
     """
-    return _as_udf(_window_ratio)(a, b)
+    ratios = _measure_unequal(a, b, _best_window, if_equal=100.0)
+    tied = lengths(a) == lengths(b)
+    ratios[tied] = np.maximum(ratios[tied], _measure_unequal(b.filter(tied), a.filter(tied), _best_window, 100.0))
+    return ratios
 
 
-def code_points(texts: list[str]) -> np.ndarray:
-    """The code points of all texts, back to back."""
-    return np.frombuffer("".join(texts).encode("utf-32-le"), np.int32)
+def lengths(texts: pa.Array) -> np.ndarray:
+    """The number of code points in each text."""
+    return pc.utf8_length(texts).to_numpy()
 
 
-def _as_udf(function: Callable[[pa.Array, pa.Array], pa.Array]) -> Callable[..., Column]:
-    # Without the marker, a filter on the result would make Spark evaluate the function twice.
-    return F.arrow_udf(function, DoubleType()).asNondeterministic()
+def code_points(texts: pa.Array | pa.ChunkedArray, separator: str = "") -> np.ndarray:
+    """The code points of all texts, one after the other."""
+    return np.frombuffer(separator.join(texts.to_numpy(zero_copy_only=False)).encode("utf-32-le"), np.int32)
 
 
-def _whole_ratio(a: pa.Array, b: pa.Array) -> pa.Array:
-    return _measure_pairs(a, b, _whole)
+def _measure_unequal(a: pa.Array, b: pa.Array, measure: _Measure, if_equal: np.ndarray | float) -> np.ndarray:
+    """Comb the unequal pairs in groups of similar lengths, and apply ``measure`` to each group."""
+    result = np.full(len(a), if_equal, float)
+    texts = pa.concat_arrays([a, b])
+    codes, length = code_points(texts), lengths(texts)
+    codes = codes.astype(np.int16) if codes.max(initial=0) <= np.iinfo(np.int16).max else codes
+    start = length.cumsum() - length
 
-
-def _window_ratio(a: pa.Array, b: pa.Array) -> pa.Array:
-    equally_long = pc.if_else(pc.equal(pc.utf8_length(a), pc.utf8_length(b)), a, None)
-    return pc.max_element_wise(_measure_pairs(a, b, _best_window), _measure_pairs(b, equally_long, _best_window))
-
-
-def _measure_pairs(a: pa.Array, b: pa.Array, measure: _Measure) -> pa.Array:
-    """Comb the unequal pairs in groups of similar lengths. Equal strings get 100, nulls null."""
-    unequal = pc.not_equal(a, b)
-    in_order = pc.less_equal(pc.utf8_length(a), pc.utf8_length(b))
-    shorter = pc.if_else(in_order, a, b).filter(unequal)
-    longer = pc.if_else(in_order, b, a).filter(unequal)
-    short, long = pc.utf8_length(shorter).to_numpy(), pc.utf8_length(longer).to_numpy()
-    shape = np.ceil(2 * np.log2(long + 8)) * 64 + np.floor(np.log2((long + 16) / (short + 16)))
-
-    measured = np.empty(len(shorter))
+    pairs = np.flatnonzero(pc.not_equal(a, b))
+    a_is_longer = length[pairs] > length[pairs + len(a)]
+    shorter, longer = pairs + len(a) * a_is_longer, pairs + len(a) * ~a_is_longer
+    short, long = length[shorter], length[longer]
+    shape = 64 * np.ceil(2 * np.log2(long + 8)) + np.floor(np.log2((long + 16) / (short + 16)))
     for value in np.unique(shape):
         alike = np.flatnonzero(shape == value)
         groups = min(len(alike), long[alike].sum() // _CHARACTERS_PER_GROUP + 1)
-        for rows in np.array_split(alike[np.argsort(long[alike])], groups):
-            origins = _comb(_grid(shorter.take(rows), -1), _grid(longer.take(rows), -2))
-            measured[rows] = measure(origins, short[rows], long[rows])
-    return pc.replace_with_mask(pa.array(np.full(len(a), 100.0)), unequal, pa.array(measured))
+        for rows in np.array_split(alike[long[alike].argsort()], groups):
+            origins = _comb(
+                _grid(codes, start[shorter[rows]], short[rows], filler=-1),
+                _grid(codes, start[longer[rows]], long[rows], filler=-2),
+            )
+            result[pairs[rows]] = measure(origins, short[rows], long[rows])
+    return result
 
 
-def _grid(texts: pa.Array, filler: int) -> np.ndarray:
-    """One column of code points per text, filled up to the longest with a code no text has."""
-    lengths = pc.utf8_length(texts).to_numpy()
-    codes = code_points(texts.to_pylist())
-    narrow = codes.max(initial=0) <= np.iinfo(np.int16).max
-    grid = np.full((len(texts), max(lengths.max(), 1)), filler, np.int16 if narrow else np.int32)
-    grid[np.arange(grid.shape[1]) < lengths[:, None]] = codes
-    return np.ascontiguousarray(grid.T)
+def _grid(codes: np.ndarray, start: np.ndarray, length: np.ndarray, filler: int) -> np.ndarray:
+    """One column of code points per text, filled up to the longest with a code that matches nothing."""
+    position = np.arange(max(length.max(), 1))[:, None]
+    return np.where(position < length, codes.take(start + position, mode="clip"), filler)
 
 
 def _comb(shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
@@ -103,15 +96,11 @@ def _comb(shorter: np.ndarray, longer: np.ndarray) -> np.ndarray:
     return down.astype(np.int32) - height
 
 
-def _whole(origins: np.ndarray, short: np.ndarray, long: np.ndarray) -> np.ndarray:
-    return 200.0 * (origins < 0).sum(axis=0) / (short + long)
-
-
 def _best_window(origins: np.ndarray, short: np.ndarray, long: np.ndarray) -> np.ndarray:
     """Each position adds 1 to the LCS of a run of window starts; a running sum adds the runs up."""
     (width, pairs), overhang = origins.shape, short.max()
-    starts = np.arange(-overhang, width + 1)[:, None]
-    first_covering = np.arange(1, width + 1)[:, None] - short
+    starts = np.arange(-overhang, width + 1, dtype=np.int32)[:, None]
+    first_covering = starts[overhang + 1 :] - short
     run_begins = np.where(origins < 0, first_covering, np.maximum(first_covering, origins + 1))
     cells = (run_begins + overhang) * pairs + np.arange(pairs)
     begun = np.bincount(cells.ravel(), minlength=len(starts) * pairs).reshape(-1, pairs).cumsum(axis=0)

@@ -1,9 +1,18 @@
-"""Similarity scores of two names, from 0 to 100. All are symmetric, and null if a name is null."""
+"""Similarity scores of two names, from 0 to 100. All are symmetric, and null if a name is null.
 
+They build on the *ratio* of two strings: 200 * LCS / (sum of their lengths), counted in code
+points. Spark splits, sorts and intersects the words; only the alignment runs in Python.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from namelink.functions.alignment import whole_ratio, window_ratio
+from namelink.functions.alignment import best_window_ratio, common_length, lengths
 from namelink.functions.text import ColumnOrName, as_column, has_words, join_sorted, words
 
 # Shares of the three scores in the blended score.
@@ -21,7 +30,7 @@ WORDLESS_SCORE = 60.0
 
 def token_sort_score(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Similarity regardless of word order: the ratio of the two names with their words sorted."""
-    return whole_ratio(join_sorted(words(a)), join_sorted(words(b)))
+    return _aligned(_ratio, *_sorted_forms(a, b))
 
 
 def token_set_score(a: ColumnOrName, b: ColumnOrName) -> Column:
@@ -31,29 +40,39 @@ def token_set_score(a: ColumnOrName, b: ColumnOrName) -> Column:
     ratio between the two and the ratio between the shared words and the shorter of them, so a
     name whose words all occur in the other scores 100. A name without words scores 0.
     """
-    words_a, words_b = words(a), words(b)
-    shared = F.sort_array(F.array_intersect(words_a, words_b))
-    form_a = F.concat_ws(" ", shared, F.sort_array(F.array_except(words_a, words_b)))
-    form_b = F.concat_ws(" ", shared, F.sort_array(F.array_except(words_b, words_a)))
-    shared_length = F.length(F.concat_ws(" ", shared))
-    containment = F.try_divide(200.0 * shared_length, shared_length + F.least(F.length(form_a), F.length(form_b)))
-    both_have_words = has_words(a).cast("int") * has_words(b).cast("int")
-    return both_have_words * F.greatest(whole_ratio(form_a, form_b), containment)
+    return _aligned(_set_ratio, *_word_sets(a, b))
 
 
 def partial_score(a: ColumnOrName, b: ColumnOrName) -> Column:
     """How well the shorter name fits somewhere in the longer; 100 if it occurs there."""
-    return window_ratio(as_column(a), as_column(b))
+    return _aligned(best_window_ratio, a, b)
 
 
-def blend(sort_score: Column, set_score: Column, fit_score: Column) -> Column:
-    """Weigh the three scores into one."""
-    return F.round(SORT_WEIGHT * sort_score + SET_WEIGHT * set_score + PARTIAL_WEIGHT * fit_score, SCORE_DECIMALS)
+def weighted_score(a: ColumnOrName, b: ColumnOrName, floor: float = 0) -> Column:
+    """The blended score that all matching ranks by.
+
+    Work on a pair stops as soon as it cannot reach ``floor``; it then gets some score below that.
+    """
 
+    def blended(*texts: pa.Array) -> np.ndarray:
+        parts = (
+            (SORT_WEIGHT, _ratio, texts[:2]),
+            (SET_WEIGHT, _set_ratio, texts[2:5]),
+            (PARTIAL_WEIGHT, best_window_ratio, texts[5:]),
+        )
+        total, to_come = np.zeros(len(texts[0])), 100.0
+        for weight, measure, inputs in parts:
+            hopeful = total + to_come >= floor - ROUNDING_SLACK
+            total[hopeful] += weight * measure(*[text.filter(hopeful) for text in inputs])
+            to_come -= 100 * weight
+        return total
 
-def weighted_score(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """The blended score that all matching ranks by."""
-    return blend(token_sort_score(a, b), token_set_score(a, b), partial_score(a, b))
+    return F.round(_aligned(blended, *_sorted_forms(a, b), *_word_sets(a, b), a, b), SCORE_DECIMALS)
+
+
+def blend(sort_score: Column, set_score: Column, fit_score: Column) -> Column:
+    """The blended score from its three parts."""
+    return F.round(SORT_WEIGHT * sort_score + SET_WEIGHT * set_score + PARTIAL_WEIGHT * fit_score, SCORE_DECIMALS)
 
 
 def self_score(name: ColumnOrName) -> Column:
@@ -66,11 +85,41 @@ def score_band(score: ColumnOrName, width: int = 5) -> Column:
     return (F.floor(as_column(score) / width) * width).cast("int")
 
 
-def least_sort_score(threshold: float) -> float:
-    """The sort score that a pair needs to reach ``threshold`` if both other scores are perfect."""
-    return (threshold - ROUNDING_SLACK - 100 * (SET_WEIGHT + PARTIAL_WEIGHT)) / SORT_WEIGHT
+def least_word_score(threshold: float) -> float:
+    """What the mean of a pair's sort and set scores must be for it to reach ``threshold``."""
+    return max(threshold - ROUNDING_SLACK - 100 * PARTIAL_WEIGHT, 0) / (SORT_WEIGHT + SET_WEIGHT)
+
 
+def _sorted_forms(a: ColumnOrName, b: ColumnOrName) -> list[Column]:
+    return [join_sorted(words(a)), join_sorted(words(b))]
 
-def least_word_score(threshold: float) -> float:
-    """What the better of a pair's sort and set scores must be for it to reach ``threshold``."""
-    return (threshold - ROUNDING_SLACK - 100 * PARTIAL_WEIGHT) / (SORT_WEIGHT + SET_WEIGHT)
+
+def _word_sets(a: ColumnOrName, b: ColumnOrName) -> list[Column]:
+    """The words in both names, those only in ``a`` and those only in ``b``."""
+    a, b = words(a), words(b)
+    return [join_sorted(part) for part in (F.array_intersect(a, b), F.array_except(a, b), F.array_except(b, a))]
+
+
+def _ratio(a: pa.Array, b: pa.Array) -> np.ndarray:
+    total = lengths(a) + lengths(b)
+    return np.where(total > 0, 200 * common_length(a, b) / np.maximum(total, 1), 100.0)
+
+
+def _set_ratio(shared: pa.Array, only_a: pa.Array, only_b: pa.Array) -> np.ndarray:
+    """The shared words and the space after them align with themselves, so only the rest needs aligning."""
+    both, own_a, own_b = lengths(shared), lengths(only_a), lengths(only_b)
+    lead, least_own = both + (both > 0), np.minimum(own_a, own_b)
+    aligned = 200 * (lead + common_length(only_a, only_b)) / np.maximum(2 * lead + own_a + own_b, 1)
+    contained = 200 * both / np.maximum(both + lead + least_own, 1)
+    return np.where(least_own > 0, np.maximum(aligned, contained), 100.0 * (both > 0))
+
+
+def _aligned(measure: Callable[..., np.ndarray], *texts: ColumnOrName) -> Column:
+    """Apply ``measure`` to Arrow batches of the text columns."""
+
+    def align(*batches: pa.Array) -> pa.Array:
+        any_null = np.any([batch.is_null() for batch in batches], axis=0)
+        return pa.array(measure(*[batch.fill_null("") for batch in batches]), mask=any_null)
+
+    # Without the marker, a filter on the result would make Spark evaluate the function twice.
+    return F.arrow_udf(align, DoubleType()).asNondeterministic()(*texts)

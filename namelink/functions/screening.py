@@ -1,125 +1,127 @@
 """The in-task step of the similarity join: drop the pairs whose sketches rule a match out.
 
-Spark brings together names that share a key. Each comes with a ``level`` and a ``reach``, and
-may pair only with the names of its group whose level lies between its own level and its reach.
-Sorted by level, those are one run of rows. NumPy tests such runs with a single XOR per pair,
-several times faster than a join condition can, and only pairs that may match leave the task.
+Spark brings together the names that share a key. Most pairs among them are no match, and a bit
+count shows that. NumPy takes such counts several times faster than a join condition does, so the
+test runs here and only the pairs that pass it leave the task.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from namelink.functions.scores import ROUNDING_SLACK, least_sort_score, least_word_score
-from namelink.functions.sketches import NO_BIGRAM, count_bits, score_bound, unpack
+from namelink.functions.alignment import code_points
+from namelink.functions.scores import ROUNDING_SLACK, least_word_score
+from namelink.functions.sketches import Sketches, mix
 
 _PROBES_PER_STEP = 48
 _PAIRS_PER_STEP = 8192
 
+_RowPairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
-@dataclass
-class _Members:
-    """The rows of one side of a join, sorted by group and level."""
 
-    ids: np.ndarray
-    keys: np.ndarray
-    sketches: np.ndarray
-    # Group and level in one sortable number, and likewise group and reach.
+class _Entries(NamedTuple):
+    """Rows listed in order of ``place``, which has a key in its high half and a level in its low half."""
+
     place: np.ndarray
-    reach: np.ndarray
-    # A pair differs in at most the sum of its two slacks in letters.
-    slack: np.ndarray
-    # The bigrams that a row shares with any partner of its level or above.
-    needed: np.ndarray
-
-
-def covered_share(threshold: float) -> float:
-    """How much of a name its shared words must cover if they alone are to carry the set score."""
-    score = max(least_word_score(threshold), 0.0)
-    return score / (200 - score)
-
-
-def screen(rows: pa.Table, threshold: float, two_sided: bool) -> Iterator[pa.RecordBatch]:
-    """The ``id_a, id_b`` of the rows that may match: across ``is_right`` if two-sided, else among all."""
-    rows = rows.append_column("number", rows["group"].combine_chunks().dictionary_encode().indices)
-    left = _members(rows.filter(pc.invert(rows["is_right"])), threshold)
-    if not two_sided:
-        for a, b in _plausible(left, left, np.arange(len(left.ids)) + 1, threshold):
-            yield pa.record_batch({"id_a": a, "id_b": b})
-        return
-    right = _members(rows.filter(rows["is_right"]), threshold)
-    for a, b in _plausible(left, right, right.place.searchsorted(left.place, "left"), threshold):
-        yield pa.record_batch({"id_a": a, "id_b": b})
-    for b, a in _plausible(right, left, left.place.searchsorted(right.place, "right"), threshold):
-        yield pa.record_batch({"id_a": a, "id_b": b})
-
-
-def _members(rows: pa.Table, threshold: float) -> _Members:
-    rows = rows.sort_by([("number", "ascending"), ("level", "ascending"), ("reach", "ascending")])
-    keys, sketches = rows["key"].to_numpy(), unpack(rows["sketch"])
-    group = rows["number"].to_numpy().astype(np.int64) << 32
-    by_spelling = keys >= 0
-    aligned = np.where(
-        by_spelling,
-        least_word_score(threshold) / 100 * sketches["set_length"],
-        least_sort_score(threshold) / 100 * sketches["sort_length"],
-    )
-    return _Members(
-        ids=rows["id"].to_numpy(),
-        keys=keys,
-        sketches=sketches,
-        place=group + rows["level"].to_numpy(),
-        reach=group + rows["reach"].to_numpy(),
-        slack=np.minimum(np.round(sketches["length"] - aligned + 0.01), 64).astype(np.uint8),
-        needed=np.where(by_spelling, sketches["needed"], covered_share(threshold) * sketches["set_length"] + 1),
+    row: np.ndarray
+    has_gap: np.ndarray
+
+    @classmethod
+    def of(cls, key: np.ndarray, level: np.ndarray, row: np.ndarray, has_gap: np.ndarray) -> "_Entries":
+        place = pd.factorize(key)[0] << 32 | level
+        return cls(place, row, has_gap).pick(place.argsort())
+
+    def pick(self, which: np.ndarray) -> "_Entries":
+        return _Entries(*(column[which] for column in self))
+
+
+def screen(rows: pa.Table, threshold: float, anchor_length: int, two_sided: bool) -> Iterator[pa.RecordBatch]:
+    """The ``id_a, id_b`` of the rows that may match: across ``is_right`` if two-sided, else among all.
+
+    Rows have a ``group``, an ``id``, a ``sketch`` and a ``window``. Those without a window are
+    compared with all of their group, and the others with those whose windows agree.
+    """
+    sketches, groups = Sketches(rows["sketch"]), rows["group"].to_numpy()
+    ids, is_right = rows["id"].to_numpy(), rows["is_right"].to_numpy()
+    has_window = rows["window"].is_valid().to_numpy()
+
+    # Names spelt alike share r/2 of their summed lengths in letters. For any match, the tangent to the
+    # set score gives the weaker rule that the shorter name counts for 2r/3 and the longer for (2r - 1)/3.
+    r = least_word_score(threshold) / 100
+    for entries, shares in (
+        (_by_window(rows["window"].drop_null(), groups, np.flatnonzero(has_window), anchor_length), (r / 2, r / 2)),
+        (_by_length(sketches, groups, np.flatnonzero(~has_window)), (2 * r / 3, (2 * r - 1) / 3)),
+    ):
+        sides = [entries.pick(is_right[entries.row] == side) for side in (False, True)] if two_sided else [entries]
+        for own, other in zip(sides, reversed(sides)):
+            for probes, targets in ((own.pick(~own.has_gap), other), (own.pick(own.has_gap), other.pick(~other.has_gap))):
+                for a, b in _sharing_letters(probes, targets, sketches, *shares):
+                    a, b = _within_bound(a, b, sketches, threshold)
+                    swap = is_right[a]
+                    yield pa.record_batch({"id_a": ids[np.where(swap, b, a)], "id_b": ids[np.where(swap, a, b)]})
+
+
+def _by_length(sketches: Sketches, groups: np.ndarray, rows: np.ndarray) -> _Entries:
+    """List each row under its group, shorter names first."""
+    rows = rows[sketches.set_length[rows].argsort()]
+    return _Entries.of(groups[rows], np.arange(len(rows)), rows, np.zeros(len(rows), bool))
+
+
+def _by_window(windows: pa.ChunkedArray, groups: np.ndarray, rows: np.ndarray, anchor_length: int) -> _Entries:
+    """List each row under every way to leave out one character after the anchor; the last leaves no gap.
+
+    The level is the character before the anchor. Names that agree there too will meet one
+    position earlier, so the many names with a common word meet only where that word begins.
+    """
+    if not len(rows):
+        return _Entries(rows, rows, np.zeros(0, bool))
+    codes = code_points(windows).reshape(len(rows), -1).T
+    before, tail = codes[0], codes[1 + anchor_length :].astype(np.uint64)
+    keys = np.tile(groups[rows].astype(np.uint64), (len(tail), 1))
+    left_out = np.arange(len(tail))
+    for position in range(len(tail) - 1):
+        keys = mix(keys) + tail[position + (position >= left_out)]
+    has_gap = np.repeat(left_out < len(tail) - 1, len(rows))
+    return _Entries.of(keys.ravel(), np.tile(before, len(tail)), np.tile(rows, len(tail)), has_gap)
+
+
+def _sharing_letters(
+    probes: _Entries, targets: _Entries, sketches: Sketches, probe_share: float, target_share: float
+) -> _RowPairs:
+    """Pair each probe with the targets of its key at higher levels that have enough of its letters."""
+    first = targets.place.searchsorted(probes.place, "right")
+    stop = targets.place.searchsorted(probes.place | 0xFFFFFFFF, "right")
+    active = np.flatnonzero(first < stop)
+    (letters,), hidden = sketches.folded_letters
+    probe_letters, target_letters = letters[probes.row], letters[targets.row]
+    probe_needs, target_needs = (
+        (share * sketches.set_length[side.row] - hidden[side.row] / 2 - 0.01).astype(np.float32)
+        for share, side in ((probe_share, probes), (target_share, targets))
     )
 
-
-def _plausible(
-    probes: _Members, targets: _Members, first: np.ndarray, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids of the pairs that pass the letter test, the bigram count and the bound on the score."""
-    for probe, target in _close_in_letters(probes, targets, first):
-        a, b = probes.sketches, targets.sketches
-        in_both = a["bigrams"][probe] & b["bigrams"][target]
-        shared = count_bits(in_both) + np.minimum(a["hidden_bigrams"][probe], b["hidden_bigrams"][target])
-        enough = shared >= probes.needed[probe]
-        probe, target, in_both, shared = probe[enough], target[enough], in_both[enough], shared[enough]
-
-        # Names spelt alike meet under many bigrams. Only the rarest of them reports the pair.
-        key = probes.keys[probe]
-        keep = (key < 0) | (key == _lowest_slot(in_both))
-        keep &= score_bound(a.take(probe), b.take(target), shared) >= threshold - ROUNDING_SLACK
-        yield probes.ids[probe[keep]], targets.ids[target[keep]]
-
-
-def _close_in_letters(
-    probes: _Members, targets: _Members, first: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the pairs within reach whose letters differ by no more than their slack."""
-    stop = targets.place.searchsorted(probes.reach, "right")
-    active = np.flatnonzero(first < stop)
-    own_letters, letters = probes.sketches["letters"], targets.sketches["letters"].copy()
     found, pending = [], 0
     for begin in range(0, len(active), _PROBES_PER_STEP):
         step = active[begin : begin + _PROBES_PER_STEP]
-        low, high = first[step[0]], stop[step].max()
-        allowed = probes.slack[step, None] + targets.slack[low:high]
-        hits = np.flatnonzero(np.bitwise_count(own_letters[step, None] ^ letters[low:high]) <= allowed)
-        row = hits // (high - low)
-        found.append((step[row], low + hits - row * (high - low)))
-        pending += len(hits)
+        span = slice(first[step[0]], stop[step[-1]])
+        shared = np.bitwise_count(probe_letters[step, None] & target_letters[span])
+        hits = np.flatnonzero(shared - probe_needs[step, None] >= target_needs[span])
+        probe, target = step[hits // shared.shape[1]], span.start + hits % shared.shape[1]
+        in_range = (first[probe] <= target) & (target < stop[probe])
+        found.append((probes.row[probe[in_range]], targets.row[target[in_range]]))
+        pending += in_range.sum()
         if pending >= _PAIRS_PER_STEP or step[-1] == active[-1]:
-            probe, target = (np.concatenate(side) for side in zip(*found))
-            within_reach = (first[probe] <= target) & (target < stop[probe])
-            yield probe[within_reach], target[within_reach]
+            yield tuple(np.concatenate(side) for side in zip(*found))
             found, pending = [], 0
 
 
-def _lowest_slot(bit_sets: np.ndarray) -> np.ndarray:
-    index = (bit_sets != 0).argmax(axis=1)
-    word = bit_sets[np.arange(len(bit_sets)), index]
-    return np.where(word == 0, NO_BIGRAM, 64 * index + np.bitwise_count(~word & (word - np.uint64(1))))
+def _within_bound(a: np.ndarray, b: np.ndarray, sketches: Sketches, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keep the pairs whose score may reach ``threshold``, trying the cheap bigram count first."""
+    r, length_a, length_b = least_word_score(threshold) / 100, sketches.set_length[a], sketches.set_length[b]
+    needed = np.minimum((1.5 * r - 1) * (length_a + length_b), r / (2 - r) * np.minimum(length_a, length_b)) + 1
+    enough = sketches.bigrams.shared(a, b) >= needed
+    a, b = a[enough], b[enough]
+    possible = sketches.score_bound(a, b) >= threshold - ROUNDING_SLACK
+    return a[possible], b[possible]

@@ -1,168 +1,122 @@
-"""Fixed-size sketches of names, and the upper bounds on scores that follow from them.
+"""Fixed-size sketches of names, and the upper bound on a pair's score that follows from them.
 
 Every score is a common subsequence of two strings made of the names' words. Two strings of
 lengths ``m`` and ``n`` with a common subsequence of ``c`` characters share ``c`` characters and,
 once padded with a space at both ends, at least ``3c + 1 - m - n`` bigrams (Gravano et al., VLDB
-2001). Neither count depends on word order. A sketch holds a name's characters and bigrams as bit
-sets, with repeats as further members. Sharing a bit can only make two names look more alike, so
-a bound that rejects a pair is always right.
+2001). Neither count depends on word order.
+
+A sketch holds a name's letters, bigrams and words as hashed bit sets. Members that fall on one
+bit can only make two names look more alike, so a bound that rules a pair out is always right.
 """
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from namelink.functions.alignment import code_points
-from namelink.functions.scores import PARTIAL_WEIGHT, ROUNDING_SLACK, SET_WEIGHT, SORT_WEIGHT, WORDLESS_SCORE
-from namelink.functions.text import distinct_words, words
-
-# Bigrams map to slots, rare ones first: all rare bigrams are hashed into the low slots, each common
-# bigram has a slot of its own, and the last slot stands for "no bigram at all".
-SLOTS = 1024
-HASHED_SLOTS = 255
-COMMON_BIGRAMS = 768
-NO_BIGRAM = SLOTS - 1
-
-SKETCH = np.dtype(
-    [
-        ("bigrams", np.uint64, SLOTS // 64),
-        ("letters", np.uint64),
-        # How many members each bit set fails to show, because they fell on a bit already set.
-        ("hidden_bigrams", np.int32),
-        ("hidden_letters", np.int32),
-        # Lengths of the name as it is, with single spaces, and without repeated words.
-        ("length", np.int32),
-        ("sort_length", np.int32),
-        ("set_length", np.int32),
-        ("needed", np.int32),
-    ]
-)
+from namelink.functions.scores import PARTIAL_WEIGHT, SET_WEIGHT, SORT_WEIGHT, WORDLESS_SCORE
+from namelink.functions.text import ColumnOrName, distinct_words
 
-_CODE_BITS = 21
+# The lengths are those of the name as it is, and of its distinct words joined by single spaces.
+_SKETCH = np.dtype(
+    [("letters", "<u8", (2,)), ("bigrams", "<u8", (4,)), ("words", "<u8", (2,)), ("length", "<i4"), ("set_length", "<i4")]
+)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def bigrams(name: Column) -> Column:
-    """All runs of two characters in the name, padded with a space at both ends."""
-    return F.regexp_extract_all(F.concat(F.lit(" "), name, F.lit(" ")), F.lit("(?s)(?=(..))."), 1)
-
-
-def sketch_name(name: Column, threshold: float, common_bigrams: Sequence[str]) -> Column:
-    """A struct of the name's ``sketch``, its bigram ``slots`` in rising order and ``needed``.
-
-    ``needed`` is the number of bigrams that it shares with any name that reaches ``threshold``
-    through its spelling. ``common_bigrams`` lists the most frequent first; it affects only speed.
-    """
-    common = pd.Index([ord(first) << _CODE_BITS | ord(second) for first, second in common_bigrams], dtype="int64")
-
-    @F.arrow_udf("sketch binary, slots array<int>, needed int")
-    def sketch(names: pa.Array, sort_lengths: pa.Array, set_lengths: pa.Array) -> pa.Array:
-        texts = names.to_pylist()
-        bigram_bits, letter_bits = _bit_sets(texts, common)
-        sketches = np.zeros(len(texts), SKETCH)
-        sketches["length"] = [len(text) for text in texts]
-        sketches["sort_length"], sketches["set_length"] = sort_lengths, set_lengths
-        sketches["bigrams"] = np.packbits(bigram_bits, axis=1, bitorder="little").view(np.uint64)
-        sketches["letters"] = np.packbits(letter_bits).view(np.uint64)
-        sketches["hidden_bigrams"] = sketches["length"] + 1 - count_bits(sketches["bigrams"])
-        sketches["hidden_letters"] = sketches["length"] - np.bitwise_count(sketches["letters"])
-        both_forms = np.stack([sketches["sort_length"], sketches["set_length"]])
-        sketches["needed"] = needed_bigrams(both_forms, threshold).min(axis=0)
-
-        offsets = np.append(0, count_bits(sketches["bigrams"]).cumsum())
-        slots = pa.ListArray.from_arrays(offsets, pa.array(np.flatnonzero(bigram_bits) % SLOTS, pa.int32()))
-        packed = pa.Array.from_buffers(pa.binary(SKETCH.itemsize), len(texts), [None, pa.py_buffer(sketches.tobytes())])
-        return pa.StructArray.from_arrays(
-            [packed.cast(pa.binary()), slots, pa.array(sketches["needed"])], ["sketch", "slots", "needed"]
-        )
-
-    lengths = [F.length(F.array_join(form, " ")) for form in (words(name), distinct_words(name))]
-    return sketch.asNondeterministic()(name, *lengths)
-
-
-def unpack(column: pa.ChunkedArray) -> np.ndarray:
-    """A column of sketches as a NumPy record array."""
-    packed = column.cast(pa.binary(SKETCH.itemsize)).combine_chunks()
-    return np.frombuffer(packed.buffers()[1], SKETCH, len(packed), packed.offset * SKETCH.itemsize)
-
-
-def count_bits(bit_sets: np.ndarray) -> np.ndarray:
-    """The number of set bits in each row."""
-    return np.bitwise_count(bit_sets).sum(axis=1, dtype=np.int32)
-
-
-def needed_bigrams(lengths: np.ndarray, threshold: float) -> np.ndarray:
-    """The fewest shared bigrams with which a string of each length can reach ``threshold``.
-
-    This covers the pairs whose set score comes from an alignment or is at most their sort score.
-    It searches all partner lengths; beyond three times as long, no pair scores above 60.
-    """
-    distinct, positions = np.unique(np.maximum(lengths, 1), return_inverse=True)
-    first_partner = np.append(0, (3 * distinct).cumsum()[:-1])
-    owner = np.repeat(np.arange(len(distinct)), 3 * distinct)
-    own, partner = distinct[owner], np.arange(len(owner)) - first_partner[owner] + 1
-    shorter = np.minimum(own, partner)
-    low, high = np.zeros_like(distinct), distinct + 1
-    while (low < high).any():
-        shared = (low + high) // 2
-        bound = (SORT_WEIGHT + SET_WEIGHT) * _ratio_bound(shared[owner], shorter, own, partner)
-        bound += PARTIAL_WEIGHT * _window_bound(shared[owner], shorter, shorter)
-        enough = np.maximum.reduceat(bound, first_partner) >= threshold - ROUNDING_SLACK
-        low, high = np.where(enough, low, shared + 1), np.where(enough, shared, high)
-    return np.where(lengths > 0, high[positions], 0)
-
-
-def score_bound(a: np.ndarray, b: np.ndarray, shared_bigrams: np.ndarray) -> np.ndarray:
-    """The most that each pair of sketched names can score."""
-    letters = np.bitwise_count(a["letters"] & b["letters"]) + np.minimum(a["hidden_letters"], b["hidden_letters"])
-    shorter_set = np.minimum(a["set_length"], b["set_length"])
-    shared_words = np.clip(shared_bigrams - 1, 0, np.minimum(letters, shorter_set))
-    containment = 200.0 * shared_words / np.maximum(shared_words + shorter_set, 1)
-    bound = (
-        SORT_WEIGHT * _ratio_bound(shared_bigrams, letters, a["sort_length"], b["sort_length"])
-        + SET_WEIGHT * np.maximum(_ratio_bound(shared_bigrams, letters, a["set_length"], b["set_length"]), containment)
-        + PARTIAL_WEIGHT * _window_bound(shared_bigrams, letters, np.minimum(a["length"], b["length"]))
-    )
-    return np.where(shorter_set > 0, bound, WORDLESS_SCORE)
-
-
-def _ratio_bound(shared_bigrams: np.ndarray, letters: np.ndarray, m: np.ndarray, n: np.ndarray) -> np.ndarray:
-    common = np.minimum(np.minimum(letters, np.minimum(m, n)), (shared_bigrams - 1 + m + n) // 3)
-    return 200.0 * common / np.maximum(m + n, 1)
-
-
-def _window_bound(shared_bigrams: np.ndarray, letters: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """For given counts, the best case is an overhang in which every covered character matches."""
-    covered = np.minimum(letters, (shared_bigrams + 1 + shorter) / 2)
-    return 200.0 * covered / np.maximum(shorter + covered, 1)
-
-
-def _bit_sets(texts: list[str], common: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """One row of bigram bits and one of letter bits per text."""
-    codes = code_points([" ", " ".join(texts), " "]).astype(np.int64)
-    owner = np.repeat(np.arange(len(texts)), [len(text) + 1 for text in texts])
-
-    row, bigram, repeat = _number_repeats(owner, codes[:-1] << _CODE_BITS | codes[1:])
-    rank = common.get_indexer(bigram)
-    hashed = ((bigram.astype(np.uint64) * _GOLDEN_RATIO >> 32).astype(np.int64) + 97 * repeat) % HASHED_SLOTS
-    bigram_bits = np.zeros((len(texts), SLOTS), bool)
-    bigram_bits[row, np.where((rank >= 0) & (repeat == 0), NO_BIGRAM - 1 - rank, hashed)] = True
+class BitSets(NamedTuple):
+    """One bit set per column of ``bits``, and how many members each hides behind a bit already set."""
+
+    bits: np.ndarray
+    hidden: np.ndarray
+
+    def shared(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The most members that the sets numbered ``a`` and ``b`` can have in common."""
+        in_both = (np.bitwise_count(word.take(a) & word.take(b)) for word in self.bits)
+        return sum(in_both, np.minimum(self.hidden.take(a), self.hidden.take(b)))
+
+
+class Sketches:
+    """A column of sketches, laid out for comparing many pairs of rows at once."""
+
+    def __init__(self, column: pa.ChunkedArray):
+        packed = column.cast(pa.binary(_SKETCH.itemsize)).combine_chunks()
+        fields = np.frombuffer(packed.buffers()[1], _SKETCH, len(packed), packed.offset * _SKETCH.itemsize)
+        self.length, self.set_length = fields["length"].copy(), fields["set_length"].copy()
+        self.letters = _bit_sets(fields["letters"], self.length)
+        self.folded_letters = _bit_sets(fields["letters"][:, :1] | fields["letters"][:, 1:], self.length)
+        self.bigrams = _bit_sets(fields["bigrams"], self.length + 1)
+        self.words = _bit_sets(fields["words"], self.set_length + 1)
+
+    def score_bound(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The most that the names in rows ``a`` and ``b`` can score."""
+        letters, bigrams = self.letters.shared(a, b), self.bigrams.shared(a, b)
+        shorter, total = np.minimum(self.length[a], self.length[b]), self.length[a] + self.length[b]
+        set_a, set_b = self.set_length[a], self.set_length[b]
+        shorter_set, set_total = np.minimum(set_a, set_b), np.maximum(set_a + set_b, 1)
+
+        sort = 200 * np.minimum(letters, (bigrams - 1 + total) // 3) / set_total
+        aligned = 200 * np.minimum(np.minimum(letters, shorter_set), (bigrams - 1 + set_total) // 3) / set_total
+        shared_words = np.clip(np.minimum(self.words.shared(a, b), bigrams) - 1, 0, letters)
+        contained = 200 * shared_words / np.maximum(shared_words + shorter_set, 1)
+        # For given counts, the best window is an overhang in which every covered character matches.
+        covered = np.minimum(letters, (bigrams + 1 + shorter) / 2)
+        partial = 200 * covered / np.maximum(shorter + covered, 1)
+
+        bound = SORT_WEIGHT * sort + SET_WEIGHT * np.maximum(aligned, contained) + PARTIAL_WEIGHT * partial
+        return np.where(shorter_set > 0, bound, WORDLESS_SCORE)
+
+
+def sketch_name(name: ColumnOrName) -> Column:
+    """The name's sketch, as bytes that :class:`Sketches` reads."""
+    return F.arrow_udf(_sketch, BinaryType())(name, distinct_words(name))
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble whole numbers into well-spread 64-bit hashes."""
+    spread = values.astype(np.uint64) * _GOLDEN_RATIO
+    spread = (spread ^ (spread >> 32)) * _GOLDEN_RATIO
+    return spread ^ (spread >> 32)
+
 
+def _sketch(names: pa.Array, word_lists: pa.Array) -> pa.Array:
+    sketches = np.zeros(len(names), _SKETCH)
+    sketches["length"] = pc.utf8_length(names)
+    codes = np.pad(code_points(names, " "), 1, constant_values=ord(" ")).astype(np.int64)
+    owner = np.repeat(np.arange(len(names)), sketches["length"] + 1)
+    _add_members(sketches["bigrams"], owner, mix(codes[:-1] << 32 | codes[1:]))
     # The space moves next to "a", so that it and the Latin alphabet fill 27 bits without a clash.
-    in_text = np.diff(owner, append=len(texts)) == 0
-    row, letter, repeat = _number_repeats(owner[in_text], codes[1:][in_text])
-    letter_bits = np.zeros((len(texts), 64), bool)
-    letter_bits[row, (np.where(letter == ord(" "), ord("a") - 1, letter) + 27 * repeat) % 64] = True
-    return bigram_bits, letter_bits
-
-
-def _number_repeats(owner: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort each owner's values, and number the equal ones from 0."""
-    order = np.argsort(owner * len(values) + pd.factorize(values)[0])
-    values, position = values[order], np.arange(len(values))
-    is_first = (np.diff(values, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0)
-    return owner, values, position - np.maximum.accumulate(position * is_first)
+    letters = np.where(codes[1:] == ord(" "), ord("a") - 1, codes[1:])
+    in_name = np.diff(owner, append=len(names)) == 0
+    _add_members(sketches["letters"], owner[in_name], letters[in_name])
+
+    # A word counts once for each of its characters and once for its space.
+    words = word_lists.flatten()
+    spans = pc.utf8_length(words).to_numpy() + 1
+    owner = np.repeat(word_lists.value_parent_indices().to_numpy(), spans)
+    _add_members(sketches["words"], owner, np.repeat(pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False), spans))
+    sketches["set_length"] = np.maximum(np.bincount(owner, minlength=len(names)) - 1, 0)
+    packed = pa.Array.from_buffers(pa.binary(_SKETCH.itemsize), len(names), [None, pa.py_buffer(sketches.tobytes())])
+    return packed.cast(pa.binary())
+
+
+def _add_members(bit_sets: np.ndarray, owner: np.ndarray, members: np.ndarray) -> None:
+    """Set a bit for each member in its owner's row. Each repeat of a member lands 27 bits further on."""
+    width = 64 * bit_sets.shape[1]
+    cells = np.sort(owner * width + (members.view(np.int64) & (width - 1)))
+    position = np.arange(len(cells))
+    repeat = position - np.maximum.accumulate(position * (np.diff(cells, prepend=-1) != 0))
+    bits = np.zeros(len(bit_sets) * width, bool)
+    bits[owner * width + ((cells + 27 * repeat) & (width - 1))] = True
+    bit_sets[:] = np.packbits(bits).view("<u8").reshape(bit_sets.shape)
+
+
+def _bit_sets(rows: np.ndarray, members: np.ndarray) -> BitSets:
+    bits = np.ascontiguousarray(rows.T)
+    return BitSets(bits, members - np.bitwise_count(bits).sum(axis=0, dtype=np.int32))

@@ -1,66 +1,25 @@
-"""Finding the pairs of names that are worth scoring, without losing a match.
+"""Finding the pairs of names that are worth scoring.
 
-Two names can reach a threshold in two ways, and each has its own join keys.
-
-* They are **spelt alike**, and so share a known number of bigrams. Then they also share one of
-  their rarest few (the prefix filter of Chaudhuri et al., ICDE 2006), and what follows it in
-  either name is enough for the other (the positional filter of Xiao et al., WWW 2008).
-* One is **mostly made of the other's words**. Then they share one of its longer words.
-
-Spark groups the names by those keys and cuts crowded groups into tiles, so that no task gets more
-than a bounded number of rows. Each task screens its groups by the names' sketches.
+Spark groups the names by their join keys and cuts crowded groups into tiles, so that no task gets
+more than a bounded number of rows. Each task then screens its groups by the names' sketches.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namelink.functions.screening import covered_share, screen
-from namelink.functions.sketches import COMMON_BIGRAMS, NO_BIGRAM, bigrams, sketch_name
-from namelink.functions.text import distinct_words
+from namelink.functions.join_keys import window_shape
+from namelink.functions.screening import screen
+from namelink.functions.sketches import sketch_name
 from namelink.session import materialize, task_count
 
 # A group with more names than this on one side is cut into tiles of about this size.
-TILE_SIZE = 20_000
+TILE_SIZE = 30_000
 
-_ROWS_PER_TASK = 200_000
+_ROWS_PER_TASK = 500_000
 _BUCKETS_PER_TASK = 8
-_ANY_LEVEL = 2**31 - 1
-
-# Builds an array of (key, level, reach) from a threshold and the columns name, slots and needed.
-KeyScheme = Callable[[float], Column]
-
-
-def exact_keys(threshold: float) -> Column:
-    """Keys under which every pair that reaches ``threshold`` meets."""
-    return F.concat(bigram_keys(F.col("needed")), word_keys(threshold))
-
-
-def bigram_keys(needed: Column) -> Column:
-    """Keys under which all names that share ``needed`` bigrams meet."""
-    size = F.length("name") + 1
-    slots = F.when(needed > 0, F.col("slots")).otherwise(F.array_append("slots", NO_BIGRAM))
-    return F.transform(F.slice(slots, 1, size - needed + 1), lambda slot, rarer: _key(slot, needed, size - rarer))
-
-
-def word_keys(threshold: float) -> Column:
-    """Keys, all negative, under which a name meets the longer names that hold most of its words."""
-    length = F.col("set_length")
-    least_span = (covered_share(threshold) * length + 1) / F.greatest(F.size("words"), F.lit(1))
-    return F.transform(
-        "words",
-        lambda word: _key(
-            -1 - F.pmod(F.hash(word), F.lit(_ANY_LEVEL)),
-            length,
-            F.when(F.length(word) + 1 >= least_span, _ANY_LEVEL).otherwise(0),
-        ),
-    )
-
-
-def shared_value_keys(values: Column) -> Column:
-    return exact_keys(85)
 
 
 def name_id(block_by: Sequence[str] = ()) -> Column:
@@ -71,38 +30,38 @@ def name_id(block_by: Sequence[str] = ()) -> Column:
 def candidate_pairs(
     left: DataFrame,
     right: DataFrame | None,
+    keys: Column,
     threshold: float,
     block_by: Sequence[str] = (),
-    keys: KeyScheme = exact_keys,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """The distinct ``id_a, id_b`` of names in the same block that may reach ``threshold``.
+    """The distinct ``id_a, id_b`` of names that share a block and one of their ``keys``, and may reach ``threshold``.
 
     Without ``right``, the names of ``left`` pair with each other and ``id_a <= id_b``.
     """
-    self_join = right is None
-    names = left.select(*block_by, "name", F.lit(False).alias("is_right"))
+    spark, self_join = left.sparkSession, right is None
+    names = left.withColumn("is_right", F.lit(False))
     if not self_join:
-        names = names.unionByName(right.select(*block_by, "name", F.lit(True).alias("is_right")))
-    name_count, bigram_count, common_bigrams = _bigram_statistics(names)
-
-    sketched = names.withColumns(
-        {"sketched": sketch_name(F.col("name"), threshold, common_bigrams), "words": distinct_words("name")}
-    ).select("*", "sketched.*", F.length(F.array_join("words", " ")).alias("set_length"))
-    members = sketched.select(
-        *block_by, "is_right", name_id(block_by).alias("id"), "sketch", F.inline(keys(threshold))
-    ).select(F.xxhash64(*block_by, "key").alias("group"), "key", "level", "reach", "is_right", "id", "sketch")
-
+        names = names.unionByName(right.withColumn("is_right", F.lit(True)), allowMissingColumns=True)
+    name_count, characters = names.agg(F.count("*"), F.sum(F.length("name") + 1)).first()
+    names = names.repartition(task_count(spark, characters or 0, _ROWS_PER_TASK), *block_by, "name")
+
+    members = (
+        names.withColumns({"id": name_id(block_by), "sketch": sketch_name("name")})
+        .select(*block_by, "is_right", "id", "sketch", F.inline(keys))
+        .select(F.xxhash64(*block_by, "key").alias("group"), "window", "is_right", "id", "sketch")
+    )
     tiled, added_rows = members.withColumns({"tile_a": F.lit(0), "tile_b": F.lit(0)}), 0
     if name_count > tile_size:
         tiled, added_rows = _tile_crowded_groups(members, self_join, tile_size)
 
+    anchor_length = window_shape(threshold).anchor
+
     def screen_bucket(bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, tile_a, tile_b = bucket
-        yield from screen(pa.Table.from_batches(batches), threshold, two_sided=not self_join or tile_a != tile_b)
+        yield from screen(pa.Table.from_batches(batches), threshold, anchor_length, not self_join or tile_a != tile_b)
 
-    spark = left.sparkSession
-    tasks = task_count(spark, bigram_count + added_rows, _ROWS_PER_TASK)
+    tasks = task_count(spark, (characters or 0) + added_rows, _ROWS_PER_TASK)
     pairs = (
         tiled.withColumn("bucket", F.pmod("group", F.lit(tasks * _BUCKETS_PER_TASK)))
         .repartition(tasks, "bucket", "tile_a", "tile_b")
@@ -111,29 +70,7 @@ def candidate_pairs(
     )
     if self_join:
         pairs = pairs.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
-    return pairs.repartition(task_count(spark, name_count, tile_size), "id_a", "id_b").distinct()
-
-
-def _key(key: Column, level: Column, reach: Column) -> Column:
-    return F.struct(key.alias("key"), level.alias("level"), reach.alias("reach"))
-
-
-def _bigram_statistics(names: DataFrame) -> tuple[int, int, list[str]]:
-    """The number of names, the number of their bigrams, and the commonest bigrams in order."""
-    # Every name also counts under the empty string, which gives the totals in the same pass.
-    counts = (
-        names.select(
-            F.explode(F.array_append(F.array_distinct(bigrams(F.col("name"))), "")).alias("bigram"),
-            (F.length("name") + 1).alias("size"),
-        )
-        .groupBy("bigram")
-        .agg(F.count("*").alias("names"), F.sum("size").alias("size"))
-        .orderBy(F.desc("names"), "bigram")
-        .take(COMMON_BIGRAMS + 1)
-    )
-    if not counts:
-        return 0, 0, []
-    return counts[0]["names"], counts[0]["size"], [row["bigram"] for row in counts[1:]]
+    return pairs.repartition(tasks, "id_a", "id_b").distinct()
 
 
 def _tile_crowded_groups(members: DataFrame, self_join: bool, tile_size: int) -> tuple[DataFrame, int]:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.defaults import THRESHOLD
-from namelink.functions.scores import blend, least_sort_score, partial_score, token_set_score, token_sort_score
-from namelink.operators.candidates import TILE_SIZE, KeyScheme, candidate_pairs, exact_keys, name_id
+from namelink.functions.join_keys import exact_keys
+from namelink.functions.scores import weighted_score
+from namelink.operators.candidates import TILE_SIZE, candidate_pairs, name_id
 from namelink.session import materialize
 
 
@@ -19,12 +20,13 @@ def similar_pairs(
     names: DataFrame,
     threshold: float = THRESHOLD,
     block_by: Sequence[str] = (),
-    keys: KeyScheme = exact_keys,
+    keys: Column | None = None,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Every pair of different names in one block with ``score >= threshold``; ``name_a < name_b``."""
     names = materialize(names)
-    candidates = candidate_pairs(names, None, check_threshold(threshold), block_by, keys, tile_size)
+    keys = exact_keys("name", threshold) if keys is None else keys
+    candidates = candidate_pairs(names, None, keys, check_threshold(threshold), block_by, tile_size)
     a, b = F.col("a"), F.col("b")
     in_order = a["name"] < b["name"]
     pairs = (
@@ -40,27 +42,19 @@ def similar_across(
     right: DataFrame,
     threshold: float = THRESHOLD,
     block_by: Sequence[str] = (),
-    keys: KeyScheme = exact_keys,
+    keys: Column | None = None,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Every ``name_a`` of ``left`` and ``name_b`` of ``right``, equal or not, with ``score >= threshold``."""
     left, right = materialize(left), materialize(right)
-    candidates = candidate_pairs(left, right, check_threshold(threshold), block_by, keys, tile_size)
+    keys = exact_keys("name", threshold) if keys is None else keys
+    candidates = candidate_pairs(left, right, keys, check_threshold(threshold), block_by, tile_size)
     return keep_similar(_flatten(_with_rows(candidates, left, right, block_by), block_by), threshold)
 
 
 def keep_similar(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Add the ``score`` of ``name_a`` and ``name_b``, and keep the pairs that reach ``threshold``.
-
-    The sort score comes first, because it alone rules out most pairs that fall short.
-    """
-    a, b = F.col("name_a"), F.col("name_b")
-    return (
-        pairs.withColumn("score", token_sort_score(a, b))
-        .where(F.col("score") >= least_sort_score(threshold))
-        .withColumn("score", blend(F.col("score"), token_set_score(a, b), partial_score(a, b)))
-        .where(F.col("score") >= threshold)
-    )
+    """Add the ``score`` of ``name_a`` and ``name_b``, and keep the pairs that reach ``threshold``."""
+    return pairs.withColumn("score", weighted_score("name_a", "name_b", threshold)).where(F.col("score") >= threshold)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.defaults import THRESHOLD
+from namelink.functions.join_keys import value_keys
 from namelink.functions.text import ColumnOrName, as_column, distinct_words, words
-from namelink.operators.candidates import shared_value_keys
 from namelink.operators.similarity import similar_pairs
 from namelink.operators.skew import lookup
 from namelink.session import materialize
@@ -66,5 +66,5 @@ def pairs_sharing_rare_word(
 ) -> DataFrame:
     """The similar pairs that share a rare word. It misses the others, but its cost is linear in the names."""
     rare = with_word_counts(materialize(names)).select("name", rare_words("word_counts", frequency_cap).alias("rare"))
-    pairs = similar_pairs(rare, threshold, keys=lambda _: shared_value_keys(F.col("rare")))
+    pairs = similar_pairs(rare, threshold, keys=value_keys(F.col("rare")))
     return pairs.select("name_a", "name_b", "score", F.size(F.array_intersect("rare_a", "rare_b")).alias("rare_tokens"))
