@@ -10,10 +10,15 @@ of three characters, and in the next two if one of them may skip a single charac
 import math
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
+from namelink.functions.alignment import lengths
 from namelink.functions.scores import least_word_score
+from namelink.functions.sketches import bigram_hashes, mix, padded_code_points
 from namelink.functions.text import ColumnOrName, distinct_words, join_sorted, words
 
 # Higher thresholds would allow longer windows, but those would be no more selective.
@@ -54,16 +59,36 @@ def value_keys(values: Column) -> Column:
 def window_keys(name: ColumnOrName, shape: WindowShape) -> Column:
     """One key per position of the sorted name, with and without its repeated words.
 
-    The key is the anchor. The window adds the character before it and the span after it, plus one to skip.
+    The key is the anchor. The window is what surrounds it: the character before, the rest of the
+    span, and one more in case one is skipped.
     """
     width = shape.span + 2
 
-    def windows(ring: Column) -> Column:
+    def stretches(ring: Column) -> Column:
         unrolled = F.rpad(ring, F.length(ring) + (width - 1), ring)
         return F.regexp_extract_all(unrolled, F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
 
     rings = F.array(*[F.concat(join_sorted(form), F.lit(" ")) for form in (words(name), distinct_words(name))])
     return F.transform(
-        F.array_distinct(F.flatten(F.transform(F.array_distinct(rings), windows))),
-        lambda window: F.struct(F.xxhash64(F.substring(window, 2, shape.anchor)).alias("key"), window.alias("window")),
+        F.array_distinct(F.flatten(F.transform(F.array_distinct(rings), stretches))),
+        lambda stretch: F.struct(
+            F.xxhash64(F.substring(stretch, 2, shape.anchor)).alias("key"),
+            F.overlay(stretch, F.lit(""), 2, shape.anchor).alias("window"),
+        ),
     )
+
+
+def min_hash_keys(name: ColumnOrName, bands: int = 24, hashes_per_band: int = 4) -> Column:
+    """Keys under which most similar names meet and hardly any others (Broder, 1997).
+
+    Names that have a share ``s`` of their bigrams in common meet with the chance
+    ``1 - (1 - s ** hashes_per_band) ** bands``.
+    """
+
+    def band_hashes(names: pa.Array) -> pa.Array:
+        bigrams, counts = bigram_hashes(padded_code_points(names)), lengths(names) + 1
+        lowest = [np.minimum.reduceat(mix(bigrams + seed), counts.cumsum() - counts) for seed in range(bands * hashes_per_band)]
+        per_band = np.reshape(lowest, (bands, hashes_per_band, -1)).sum(axis=1)
+        return pa.ListArray.from_arrays(bands * np.arange(len(names) + 1), per_band.T.ravel().view(np.int64))
+
+    return value_keys(F.arrow_udf(band_hashes, ArrayType(LongType()))(name))

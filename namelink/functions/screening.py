@@ -38,11 +38,12 @@ class _Entries(NamedTuple):
         return _Entries(*(column[which] for column in self))
 
 
-def screen(rows: pa.Table, threshold: float, anchor_length: int, two_sided: bool) -> Iterator[pa.RecordBatch]:
+def screen(rows: pa.Table, threshold: float, two_sided: bool) -> Iterator[pa.RecordBatch]:
     """The ``id_a, id_b`` of the rows that may match: across ``is_right`` if two-sided, else among all.
 
     Rows have a ``group``, an ``id``, a ``sketch`` and a ``window``. Those without a window are
-    compared with all of their group, and the others with those whose windows agree.
+    compared with all of their group, and the others with those whose windows agree. The higher a
+    pair's ``promise``, the higher its score is likely to be.
     """
     sketches, groups = Sketches(rows["sketch"]), rows["group"].to_numpy()
     ids, is_right = rows["id"].to_numpy(), rows["is_right"].to_numpy()
@@ -52,16 +53,16 @@ def screen(rows: pa.Table, threshold: float, anchor_length: int, two_sided: bool
     # set score gives the weaker rule that the shorter name counts for 2r/3 and the longer for (2r - 1)/3.
     r = least_word_score(threshold) / 100
     for entries, shares in (
-        (_by_window(rows["window"].drop_null(), groups, np.flatnonzero(has_window), anchor_length), (r / 2, r / 2)),
+        (_by_window(rows["window"].drop_null(), groups, np.flatnonzero(has_window)), (r / 2, r / 2)),
         (_by_length(sketches, groups, np.flatnonzero(~has_window)), (2 * r / 3, (2 * r - 1) / 3)),
     ):
         sides = [entries.pick(is_right[entries.row] == side) for side in (False, True)] if two_sided else [entries]
         for own, other in zip(sides, reversed(sides)):
             for probes, targets in ((own.pick(~own.has_gap), other), (own.pick(own.has_gap), other.pick(~other.has_gap))):
                 for a, b in _sharing_letters(probes, targets, sketches, *shares):
-                    a, b = _within_bound(a, b, sketches, threshold)
-                    swap = is_right[a]
-                    yield pa.record_batch({"id_a": ids[np.where(swap, b, a)], "id_b": ids[np.where(swap, a, b)]})
+                    a, b, promise = _within_bound(a, b, sketches, threshold)
+                    a, b = np.where(is_right[a], (b, a), (a, b))
+                    yield pa.record_batch({"id_a": ids[a], "id_b": ids[b], "promise": promise})
 
 
 def _by_length(sketches: Sketches, groups: np.ndarray, rows: np.ndarray) -> _Entries:
@@ -70,7 +71,7 @@ def _by_length(sketches: Sketches, groups: np.ndarray, rows: np.ndarray) -> _Ent
     return _Entries.of(groups[rows], np.arange(len(rows)), rows, np.zeros(len(rows), bool))
 
 
-def _by_window(windows: pa.ChunkedArray, groups: np.ndarray, rows: np.ndarray, anchor_length: int) -> _Entries:
+def _by_window(windows: pa.ChunkedArray, groups: np.ndarray, rows: np.ndarray) -> _Entries:
     """List each row under every way to leave out one character after the anchor; the last leaves no gap.
 
     The level is the character before the anchor. Names that agree there too will meet one
@@ -79,7 +80,7 @@ def _by_window(windows: pa.ChunkedArray, groups: np.ndarray, rows: np.ndarray, a
     if not len(rows):
         return _Entries(rows, rows, np.zeros(0, bool))
     codes = code_points(windows).reshape(len(rows), -1).T
-    before, tail = codes[0], codes[1 + anchor_length :].astype(np.uint64)
+    before, tail = codes[0], codes[1:].astype(np.uint64)
     keys = np.tile(groups[rows].astype(np.uint64), (len(tail), 1))
     left_out = np.arange(len(tail))
     for position in range(len(tail) - 1):
@@ -117,11 +118,13 @@ def _sharing_letters(
             found, pending = [], 0
 
 
-def _within_bound(a: np.ndarray, b: np.ndarray, sketches: Sketches, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def _within_bound(a: np.ndarray, b: np.ndarray, sketches: Sketches, threshold: float) -> tuple[np.ndarray, ...]:
     """Keep the pairs whose score may reach ``threshold``, trying the cheap bigram count first."""
     r, length_a, length_b = least_word_score(threshold) / 100, sketches.set_length[a], sketches.set_length[b]
     needed = np.minimum((1.5 * r - 1) * (length_a + length_b), r / (2 - r) * np.minimum(length_a, length_b)) + 1
     enough = sketches.bigrams.shared(a, b) >= needed
     a, b = a[enough], b[enough]
-    possible = sketches.score_bound(a, b) >= threshold - ROUNDING_SLACK
-    return a[possible], b[possible]
+    bound = sketches.score_bound(a, b)
+    possible = bound >= threshold - ROUNDING_SLACK
+    a, b = a[possible], b[possible]
+    return a, b, bound[possible] + sketches.bigram_share(a, b)

@@ -54,6 +54,10 @@ class Sketches:
         self.bigrams = _bit_sets(fields["bigrams"], self.length + 1)
         self.words = _bit_sets(fields["words"], self.set_length + 1)
 
+    def bigram_share(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """About what percentage of their bigrams the names in rows ``a`` and ``b`` share."""
+        return 200 * self.bigrams.shared(a, b) / (self.length[a] + self.length[b] + 2)
+
     def score_bound(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The most that the names in rows ``a`` and ``b`` can score."""
         letters, bigrams = self.letters.shared(a, b), self.bigrams.shared(a, b)
@@ -78,6 +82,16 @@ def sketch_name(name: ColumnOrName) -> Column:
     return F.arrow_udf(_sketch, BinaryType())(name, distinct_words(name))
 
 
+def padded_code_points(names: pa.Array) -> np.ndarray:
+    """The code points of all names, with a space before, between and after them."""
+    return np.pad(code_points(names, " "), 1, constant_values=ord(" ")).astype(np.int64)
+
+
+def bigram_hashes(codes: np.ndarray) -> np.ndarray:
+    """A hash of each two neighbouring code points."""
+    return mix(codes[:-1] << 32 | codes[1:])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble whole numbers into well-spread 64-bit hashes."""
     spread = values.astype(np.uint64) * _GOLDEN_RATIO
@@ -88,9 +102,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 def _sketch(names: pa.Array, word_lists: pa.Array) -> pa.Array:
     sketches = np.zeros(len(names), _SKETCH)
     sketches["length"] = pc.utf8_length(names)
-    codes = np.pad(code_points(names, " "), 1, constant_values=ord(" ")).astype(np.int64)
+    codes = padded_code_points(names)
     owner = np.repeat(np.arange(len(names)), sketches["length"] + 1)
-    _add_members(sketches["bigrams"], owner, mix(codes[:-1] << 32 | codes[1:]))
+    _add_members(sketches["bigrams"], owner, bigram_hashes(codes))
     # The space moves next to "a", so that it and the Latin alphabet fill 27 bits without a clash.
     letters = np.where(codes[1:] == ord(" "), ord("a") - 1, codes[1:])
     in_name = np.diff(owner, append=len(names)) == 0

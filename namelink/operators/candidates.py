@@ -7,10 +7,9 @@ more than a bounded number of rows. Each task then screens its groups by the nam
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namelink.functions.join_keys import window_shape
 from namelink.functions.screening import screen
 from namelink.functions.sketches import sketch_name
 from namelink.session import materialize, task_count
@@ -34,10 +33,12 @@ def candidate_pairs(
     threshold: float,
     block_by: Sequence[str] = (),
     tile_size: int = TILE_SIZE,
+    shortlist: int | None = None,
 ) -> DataFrame:
     """The distinct ``id_a, id_b`` of names that share a block and one of their ``keys``, and may reach ``threshold``.
 
-    Without ``right``, the names of ``left`` pair with each other and ``id_a <= id_b``.
+    Without ``right``, the names of ``left`` pair with each other and ``id_a <= id_b``. With a
+    ``shortlist``, each ``id_a`` keeps only that many of its most promising partners.
     """
     spark, self_join = left.sparkSession, right is None
     names = left.withColumn("is_right", F.lit(False))
@@ -55,22 +56,23 @@ def candidate_pairs(
     if name_count > tile_size:
         tiled, added_rows = _tile_crowded_groups(members, self_join, tile_size)
 
-    anchor_length = window_shape(threshold).anchor
-
     def screen_bucket(bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, tile_a, tile_b = bucket
-        yield from screen(pa.Table.from_batches(batches), threshold, anchor_length, not self_join or tile_a != tile_b)
+        yield from screen(pa.Table.from_batches(batches), threshold, two_sided=not self_join or tile_a != tile_b)
 
     tasks = task_count(spark, (characters or 0) + added_rows, _ROWS_PER_TASK)
     pairs = (
         tiled.withColumn("bucket", F.pmod("group", F.lit(tasks * _BUCKETS_PER_TASK)))
         .repartition(tasks, "bucket", "tile_a", "tile_b")
         .groupBy("bucket", "tile_a", "tile_b")
-        .applyInArrow(screen_bucket, "id_a bigint, id_b bigint")
+        .applyInArrow(screen_bucket, "id_a bigint, id_b bigint, promise double")
     )
+    if shortlist is not None:
+        rank = F.dense_rank().over(Window.partitionBy("id_a").orderBy(F.desc("promise"), "id_b"))
+        pairs = pairs.withColumn("rank", rank).where(F.col("rank") <= shortlist)
     if self_join:
         pairs = pairs.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
-    return pairs.repartition(tasks, "id_a", "id_b").distinct()
+    return pairs.select("id_a", "id_b").repartition(tasks, "id_a", "id_b").distinct()
 
 
 def _tile_crowded_groups(members: DataFrame, self_join: bool, tile_size: int) -> tuple[DataFrame, int]:

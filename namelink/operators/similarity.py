@@ -2,6 +2,8 @@
 
 Inputs have one row per non-null ``name`` (and block). Their other columns come back with the
 suffixes ``_a`` and ``_b``, so callers can carry counts or ids through without joining again.
+
+The join loses no pair, unless a caller trades that for speed by passing other ``keys`` or a ``shortlist``.
 """
 
 from collections.abc import Sequence
@@ -44,11 +46,12 @@ def similar_across(
     block_by: Sequence[str] = (),
     keys: Column | None = None,
     tile_size: int = TILE_SIZE,
+    shortlist: int | None = None,
 ) -> DataFrame:
     """Every ``name_a`` of ``left`` and ``name_b`` of ``right``, equal or not, with ``score >= threshold``."""
     left, right = materialize(left), materialize(right)
     keys = exact_keys("name", threshold) if keys is None else keys
-    candidates = candidate_pairs(left, right, keys, check_threshold(threshold), block_by, tile_size)
+    candidates = candidate_pairs(left, right, keys, check_threshold(threshold), block_by, tile_size, shortlist)
     return keep_similar(_flatten(_with_rows(candidates, left, right, block_by), block_by), threshold)
 
 
