@@ -17,13 +17,15 @@ from namelink.functions.scores import ROUNDING_SLACK, least_word_score
 from namelink.functions.sketches import Sketches, mix
 
 _PROBES_PER_STEP = 48
-_PAIRS_PER_STEP = 8192
-
-_RowPairs = Iterator[tuple[np.ndarray, np.ndarray]]
+_PAIRS_PER_STEP = 16_384
+_HEADROOM = 64
 
 
 class _Entries(NamedTuple):
-    """Rows listed in order of ``place``, which has a key in its high half and a level in its low half."""
+    """Rows listed in order of ``place``, which has a key in its high half and a level in its low half.
+
+    An entry is compared with those of its key at higher levels, unless both have a gap.
+    """
 
     place: np.ndarray
     row: np.ndarray
@@ -45,24 +47,25 @@ def screen(rows: pa.Table, threshold: float, two_sided: bool) -> Iterator[pa.Rec
     compared with all of their group, and the others with those whose windows agree. The higher a
     pair's ``promise``, the higher its score is likely to be.
     """
-    sketches, groups = Sketches(rows["sketch"]), rows["group"].to_numpy()
-    ids, is_right = rows["id"].to_numpy(), rows["is_right"].to_numpy()
+    sketches = Sketches(rows["sketch"])
+    groups, ids, is_right = (rows[column].to_numpy() for column in ("group", "id", "is_right"))
     has_window = rows["window"].is_valid().to_numpy()
+    by_window = _by_window(rows["window"].drop_null(), groups, np.flatnonzero(has_window))
+    by_length = _by_length(sketches, groups, np.flatnonzero(~has_window))
 
-    # Names spelt alike share r/2 of their summed lengths in letters. For any match, the tangent to the
-    # set score gives the weaker rule that the shorter name counts for 2r/3 and the longer for (2r - 1)/3.
-    r = least_word_score(threshold) / 100
-    for entries, shares in (
-        (_by_window(rows["window"].drop_null(), groups, np.flatnonzero(has_window)), (r / 2, r / 2)),
-        (_by_length(sketches, groups, np.flatnonzero(~has_window)), (2 * r / 3, (2 * r - 1) / 3)),
-    ):
-        sides = [entries.pick(is_right[entries.row] == side) for side in (False, True)] if two_sided else [entries]
-        for own, other in zip(sides, reversed(sides)):
-            for probes, targets in ((own.pick(~own.has_gap), other), (own.pick(own.has_gap), other.pick(~other.has_gap))):
-                for a, b in _sharing_letters(probes, targets, sketches, *shares):
-                    a, b, promise = _within_bound(a, b, sketches, threshold)
-                    a, b = np.where(is_right[a], (b, a), (a, b))
-                    yield pa.record_batch({"id_a": ids[a], "id_b": ids[b], "promise": promise})
+    # The letters that a pair must share are a sum of one term per name. Names spelt alike need r/2 of
+    # both lengths. For any match, the tangent to the set score gives 2r/3 of the shorter and
+    # (2r - 1)/3 of the longer. Letters hidden in the bit sets get the benefit of the doubt.
+    r, length, hidden = least_word_score(threshold) / 100, sketches.set_length, sketches.coarse_letters.hidden
+    spelt_alike = ((r * length - hidden) / 2,) * 2
+    any_match = (2 * r / 3 * length - hidden, (2 * r - 1) / 3 * length)
+
+    for entries, needs in ((by_window, spelt_alike), (by_length, any_match)):
+        for probes, targets in _meetings(entries, is_right if two_sided else None):
+            for a, b in _sharing_letters(probes, targets, sketches.coarse_letters.bits[:, 0], *needs):
+                a, b, promise = _within_bound(a, b, sketches, threshold)
+                a, b = np.where(is_right[a], (b, a), (a, b))
+                yield pa.record_batch({"id_a": ids[a], "id_b": ids[b], "promise": promise})
 
 
 def _by_length(sketches: Sketches, groups: np.ndarray, rows: np.ndarray) -> _Entries:
@@ -89,40 +92,48 @@ def _by_window(windows: pa.ChunkedArray, groups: np.ndarray, rows: np.ndarray) -
     return _Entries.of(keys.ravel(), np.tile(before, len(tail)), np.tile(rows, len(tail)), has_gap)
 
 
+def _meetings(entries: _Entries, is_right: np.ndarray | None) -> Iterator[tuple[_Entries, _Entries]]:
+    """Split the entries into probes and targets, so that every pair that has to meet does so once."""
+    sides = [entries] if is_right is None else [entries.pick(is_right[entries.row] == side) for side in (False, True)]
+    for own, other in zip(sides, reversed(sides)):
+        yield own.pick(~own.has_gap), other
+        yield own.pick(own.has_gap), other.pick(~other.has_gap)
+
+
 def _sharing_letters(
-    probes: _Entries, targets: _Entries, sketches: Sketches, probe_share: float, target_share: float
-) -> _RowPairs:
-    """Pair each probe with the targets of its key at higher levels that have enough of its letters."""
+    probes: _Entries, targets: _Entries, letters: np.ndarray, probe_needs: np.ndarray, target_needs: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each probe and those targets of its key, at higher levels, that share the letters they need."""
     first = targets.place.searchsorted(probes.place, "right")
     stop = targets.place.searchsorted(probes.place | 0xFFFFFFFF, "right")
-    active = np.flatnonzero(first < stop)
-    (letters,), hidden = sketches.folded_letters
-    probe_letters, target_letters = letters[probes.row], letters[targets.row]
-    probe_needs, target_needs = (
-        (share * sketches.set_length[side.row] - hidden[side.row] / 2 - 0.01).astype(np.float32)
-        for share, side in ((probe_share, probes), (target_share, targets))
-    )
+    probe_rows, first, stop = probes.row[first < stop], first[first < stop], stop[first < stop]
+    # Counted in half letters, and shifted so that nothing is negative, the whole test fits in bytes.
+    probe_credit = (_HEADROOM - np.floor(2 * probe_needs[probe_rows, None])).clip(0, 127).astype(np.uint8)
+    target_needs = (_HEADROOM + np.floor(2 * target_needs[targets.row])).clip(0, 127).astype(np.uint8)
+    probe_letters, target_letters = letters[probe_rows, None], letters[targets.row]
 
     found, pending = [], 0
-    for begin in range(0, len(active), _PROBES_PER_STEP):
-        step = active[begin : begin + _PROBES_PER_STEP]
-        span = slice(first[step[0]], stop[step[-1]])
-        shared = np.bitwise_count(probe_letters[step, None] & target_letters[span])
-        hits = np.flatnonzero(shared - probe_needs[step, None] >= target_needs[span])
-        probe, target = step[hits // shared.shape[1]], span.start + hits % shared.shape[1]
-        in_range = (first[probe] <= target) & (target < stop[probe])
-        found.append((probes.row[probe[in_range]], targets.row[target[in_range]]))
-        pending += in_range.sum()
-        if pending >= _PAIRS_PER_STEP or step[-1] == active[-1]:
-            yield tuple(np.concatenate(side) for side in zip(*found))
+    for begin in range(0, len(first), _PROBES_PER_STEP):
+        step = slice(begin, begin + _PROBES_PER_STEP)
+        span = slice(first[begin], stop[step][-1])
+        shared = np.bitwise_count(probe_letters[step] & target_letters[span])
+        hits = np.flatnonzero(shared + shared + probe_credit[step] >= target_needs[span])
+        probe = hits // shared.shape[1]
+        found.append((begin + probe, span.start + hits - probe * shared.shape[1]))
+        pending += len(hits)
+        if pending >= _PAIRS_PER_STEP or step.stop >= len(first):
+            probe, target = (np.concatenate(side) for side in zip(*found))
+            in_range = (first[probe] <= target) & (target < stop[probe])
+            yield probe_rows[probe[in_range]], targets.row[target[in_range]]
             found, pending = [], 0
 
 
 def _within_bound(a: np.ndarray, b: np.ndarray, sketches: Sketches, threshold: float) -> tuple[np.ndarray, ...]:
     """Keep the pairs whose score may reach ``threshold``, trying the cheap bigram count first."""
     r, length_a, length_b = least_word_score(threshold) / 100, sketches.set_length[a], sketches.set_length[b]
-    needed = np.minimum((1.5 * r - 1) * (length_a + length_b), r / (2 - r) * np.minimum(length_a, length_b)) + 1
-    enough = sketches.bigrams.shared(a, b) >= needed
+    if_spelt_alike = (1.5 * r - 1) * (length_a + length_b) + 1
+    if_contained = r / (2 - r) * np.minimum(length_a, length_b) + 1
+    enough = sketches.coarse_bigrams.shared(a, b) >= np.minimum(if_spelt_alike, if_contained)
     a, b = a[enough], b[enough]
     bound = sketches.score_bound(a, b)
     possible = bound >= threshold - ROUNDING_SLACK

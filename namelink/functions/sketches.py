@@ -9,50 +9,64 @@ A sketch holds a name's letters, bigrams and words as hashed bit sets. Members t
 bit can only make two names look more alike, so a bound that rules a pair out is always right.
 """
 
-from typing import NamedTuple
+import functools
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from namelink.functions.alignment import code_points
+from namelink.functions.alignment import code_points, lengths
 from namelink.functions.scores import PARTIAL_WEIGHT, SET_WEIGHT, SORT_WEIGHT, WORDLESS_SCORE
-from namelink.functions.text import ColumnOrName, distinct_words
+from namelink.functions.text import ColumnOrName, distinct_words, words
 
-# The lengths are those of the name as it is, and of its distinct words joined by single spaces.
 _SKETCH = np.dtype(
-    [("letters", "<u8", (2,)), ("bigrams", "<u8", (4,)), ("words", "<u8", (2,)), ("length", "<i4"), ("set_length", "<i4")]
+    [
+        ("letters", "<u8", (2,)),
+        ("bigrams", "<u8", (16,)),
+        ("words", "<u8", (2,)),
+        # The name's length as it is, with single spaces, and also without repeated words.
+        ("length", "<i4"),
+        ("sort_length", "<i4"),
+        ("set_length", "<i4"),
+    ],
+    align=True,
 )
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-class BitSets(NamedTuple):
-    """One bit set per column of ``bits``, and how many members each hides behind a bit already set."""
+class BitSets:
+    """One bit set per name, and how many of its ``members`` each hides behind a bit already set."""
 
-    bits: np.ndarray
-    hidden: np.ndarray
+    def __init__(self, bits: np.ndarray, members: np.ndarray):
+        self.bits = np.ascontiguousarray(bits)
+        self.hidden = members - _count_bits(self.bits)
 
     def shared(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The most members that the sets numbered ``a`` and ``b`` can have in common."""
-        in_both = (np.bitwise_count(word.take(a) & word.take(b)) for word in self.bits)
-        return sum(in_both, np.minimum(self.hidden.take(a), self.hidden.take(b)))
+        """The most members that the sets in rows ``a`` and ``b`` can have in common."""
+        in_both = self.bits.take(a, axis=0) & self.bits.take(b, axis=0)
+        return _count_bits(in_both) + np.minimum(self.hidden.take(a), self.hidden.take(b))
 
 
 class Sketches:
-    """A column of sketches, laid out for comparing many pairs of rows at once."""
+    """A column of sketches, laid out for comparing many pairs of rows at once.
+
+    The coarse sets are the same ones folded into fewer bits, for a cheaper first look.
+    """
 
     def __init__(self, column: pa.ChunkedArray):
         packed = column.cast(pa.binary(_SKETCH.itemsize)).combine_chunks()
         fields = np.frombuffer(packed.buffers()[1], _SKETCH, len(packed), packed.offset * _SKETCH.itemsize)
-        self.length, self.set_length = fields["length"].copy(), fields["set_length"].copy()
-        self.letters = _bit_sets(fields["letters"], self.length)
-        self.folded_letters = _bit_sets(fields["letters"][:, :1] | fields["letters"][:, 1:], self.length)
-        self.bigrams = _bit_sets(fields["bigrams"], self.length + 1)
-        self.words = _bit_sets(fields["words"], self.set_length + 1)
+        self.length = fields["length"].copy()
+        self.sort_length = fields["sort_length"].copy()
+        self.set_length = fields["set_length"].copy()
+        self.letters = BitSets(fields["letters"], self.length)
+        self.bigrams = BitSets(fields["bigrams"], self.length + 1)
+        self.words = BitSets(fields["words"], self.set_length + 1)
+        self.coarse_letters = BitSets(_fold(self.letters.bits, 2), self.length)
+        self.coarse_bigrams = BitSets(_fold(self.bigrams.bits, 4), self.length + 1)
 
     def bigram_share(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """About what percentage of their bigrams the names in rows ``a`` and ``b`` share."""
@@ -61,11 +75,12 @@ class Sketches:
     def score_bound(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The most that the names in rows ``a`` and ``b`` can score."""
         letters, bigrams = self.letters.shared(a, b), self.bigrams.shared(a, b)
-        shorter, total = np.minimum(self.length[a], self.length[b]), self.length[a] + self.length[b]
-        set_a, set_b = self.set_length[a], self.set_length[b]
-        shorter_set, set_total = np.minimum(set_a, set_b), np.maximum(set_a + set_b, 1)
+        shorter = np.minimum(self.length[a], self.length[b])
+        shorter_set = np.minimum(self.set_length[a], self.set_length[b])
+        sort_total = np.maximum(self.sort_length[a] + self.sort_length[b], 1)
+        set_total = np.maximum(self.set_length[a] + self.set_length[b], 1)
 
-        sort = 200 * np.minimum(letters, (bigrams - 1 + total) // 3) / set_total
+        sort = 200 * np.minimum(letters, (bigrams - 1 + sort_total) // 3) / sort_total
         aligned = 200 * np.minimum(np.minimum(letters, shorter_set), (bigrams - 1 + set_total) // 3) / set_total
         shared_words = np.clip(np.minimum(self.words.shared(a, b), bigrams) - 1, 0, letters)
         contained = 200 * shared_words / np.maximum(shared_words + shorter_set, 1)
@@ -79,7 +94,7 @@ class Sketches:
 
 def sketch_name(name: ColumnOrName) -> Column:
     """The name's sketch, as bytes that :class:`Sketches` reads."""
-    return F.arrow_udf(_sketch, BinaryType())(name, distinct_words(name))
+    return F.arrow_udf(_sketch, BinaryType())(name, distinct_words(name), F.length(F.array_join(words(name), " ")))
 
 
 def padded_code_points(names: pa.Array) -> np.ndarray:
@@ -99,9 +114,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return spread ^ (spread >> 32)
 
 
-def _sketch(names: pa.Array, word_lists: pa.Array) -> pa.Array:
+def _sketch(names: pa.Array, word_lists: pa.Array, sort_lengths: pa.Array) -> pa.Array:
     sketches = np.zeros(len(names), _SKETCH)
-    sketches["length"] = pc.utf8_length(names)
+    sketches["length"], sketches["sort_length"] = lengths(names), sort_lengths
     codes = padded_code_points(names)
     owner = np.repeat(np.arange(len(names)), sketches["length"] + 1)
     _add_members(sketches["bigrams"], owner, bigram_hashes(codes))
@@ -111,10 +126,11 @@ def _sketch(names: pa.Array, word_lists: pa.Array) -> pa.Array:
     _add_members(sketches["letters"], owner[in_name], letters[in_name])
 
     # A word counts once for each of its characters and once for its space.
-    words = word_lists.flatten()
-    spans = pc.utf8_length(words).to_numpy() + 1
+    all_words = word_lists.flatten()
+    hashes = pd.util.hash_array(all_words.to_numpy(zero_copy_only=False), categorize=False)
+    spans = lengths(all_words) + 1
     owner = np.repeat(word_lists.value_parent_indices().to_numpy(), spans)
-    _add_members(sketches["words"], owner, np.repeat(pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False), spans))
+    _add_members(sketches["words"], owner, np.repeat(hashes, spans))
     sketches["set_length"] = np.maximum(np.bincount(owner, minlength=len(names)) - 1, 0)
     packed = pa.Array.from_buffers(pa.binary(_SKETCH.itemsize), len(names), [None, pa.py_buffer(sketches.tobytes())])
     return packed.cast(pa.binary())
@@ -131,6 +147,10 @@ def _add_members(bit_sets: np.ndarray, owner: np.ndarray, members: np.ndarray) -
     bit_sets[:] = np.packbits(bits).view("<u8").reshape(bit_sets.shape)
 
 
-def _bit_sets(rows: np.ndarray, members: np.ndarray) -> BitSets:
-    bits = np.ascontiguousarray(rows.T)
-    return BitSets(bits, members - np.bitwise_count(bits).sum(axis=0, dtype=np.int32))
+def _fold(bits: np.ndarray, parts: int) -> np.ndarray:
+    return functools.reduce(np.bitwise_or, np.hsplit(bits, parts))
+
+
+def _count_bits(bits: np.ndarray) -> np.ndarray:
+    # A matrix product sums short rows several times faster than ``sum`` does.
+    return (np.bitwise_count(bits) @ np.ones(bits.shape[1], np.float32)).astype(np.int32)

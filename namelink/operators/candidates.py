@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from namelink.functions.join_keys import exact_keys
 from namelink.functions.screening import screen
 from namelink.functions.sketches import sketch_name
 from namelink.session import materialize, task_count
@@ -29,23 +30,27 @@ def name_id(block_by: Sequence[str] = ()) -> Column:
 def candidate_pairs(
     left: DataFrame,
     right: DataFrame | None,
-    keys: Column,
     threshold: float,
     block_by: Sequence[str] = (),
+    keys: Column | None = None,
     tile_size: int = TILE_SIZE,
     shortlist: int | None = None,
 ) -> DataFrame:
-    """The distinct ``id_a, id_b`` of names that share a block and one of their ``keys``, and may reach ``threshold``.
+    """The distinct ``id_a, id_b`` of names that share a block and a key, and may reach ``threshold``.
 
     Without ``right``, the names of ``left`` pair with each other and ``id_a <= id_b``. With a
     ``shortlist``, each ``id_a`` keeps only that many of its most promising partners.
     """
+    if not 0 <= threshold <= 100:
+        raise ValueError(f"the threshold must lie between 0 and 100, not {threshold}")
+    keys = exact_keys("name", threshold) if keys is None else keys
     spark, self_join = left.sparkSession, right is None
     names = left.withColumn("is_right", F.lit(False))
     if not self_join:
         names = names.unionByName(right.withColumn("is_right", F.lit(True)), allowMissingColumns=True)
-    name_count, characters = names.agg(F.count("*"), F.sum(F.length("name") + 1)).first()
-    names = names.repartition(task_count(spark, characters or 0, _ROWS_PER_TASK), *block_by, "name")
+    blocks = names.groupBy(*block_by).agg(F.expr("count(*) AS names"), F.expr("sum(length(name) + 1) AS characters"))
+    largest_block, characters = (size or 0 for size in blocks.selectExpr("max(names)", "sum(characters)").first())
+    names = names.repartition(task_count(spark, characters, _ROWS_PER_TASK), *block_by, "name")
 
     members = (
         names.withColumns({"id": name_id(block_by), "sketch": sketch_name("name")})
@@ -53,14 +58,14 @@ def candidate_pairs(
         .select(F.xxhash64(*block_by, "key").alias("group"), "window", "is_right", "id", "sketch")
     )
     tiled, added_rows = members.withColumns({"tile_a": F.lit(0), "tile_b": F.lit(0)}), 0
-    if name_count > tile_size:
+    if largest_block > tile_size:
         tiled, added_rows = _tile_crowded_groups(members, self_join, tile_size)
 
     def screen_bucket(bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, tile_a, tile_b = bucket
         yield from screen(pa.Table.from_batches(batches), threshold, two_sided=not self_join or tile_a != tile_b)
 
-    tasks = task_count(spark, (characters or 0) + added_rows, _ROWS_PER_TASK)
+    tasks = task_count(spark, characters + added_rows, _ROWS_PER_TASK)
     pairs = (
         tiled.withColumn("bucket", F.pmod("group", F.lit(tasks * _BUCKETS_PER_TASK)))
         .repartition(tasks, "bucket", "tile_a", "tile_b")

@@ -13,7 +13,7 @@ from namelink.defaults import BATCH_SIZE, MATCH_LIMIT, THRESHOLD
 from namelink.functions.scores import self_score
 from namelink.operators.records import named_records
 from namelink.operators.similarity import both_directions, similar_across, similar_pairs
-from namelink.operators.skew import fan_out, with_position
+from namelink.operators.skew import equi_join, fan_out, with_position
 from namelink.session import materialize
 
 PAIR_KEY = ["source_id", "matched_id"]
@@ -28,6 +28,9 @@ RESULT_TYPES = {
 }
 RESULT_COLUMNS = list(RESULT_TYPES)
 
+# Once this share of the names has changed, one join of all names is cheaper than two of some.
+_FULL_JOIN_SHARE = 0.1
+
 
 def match_records(
     records: DataFrame, threshold: float = THRESHOLD, limit: int | None = MATCH_LIMIT, block_by: Sequence[str] = ()
@@ -39,10 +42,8 @@ def match_records(
     pair appears once. ``limit=None`` lifts the cut; the result then grows with the square of the
     number of copies of a name.
     """
-    leading = materialize(leading_records(named_records(records), limit, block_by))
-    names = materialize(leading.select(*block_by, "name").distinct())
-    links = with_self_links(both_directions(similar_pairs(names, threshold, block_by)), names, threshold)
-    return pair_up(leading, links, limit, block_by)
+    leading = leading_records(named_records(records), limit, block_by)
+    return pair_up(leading, all_links(names_of(leading, block_by), threshold, block_by), limit, block_by)
 
 
 def match_beyond(
@@ -54,9 +55,8 @@ def match_beyond(
     """
     if cursor is None:
         return match_records(records, threshold, limit)
-    leading = materialize(leading_records(named_records(records), limit))
-    names = materialize(leading.select("name").distinct())
-    links = links_around(leading.where(F.col("i") > cursor).select("name").distinct(), names, threshold)
+    leading = leading_records(named_records(records), limit)
+    links = links_around(leading.where(F.col("i") > cursor).select("name").distinct(), names_of(leading), threshold)
     return pair_up(leading, links, limit).where(F.col("matched_id") > cursor)
 
 
@@ -68,10 +68,10 @@ def match_changes(
     Rows have the pair's new values, its ``change_type`` and its ``old_score``. Only the names that
     resemble a changed record's old or new name are matched, once for both versions of the table.
     """
-    old, new = (materialize(leading_records(named_records(records), limit)) for records in (before, after))
-    both = old.unionByName(new)
-    touched = both.groupBy("name", "i").count().where(F.col("count") == 1).select("name").distinct()
-    links = materialize(links_around(touched, both.select("name").distinct(), threshold))
+    old, new = (leading_records(named_records(records), limit) for records in (before, after))
+    touched = old.union(new).groupBy("name", "i").count().where(F.col("count") == 1).select("name").distinct()
+    names = materialize(names_of(old).union(names_of(new)).distinct())
+    links = materialize(links_around(touched, names, threshold))
 
     strings = F.struct("source_string", "matched_string")
     was = pair_up(old, links, limit).select(*PAIR_KEY, strings.alias("was"), F.col("similarity_score").alias("old_score"))
@@ -85,47 +85,62 @@ def match_changes(
 
 
 def leading_records(named: DataFrame, limit: int | None, block_by: Sequence[str] = ()) -> DataFrame:
-    """The ``limit`` lowest ids of each name, which are the only ones that can be in a pair.
+    """The ``limit`` lowest ids of each name, which are the only ones that can be in a pair, materialized.
 
     Any later record of that name is outranked by them in every ranking, its own included.
     """
     columns = dict.fromkeys([*block_by, "name", "i", "source"])
-    return top_k(named.select(*columns), [*block_by, "name"], ["i"], limit).drop("rank")
+    return materialize(top_k(named.select(*columns), [*block_by, "name"], ["i"], limit))
+
+
+def names_of(leading: DataFrame, block_by: Sequence[str] = ()) -> DataFrame:
+    """Each name of :func:`leading_records` once per block."""
+    if "rank" in leading.columns:
+        return leading.where(F.col("rank") == 1).select(*block_by, "name")
+    return materialize(leading.select(*block_by, "name").distinct())
+
+
+def all_links(names: DataFrame, threshold: float, block_by: Sequence[str] = ()) -> DataFrame:
+    """A link ``name_a, name_b, score`` from each name to all that resemble it, itself included."""
+    return with_self_links(both_directions(similar_pairs(names, threshold, block_by)), names, threshold)
 
 
 def with_self_links(links: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
     """Add the link from each name to itself, where its score against itself reaches ``threshold``."""
     own = names.withColumns({"name_a": F.col("name"), "name_b": F.col("name"), "score": self_score("name")})
-    return links.unionByName(own.where(F.col("score") >= threshold).select(*links.columns))
+    return links.union(own.where(F.col("score") >= threshold).select(*links.columns))
 
 
 def links_around(seeds: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
-    """All links ``name_a, name_b, score`` that start at a name which resembles one of ``seeds``."""
-    names = materialize(names)
+    """The links of at least those names that resemble one of ``seeds``. A name has all its links or none."""
+    seeds = materialize(seeds)
+    if seeds.count() > _FULL_JOIN_SHARE * names.count():
+        return all_links(names, threshold)
     affected = similar_across(names, seeds, threshold).select(F.col("name_a").alias("name")).distinct()
-    return similar_across(affected, names, threshold)
+    return similar_across(materialize(affected), names, threshold)
 
 
 def pair_up(leading: DataFrame, links: DataFrame, limit: int | None, block_by: Sequence[str] = ()) -> DataFrame:
-    """Turn directed links between names into the pairs of their records."""
-    rankings = rank_choices(links, leading, limit, block_by)
-    pairs = hand_out(leading, rankings, block_by).where(F.col("source_id") < F.col("matched_id"))
-    pending = pairs.withColumn("validation_status", F.lit("pending"))
+    """Turn the links between names into the pairs of their :func:`leading_records`."""
+    probes, rankings = as_probes(leading.drop("rank")), rank_choices(links, leading, limit, block_by)
+    # With a limit, neither side has more than that many rows per name, so no name can be hot.
+    join = fan_out if limit is None else equi_join
+    pairs = join(probes, rankings, [*block_by, "source_string"], null_safe=bool(block_by))
+    pending = pairs.where(F.col("source_id") < F.col("matched_id")).withColumn("validation_status", F.lit("pending"))
     return pending.select(*[column for column in block_by if column not in RESULT_COLUMNS], *RESULT_COLUMNS)
 
 
-def rank_choices(links: DataFrame, choices: DataFrame, limit: int | None, block_by: Sequence[str] = ()) -> DataFrame:
-    """For each ``name_a``, the ``limit`` best of the ``choices`` (name, i) that it is linked to."""
-    partners = choices.select(*block_by, F.col("name").alias("name_b"), F.col("i").alias("matched_id"))
-    scored = fan_out(materialize(links), partners, [*block_by, "name_b"], null_safe=bool(block_by))
-    return top_k(scored, [*block_by, "name_a"], [F.desc("score"), "matched_id"], limit)
+def as_probes(named: DataFrame) -> DataFrame:
+    """Named records as the ``source_id`` and ``source_string`` of future pairs."""
+    return named.withColumnsRenamed({"i": "source_id", "name": "source_string"})
 
 
-def hand_out(probes: DataFrame, rankings: DataFrame, block_by: Sequence[str] = ()) -> DataFrame:
-    """Give every probe (name, i, source) the ranking of its name, under the result columns' names."""
-    rankings = rankings.withColumnsRenamed({"name_a": "name", "name_b": "matched_string", "score": "similarity_score"})
-    pairs = fan_out(probes, rankings, [*block_by, "name"], null_safe=bool(block_by))
-    return pairs.withColumnsRenamed({"i": "source_id", "name": "source_string"})
+def rank_choices(links: DataFrame, choices: DataFrame, limit: int | None, block_by: Sequence[str] = ()) -> DataFrame:
+    """For each name that links start from, the ``limit`` best of the ``choices`` (name, i) that they lead to."""
+    links = links.withColumnsRenamed({"name_a": "source_string", "name_b": "matched_string", "score": "similarity_score"})
+    partners = choices.select(*block_by, "name", "i").toDF(*block_by, "matched_string", "matched_id")
+    scored = fan_out(links, partners, [*block_by, "matched_string"], null_safe=bool(block_by))
+    return top_k(scored, [*block_by, "source_string"], [F.desc("similarity_score"), "matched_id"], limit)
 
 
 def top_k(rows: DataFrame, per: Sequence[str], order_by: Sequence[Column | str], k: int | None) -> DataFrame:
@@ -134,7 +149,7 @@ def top_k(rows: DataFrame, per: Sequence[str], order_by: Sequence[Column | str],
     Spark cuts each input partition to ``k`` rows per group before the shuffle, so hot groups stay small.
     """
     if k is None:
-        return rows.withColumn("rank", F.lit(None).cast("int"))
+        return rows
     if k < 1:
         raise ValueError(f"the limit must be at least 1, not {k}")
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*per).orderBy(*order_by)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from namelink.functions.text import normalize_name, normalize_or_null, survives_cleaning
 from namelink.functions.values import id_problem, parse_id
 from namelink.operators.skew import lookup
+from namelink.session import materialize, on_all_cores
 
 ROLES = ("i", "source", "supplier_name")
 
@@ -49,12 +50,12 @@ def working_name() -> Column:
 
 def backfill_names(records: DataFrame) -> DataFrame:
     """Set ``normalized_name`` to the working name. Stored names stay, even empty or stale ones."""
-    return ensure_input_columns(records).withColumn("normalized_name", working_name())
+    return _ready_to_clean(records).withColumn("normalized_name", working_name())
 
 
 def with_name(records: DataFrame) -> DataFrame:
     """All records, with the working name as ``name``."""
-    return ensure_input_columns(records).withColumn("name", working_name())
+    return _ready_to_clean(records).withColumn("name", working_name())
 
 
 def named_records(records: DataFrame) -> DataFrame:
@@ -62,17 +63,17 @@ def named_records(records: DataFrame) -> DataFrame:
     # Filtering on the result instead would make Spark clean every name twice.
     is_named = F.col("normalized_name").isNotNull() | survives_cleaning("supplier_name")
     name = F.coalesce("normalized_name", normalize_name("supplier_name"), F.lit(""))
-    return ensure_input_columns(records).where(is_named).withColumn("name", name)
+    return _ready_to_clean(records).where(is_named).withColumn("name", name)
 
 
 def distinct_names(records: DataFrame) -> DataFrame:
-    """Each working name once."""
-    return named_records(records).select("name").distinct()
+    """Each working name once, materialized."""
+    return materialize(named_records(records).select("name").distinct())
 
 
 def name_counts(records: DataFrame) -> DataFrame:
-    """Each working name with its number of ``records``."""
-    return named_records(records).groupBy("name").agg(F.count("*").alias("records"))
+    """Each working name with its number of ``records``, materialized."""
+    return materialize(named_records(records).groupBy("name").agg(F.count("*").alias("records")))
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -113,3 +114,17 @@ def check_ids(staged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
     status = F.coalesce(id_problem("i"), "id_status", F.lit("ok"))
     return lookup(numbered, repeated, keys, null_safe=True).withColumn("id_status", status)
+
+
+def require_numeric_ids(records: DataFrame) -> DataFrame:
+    """The records with ``i`` as a number. Raises ``ValueError``, with examples, if text ids cannot be keys."""
+    if dict(records.dtypes)["i"] != "string":
+        return records.withColumn("i", F.col("i").cast("bigint"))
+    examples = check_ids(records.select("i")).where(F.col("id_status") != "ok").select("i", "id_status").take(5)
+    if examples:
+        raise ValueError(f"some ids cannot serve as keys, such as {[tuple(row) for row in examples]}")
+    return records.withColumn("i", parse_id("i"))
+
+
+def _ready_to_clean(records: DataFrame) -> DataFrame:
+    return ensure_input_columns(on_all_cores(records, "i") if "i" in records.columns else records)

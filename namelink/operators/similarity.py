@@ -1,7 +1,8 @@
 """The similarity join over distinct names, on which all matching rests.
 
-Inputs have one row per non-null ``name`` (and block). Their other columns come back with the
-suffixes ``_a`` and ``_b``, so callers can carry counts or ids through without joining again.
+Inputs have one row per non-null ``name`` (and block). They are read several times, so materialize
+any that are costly. Their other columns come back with the suffixes ``_a`` and ``_b``, which lets
+callers carry counts or ids through without joining again.
 
 The join loses no pair, unless a caller trades that for speed by passing other ``keys`` or a ``shortlist``.
 """
@@ -12,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.defaults import THRESHOLD
-from namelink.functions.join_keys import exact_keys
 from namelink.functions.scores import weighted_score
+from namelink.functions.text import quoted
 from namelink.operators.candidates import TILE_SIZE, candidate_pairs, name_id
-from namelink.session import materialize
 
 
 def similar_pairs(
@@ -26,17 +26,12 @@ def similar_pairs(
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """Every pair of different names in one block with ``score >= threshold``; ``name_a < name_b``."""
-    names = materialize(names)
-    keys = exact_keys("name", threshold) if keys is None else keys
-    candidates = candidate_pairs(names, None, keys, check_threshold(threshold), block_by, tile_size)
-    a, b = F.col("a"), F.col("b")
-    in_order = a["name"] < b["name"]
-    pairs = (
-        _with_rows(candidates, names, names, block_by)
-        .where(in_order | (F.col("id_a") != F.col("id_b")))
-        .select(F.when(in_order, a).otherwise(b).alias("a"), F.when(in_order, b).otherwise(a).alias("b"))
-    )
-    return keep_similar(_flatten(pairs, block_by), threshold)
+    candidates = candidate_pairs(names, None, threshold, block_by, keys, tile_size)
+    # Two names with one hash come back in both orders and each with itself, of which one row is kept.
+    pairs = _with_rows(candidates, names, names, block_by).where("name_a < name_b OR _id_a <> _id_b")
+    columns = pairs.drop("_id_a", "_id_b").columns
+    in_order = [f"IF(name_a < name_b, {own}, {other}) AS {own}" for own, other in _with_opposites(columns)]
+    return keep_similar(pairs.selectExpr(*in_order), threshold)
 
 
 def similar_across(
@@ -49,10 +44,8 @@ def similar_across(
     shortlist: int | None = None,
 ) -> DataFrame:
     """Every ``name_a`` of ``left`` and ``name_b`` of ``right``, equal or not, with ``score >= threshold``."""
-    left, right = materialize(left), materialize(right)
-    keys = exact_keys("name", threshold) if keys is None else keys
-    candidates = candidate_pairs(left, right, keys, check_threshold(threshold), block_by, tile_size, shortlist)
-    return keep_similar(_flatten(_with_rows(candidates, left, right, block_by), block_by), threshold)
+    candidates = candidate_pairs(left, right, threshold, block_by, keys, tile_size, shortlist)
+    return keep_similar(_with_rows(candidates, left, right, block_by).drop("_id_a", "_id_b"), threshold)
 
 
 def keep_similar(pairs: DataFrame, threshold: float) -> DataFrame:
@@ -62,33 +55,26 @@ def keep_similar(pairs: DataFrame, threshold: float) -> DataFrame:
 
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Each pair as it is and with its ``_a`` and ``_b`` columns swapped, in one pass."""
-    opposite = {"_a": "_b", "_b": "_a"}
-    mirrored = [F.col(name[:-2] + opposite.get(name[-2:], name[-2:])).alias(name) for name in pairs.columns]
-    return pairs.select(F.inline(F.array(F.struct(*pairs.columns), F.struct(*mirrored))))
+    columns = _with_opposites(pairs.columns)
+    as_is = ", ".join(own for own, _ in columns)
+    mirrored = ", ".join(f"{other} AS {own}" for own, other in columns)
+    return pairs.selectExpr(f"inline(array(struct({as_is}), struct({mirrored})))")
 
 
-def check_threshold(threshold: float) -> float:
-    """Refuse a threshold that is not on the scale of the scores."""
-    if not 0 <= threshold <= 100:
-        raise ValueError(f"threshold must lie between 0 and 100, not {threshold}")
-    return threshold
+def _with_opposites(columns: Sequence[str]) -> list[tuple[str, str]]:
+    """Each quoted column with its counterpart on the other side of a pair, or else with itself."""
+    stems = [name[:-1] for name in columns if name.endswith("_a") and f"{name[:-1]}b" in columns]
+    opposite = {stem + own: stem + other for stem in stems for own, other in ("ab", "ba")}
+    return [(quoted(name), quoted(opposite.get(name, name))) for name in columns]
 
 
 def _with_rows(candidates: DataFrame, left: DataFrame, right: DataFrame, block_by: Sequence[str]) -> DataFrame:
-    """Look up the rows behind the two ids, as the structs ``a`` and ``b``."""
-    pairs = candidates
+    """Look up the rows behind the two ids, which stay as ``_id_a`` and ``_id_b``."""
+    pairs = candidates.toDF("_id_a", "_id_b")
     for side, names in (("a", left), ("b", right)):
-        rows = names.select(name_id(block_by).alias(f"id_{side}"), F.struct("*").alias(side))
-        pairs = pairs.join(rows, f"id_{side}")
+        rows = names.withColumn("_id", name_id(block_by))
+        pairs = pairs.join(rows.toDF(*[f"{column}_{side}" for column in rows.columns]), f"_id_{side}")
     for column in block_by:
-        pairs = pairs.where(F.col("a")[column].eqNullSafe(F.col("b")[column]))
+        in_one_block = pairs.where(F.col(f"{column}_a").eqNullSafe(F.col(f"{column}_b")))
+        pairs = in_one_block.withColumnRenamed(f"{column}_a", column).drop(f"{column}_b")
     return pairs
-
-
-def _flatten(pairs: DataFrame, block_by: Sequence[str]) -> DataFrame:
-    def own_columns(side: str) -> list[Column]:
-        fields = pairs.schema[side].dataType.fieldNames()
-        return [F.col(side)[field].alias(f"{field}_{side}") for field in fields if field not in block_by]
-
-    blocks = [F.col("a")[column].alias(column) for column in block_by]
-    return pairs.select(*blocks, *own_columns("a"), *own_columns("b"))

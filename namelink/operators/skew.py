@@ -12,6 +12,8 @@ from namelink.session import estimated_bytes, materialize
 
 # A key with more rows than this is spread over several tasks, each getting about this many.
 ROWS_PER_SALT = 250_000
+# The same where each row may find a hundred partners or more.
+ROWS_PER_FANNING_SALT = 2_500
 
 # Only the hottest keys are listed, which bounds the list. Any other key holds under 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
@@ -19,33 +21,37 @@ _MAX_HOT_KEYS = 10_000
 _PLACE_BITS = 33
 
 
+def equi_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", null_safe: bool = False
+) -> DataFrame:
+    """A plain join that keeps the columns of ``rows`` in their order. With ``null_safe``, null keys are equal."""
+    renamed = {key: f"_{key}_of_table" for key in on}
+    equals = "<=>" if null_safe else "="
+    condition = " AND ".join(f"{quoted(own)} {equals} {quoted(other)}" for own, other in renamed.items())
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    null_safe: bool = False,
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``table`` with few rows per key.
 
-    A table under the session's broadcast limit needs no shuffle at all. Otherwise the rows of each
-    hot key are dealt out over several salts, and the table's rows for it are copied to each salt.
-    That reads ``rows`` twice, so materialize them first if they are costly.
-    ``how`` is ``left`` or ``inner``. With ``null_safe``, null keys equal each other.
+    If either side is under the session's broadcast limit, no key can overload a task. Otherwise the
+    rows of each hot key are dealt out over several salts, and the table's rows for it are copied
+    to each salt. That reads ``rows`` twice, so materialize them first if they are costly.
+    ``how`` is ``left`` or ``inner``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    wanted = [quoted(name) for name in rows.columns + [name for name in table.columns if name not in keys]]
-    if not fits_broadcast(table):
-        rows, table, keys = _salt_hot_keys(rows, table, keys, rows_per_salt)
-    table = table.withColumnsRenamed({key: f"_{key}_of_table" for key in keys})
-    sides = [(F.col(key), F.col(f"_{key}_of_table")) for key in keys]
-    return rows.join(table, [a.eqNullSafe(b) if null_safe else a == b for a, b in sides], how).select(*wanted)
+    if fits_broadcast(table) or fits_broadcast(rows):
+        return equi_join(rows, table, keys, how, null_safe)
+    return _salted_join(rows, table, keys, how, null_safe, ROWS_PER_SALT)
 
 
 def fan_out(rows: DataFrame, table: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
     """An inner :func:`lookup` in which a row may find many, so that a key counts as hot much sooner."""
-    return lookup(rows, table, on, "inner", null_safe, rows_per_salt=ROWS_PER_SALT // 100)
+    if fits_broadcast(table):
+        return equi_join(rows, table, on, "inner", null_safe)
+    return _salted_join(materialize(rows), table, on, "inner", null_safe, ROWS_PER_FANNING_SALT)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -90,9 +96,9 @@ def _in_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def _salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: list[str], rows_per_salt: int
-) -> tuple[DataFrame, DataFrame, list[str]]:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool, rows_per_salt: int
+) -> DataFrame:
     key_hash = F.xxhash64(*keys)
     hot_keys = (
         rows.groupBy(key_hash.alias("_hot_key"))
@@ -103,12 +109,15 @@ def _salt_hot_keys(
         .toArrow()
     )
     if not hot_keys.num_rows:
-        return rows, table, keys
+        return equi_join(rows, table, keys, how, null_safe)
 
     hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
     salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key_hash == F.col("_hot_key"), "left").withColumn("_salt", salt).drop(*hot.columns)
+
     # The salt comes from the row's content, so a task that runs again sends each row the same way.
-    salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts)
-    rows = rows.join(hot, key_hash == F.col("_hot_key"), "left").withColumn("_salt", salt)
-    table = table.join(hot, key_hash == F.col("_hot_key"), "left")
-    return rows, table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))), [*keys, "_salt"]
+    rows = salted(rows, F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts))
+    table = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return equi_join(rows, table, [*keys, "_salt"], how, null_safe).drop("_salt")

@@ -15,7 +15,6 @@ FREQUENCY_CAP = 50
 
 def common_words(names: DataFrame, least_names: int = 2) -> DataFrame:
     """From ``name, records``, each word that several names hold, and how often it comes last."""
-    names = materialize(names)
     last = F.try_element_at(words("name"), F.lit(-1))
     return (
         names.select(F.explode(distinct_words("name")).alias("token"), last.alias("last"), "records")
@@ -56,15 +55,14 @@ def rare_words(word_counts: ColumnOrName, frequency_cap: float) -> Column:
 
 def pairs_with_rarity(names: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The similar pairs with a ``rarity_score``, which is low if a match rests only on common words."""
-    names = materialize(names)
     rarity = rarity_overlap("word_counts_a", "word_counts_b", names.count()).alias("rarity_score")
-    return similar_pairs(with_word_counts(names), threshold).select("name_a", "name_b", "score", rarity)
+    return similar_pairs(materialize(with_word_counts(names)), threshold).select("name_a", "name_b", "score", rarity)
 
 
 def pairs_sharing_rare_word(
     names: DataFrame, threshold: float = THRESHOLD, frequency_cap: int = FREQUENCY_CAP
 ) -> DataFrame:
     """The similar pairs that share a rare word. It misses the others, but its cost is linear in the names."""
-    rare = with_word_counts(materialize(names)).select("name", rare_words("word_counts", frequency_cap).alias("rare"))
-    pairs = similar_pairs(rare, threshold, keys=value_keys(F.col("rare")))
+    rare = with_word_counts(names).select("name", rare_words("word_counts", frequency_cap).alias("rare"))
+    pairs = similar_pairs(materialize(rare), threshold, keys=value_keys(F.col("rare")))
     return pairs.select("name_a", "name_b", "score", F.size(F.array_intersect("rare_a", "rare_b")).alias("rare_tokens"))

@@ -7,6 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Spark reads at least this much per task, and below a quarter of it a shuffle is not worth its overhead.
+_SMALLEST_SPLIT = 4 << 20
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or start a session. The library needs no special settings, so any session will do."""
     builder = SparkSession.builder.appName("namelink").config(map=settings or {})
@@ -35,14 +39,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     This cuts the lineage in a way that survives the loss of executors. It also tells Spark the
     true size of the rows, so that it broadcasts them only if they really are small.
     """
-    if "_materialized" in vars(rows):
-        return rows
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
-    stored._materialized = True
-    return stored
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -58,3 +58,10 @@ def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
 def spread(rows: DataFrame, *keys: str, bytes_per_task: int = 32 << 20) -> DataFrame:
     """Partition by ``keys`` ahead of a step that costs far more than its input's size suggests."""
     return rows.repartition(task_count(rows.sparkSession, estimated_bytes(rows), bytes_per_task), *keys)
+
+
+def on_all_cores(rows: DataFrame, key: str, least_bytes: int = _SMALLEST_SPLIT // 4) -> DataFrame:
+    """Deal out by ``key`` an input so small that Spark would leave most cores idle. Others stay as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = not rows.isStreaming and least_bytes < estimated_bytes(rows) < cores * _SMALLEST_SPLIT / 2
+    return rows.repartition(cores, key) if is_small and len(rows.inputFiles()) < cores / 2 else rows

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from namelink.session import on_all_cores
 from namelink.sources.csv_files import csv_rows
 from namelink.sources.workbooks import workbook_rows
 
@@ -85,7 +86,7 @@ def parse_deliveries(deliveries: DataFrame, fallback_encoding: str = FALLBACK_EN
 
     An unreadable file never stops the job. It gets one chunk without rows that names its ``problem``.
     """
-    profiled = with_format(deliveries, fallback_encoding)
+    profiled = with_format(on_all_cores(deliveries, "file_id", least_bytes=256 << 10), fallback_encoding)
     kept = deliveries.drop("content").schema
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

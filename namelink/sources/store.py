@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from namelink.session import scratch_path
 from namelink.sources.csv_files import write_csv
@@ -23,6 +24,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        # Knowing the schema of a folder that it wrote itself spares the store a job to infer it.
+        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -43,7 +46,7 @@ class Store:
         """The table as it is now, unaffected by later writes. Columns that old rows lack are null."""
         folders = self.folders(table)
         if folders:
-            return self.spark.read.option("mergeSchema", len(folders) > 1).parquet(*folders)
+            return self._open(*folders)
         if if_absent is None:
             raise FileNotFoundError(f"there is no table {table} in {self.root}")
         return if_absent
@@ -54,18 +57,17 @@ class Store:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self._write(table, _FULL, rows.write.parquet))
+        return self._write_rows(table, _FULL, rows)
 
     def append_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append the rows whose ``key`` is not stored yet, and return those."""
-        fresh = self.absent_from(table, rows, key)
-        return self.spark.read.schema(rows.schema).parquet(self._write(table, "append", fresh.write.parquet))
+        return self._write_rows(table, "append", self.absent_from(table, rows, key))
 
     def append_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Append a stream's batch, unless an earlier attempt already has."""
         label = f"batch{batch_id:d}"
         if not any(name.endswith(f"-{label}") for name in self._finished(table)):
-            self._write(table, label, rows.write.parquet)
+            self._write_rows(table, label, rows)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Put ``rows`` in place of the stored rows with their ``key``, and return the whole table."""
@@ -77,6 +79,17 @@ class Store:
         """Write ``rows`` as the current CSV export of that name, and return its folder."""
         return self._write(name, _FULL, lambda folder: write_csv(rows, folder))
 
+    def _open(self, *folders: str) -> DataFrame:
+        schemas = {self._schemas.get(folder) for folder in folders}
+        if len(schemas) > 1 or None in schemas:
+            return self.spark.read.option("mergeSchema", len(folders) > 1).parquet(*folders)
+        return self.spark.read.schema(*schemas).parquet(*folders)
+
+    def _write_rows(self, table: str, label: str, rows: DataFrame) -> DataFrame:
+        folder = self._write(table, label, rows.write.parquet)
+        self._schemas[folder] = rows.schema
+        return self._open(folder)
+
     def _write(self, table: str, label: str, write: Callable[[str], None]) -> str:
         number = max((int(name.partition("-")[0]) for name in self._entries(table)), default=0) + 1
         folder = f"{self.root}/{table}/{number:08d}-{label}"

@@ -6,9 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from namelink.defaults import THRESHOLD
 from namelink.operators.lookups import approved_names, tag_approved
-from namelink.operators.records import backfill_names, distinct_names
+from namelink.operators.records import backfill_names, named_records
 from namelink.operators.similarity import similar_across, similar_pairs
-from namelink.session import materialize
 from namelink.sources.store import Store
 from namelink.streaming.runner import batch_writer
 
@@ -32,14 +31,14 @@ def match_continuously(store: Store, records: DataFrame, threshold: float = THRE
         store.append_batch(NAME_PAIRS, pairs, batch_id)
         store.append_batch(SEEN_NAMES, new_names, batch_id)
 
-    return batch_writer(distinct_names(records), store, NAME_PAIRS, match_batch)
+    return batch_writer(named_records(records).select("name").distinct(), store, NAME_PAIRS, match_batch)
 
 
 def tag_continuously(
     store: Store, records: DataFrame, approved: DataFrame, threshold: float = THRESHOLD
 ) -> DataStreamWriter:
     """Append every record to ``tagged_records`` with its best supplier from the static ``approved`` list."""
-    choices = materialize(approved_names(approved).select("name", "approved_id"))
+    choices = approved_names(approved)
 
     def tag_batch(batch: DataFrame, batch_id: int) -> None:
         tagged = tag_approved(batch, choices, threshold)

@@ -1,0 +1,26 @@
+"""Every query that has a definition in SQL against that definition, on the smallest generated data set."""
+
+from importlib.resources import files
+from pathlib import Path
+
+import duckdb
+import pytest
+
+from namelink.plans.catalog import all_queries
+from namelink.plans.sql import load_sql
+from tests.support import assert_rows
+
+DEFINED = sorted(entry.name[:-4] for entry in files("namelink.plans.sql").iterdir() if entry.name.endswith(".sql"))
+
+
+@pytest.fixture(scope="module")
+def database(data_root):
+    connection = duckdb.connect()
+    for table in Path(data_root, "sf0.001").glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+    return connection
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_equals_its_sql(spark, data_root, database, name):
+    assert_rows(all_queries()[name](spark, f"{data_root}/sf0.001"), database.sql(load_sql(name)).fetchall())
