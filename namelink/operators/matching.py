@@ -30,6 +30,8 @@ RESULT_COLUMNS = list(RESULT_TYPES)
 
 # Once this share of the names has changed, one join of all names is cheaper than two of some.
 _FULL_JOIN_SHARE = 0.1
+# Up to this many names, a similarity join costs about the same per name however they are blocked.
+_FEW_NAMES = 300_000
 
 
 def match_records(
@@ -101,7 +103,11 @@ def names_of(leading: DataFrame, block_by: Sequence[str] = ()) -> DataFrame:
 
 
 def all_links(names: DataFrame, threshold: float, block_by: Sequence[str] = ()) -> DataFrame:
-    """A link ``name_a, name_b, score`` from each name to all that resemble it, itself included."""
+    """A link ``name_a, name_b, score`` from each name to all in its block that resemble it, itself included."""
+    if block_by and _recur_across_blocks(names):
+        links = materialize(all_links(materialize(names.select("name").distinct()), threshold))
+        from_block = fan_out(names.withColumnRenamed("name", "name_a"), links, ["name_a"])
+        return equi_join(from_block, names.withColumnRenamed("name", "name_b"), [*block_by, "name_b"], null_safe=True)
     return with_self_links(both_directions(similar_pairs(names, threshold, block_by)), names, threshold)
 
 
@@ -126,7 +132,7 @@ def pair_up(leading: DataFrame, links: DataFrame, limit: int | None, block_by: S
     # With a limit, neither side has more than that many rows per name, so no name can be hot.
     join = fan_out if limit is None else equi_join
     pairs = join(probes, rankings, [*block_by, "source_string"], null_safe=bool(block_by))
-    pending = pairs.where(F.col("source_id") < F.col("matched_id")).withColumn("validation_status", F.lit("pending"))
+    pending = filter_matches(pairs).withColumn("validation_status", F.lit("pending"))
     return pending.select(*[column for column in block_by if column not in RESULT_COLUMNS], *RESULT_COLUMNS)
 
 
@@ -156,8 +162,8 @@ def top_k(rows: DataFrame, per: Sequence[str], order_by: Sequence[Column | str],
     return ranked.where(F.col("rank") <= k)
 
 
-def filter_matches(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Keep the scored pairs that reach ``threshold`` and whose partner comes later."""
+def filter_matches(scored: DataFrame, threshold: float = 0) -> DataFrame:
+    """Keep the scored pairs that reach ``threshold`` and whose partner comes later, so no self or mirror pairs."""
     return scored.where((F.col("similarity_score") >= threshold) & (F.col("source_id") < F.col("matched_id")))
 
 
@@ -190,3 +196,9 @@ def flag_matched(records: DataFrame, results: DataFrame) -> DataFrame:
     """Set ``matched`` for the records on either side of a pair; the others keep their flag."""
     paired = results.select(F.explode(F.array(*PAIR_KEY)).alias("i")).distinct().withColumn("_paired", F.lit(True))
     return records.join(paired, "i", "left").withColumn("matched", F.coalesce("_paired", "matched")).drop("_paired")
+
+
+def _recur_across_blocks(names: DataFrame) -> bool:
+    """Whether it is cheaper to link the names once, and then keep the links that lie within a block."""
+    in_blocks, distinct = names.agg(F.count("*"), F.approx_count_distinct("name")).first()
+    return distinct <= _FEW_NAMES and in_blocks > 2 * distinct

@@ -6,7 +6,13 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 # Quotes are doubled, backslashes are ordinary, and no cell is trimmed.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # One cell: its quoted part, if it starts with a quote, its bare part, and what ends it.
 _CELL = re.compile(r'(?:"((?:[^"]++|"")*+)"|(?!"))((?:[^,\r\n]++|\r(?!\n))*+)(,|\r?\n|\Z)')
@@ -14,7 +20,10 @@ _CELL = re.compile(r'(?:"((?:[^"]++|"")*+)"|(?!"))((?:[^,\r\n]++|\r(?!\n))*+)(,|
 
 def read_csv(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
     """A file, or a folder of files with one header, as text columns. Empty cells are null; ``NA`` is text."""
-    return spark.read.csv(str(path), encoding=encoding, multiLine=True, **_DIALECT)
+    # If Spark has to detect CRLF itself, it turns it into LF inside quoted cells too.
+    first_line = spark.read.text(str(path), lineSep="\n").first()
+    line_end = "\r\n" if first_line and first_line.value.endswith("\r") else None
+    return spark.read.csv(str(path), encoding=encoding, multiLine=True, lineSep=line_end, **_DIALECT)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

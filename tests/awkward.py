@@ -157,7 +157,7 @@ def tables():
         {"update_id": number, "i": pick.choice([*ids[:30], 1]), "normalized_name": name, "updated_at": START}
         for number, name in enumerate(pick.choices([None, "hello", "zorvath office mart", *STORED_NAMES], k=30))
     ]
-    related = [row["i"] for row in records if (row["supplier_name"] or "").lower().startswith(("plimko", "drevni tools"))]
+    related = [row["i"] for row in records if (row["supplier_name"] or "").endswith(("Ltd", "Limited", "LLC"))]
     decisions = [
         {
             "decision_id": number,

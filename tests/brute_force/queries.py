@@ -296,7 +296,8 @@ class Expected:
         sourced = grouped([row for row in self.records if row.name and row.source is not None], lambda row: row.source)
         names = {source: {row.name for row in rows} for source, rows in sourced.items()}
         for a, b in itertools.permutations(names, 2):
-            yield a, b, len(names[a]), len(names[a] & names[b]), sum(bool(self.similar(name, names[b])) for name in names[a])
+            nearly = [name for name in names[a] if name in names[b] or self.similar(name, names[b])]
+            yield a, b, len(names[a]), len(names[a] & names[b]), len(nearly)
 
     def threshold_sweep(self):
         equal = sum(math.comb(len(rows), 2) for name, rows in self.by_name.items() if tokens(name))

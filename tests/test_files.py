@@ -104,4 +104,4 @@ def test_matching_deliveries_again_adds_nothing_and_bad_ids_are_set_aside(store,
 def test_an_older_version_that_arrives_late_overwrites_nothing(store, deliveries, expected):
     staging.merge_deliveries(store, deliveries.where("file_id NOT IN (2, 3)"))
     assert_rows(staging.merge_deliveries(store, deliveries.where("file_id IN (0, 2, 3)")), expected.merge_redelivered_files())
-    assert_rows(store.read(staging.ROWS_WITHOUT_ID).select("file_id", "row_no"), [(0, 4), (3, 4), (5, 4)])
+    assert_rows(store.read(staging.ROWS_WITHOUT_ID).select("file_id", "row_no"), [(0, 4), (3, 4), (5, 4), (6, 3), (7, 3)])
