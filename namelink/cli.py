@@ -17,7 +17,7 @@ from namelink.jobs.staging import MANIFEST, read_staged_table, stage_deliveries
 from namelink.operators.progress import summarize
 from namelink.operators.records import map_columns, require_numeric_ids
 from namelink.plans.catalog import all_queries
-from namelink.session import build_session
+from namelink.session import build_session, temporary_tables
 from namelink.sources.csv_files import write_csv
 from namelink.sources.database import Database
 from namelink.sources.deliveries import read_deliveries
@@ -47,9 +47,12 @@ def match(spark: SparkSession, options: argparse.Namespace) -> None:
         job.reset()
     if options.batch_size:
         job.run_batches(job.store_records(records), options.batch_size)
+        counts = job.summary().first()
     elif options.only_new:
         job.catch_up(job.store_records(records))
-    counts = job.summary().first() if options.batch_size or options.only_new else job.run(records)
+        counts = job.summary().first()
+    else:
+        counts = job.run(records)
     print(json.dumps(counts.asDict()))
 
 
@@ -63,8 +66,10 @@ def match_database(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write a stored table as CSV."""
-    write_csv(Store(spark, options.store).read(options.table), options.output)
+    """Write a stored table, or a matched table's review view, as CSV."""
+    store = Store(spark, options.store)
+    rows = MatchJob(store, options.table).publish_view() if options.with_matches else store.read(options.table)
+    write_csv(rows, options.output)
 
 
 def name(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,7 +91,9 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run its command."""
     options = _parser().parse_args(arguments)
-    options.command(build_session(options.master), options)
+    spark = build_session(options.master)
+    with temporary_tables(spark):
+        options.command(spark, options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -103,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("files", help="a file, a folder or a pattern")
     command.add_argument("--customer", required=True)
     command.add_argument("--project", required=True)
-    command.add_argument("--clock", type=datetime.fromisoformat, help="the time of delivery; by default each file's own")
+    command.add_argument("--clock", type=datetime.fromisoformat, help="the delivery time; by default each file's own")
     _add_store(command)
     _add_column_choices(command)
 
@@ -127,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add_command(export)
     command.add_argument("table")
     command.add_argument("output", help="a folder that does not exist yet")
+    command.add_argument("--with-matches", action="store_true", help="show every record beside its matches")
     _add_store(command)
 
     command = add_command(name)

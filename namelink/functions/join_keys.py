@@ -87,7 +87,8 @@ def min_hash_keys(name: ColumnOrName, bands: int = 24, hashes_per_band: int = 4)
 
     def band_hashes(names: pa.Array) -> pa.Array:
         bigrams, counts = bigram_hashes(padded_code_points(names)), lengths(names) + 1
-        lowest = [np.minimum.reduceat(mix(bigrams + seed), counts.cumsum() - counts) for seed in range(bands * hashes_per_band)]
+        starts = counts.cumsum() - counts
+        lowest = [np.minimum.reduceat(mix(bigrams + seed), starts) for seed in range(bands * hashes_per_band)]
         per_band = np.reshape(lowest, (bands, hashes_per_band, -1)).sum(axis=1)
         return pa.ListArray.from_arrays(bands * np.arange(len(names) + 1), per_band.T.ravel().view(np.int64))
 

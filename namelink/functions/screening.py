@@ -129,13 +129,9 @@ def _sharing_letters(
 
 
 def _within_bound(a: np.ndarray, b: np.ndarray, sketches: Sketches, threshold: float) -> tuple[np.ndarray, ...]:
-    """Keep the pairs whose score may reach ``threshold``, trying the cheap bigram count first."""
-    r, length_a, length_b = least_word_score(threshold) / 100, sketches.set_length[a], sketches.set_length[b]
-    if_spelt_alike = (1.5 * r - 1) * (length_a + length_b) + 1 if 1.5 * r >= 1 else 0
-    if_contained = r / (2 - r) * np.minimum(length_a, length_b) + 1
-    enough = sketches.coarse_bigrams.shared(a, b) >= np.minimum(if_spelt_alike, if_contained)
-    a, b = a[enough], b[enough]
-    bound = sketches.score_bound(a, b)
-    possible = bound >= threshold - ROUNDING_SLACK
-    a, b = a[possible], b[possible]
-    return a, b, bound[possible] + sketches.bigram_share(a, b)
+    """Keep the pairs whose score may reach ``threshold``, and add their promise."""
+    for bound_of in (sketches.rough_bound, sketches.score_bound):
+        bound = bound_of(a, b)
+        possible = np.flatnonzero(bound >= threshold - ROUNDING_SLACK)
+        a, b, bound = a[possible], b[possible], bound[possible]
+    return a, b, bound + sketches.bigram_share(a, b)

@@ -72,21 +72,31 @@ class Sketches:
         """About what percentage of their bigrams the names in rows ``a`` and ``b`` share."""
         return 200 * self.bigrams.shared(a, b) / (self.length[a] + self.length[b] + 2)
 
+    def rough_bound(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """A looser :meth:`score_bound` from the coarse bigram count alone."""
+        bigrams = np.maximum(self.coarse_bigrams.shared(a, b), 1)
+        set_a, set_b = self.set_length.take(a), self.set_length.take(b)
+        shorter = np.minimum(set_a, set_b)
+        aligned = _ratio((bigrams - 1 + set_a + set_b) / 3, set_a + set_b)
+        contained = _ratio(bigrams - 1, bigrams - 1 + shorter)
+        covered = (bigrams + 1 + shorter) / 2
+        bound = (SORT_WEIGHT + SET_WEIGHT) * np.maximum(aligned, contained)
+        return np.where(shorter > 0, bound + PARTIAL_WEIGHT * _ratio(covered, covered + shorter), WORDLESS_SCORE)
+
     def score_bound(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The most that the names in rows ``a`` and ``b`` can score."""
         letters, bigrams = self.letters.shared(a, b), self.bigrams.shared(a, b)
         shorter = np.minimum(self.length[a], self.length[b])
         shorter_set = np.minimum(self.set_length[a], self.set_length[b])
-        sort_total = np.maximum(self.sort_length[a] + self.sort_length[b], 1)
-        set_total = np.maximum(self.set_length[a] + self.set_length[b], 1)
+        sort_total, set_total = self.sort_length[a] + self.sort_length[b], self.set_length[a] + self.set_length[b]
 
-        sort = 200 * np.minimum(letters, (bigrams - 1 + sort_total) // 3) / sort_total
-        aligned = 200 * np.minimum(np.minimum(letters, shorter_set), (bigrams - 1 + set_total) // 3) / set_total
+        sort = _ratio(np.minimum(letters, (bigrams - 1 + sort_total) // 3), sort_total)
+        aligned = _ratio(np.minimum(np.minimum(letters, shorter_set), (bigrams - 1 + set_total) // 3), set_total)
         shared_words = np.clip(np.minimum(self.words.shared(a, b), bigrams) - 1, 0, letters)
-        contained = 200 * shared_words / np.maximum(shared_words + shorter_set, 1)
+        contained = _ratio(shared_words, shared_words + shorter_set)
         # For given counts, the best window is an overhang in which every covered character matches.
         covered = np.minimum(letters, (bigrams + 1 + shorter) / 2)
-        partial = 200 * covered / np.maximum(shorter + covered, 1)
+        partial = _ratio(covered, covered + shorter)
 
         bound = SORT_WEIGHT * sort + SET_WEIGHT * np.maximum(aligned, contained) + PARTIAL_WEIGHT * partial
         return np.where(shorter_set > 0, bound, WORDLESS_SCORE)
@@ -147,6 +157,10 @@ def _add_members(bit_sets: np.ndarray, owner: np.ndarray, members: np.ndarray) -
     bit_sets[:] = np.packbits(bits).view("<u8").reshape(bit_sets.shape)
 
 
+def _ratio(common: np.ndarray, total_length: np.ndarray) -> np.ndarray:
+    return 200.0 * common / np.maximum(total_length, 1)
+
+
 def _fold(bits: np.ndarray, parts: int) -> np.ndarray:
     return functools.reduce(np.bitwise_or, np.hsplit(bits, parts))
 

@@ -4,7 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from namelink.operators.learning import LogisticModel, choose_names, classify_matches, held_out_accuracy
+from namelink.operators.learning import LogisticModel, held_out_accuracy
+from namelink.operators.match_model import classify_matches
+from namelink.operators.name_model import choose_names
 from namelink.sources.store import Store
 
 logger = logging.getLogger(__name__)

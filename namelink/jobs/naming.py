@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelink.jobs.matching import MatchJob
-from namelink.operators.matching import PAIR_KEY, RESULT_COLUMNS, match_records
 from namelink.operators.naming import NAME_PAIR, NamingModel, attach_suggestions, distinct_pairs, suggest
+from namelink.operators.results import PAIR_KEY, RESULT_COLUMNS
 from namelink.session import materialize
 from namelink.sources.csv_files import read_csv, write_csv
 from namelink.sources.store import Store
@@ -42,7 +42,7 @@ def match_and_name(job: MatchJob, records: DataFrame, model: NamingModel | None
 
     Returns the first match of each distinct pair of names, with its ``row_count`` and suggestion.
     """
-    job.store_pairs(match_records(records, job.threshold, job.limit))
+    job.match(records)
     matches = job.results().select(*RESULT_COLUMNS)
     pairs = materialize(distinct_pairs(matches, PAIR_KEY))
     suggestions = suggest(pairs, matches, model)

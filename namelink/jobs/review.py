@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from namelink.operators.matching import PAIR_KEY
+from namelink.operators.results import PAIR_KEY
 from namelink.operators.review import is_usable, latest_decisions, usable_decisions
 from namelink.sources.store import Store
 

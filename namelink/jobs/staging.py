@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from namelink.defaults import MATCH_LIMIT, THRESHOLD
 from namelink.functions.text import quoted
-from namelink.operators.matching import PAIR_KEY, match_records, with_match_id
+from namelink.operators.matching import match_records
 from namelink.operators.records import ROLES, backfill_names
+from namelink.operators.results import PAIR_KEY, with_match_id
 from namelink.operators.skew import lookup
 from namelink.operators.staging import STAGED, build_manifest, latest_rows, split_roles, with_numeric_id, with_status
 from namelink.session import materialize

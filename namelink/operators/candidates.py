@@ -15,10 +15,12 @@ from namelink.functions.screening import screen
 from namelink.functions.sketches import sketch_name
 from namelink.session import materialize, task_count
 
-# A group with more names than this on one side is cut into tiles of about this size.
-TILE_SIZE = 30_000
+# No task compares more than about this many names of one group with as many others.
+MAX_TILE_SIZE = 24_000
 
-_ROWS_PER_TASK = 500_000
+# In smaller joins a tile is this part of a block, so that a hot group still spreads over all cores.
+_TILES_PER_BLOCK = 8
+_ROWS_PER_TASK = 300_000
 _BUCKETS_PER_TASK = 8
 
 
@@ -33,7 +35,6 @@ def candidate_pairs(
     threshold: float,
     block_by: Sequence[str] = (),
     keys: Column | None = None,
-    tile_size: int = TILE_SIZE,
     shortlist: int | None = None,
 ) -> DataFrame:
     """The distinct ``id_a, id_b`` of names that share a block and a key, and may reach ``threshold``.
@@ -48,67 +49,71 @@ def candidate_pairs(
     names = left.withColumn("is_right", F.lit(False))
     if not self_join:
         names = names.unionByName(right.withColumn("is_right", F.lit(True)), allowMissingColumns=True)
-    blocks = names.groupBy(*block_by).agg(F.expr("count(*) AS names"), F.expr("sum(length(name) + 1) AS characters"))
-    largest_block, characters = (size or 0 for size in blocks.selectExpr("max(names)", "sum(characters)").first())
-    names = names.repartition(task_count(spark, characters, _ROWS_PER_TASK), *block_by, "name")
 
+    # A name has about one key per character.
+    blocks = names.groupBy(*block_by).agg(F.expr("count(*) AS names"), F.expr("sum(length(name) + 1) AS keys"))
+    largest_block, key_count = (size or 0 for size in blocks.selectExpr("max(names)", "sum(keys)").first())
     members = (
-        names.withColumns({"id": name_id(block_by), "sketch": sketch_name("name")})
+        names.repartition(task_count(spark, key_count, _ROWS_PER_TASK), *block_by, "name")
+        .withColumns({"id": name_id(block_by), "sketch": sketch_name("name")})
         .select(*block_by, "is_right", "id", "sketch", F.inline(keys))
         .select(F.xxhash64(*block_by, "key").alias("group"), "window", "is_right", "id", "sketch")
     )
-    tiled, added_rows = members.withColumns({"tile_a": F.lit(0), "tile_b": F.lit(0)}), 0
-    if largest_block > tile_size:
-        tiled, added_rows = _tile_crowded_groups(members, self_join, tile_size)
-
-    def screen_bucket(bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, tile_a, tile_b = bucket
-        yield from screen(pa.Table.from_batches(batches), threshold, two_sided=not self_join or tile_a != tile_b)
-
-    tasks = task_count(spark, characters + added_rows, _ROWS_PER_TASK)
-    pairs = (
-        tiled.withColumn("bucket", F.pmod("group", F.lit(tasks * _BUCKETS_PER_TASK)))
-        .repartition(tasks, "bucket", "tile_a", "tile_b")
-        .groupBy("bucket", "tile_a", "tile_b")
-        .applyInArrow(screen_bucket, "id_a bigint, id_b bigint, promise double")
-    )
+    if largest_block > MAX_TILE_SIZE:
+        tile_size = min(MAX_TILE_SIZE, largest_block // _TILES_PER_BLOCK + 1)
+        tiled, copies = _tile_crowded_groups(members, self_join, tile_size)
+    else:
+        tiled, copies = members.selectExpr("*", "0 AS tile_a", "0 AS tile_b"), 0
+
+    tasks = task_count(spark, key_count + copies, _ROWS_PER_TASK)
+    pairs = _screen_tiles(tiled, self_join, threshold, tasks)
     if shortlist is not None:
         rank = F.dense_rank().over(Window.partitionBy("id_a").orderBy(F.desc("promise"), "id_b"))
         pairs = pairs.withColumn("rank", rank).where(F.col("rank") <= shortlist)
     if self_join:
-        pairs = pairs.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
+        pairs = pairs.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
+    # Pairs are small but costly to score, so Spark must not merge their partitions by size.
     return pairs.select("id_a", "id_b").repartition(tasks, "id_a", "id_b").distinct()
 
 
 def _tile_crowded_groups(members: DataFrame, self_join: bool, tile_size: int) -> tuple[DataFrame, int]:
     """Copy the members of crowded groups so that any two meet in exactly one (tile_a, tile_b).
 
-    Also returns about how many rows that adds.
+    Also returns about how many copies that makes.
     """
-    left_rows = F.count_if(~F.col("is_right"))
-    right_rows = left_rows if self_join else F.count_if("is_right")
+    is_right = F.col("is_right")
+    left_rows = F.count_if(~is_right)
+    right_rows = left_rows if self_join else F.count_if(is_right)
     crowded = materialize(
         members.groupBy("group")
         .agg(F.ceil(left_rows / tile_size).alias("left_tiles"), F.ceil(right_rows / tile_size).alias("right_tiles"))
-        .where(F.greatest("left_tiles", "right_tiles") > 1)
+        .where("greatest(left_tiles, right_tiles) > 1")
     )
-    cells = crowded.agg(F.sum(F.col("left_tiles") * F.col("right_tiles"))).first()[0] or 0
+    cells = crowded.selectExpr("sum(left_tiles * right_tiles)").first()[0] or 0
 
-    is_right = F.col("is_right")
-    left_tiles, right_tiles = F.coalesce("left_tiles", F.lit(1)), F.coalesce("right_tiles", F.lit(1))
-    own_tiles = F.when(is_right, right_tiles).otherwise(left_tiles)
-    other_tiles = F.when(is_right, left_tiles).otherwise(right_tiles)
     copies = (
         members.join(crowded, "group", "left")
-        .where(other_tiles > 0)
-        .withColumn("own", F.pmod("id", own_tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), other_tiles - 1)))
+        .fillna(1, ["left_tiles", "right_tiles"])
+        .where("left_tiles > 0 AND right_tiles > 0")
+        .withColumn("own", F.expr("pmod(id, IF(is_right, right_tiles, left_tiles))"))
+        .withColumn("other", F.expr("explode(sequence(0, IF(is_right, left_tiles, right_tiles) - 1))"))
     )
     if self_join:
         copies = copies.withColumn("is_right", F.col("own") > F.col("other"))
-    tiled = copies.select(
-        *members.columns,
-        F.when(is_right, F.col("other")).otherwise(F.col("own")).alias("tile_a"),
-        F.when(is_right, F.col("own")).otherwise(F.col("other")).alias("tile_b"),
+    tiles = ["IF(is_right, other, own) AS tile_a", "IF(is_right, own, other) AS tile_b"]
+    return copies.selectExpr(*members.columns, *tiles), 2 * cells * tile_size
+
+
+def _screen_tiles(tiled: DataFrame, self_join: bool, threshold: float, tasks: int) -> DataFrame:
+    """Screen each pair of tiles. Most groups are tiny, so they go to Python in buckets of many."""
+
+    def screen_bucket(bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, tile_a, tile_b = bucket
+        yield from screen(pa.Table.from_batches(batches), threshold, two_sided=not self_join or tile_a != tile_b)
+
+    return (
+        tiled.withColumn("bucket", F.pmod("group", F.lit(tasks * _BUCKETS_PER_TASK)))
+        .repartition(tasks, "bucket", "tile_a", "tile_b")
+        .groupBy("bucket", "tile_a", "tile_b")
+        .applyInArrow(screen_bucket, "id_a bigint, id_b bigint, promise double")
     )
-    return tiled, 2 * cells * tile_size

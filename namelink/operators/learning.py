@@ -1,4 +1,4 @@
-"""Models learnt from people's judgements: which pairs are one supplier, and which name to keep."""
+"""Logistic regression on named feature columns, and how well a model does on held-out pairs."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -8,17 +8,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namelink.defaults import THRESHOLD
-from namelink.functions.scores import blend, partial_score, token_set_score, token_sort_score
-from namelink.functions.text import normalize_name, normalize_or_null
-from namelink.operators.matching import PAIR_KEY
-from namelink.operators.naming import NAME_PAIR, with_preferences
-from namelink.operators.records import distinct_names, named_records
-from namelink.operators.review import judged_records, verdicts, with_records
-from namelink.operators.skew import lookup
-from namelink.operators.vocabulary import rarity_overlap, with_word_counts
-from namelink.session import materialize, spread
-
 # One pair in this many is held out to test a model.
 HOLD_OUT_EVERY = 5
 
@@ -53,145 +42,25 @@ class LogisticModel:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as a table of one row."""
         weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
-        one_row = spark.range(0, 1, numPartitions=1)
-        return one_row.select(weights.cast("map<string,double>").alias("weights"), F.lit(self.intercept).alias("intercept"))
+        return spark.range(0, 1, numPartitions=1).select(
+            weights.cast("map<string,double>").alias("weights"), F.lit(self.intercept).alias("intercept")
+        )
 
     def probability(self) -> Column:
         """The chance of a true label, from the feature columns."""
-        margin = sum((weight * F.col(feature) for feature, weight in sorted(self.weights.items())), F.lit(self.intercept))
-        return 1 / (1 + F.exp(-margin))
-
-
-def _match_features(all_names: int) -> dict[str, Column]:
-    """What tells one supplier under two spellings from two suppliers with similar names."""
-
-    def rarest_word(side: str) -> Column:
-        entries = F.transform(f"word_counts_{side}", lambda entry: F.struct(entry["names"], entry["word"].alias("word")))
-        return F.coalesce(F.array_min(entries)["word"], F.lit(""))
-
-    def own_words(side: str, other: str) -> Column:
-        return F.array_except(f"word_counts_{side}", f"word_counts_{other}")
-
-    def commonest(entries: Column) -> Column:
-        return F.log1p(F.coalesce(F.array_max(entries["names"]), F.lit(0)))
-
-    only_a, only_b = own_words("a", "b"), own_words("b", "a")
-    letters_a, letters_b = (F.replace(F.col(f"cleaned_{side}"), F.lit(" ")) for side in "ab")
-    return {
-        "sort_score": token_sort_score("name_a", "name_b"),
-        "set_score": token_set_score("name_a", "name_b"),
-        "partial_score": partial_score("name_a", "name_b"),
-        "cleaned_set_score": token_set_score("cleaned_a", "cleaned_b"),
-        "unspaced_score": token_sort_score(letters_a, letters_b),
-        "unspaced_fit": partial_score(letters_a, letters_b),
-        "rarest_word_fit": F.least(partial_score(rarest_word("a"), letters_b), partial_score(rarest_word("b"), letters_a)),
-        "own_words_score": token_sort_score(F.array_join(only_a["word"], " "), F.array_join(only_b["word"], " ")),
-        "rarity_overlap": rarity_overlap("word_counts_a", "word_counts_b", all_names),
-        "both_have_own_words": F.least(F.size(only_a), F.size(only_b)) > 0,
-        "own_words_are_common": F.least(commonest(only_a), commonest(only_b)),
-        "same_source": F.coalesce(F.col("source_a") == F.col("source_b"), F.lit(False)),
-        "same_category": F.coalesce(F.col("category_a") == F.col("category_b"), F.lit(False)),
-    }
-
-
-def classify_matches(records: DataFrame, log: DataFrame) -> tuple[LogisticModel, DataFrame]:
-    """Learn from the verdicts on ``train`` pairs whether two records are one supplier.
-
-    Returns the model, and every judged pair of named records with its ``split`` (``train``, ``test``
-    or ``pending``), ``label``, ``probability``, ``predicted``, and the fixed rule's answer ``baseline``.
-    """
-    judged = materialize(verdicts(log))
-    names = materialize(distinct_names(records).select(normalize_name("name").alias("name")).distinct())
-    category = F.col("category") if "category" in records.columns else F.lit(None).cast("string")
-    described = named_records(judged_records(records, judged)).select(
-        "i", "name", "source", category.alias("category"), normalize_name("name").alias("cleaned")
-    )
-    described = materialize(lookup(described, with_word_counts(names).withColumnRenamed("name", "cleaned"), "cleaned"))
-
-    status, features = F.col("validation_status"), _match_features(names.count())
-    pairs = materialize(
-        spread(materialize(with_records(judged, described)), *PAIR_KEY).select(
-            *PAIR_KEY,
-            F.when(status == "pending", "pending").otherwise(_split_by("source_id")).alias("split"),
-            (status == "approved").alias("label"),
-            *[feature.cast("double").alias(name) for name, feature in features.items()],
-        )
-    )
-    model = LogisticModel.fit(pairs.where(F.col("split") == "train"), list(features))
-    baseline = blend(F.col("sort_score"), F.col("set_score"), F.col("partial_score")) >= THRESHOLD
-    scored = pairs.select(*PAIR_KEY, "split", "label", model.probability().alias("probability"), baseline.alias("baseline"))
-    return model, scored.withColumn("predicted", F.col("probability") >= 0.5)
+        terms = [weight * F.col(feature) for feature, weight in sorted(self.weights.items())]
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-def choose_names(exported: DataFrame) -> tuple[LogisticModel, DataFrame]:
-    """Learn from the ``new_name`` that clerks gave ``train`` pairs which of two cleaned names to keep.
-
-    Returns the model, and every pair ``name_a < name_b`` with its ``split`` (``train``, ``test`` or
-    ``unlabelled``) and ``chosen_name``. ``label``, ``predicted`` and ``baseline`` say whether the
-    clerks, the model and the fixed naming rule prefer ``name_a``.
-    """
-    cleaned = [normalize_or_null(column).alias(column) for column in [*NAME_PAIR, "new_name"]]
-    rows = materialize(exported.select("row_no", *cleaned))
-    first, second = F.least(*NAME_PAIR), F.greatest(*NAME_PAIR)
-    lead = F.count_if(F.col("new_name") == first) - F.count_if(F.col("new_name") == second)
-    votes = (
-        rows.where(F.col("source_string") != F.col("matched_string"))
-        .groupBy(first.alias("source_string"), second.alias("matched_string"))
-        .agg(lead.alias("lead"), F.min("row_no").alias("first_row_no"))
-    )
-    names = materialize(with_word_counts(rows.select(F.explode(F.array(*NAME_PAIR)).alias("name")).dropna().distinct()))
-    described = with_preferences(votes, rows)
-    for side in ("source", "matched"):
-        described = lookup(described, names.toDF(f"{side}_string", f"{side}_words"), f"{side}_string")
-
-    # Features are differences between the two names, so the order of a pair cannot sway the choice.
-    baseline = F.col("source_preference") < F.col("matched_preference")
-    traits_a, traits_b = _name_traits("source", "matched"), _name_traits("matched", "source")
-    features = {trait: traits_a[trait].cast("double") - traits_b[trait].cast("double") for trait in traits_a}
-    pairs = materialize(
-        described.select(
-            F.col("source_string").alias("name_a"),
-            F.col("matched_string").alias("name_b"),
-            F.when(F.col("lead") == 0, "unlabelled").otherwise(_split_by("first_row_no")).alias("split"),
-            (F.col("lead") > 0).alias("label"),
-            baseline.alias("baseline"),
-            *[feature.alias(name) for name, feature in features.items()],
-        )
-    )
-    model = LogisticModel.fit(pairs.where(F.col("split") == "train"), list(features), intercept=False)
-    predicted = F.when(F.col("probability") == 0.5, F.col("baseline")).otherwise(F.col("probability") > 0.5)
-    scored = pairs.withColumn("probability", model.probability()).withColumn("predicted", predicted).drop(*features)
-    return model, scored.withColumn("chosen_name", F.when(F.col("predicted"), F.col("name_a")).otherwise(F.col("name_b")))
+def train_or_test(id_column: str) -> Column:
+    """``test`` for the ids that are held out, else ``train``."""
+    return F.when(F.col(id_column) % HOLD_OUT_EVERY == 0, "test").otherwise("train")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
-    """One row: how often the model and the fixed rule are right on the ``test`` pairs."""
+    """One row: how often ``predicted`` and the fixed rule's ``baseline`` equal the ``label`` of the ``test`` pairs."""
     return predictions.where(F.col("split") == "test").agg(
         F.count("*").alias("test_pairs"),
         F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("model_accuracy"),
         F.avg((F.col("baseline") == F.col("label")).cast("int")).alias("baseline_accuracy"),
     )
-
-
-def _split_by(id_column: str) -> Column:
-    return F.when(F.col(id_column) % HOLD_OUT_EVERY == 0, "test").otherwise("train")
-
-
-def _name_traits(side: str, other_side: str) -> dict[str, Column]:
-    name, other = F.col(f"{side}_string"), F.col(f"{other_side}_string")
-    key, entries = F.col(f"{side}_preference"), F.col(f"{side}_words")
-    own_counts = F.array_except(entries, f"{other_side}_words")["names"]
-    return {
-        "preferred_by_rule": key < F.col(f"{other_side}_preference"),
-        "words": F.log(key["words"]),
-        "length": F.log(key["length"]),
-        "occurrences": F.log(-key["rarity"]),
-        "repeats_a_word": key["words"] > F.size(entries),
-        "rarest_word": F.log(F.array_min(entries["names"])),
-        "own_words": F.log1p(F.size(own_counts)),
-        "commonest_own_word": F.log1p(F.coalesce(F.array_max(own_counts), F.lit(0))),
-        "has_unique_word": F.array_min(entries["names"]) == 1,
-        "cut_short": other.startswith(name) & ~other.startswith(F.concat(name, F.lit(" "))),
-        "ends_the_other": other.endswith(name),
-        "joins_words": (F.replace(name, F.lit(" ")) == F.replace(other, F.lit(" "))) & (F.length(name) < F.length(other)),
-    }

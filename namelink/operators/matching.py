@@ -1,4 +1,4 @@
-"""Matching records: from similar names to ranked pairs of ids, and the tables built on those.
+"""Matching records: from similar names to ranked pairs of ids.
 
 Records with the same name have the same ranking, so all scoring and ranking is done per distinct
 name and only then handed out to the records.
@@ -6,30 +6,18 @@ name and only then handed out to the records.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namelink.defaults import BATCH_SIZE, MATCH_LIMIT, THRESHOLD
+from namelink.defaults import MATCH_LIMIT, THRESHOLD
 from namelink.functions.scores import self_score
+from namelink.operators.ranking import top_k
 from namelink.operators.records import named_records
-from namelink.operators.similarity import both_directions, similar_across, similar_pairs
-from namelink.operators.skew import equi_join, fan_out, with_position
+from namelink.operators.results import RESULT_COLUMNS
+from namelink.operators.similarity import both_directions, similar_pairs
+from namelink.operators.skew import equi_join, fan_out
 from namelink.session import materialize
 
-PAIR_KEY = ["source_id", "matched_id"]
-RESULT_TYPES = {
-    "source_id": "bigint",
-    "matched_id": "bigint",
-    "source_string": "string",
-    "matched_string": "string",
-    "similarity_score": "double",
-    "source": "string",
-    "validation_status": "string",
-}
-RESULT_COLUMNS = list(RESULT_TYPES)
-
-# Once this share of the names has changed, one join of all names is cheaper than two of some.
-_FULL_JOIN_SHARE = 0.1
 # Up to this many names, a similarity join costs about the same per name however they are blocked.
 _FEW_NAMES = 300_000
 
@@ -48,44 +36,6 @@ def match_records(
     return pair_up(leading, all_links(names_of(leading, block_by), threshold, block_by), limit, block_by)
 
 
-def match_beyond(
-    records: DataFrame, cursor: int | None, threshold: float = THRESHOLD, limit: int | None = MATCH_LIMIT
-) -> DataFrame:
-    """The pairs of :func:`match_records` whose later record has an id beyond ``cursor``.
-
-    Only the names that resemble a new record's name are ranked again.
-    """
-    if cursor is None:
-        return match_records(records, threshold, limit)
-    leading = leading_records(named_records(records), limit)
-    links = links_around(leading.where(F.col("i") > cursor).select("name").distinct(), names_of(leading), threshold)
-    return pair_up(leading, links, limit).where(F.col("matched_id") > cursor)
-
-
-def match_changes(
-    before: DataFrame, after: DataFrame, threshold: float = THRESHOLD, limit: int | None = MATCH_LIMIT
-) -> DataFrame:
-    """The pairs that are ``added``, ``removed`` or ``changed`` when the records change.
-
-    Rows have the pair's new values, its ``change_type`` and its ``old_score``. Only the names that
-    resemble a changed record's old or new name are matched, once for both versions of the table.
-    """
-    old, new = (leading_records(named_records(records), limit) for records in (before, after))
-    touched = old.union(new).groupBy("name", "i").count().where(F.col("count") == 1).select("name").distinct()
-    names = materialize(names_of(old).union(names_of(new)).distinct())
-    links = materialize(links_around(touched, names, threshold))
-
-    strings = F.struct("source_string", "matched_string")
-    was = pair_up(old, links, limit).select(*PAIR_KEY, strings.alias("was"), F.col("similarity_score").alias("old_score"))
-    change_type = (
-        F.when(F.col("old_score").isNull(), "added")
-        .when(F.col("similarity_score").isNull(), "removed")
-        .when(F.col("was") != strings, "changed")
-    )
-    changes = pair_up(new, links, limit).join(was, PAIR_KEY, "full").withColumn("change_type", change_type)
-    return changes.where(F.col("change_type").isNotNull()).drop("was")
-
-
 def leading_records(named: DataFrame, limit: int | None, block_by: Sequence[str] = ()) -> DataFrame:
     """The ``limit`` lowest ids of each name, which are the only ones that can be in a pair, materialized.
 
@@ -117,15 +67,6 @@ def with_self_links(links: DataFrame, names: DataFrame, threshold: float) -> Dat
     return links.union(own.where(F.col("score") >= threshold).select(*links.columns))
 
 
-def links_around(seeds: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
-    """The links of at least those names that resemble one of ``seeds``. A name has all its links or none."""
-    seeds = materialize(seeds)
-    if seeds.count() > _FULL_JOIN_SHARE * names.count():
-        return all_links(names, threshold)
-    affected = similar_across(names, seeds, threshold).select(F.col("name_a").alias("name")).distinct()
-    return similar_across(materialize(affected), names, threshold)
-
-
 def pair_up(leading: DataFrame, links: DataFrame, limit: int | None, block_by: Sequence[str] = ()) -> DataFrame:
     """Turn the links between names into the pairs of their :func:`leading_records`."""
     probes, rankings = as_probes(leading.drop("rank")), rank_choices(links, leading, limit, block_by)
@@ -143,23 +84,18 @@ def as_probes(named: DataFrame) -> DataFrame:
 
 def rank_choices(links: DataFrame, choices: DataFrame, limit: int | None, block_by: Sequence[str] = ()) -> DataFrame:
     """For each name that links start from, the ``limit`` best of the ``choices`` (name, i) that they lead to."""
-    links = links.withColumnsRenamed({"name_a": "source_string", "name_b": "matched_string", "score": "similarity_score"})
+    links = links.withColumnsRenamed(
+        {"name_a": "source_string", "name_b": "matched_string", "score": "similarity_score"}
+    )
     partners = choices.select(*block_by, "name", "i").toDF(*block_by, "matched_string", "matched_id")
     scored = fan_out(links, partners, [*block_by, "matched_string"], null_safe=bool(block_by))
     return top_k(scored, [*block_by, "source_string"], [F.desc("similarity_score"), "matched_id"], limit)
 
 
-def top_k(rows: DataFrame, per: Sequence[str], order_by: Sequence[Column | str], k: int | None) -> DataFrame:
-    """The first ``k`` rows of each group with their ``rank`` from 1; all rows, unranked, if ``k`` is None.
-
-    Spark cuts each input partition to ``k`` rows per group before the shuffle, so hot groups stay small.
-    """
-    if k is None:
-        return rows
-    if k < 1:
-        raise ValueError(f"the limit must be at least 1, not {k}")
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*per).orderBy(*order_by)))
-    return ranked.where(F.col("rank") <= k)
+def closest_names(names: DataFrame, k: int, threshold: float = THRESHOLD) -> DataFrame:
+    """Each ``name`` with the ``k`` other names that resemble it most, ranked by score and then spelling."""
+    ranked = top_k(both_directions(similar_pairs(names, threshold)), ["name_a"], [F.desc("score"), "name_b"], k)
+    return ranked.select("name_a", "name_b", "score", "rank").toDF("name", "partner", "score", "match_rank")
 
 
 def filter_matches(scored: DataFrame, threshold: float = 0) -> DataFrame:
@@ -167,37 +103,6 @@ def filter_matches(scored: DataFrame, threshold: float = 0) -> DataFrame:
     return scored.where((F.col("similarity_score") >= threshold) & (F.col("source_id") < F.col("matched_id")))
 
 
-def with_batch_no(records: DataFrame, batch_size: int = BATCH_SIZE, first_batch: int = 0) -> DataFrame:
-    """Cut the records, in id order, into batches of ``batch_size`` rows numbered as ``batch_no``."""
-    if batch_size < 1:
-        raise ValueError(f"the batch size must be at least 1, not {batch_size}")
-    numbered = with_position(records, ["i"], "batch_no")
-    return numbered.withColumn("batch_no", F.expr(f"batch_no div {batch_size:d}") + first_batch)
-
-
-def ensure_result_columns(results: DataFrame) -> DataFrame:
-    """Add, as nulls, whichever result columns an older results table lacks."""
-    absent = {name: F.lit(None).cast(kind) for name, kind in RESULT_TYPES.items() if name not in results.columns}
-    return results.withColumns(absent) if absent else results
-
-
-def with_match_id(matches: DataFrame, key: Sequence[str] = tuple(PAIR_KEY)) -> DataFrame:
-    """Add a surrogate ``id``. It is a hash of the pair, so every run gives a pair the same one."""
-    return matches.select(F.xxhash64(*key).alias("id"), *[name for name in matches.columns if name != "id"])
-
-
-def review_view(records: DataFrame, results: DataFrame) -> DataFrame:
-    """Every record once per match that starts from it, or once with nulls if there is none."""
-    matches = results.select(F.col("source_id").alias("i"), "matched_string", "similarity_score", "validation_status")
-    return records.join(matches, "i", "left")
-
-
-def flag_matched(records: DataFrame, results: DataFrame) -> DataFrame:
-    """Set ``matched`` for the records on either side of a pair; the others keep their flag."""
-    paired = results.select(F.explode(F.array(*PAIR_KEY)).alias("i")).distinct().withColumn("_paired", F.lit(True))
-    return records.join(paired, "i", "left").withColumn("matched", F.coalesce("_paired", "matched")).drop("_paired")
-
-
 def _recur_across_blocks(names: DataFrame) -> bool:
     """Whether it is cheaper to link the names once, and then keep the links that lie within a block."""
     in_blocks, distinct = names.agg(F.count("*"), F.approx_count_distinct("name")).first()

@@ -123,14 +123,14 @@ def with_preferences(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     Fewer words come first, then more occurrences in ``rows``, then the shorter and the earlier
     name. A name without words has a null key.
     """
-    names = rows.select(F.explode(F.array(*NAME_PAIR)).alias("name"))
+    names = rows.select(F.explode(F.array(*NAME_PAIR)).alias("name")).where(has_words("name"))
     preference = F.struct(
         F.size(words("name")).alias("words"),
         (-F.col("count")).alias("rarity"),
         F.length("name").alias("length"),
         "name",
     )
-    preferences = materialize(names.where(has_words("name")).groupBy("name").count().select("name", preference.alias("key")))
+    preferences = materialize(names.groupBy("name").count().select("name", preference.alias("key")))
     for side in ("source", "matched"):
         pairs = lookup(pairs, preferences.toDF(f"{side}_string", f"{side}_preference"), f"{side}_string")
     return pairs
@@ -159,7 +159,8 @@ def strip_details(names: DataFrame, terms: DataFrame) -> DataFrame:
     """
     details = terms.select(normalize_name("term").alias("word"), F.lit(True).alias("is_detail")).distinct()
     marked = lookup(names.select("*", F.explode_outer(words("name")).alias("word")), details, "word")
-    found = marked.groupBy(*names.columns).agg(F.collect_set(F.when(F.col("is_detail"), F.col("word"))).alias("details"))
+    detail_word = F.when(F.col("is_detail"), F.col("word"))
+    found = marked.groupBy(*names.columns).agg(F.collect_set(detail_word).alias("details"))
     remaining = F.filter(words("name"), lambda word: ~F.array_contains("details", word))
     kept = F.when(F.size(remaining) > 0, remaining).otherwise(words("name"))
     return found.select(

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from namelink.defaults import BATCH_SIZE
-from namelink.operators.matching import flag_matched
+from namelink.operators.ranking import with_position
 from namelink.operators.records import ensure_input_columns
-from namelink.operators.skew import with_position
+from namelink.operators.results import flag_matched
 
 _QUANTILE_ACCURACY = 10_000
 # Checkpoints are counted this many at a time, which bounds the size of the plan.
@@ -42,6 +42,14 @@ def fetch_batch(records: DataFrame, cursor: int | None, batch_size: int = BATCH_
     return with_position(waiting, ["i"], "batch_position").where(F.col("batch_position") < batch_size)
 
 
+def with_batch_no(records: DataFrame, batch_size: int = BATCH_SIZE, first_batch: int = 0) -> DataFrame:
+    """Cut the records, in id order, into batches of ``batch_size`` rows numbered as ``batch_no``."""
+    if batch_size < 1:
+        raise ValueError(f"the batch size must be at least 1, not {batch_size}")
+    numbered = with_position(records, ["i"], "batch_no")
+    return numbered.withColumn("batch_no", F.expr(f"batch_no div {batch_size:d}") + first_batch)
+
+
 def summarize(records: DataFrame, results: DataFrame) -> DataFrame:
     """The closing counts of a run, as one row. A null flag counts as remaining but not as unmatched."""
     flags = flag_matched(ensure_input_columns(records).select("i", "matched"), results)

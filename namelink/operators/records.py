@@ -53,6 +53,11 @@ def backfill_names(records: DataFrame) -> DataFrame:
     return _ready_to_clean(records).withColumn("normalized_name", working_name())
 
 
+def ids_and_names(records: DataFrame) -> DataFrame:
+    """Only the id, and the columns that the working name comes from."""
+    return ensure_input_columns(records).select("i", "supplier_name", "normalized_name")
+
+
 def with_name(records: DataFrame) -> DataFrame:
     """All records, with the working name as ``name``."""
     return _ready_to_clean(records).withColumn("name", working_name())
@@ -120,9 +125,10 @@ def require_numeric_ids(records: DataFrame) -> DataFrame:
     """The records with ``i`` as a number. Raises ``ValueError``, with examples, if text ids cannot be keys."""
     if dict(records.dtypes)["i"] != "string":
         return records.withColumn("i", F.col("i").cast("bigint"))
-    examples = check_ids(records.select("i")).where(F.col("id_status") != "ok").select("i", "id_status").take(5)
+    uses = records.groupBy(parse_id("i").alias("number")).agg(F.count("*").alias("uses"), F.min("i").alias("example"))
+    examples = [row.example for row in uses.where("number IS NULL OR uses > 1").take(5)]
     if examples:
-        raise ValueError(f"some ids cannot serve as keys, such as {[tuple(row) for row in examples]}")
+        raise ValueError(f"some ids are repeated or no whole numbers, such as {examples}")
     return records.withColumn("i", parse_id("i"))
 
 

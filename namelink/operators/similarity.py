@@ -15,18 +15,14 @@ from pyspark.sql import functions as F
 from namelink.defaults import THRESHOLD
 from namelink.functions.scores import weighted_score
 from namelink.functions.text import quoted
-from namelink.operators.candidates import TILE_SIZE, candidate_pairs, name_id
+from namelink.operators.candidates import candidate_pairs, name_id
 
 
 def similar_pairs(
-    names: DataFrame,
-    threshold: float = THRESHOLD,
-    block_by: Sequence[str] = (),
-    keys: Column | None = None,
-    tile_size: int = TILE_SIZE,
+    names: DataFrame, threshold: float = THRESHOLD, block_by: Sequence[str] = (), keys: Column | None = None
 ) -> DataFrame:
     """Every pair of different names in one block with ``score >= threshold``; ``name_a < name_b``."""
-    candidates = candidate_pairs(names, None, threshold, block_by, keys, tile_size)
+    candidates = candidate_pairs(names, None, threshold, block_by, keys)
     # Two names with one hash come back in both orders and each with itself, of which one row is kept.
     pairs = _with_rows(candidates, names, names, block_by).where("name_a < name_b OR _id_a <> _id_b")
     columns = pairs.drop("_id_a", "_id_b").columns
@@ -40,11 +36,10 @@ def similar_across(
     threshold: float = THRESHOLD,
     block_by: Sequence[str] = (),
     keys: Column | None = None,
-    tile_size: int = TILE_SIZE,
     shortlist: int | None = None,
 ) -> DataFrame:
     """Every ``name_a`` of ``left`` and ``name_b`` of ``right``, equal or not, with ``score >= threshold``."""
-    candidates = candidate_pairs(left, right, threshold, block_by, keys, tile_size, shortlist)
+    candidates = candidate_pairs(left, right, threshold, block_by, keys, shortlist)
     return keep_similar(_with_rows(candidates, left, right, block_by).drop("_id_a", "_id_b"), threshold)
 
 

@@ -1,24 +1,21 @@
-"""Joins and row numbers that stay parallel when one key holds a large share of the rows."""
+"""Joins that stay parallel when one key holds a large share of the rows."""
 
-import itertools
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions.text import quoted
 from namelink.session import estimated_bytes, materialize
 
-# A key with more rows than this is spread over several tasks, each getting about this many.
-ROWS_PER_SALT = 250_000
+# A key gets one salt per this many rows, up to a few salts for each shuffle partition.
+ROWS_PER_SALT = 20_000
 # The same where each row may find a hundred partners or more.
-ROWS_PER_FANNING_SALT = 2_500
+ROWS_PER_FANNING_SALT = 1_000
 
 # Only the hottest keys are listed, which bounds the list. Any other key holds under 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
-# monotonically_increasing_id keeps a row's place within its partition in this many low bits.
-_PLACE_BITS = 33
+_SALTS_PER_PARTITION = 4
 
 
 def equi_join(
@@ -38,8 +35,8 @@ def lookup(
 
     If either side is under the session's broadcast limit, no key can overload a task. Otherwise the
     rows of each hot key are dealt out over several salts, and the table's rows for it are copied
-    to each salt. That reads ``rows`` twice, so materialize them first if they are costly.
-    ``how`` is ``left`` or ``inner``.
+    to each salt. That reads ``rows`` twice, so materialize them first if they are costly, and it
+    needs some column that tells them apart. ``how`` is ``left`` or ``inner``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table) or fits_broadcast(rows):
@@ -59,43 +56,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def with_position(rows: DataFrame, order_by: Sequence[Column | str], column: str) -> DataFrame:
-    """Number all rows from 0 in the given order, without gathering them in one partition.
-
-    Each range of the order is numbered on its own, and then shifted by the sizes of those before it.
-    """
-    place = F.monotonically_increasing_id() % (1 << _PLACE_BITS)
-    ranged = materialize(_in_ranges(rows, order_by).withColumn(column, place))
-    sizes = dict(ranged.groupBy("_range").count().collect())
-    offsets = list(itertools.accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
-    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_range")]
-    return ranged.withColumn(column, F.col(column) + offset).drop("_range")
-
-
-def with_running_count(rows: DataFrame, per: str, order_by: str, counted: Column, column: str) -> DataFrame:
-    """Add how many rows of the same group, up to this one, meet the condition ``counted``.
-
-    A hot group spans many ranges of the order, each counted by its own task.
-    """
-    ranged = materialize(_in_ranges(rows, [per, order_by]))
-    earlier_ranges = Window.partitionBy(per).orderBy("_range")
-    offsets = (
-        ranged.groupBy(per, "_range")
-        .agg(F.count_if(counted).alias("_offset"))
-        .withColumn("_offset", F.sum("_offset").over(earlier_ranges) - F.col("_offset"))
-    )
-    within_range = F.count_if(counted).over(Window.partitionBy(per, "_range").orderBy(order_by))
-    counts = ranged.withColumn(column, within_range).join(offsets, [per, "_range"])
-    return counts.withColumn(column, F.col(column) + F.col("_offset")).drop("_range", "_offset")
-
-
-def _in_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Sort into ranges of similar size, numbered as ``_range``. The bounds differ from run to run."""
-    return (
-        rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumn("_range", F.spark_partition_id())
-    )
-
-
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool, rows_per_salt: int
 ) -> DataFrame:
@@ -112,7 +72,8 @@ def _salted_join(
         return equi_join(rows, table, keys, how, null_safe)
 
     hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
-    salts = F.coalesce("_salts", F.lit(1))
+    most_salts = _SALTS_PER_PARTITION * rows.sparkSession._jconf.numShufflePartitions()
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(most_salts))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, key_hash == F.col("_hot_key"), "left").withColumn("_salt", salt).drop(*hot.columns)

@@ -42,12 +42,19 @@ def rarity_overlap(counts_a: ColumnOrName, counts_b: ColumnOrName, all_names: in
     """The share of two names' words that is in both, with a word of ``n`` names weighing ln(1 + all / n)."""
 
     def weight(entries: Column) -> Column:
-        return F.aggregate(F.sort_array(entries), F.lit(0.0), lambda total, entry: total + F.log1p(all_names / entry["names"]))
+        # Adding in one order makes the share of equal word sets exactly 1.
+        counts = F.sort_array(entries["names"])
+        return F.aggregate(counts, F.lit(0.0), lambda total, count: total + F.log1p(all_names / count))
 
     share = F.try_divide(weight(F.array_intersect(counts_a, counts_b)), weight(F.array_union(counts_a, counts_b)))
     return F.coalesce(share, F.lit(0.0))
 
 
+def commonness(word_counts: Column) -> Column:
+    """ln(1 + n) for the commonest of the words, which ``n`` names hold; 0 without words."""
+    return F.log1p(F.coalesce(F.array_max(word_counts["names"]), F.lit(0)))
+
+
 def rare_words(word_counts: ColumnOrName, frequency_cap: float) -> Column:
     """The words that at most ``frequency_cap`` names hold."""
     return F.filter(as_column(word_counts), lambda entry: entry["names"] <= frequency_cap)["word"]

@@ -8,7 +8,7 @@ from namelink.operators.staging import build_manifest, header_map, with_status
 from namelink.session import materialize
 from namelink.sources.deliveries import file_heads, is_workbook, parse_deliveries, with_format
 from namelink.sources.store import Store
-from namelink.sources.tables import read_table
+from namelink.sources.tables import read_table, read_unkeyed
 
 
 def profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,5 +55,5 @@ def merge_redelivered_files(spark: SparkSession, data_dir: str, store: Store | N
 
 def validate_staged_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every ledger row whether its text id can serve as a numeric key."""
-    payees = read_table(spark, data_dir, "ledger_payees").select("set_id", "i", "source", "supplier_name")
-    return check_ids(payees, within=["set_id"])
+    payees = read_unkeyed(spark, data_dir, "ledger_payees", "set_id", "i", "source", "supplier_name")
+    return check_ids(payees, within=["set_id"]).drop("row_in_file")

@@ -36,7 +36,8 @@ def suggest_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_pairs_with_model(spark: SparkSession, data_dir: str, model: NamingModel | None = None) -> DataFrame:
     """Every row of the export with the name that the configured model proposes for its pair."""
     rows = _export(spark, data_dir)
-    return attach_suggestions(rows, suggest_by_model(distinct_pairs(rows, ["row_no"]), model or configured_model(spark)))
+    answers = suggest_by_model(distinct_pairs(rows, ["row_no"]), model or configured_model(spark))
+    return attach_suggestions(rows, answers)
 
 
 def resolve_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:

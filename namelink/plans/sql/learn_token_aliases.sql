@@ -2,7 +2,8 @@ WITH sets AS (
     SELECT is_approved, list_distinct({{shared/words: a}}) AS words_a, list_distinct({{shared/words: b}}) AS words_b
     FROM {{shared/labelled}}
 ), evidence AS (
-    SELECT is_approved, shared, list_filter(words_a || words_b, lambda token: NOT list_contains(shared, token)) AS differing
+    SELECT is_approved, shared,
+        list_filter(words_a || words_b, lambda token: NOT list_contains(shared, token)) AS differing
     FROM (SELECT *, list_sort(list_intersect(words_a, words_b)) AS shared FROM sets)
     WHERE len(shared) > 0 AND len(words_a) = len(shared) + 1 AND len(words_b) = len(shared) + 1
 )

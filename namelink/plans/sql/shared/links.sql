@@ -19,5 +19,6 @@ WITH forms AS MATERIALIZED (
     SELECT DISTINCT least(probe, choice) AS a, greatest(probe, choice) AS b FROM plausible
 )
 SELECT probe AS a, choice AS b, score
-FROM plausible JOIN {{shared/scores: $1}} scored ON scored.a = least(probe, choice) AND scored.b = greatest(probe, choice)
+FROM plausible
+JOIN {{shared/scores: $1}} scored ON scored.a = least(probe, choice) AND scored.b = greatest(probe, choice)
 WHERE score >= $1

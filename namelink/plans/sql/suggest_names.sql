@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT nullif(source_string, '') AS a, nullif(matched_string, '') AS b, unnest([source_string, matched_string]) AS name
+    SELECT nullif(source_string, '') AS a, nullif(matched_string, '') AS b,
+        unnest([source_string, matched_string]) AS name
     FROM pair_exports
 ), counted AS (
     SELECT *, len({{shared/words: name}}) AS words, count(*) OVER (PARTITION BY name) AS occurrences FROM cells

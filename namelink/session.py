@@ -1,15 +1,19 @@
 """The Spark session, and the shared scratch space in which jobs keep intermediate tables."""
 
+import contextlib
 import math
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 # Spark reads at least this much per task, and below a quarter of it a shuffle is not worth its overhead.
 _SMALLEST_SPLIT = 4 << 20
 
+_temporary_tables: ContextVar[list[str]] = ContextVar("temporary_tables")
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or start a session. The library needs no special settings, so any session will do."""
@@ -42,9 +46,30 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
+    _temporary_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch tables that :func:`materialize` wrote within it."""
+    written: list[str] = []
+    token = _temporary_tables.set(written)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(token)
+        for table in written:
+            file_system, path = locate(spark, table)
+            file_system.delete(path, True)
+
+
+def locate(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system and path of a location, which works for any storage that Spark can reach."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``, which for a table is the size of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

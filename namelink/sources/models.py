@@ -13,7 +13,9 @@ from pyspark.sql import SparkSession
 from namelink.operators.naming import NamingModel
 
 # Legal forms of companies, which say nothing about who a supplier is.
-_LEGAL_FORMS = {"co", "company", "corp", "corporation", "gmbh", "inc", "incorporated", "limited", "llc", "llp", "ltd", "plc"}
+_LEGAL_FORMS = {
+    "co", "company", "corp", "corporation", "gmbh", "inc", "incorporated", "limited", "llc", "llp", "ltd", "plc"
+}
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,9 @@ class ChatModel:
     timeout_seconds: float = 60
 
     def __call__(self, request: Mapping[str, str]) -> str | None:
-        body = {"model": self.name, "temperature": 0, "messages": [{"role": "user", "content": request["request_text"]}]}
+        body = {
+            "model": self.name, "temperature": 0, "messages": [{"role": "user", "content": request["request_text"]}]
+        }
         headers = {"Content-Type": "application/json"}
         if key := os.environ.get(self.key_variable):
             headers["Authorization"] = f"Bearer {key}"

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from namelink.session import scratch_path
+from namelink.session import locate, scratch_path
 from namelink.sources.csv_files import write_csv
 
 _DONE = ".done"
@@ -94,7 +94,7 @@ class Store:
         number = max((int(name.partition("-")[0]) for name in self._entries(table)), default=0) + 1
         folder = f"{self.root}/{table}/{number:08d}-{label}"
         write(folder)
-        file_system, marker = self._locate(folder + _DONE)
+        file_system, marker = locate(self.spark, folder + _DONE)
         file_system.create(marker, False).close()
         return folder
 
@@ -104,14 +104,10 @@ class Store:
     def _entries(self, table: str) -> list[str]:
         if "/" in table or table.strip(".") == "":
             raise ValueError(f"{table!r} is no table name")
-        file_system, folder = self._locate(f"{self.root}/{table}")
+        file_system, folder = locate(self.spark, f"{self.root}/{table}")
         listing = file_system.listStatus(folder) if file_system.exists(folder) else []
         return [name for entry in listing if (name := entry.getPath().getName())[0].isdigit()]
 
-    def _locate(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
 
 def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     taken = others.select(*key).toDF(*[f"_taken_{column}" for column in key])

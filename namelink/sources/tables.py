@@ -10,6 +10,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_unkeyed(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
+    """Columns of a table without a key, and a ``row_in_file`` by which copies of one row can go to different tasks."""
+    return read_table(spark, data_dir, table).selectExpr(*columns, "_metadata.row_index AS row_in_file")
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """A table of the data folder as a stream, which takes in its files as they appear."""
     # A file stream accepts a single file only by way of a pattern, and this one matches just the table.

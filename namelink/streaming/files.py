@@ -16,12 +16,14 @@ REFUSED_FILES = "refused_files"
 
 
 def stage_continuously(store: Store, deliveries: DataFrame) -> DataStreamWriter:
-    """Append each good file's rows, with cleaned names, to ``delivered_rows``, and list bad ones in ``refused_files``."""
+    """Append good files' rows, with cleaned names, to ``delivered_rows``, and list bad ones in ``refused_files``."""
 
     def store_batch(chunks: DataFrame, batch_id: int) -> None:
         is_accepted = F.col("status") == STAGED
-        rows = split_roles(file_rows(chunks.where(is_accepted))).select(
-            "file_id", "row_no", "customer", "project", *ROLES, normalize_or_null("supplier_name").alias("normalized_name")
+        rows = (
+            split_roles(file_rows(chunks.where(is_accepted)))
+            .select("file_id", "row_no", "customer", "project", *ROLES)
+            .withColumn("normalized_name", normalize_or_null("supplier_name"))
         )
         refused = file_heads(chunks.where(~is_accepted)).select("file_id", "path", "status", "problem")
         store.append_batch(DELIVERED_ROWS, rows, batch_id)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from namelink.defaults import THRESHOLD
 from namelink.operators.lookups import approved_names, tag_approved
-from namelink.operators.records import backfill_names, named_records
+from namelink.operators.records import backfill_names, ids_and_names, named_records
 from namelink.operators.similarity import similar_across, similar_pairs
 from namelink.sources.store import Store
 from namelink.streaming.runner import batch_writer
@@ -44,5 +44,4 @@ def tag_continuously(
         tagged = tag_approved(batch, choices, threshold)
         store.append_batch(TAGGED_RECORDS, tagged.select("i", "name", "approved_id", "score"), batch_id)
 
-    filled = backfill_names(records).select("i", "supplier_name", "normalized_name")
-    return batch_writer(filled, store, TAGGED_RECORDS, tag_batch)
+    return batch_writer(ids_and_names(backfill_names(records)), store, TAGGED_RECORDS, tag_batch)

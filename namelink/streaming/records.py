@@ -1,6 +1,6 @@
 """Tables about the records that a stream keeps current."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -39,11 +39,15 @@ def report_continuously(store: Store, records: DataFrame) -> DataStreamWriter:
     Each record counts under its day and under its name, so the state has one entry per day and one
     per name. A late record can move a name's first day, and so change the report for two days.
     """
-    dated = with_name(records).where(F.col("loaded_at").isNotNull()).withColumn("day", utc_clock("loaded_at").cast("date"))
-    keys = F.array(F.struct(F.lit("day"), F.col("day").cast("string")), F.struct(F.lit("name"), F.col("name").cast("string")))
+
+    def report_batch(changed: DataFrame, _: int) -> None:
+        store.replace(LOAD_PROGRESS, _by_day(store.upsert(LOAD_TOTALS, changed, ["kind", "key"])))
+
     totals = (
-        dated.select("i", "name", "day", F.inline(keys).alias("kind", "key"))
-        .where(F.col("key").isNotNull())
+        with_name(records.dropna(subset="loaded_at"))
+        .withColumn("day", utc_clock("loaded_at").cast("date"))
+        .selectExpr("i", "name", "day", "stack(2, 'day', CAST(day AS string), 'name', name) AS (kind, key)")
+        .dropna(subset="key")
         .groupBy("kind", "key")
         .agg(
             F.min("day").alias("load_date"),
@@ -52,13 +56,14 @@ def report_continuously(store: Store, records: DataFrame) -> DataStreamWriter:
             F.max("i").alias("highest_id"),
         )
     )
+    return batch_writer(totals, store, LOAD_PROGRESS, report_batch, "update")
 
-    def of_day(column: str):
-        return F.max(F.when(F.col("kind") == "day", F.col(column))).alias(column)
 
-    def report_batch(changed: DataFrame, _: int) -> None:
-        new_names = F.count_if(F.col("kind") == "name").alias("new_names")
-        by_day = store.upsert(LOAD_TOTALS, changed, ["kind", "key"]).groupBy("load_date")
-        store.replace(LOAD_PROGRESS, by_day.agg(of_day("records"), of_day("unnamed_records"), new_names, of_day("highest_id")))
+def _by_day(totals: DataFrame) -> DataFrame:
+    def of_day(column: str) -> Column:
+        return F.max(F.when(F.col("kind") == "day", F.col(column))).alias(column)
 
-    return batch_writer(totals, store, LOAD_PROGRESS, report_batch, "update")
+    new_names = F.count_if(F.col("kind") == "name").alias("new_names")
+    return totals.groupBy("load_date").agg(
+        of_day("records"), of_day("unnamed_records"), new_names, of_day("highest_id")
+    )

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from namelink.session import materialize
+from namelink.session import materialize, temporary_tables
 from namelink.sources.store import Store
 
 
@@ -17,11 +17,13 @@ def batch_writer(
     The batch is computed once, so ``handle`` may read it often. After a stop the last batch comes
     again under the same id, so ``handle`` must tolerate repeats.
     """
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/_streams/{job}")
-        .foreachBatch(lambda batch, batch_id: handle(materialize(batch, store.spark), batch_id))
-    )
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(store.spark):
+            handle(materialize(batch, store.spark), batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
+    return writer.option("checkpointLocation", f"{store.root}/_streams/{job}")
 
 
 def drain(writer: DataStreamWriter) -> None:

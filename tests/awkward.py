@@ -21,15 +21,29 @@ NAMES = [
     *["Plimko Printing", "PLIMKO PRINTING LLC", "Plimko Printing Ltd", "Plimko Printing Limited", "Plimko Printng"],
     *["Drevni Tools Ltd", "Drevni Tools Limited", "drevni tools", "Drevni Drevni Tools", "DrevniTools", "Drevni_Tools"],
     *["hello world", "hello", "Walmort", "Wallmort", "wal mort", "Q4Z, INC.", "q", "qq", "a a b", "a b", "NA"],
-    *["ΟΔΟΣ ΑΛΦΑ", "οδος αλφα ΕΠΕ", "Café Lumière", "Café Lumière", "m² ٣ Floors", "𐐀𐐁𐐂 Trading", "ｚ 𐐨𐐩𐐪 trading"],
-    *["キニアマ商事", "キニアマ商事 😀", "Tab\tand\r\nbreak", 'Quote "me", back\\slash', "no break", " padded "],
+    *[
+        "ΟΔΟΣ ΑΛΦΑ",
+        "οδος αλφα ΕΠΕ",
+        "Café Lumière",
+        "Cafe\u0301 Lumie\u0300re",
+        "m² ٣ Floors",
+        "𐐀𐐁𐐂 Trading",
+        "ｚ 𐐨𐐩𐐪 trading",
+    ],
+    *["キニアマ商事", "キニアマ商事 😀", "Tab\tand\r\nbreak", 'Quote "me", back\\slash', "no\u00a0break", " padded "],
     *[LONG_NAME, LONG_NAME.replace("clomlix", "klomlix"), *CHAIN],
     *[None, "", "   ", "0071", "#!"],
 ]
 STORED_NAMES = ["", " ", "Plimko  Printing", " plimko printing ", "zorvath office mart 2"]
 SOURCES = ["Payables", "Payables ", "payables", "Cards", "", None]
-SPENDS = ["$1,204.50 ", "17.3", "($8.00)", "-$8.00", "N/A", " $-   ", "1.2E+05", "1.234", "(-3)", "5\n", "9" * 15, "9" * 16, None]
-TEXT_IDS = ["7", "007", " 7 ", "+7", "-3", "41.0", "3.3E+09", "ABC", "", " ", None, "9" * 19, str(-(2**63)), "10", "9", "٣"]
+SPENDS = [
+    *["$1,204.50 ", "17.3", "($8.00)", "-$8.00", "9" * 15],
+    *["N/A", " $-   ", "1.2E+05", "1.234", "(-3)", "5\n", "9" * 16, None],
+]
+TEXT_IDS = [
+    *["7", "007", " 7 ", "+7", "-3", "9", "10", str(-(2**63))],
+    *["41.0", "3.3E+09", "ABC", "٣", "9" * 19, "", " ", None],
+]
 
 
 def workbook(rows, shared=False):
@@ -45,10 +59,10 @@ def workbook(rows, shared=False):
         strings.append(f"<si>{runs}</si>")
         return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
 
-    body = "".join(
-        f'<row r="{number}">' + "".join(cell(f"{letter}{number}", value) for letter, value in zip("ABCDEFG", row)) + "</row>"
-        for number, row in enumerate(rows, 1)
-    )
+    body = ""
+    for number, row in enumerate(rows, 1):
+        cells = "".join(cell(f"{letter}{number}", value) for letter, value in zip("ABCDEFG", row))
+        body += f'<row r="{number}">{cells}</row>'
     return package(body, "".join(strings))
 
 
@@ -57,19 +71,28 @@ def package(sheet_rows, shared_strings=""):
     main, links = "http://schemas.openxmlformats.org/spreadsheetml/2006/main", "http://example.org/links"
 
     def relationships(*targets):
-        listed = [f'<Relationship Id="r{no}" Type="{links}/{kind}" Target="{path}"/>' for no, (kind, path) in enumerate(targets)]
-        return f"<Relationships>{''.join(listed)}</Relationships>"
+        listed = "".join(
+            f'<Relationship Id="r{number}" Type="{links}/{kind}" Target="{path}"/>'
+            for number, (kind, path) in enumerate(targets)
+        )
+        return f"<Relationships>{listed}</Relationships>"
+
+    def sheet(rows):
+        return f'<worksheet xmlns="{main}"><sheetData>{rows}</sheetData></worksheet>'
 
     parts = {
         "_rels/.rels": relationships(("officeDocument", "xl/workbook.xml")),
         "xl/_rels/workbook.xml.rels": relationships(
-            ("worksheet", "worksheets/sheet1.xml"), ("worksheet", "worksheets/sheet2.xml"), ("sharedStrings", "sharedStrings.xml")
+            ("worksheet", "worksheets/sheet1.xml"), ("worksheet", "worksheets/sheet2.xml"), (
+                "sharedStrings", "sharedStrings.xml"
+            )
         ),
         "xl/workbook.xml": (
-            f'<workbook xmlns="{main}" xmlns:r="{links}"><sheets><sheet r:id="r1"/><sheet r:id="r0"/></sheets></workbook>'
+            f'<workbook xmlns="{main}" xmlns:r="{links}">'
+            '<sheets><sheet r:id="r1"/><sheet r:id="r0"/></sheets></workbook>'
         ),
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{main}"><sheetData><row><c r="A1"><v>0</v></c></row></sheetData></worksheet>',
-        "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{main}"><sheetData>{sheet_rows}</sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": sheet('<row><c r="A1"><v>0</v></c></row>'),
+        "xl/worksheets/sheet2.xml": sheet(sheet_rows),
         "xl/sharedStrings.xml": f'<sst xmlns="{main}">{shared_strings}</sst>',
     }
     buffer = io.BytesIO()
@@ -84,7 +107,8 @@ def deliveries():
         "No,SET ID,Unit,Société, Spend ,\r\n"
         '10,A,Cards,Plimko Printing,"$1,2",x\r\n\r\n'
         '9,A,,"Plimko ""Printing""\nLLC",back\\\r\n'
-        "010,B,Cards,Café Lumière\r\n,,,,,\r\nABC,A,NA,plimko printng\r\n10,C,Wire,Plimko Printing Ltd\r\n-4,A,Wire,PLIMKO PRINTING,"
+        "010,B,Cards,Café Lumière\r\n,,,,,\r\nABC,A,NA,plimko printng\r\n"
+        "10,C,Wire,Plimko Printing Ltd\r\n-4,A,Wire,PLIMKO PRINTING,"
     )
     revised = "Unit,No,Société\nWire,10,Plimko Press\nWire,11,Plimko Presse\n"
     sheet = [[], [None, ""], ["No", None, "Unit", "Société"], [1, "x", "Cards", "Drevni Tools ", "ignored"], [], [2.5]]
@@ -111,9 +135,17 @@ def deliveries():
         ("other.csv", 18, b"no,Unit,Name\n1,a,b\n"),
         ("clash.csv", 19, "No,Unit,Société,SupplierName\n1,a,b,c\n".encode()),
     ]
-    choices = {"customer": "acme", "project": "cards", "id_column": "No", "source_column": "Unit", "name_column": "Société"}
+    choices = {
+        "customer": "acme", "project": "cards", "id_column": "No", "source_column": "Unit", "name_column": "Société"
+    }
     return [
-        {"file_id": number, "path": path, **choices, "received_at": START + timedelta(hours=5 * turn), "content": content}
+        {
+            "file_id": number,
+            "path": path,
+            **choices,
+            "received_at": START + timedelta(hours=5 * turn),
+            "content": content,
+        }
         for number, (path, turn, content) in enumerate(files)
     ]
 
@@ -187,17 +219,30 @@ def tables():
     return {
         "supplier_records": pick.sample(records, len(records)),
         "ledger_payees": ledger + ledger[:8],
-        "approved_suppliers": [{"approved_id": 500 - 3 * no, "supplier_name": name} for no, name in enumerate(approved)],
+        "approved_suppliers": [
+            {"approved_id": 500 - 3 * no, "supplier_name": name} for no, name in enumerate(approved)
+        ],
         "landing_files": deliveries(),
         "name_updates": pick.sample(updates + updates[:9], 39),
         "review_decisions": pick.sample(decisions + decisions[:20], 240),
         "pair_exports": pick.sample(exported, len(exported)),
         "processing_status": [
-            {"id": number, "last_processed_id": cursor, "total_records": 0, "processed_records": 1, "saved_at": saved_at}
+            {
+                "id": number,
+                "last_processed_id": cursor,
+                "total_records": 0,
+                "processed_records": 1,
+                "saved_at": saved_at,
+            }
             for number, cursor, saved_at in checkpoints
         ],
-        "detail_terms": [{"term": term, "kind": "legal"} for term in ("Inc.", " LLC ", "ltd", "Ltd", "Leeds", "hello", "a b", "", None)],
-        "part": [{"p_partkey": number, "p_name": name, "p_brand": pick.choice(SOURCES)} for number, name in enumerate(names)],
+        "detail_terms": [
+            {"term": term, "kind": "legal"}
+            for term in ("Inc.", " LLC ", "ltd", "Ltd", "Leeds", "hello", "a b", "", None)
+        ],
+        "part": [
+            {"p_partkey": number, "p_name": name, "p_brand": pick.choice(SOURCES)} for number, name in enumerate(names)
+        ],
     }
 
 

@@ -40,7 +40,10 @@ def workbook_grid(file):
     def text_of(element, tag):
         return "".join(node.data for child in element.getElementsByTagName(tag) for node in child.childNodes)
 
-    links = {link.getAttribute("Id"): link.getAttribute("Target") for link in find("xl/_rels/workbook.xml.rels", "Relationship")}
+    links = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in find("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     shared = [text_of(item, "t") for item in find("xl/sharedStrings.xml", "si")]
     grid = []
     for row in find("xl/" + links[find("xl/workbook.xml", "sheet")[0].getAttribute("r:id")], "row"):

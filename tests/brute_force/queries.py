@@ -45,7 +45,12 @@ class Expected:
         return {other: value for other, value in scores.items() if value >= threshold and other in among}
 
     def name_pairs(self, threshold=85):
-        return [(a, b, value) for a in self.by_name for b, value in self.similar(a, self.by_name, threshold).items() if a < b]
+        return [
+            (a, b, value)
+            for a in self.by_name
+            for b, value in self.similar(a, self.by_name, threshold).items()
+            if a < b
+        ]
 
     def ranked_choices(self, name, threshold=85):
         found = self.similar(name, self.choices, threshold).items()
@@ -70,7 +75,9 @@ class Expected:
 
     @cached_property
     def corrected_names(self):
-        return {i: working_name(log[-1].normalized_name, self.by_id[i].supplier_name) for i, log in self.updates.items()}
+        return {
+            i: working_name(log[-1].normalized_name, self.by_id[i].supplier_name) for i, log in self.updates.items()
+        }
 
     @cached_property
     def labelled(self):
@@ -93,7 +100,13 @@ class Expected:
 
     def profile_files(self):
         return [
-            (file.file_id, file.path, len(file.content), "xlsx" if file.path.endswith(".xlsx") else "csv", files.encoding_of(file))
+            (
+                file.file_id,
+                file.path,
+                len(file.content),
+                "xlsx" if file.path.endswith(".xlsx") else "csv",
+                files.encoding_of(file),
+            )
             for file in self.files
         ]
 
@@ -120,7 +133,11 @@ class Expected:
             yield file.file_id, file.table_name, file.status, *sizes
 
     def stage_files(self):
-        return [(file.file_id, no, file.table_name, *cells) for file in self.staged for no, *cells in files.staged_rows(file)]
+        return [
+            (file.file_id, no, file.table_name, *cells)
+            for file in self.staged
+            for no, *cells in files.staged_rows(file)
+        ]
 
     def stream_stage_files(self):
         for file in self.files:
@@ -140,7 +157,9 @@ class Expected:
     def merge_redelivered_files(self):
         in_order = sorted(self.staged, key=lambda file: (file.received_at, file.file_id))
         for path, versions in grouped(in_order, lambda file: file.path).items():
-            rows = [(*row[1:4], file.file_id) for file in versions for row in files.staged_rows(file) if row[1] is not None]
+            rows = [
+                (*row[1:4], file.file_id) for file in versions for row in files.staged_rows(file) if row[1] is not None
+            ]
             for history in grouped(rows, lambda row: row[0]).values():
                 yield path, *history[-1], len({row[3] for row in history}), history[-1][3] == versions[-1].file_id
 
@@ -210,7 +229,9 @@ class Expected:
         return [pair for pair in self.match_suppliers() if self.is_new(pair[1])]
 
     def match_within_source(self):
-        return [pair for block in grouped(self.records, lambda row: row.source).values() for pair in self.matches_of(block)]
+        return [
+            pair for block in grouped(self.records, lambda row: row.source).values() for pair in self.matches_of(block)
+        ]
 
     def match_catalog_names(self):
         parts = [(row.p_partkey, clean(row.p_name) or None, row.p_brand) for row in self.table("part")]
@@ -218,7 +239,9 @@ class Expected:
 
     def rematch_after_updates(self):
         corrected = [(row.i, self.corrected_names.get(row.i, row.name), row.source) for row in self.records]
-        before, after = ({pair[:2]: pair[2:5] for pair in run} for run in (self.match_suppliers(), match(corrected, self.near)))
+        before, after = (
+            {pair[:2]: pair[2:5] for pair in run} for run in (self.match_suppliers(), match(corrected, self.near))
+        )
         for key in before | after:
             old, new = before.get(key), after.get(key)
             if old != new:
@@ -234,7 +257,8 @@ class Expected:
         pairs = self.match_suppliers()
         paired = {i for pair in pairs for i in pair[:2]}
         flags = Counter(row.i in paired or row.matched for row in self.records)
-        yield flags.total(), flags[True], flags.total() - flags[True], flags[False], len(pairs), max(self.by_id, default=None)
+        last_id = max(self.by_id, default=None)
+        yield flags.total(), flags[True], flags.total() - flags[True], flags[False], len(pairs), last_id
 
     def progress_report(self):
         count, awaiting = len(self.records), sum(row.normalized_name is None for row in self.records)
@@ -249,8 +273,8 @@ class Expected:
         return [(i, position, self.by_id[i].name, self.by_id[i].source) for position, i in enumerate(ids)]
 
     def stream_load_progress(self):
-        seen = {None}
-        for day, rows in sorted(grouped([row for row in self.records if row.loaded_at], lambda row: row.loaded_at.date()).items()):
+        seen, dated = {None}, [row for row in self.records if row.loaded_at]
+        for day, rows in sorted(grouped(dated, lambda row: row.loaded_at.date()).items()):
             names = [row.name for row in rows]
             yield day, len(rows), names.count(None), len(set(names) - seen), max(row.i for row in rows)
             seen.update(names)
@@ -263,6 +287,12 @@ class Expected:
     def similar_name_pairs(self):
         return [(a, b, value, len(self.by_name[a]), len(self.by_name[b])) for a, b, value in self.name_pairs()]
 
+    def top_k_matches(self):
+        for name in self.by_name:
+            found = self.similar(name, self.by_name)
+            ranked = sorted(found.keys() - {name}, key=lambda other: (-found[other], other))
+            yield from ((name, other, found[other], rank) for rank, other in enumerate(ranked[:5], 1))
+
     @cached_property
     def holders(self):
         return Counter(token for name in self.by_name for token in set(tokens(name)))
@@ -282,7 +312,8 @@ class Expected:
     def common_name_tokens(self):
         holdings = [(token, name) for name in self.by_name for token in set(tokens(name)) if self.holders[token] > 1]
         for token, held in grouped(holdings, lambda holding: holding[0]).items():
-            records, last = sum(len(self.by_name[name]) for _, name in held), sum(tokens(name)[-1] == token for _, name in held)
+            records = sum(len(self.by_name[name]) for _, name in held)
+            last = sum(tokens(name)[-1] == token for _, name in held)
             yield token, len(held), records, last, len(held) / len(self.by_name)
 
     def exact_duplicate_groups(self):
@@ -340,9 +371,12 @@ class Expected:
 
     def screen_new_records(self):
         def arrival(row):
-            return "beyond" if self.is_new(row.i) else "late" if is_after(row.loaded_at, self.checkpoint.saved_at) else None
+            is_late = is_after(row.loaded_at, self.checkpoint.saved_at)
+            return "beyond" if self.is_new(row.i) else "late" if is_late else None
 
-        known = {name: lowest_id(rows) for name, rows in by_name(row for row in self.records if not arrival(row)).items()}
+        known = {
+            name: lowest_id(rows) for name, rows in by_name(row for row in self.records if not arrival(row)).items()
+        }
         for row in filter(arrival, self.records):
             found = [(-value, known[name], name, value) for name, value in self.similar(row.name, known).items()]
             yield row.i, arrival(row), row.name, *min(found, default=[None] * 4)[1:]
@@ -381,7 +415,9 @@ class Expected:
             if tokens(rows[0].name or ""):
                 names = Counter(row.name for row in rows)
                 canonical = min(names, key=lambda name: (-names[name], len(tokens(name)), len(name), name))
-                spellings = Counter(row.supplier_name for row in self.by_name[canonical] if row.supplier_name is not None)
+                spellings = Counter(
+                    row.supplier_name for row in self.by_name[canonical] if row.supplier_name is not None
+                )
                 display = min(spellings, key=lambda name: (-spellings[name], name), default=None)
                 sources, spend = {row.source for row in rows} - {None}, total(row.spend for row in rows)
                 yield lowest_id(rows), canonical, display, len(rows), len(names), len(sources), spend
@@ -454,18 +490,25 @@ class Expected:
     def merge_review_decisions(self):
         history = defaultdict(dict)
         for row in self.table("review_decisions"):
-            status, pair = (row.validation_status or "").strip(" ").lower(), tuple(sorted({row.source_id, row.matched_id}))
+            status = (row.validation_status or "").strip(" ").lower()
+            pair = tuple(sorted({row.source_id, row.matched_id}))
             if status in ("approved", "rejected", "pending") and len(pair) == 2:
                 history[pair][row.decision_id] = (status, row.reviewer)
         return [(*pair, *log[max(log)], max(log), len(log)) for pair, log in history.items()]
 
+    def apply_review_verdicts(self):
+        verdicts = {(a, b): status for a, b, status, *_ in self.merge_review_decisions()}
+        return [(*pair[:6], verdicts.get(pair[:2], "pending")) for pair in self.match_suppliers()]
+
     def review_queue(self):
         decided, queue = {frozenset((a, b)) for a, b, _ in self.labelled}, []
         for a, b, value in self.name_pairs():
             if frozenset((a, b)) not in decided:
                 rows = self.by_name[a] + self.by_name[b]
                 queue.append((a, b, value, len(rows), total(row.spend for row in rows)))
-        return [(*row, place) for place, row in enumerate(sorted(queue, key=lambda row: (-row[4], -row[2], *row[:2])), 1)]
+        return [
+            (*row, place) for place, row in enumerate(sorted(queue, key=lambda row: (-row[4], -row[2], *row[:2])), 1)
+        ]
 
     def review_sample(self):
         for band, pairs in grouped(self.name_pairs(), lambda pair: int(pair[2] // 5 * 5)).items():
@@ -491,18 +534,25 @@ class Expected:
             yield band, banded.count((band, True)), banded.count((band, False)), sum(above) / len(above), recall
 
     def tune_score_weights(self):
-        parts = [(text.sort_score(a, b), text.set_score(a, b), text.partial_score(a, b), label) for a, b, label in self.labelled]
+        parts = [
+            (text.sort_score(a, b), text.set_score(a, b), text.partial_score(a, b), label)
+            for a, b, label in self.labelled
+        ]
         for weights in itertools.product(range(11), repeat=3):
             if sum(weights) == 10:
                 w_sort, w_set, w_partial = weights
-                blends = Counter((int(round((w_sort * x + w_set * y + w_partial * z) / 10, 6)), label) for x, y, z, label in parts)
+                blends = Counter(
+                    (int(round((w_sort * x + w_set * y + w_partial * z) / 10, 6)), label) for x, y, z, label in parts
+                )
                 outcomes = []
                 for threshold in range(50, 101):
                     seen = Counter()
                     for (blend, label), count in blends.items():
                         seen[blend >= threshold, label] += count
                     hits, false, missed = seen[True, True], seen[True, False], seen[False, True]
-                    outcomes.append((threshold, hits, false, missed, 2 * hits / (2 * hits + false + missed) if hits else 0.0))
+                    outcomes.append(
+                        (threshold, hits, false, missed, 2 * hits / (2 * hits + false + missed) if hits else 0.0)
+                    )
                 yield *weights, *max(outcomes, key=lambda outcome: (outcome[4], outcome[0]))
 
     def learn_token_aliases(self):

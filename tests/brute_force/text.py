@@ -117,7 +117,9 @@ def match(records, near, threshold=85, limit=100):
     by_name = grouped([record for record in records if record[1] is not None], lambda record: record[1])
     pairs = []
     for name, own in by_name.items():
-        ranking = sorted((-value, row[0], other) for other, value in near[name].items() for row in by_name.get(other, []))
+        ranking = sorted(
+            (-value, row[0], other) for other, value in near[name].items() for row in by_name.get(other, [])
+        )
         pairs += [
             (i, partner, name, other, -value, source, "pending")
             for i, _, source in own

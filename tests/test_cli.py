@@ -14,17 +14,37 @@ def run(capsys, *arguments):
 
 
 def test_from_a_file_to_named_pairs(spark, store, tmp_path, capsys):
-    (tmp_path / "payees.csv").write_text("No,Unit,Name\n10,Cards,Plimko Printing LLC\n9,Wire,Plimko Printing\n11,Wire,Drevni\n")
+    (tmp_path / "payees.csv").write_text(
+        "No,Unit,Name\n10,Cards,Plimko Printing LLC\n9,Wire,Plimko Printing\n11,Wire,Drevni\n"
+    )
     columns = ["--id-column", "No", "--source-column", "Unit", "--name-column", "Name"]
-    (staged,) = run(capsys, "stage", tmp_path / "payees.csv", "--store", store.root, "--customer", "acme", "--project", "cards", *columns)
+    (staged,) = run(
+        capsys,
+        "stage",
+        tmp_path / "payees.csv",
+        "--store",
+        store.root,
+        "--customer",
+        "acme",
+        "--project",
+        "cards",
+        *columns,
+    )
     assert (staged["status"], staged["row_count"]) == ("staged", 3)
 
     (counts,) = run(capsys, "match", staged["table_name"], "--store", store.root)
     assert (counts["match_count"], counts["unmatched_records"], counts["last_processed_id"]) == (1, 1, 11)
 
+    run(capsys, "export", staged["table_name"], tmp_path / "view", "--store", store.root, "--with-matches")
+    view = read_csv(spark, tmp_path / "view").select("i", "matched_string")
+    assert_rows(view, [("9", "plimko printing llc"), ("10", None), ("11", None)])
+
     run(capsys, "export", f"results_{staged['table_name']}", tmp_path / "pairs", "--store", store.root)
     run(capsys, "name", tmp_path / "pairs", tmp_path / "named")
-    assert_rows(read_csv(spark, tmp_path / "named").select("source_id", "matched_id", "suggested_new_name"), [("9", "10", "plimko printing")])
+    assert_rows(
+        read_csv(spark, tmp_path / "named").select("source_id", "matched_id", "suggested_new_name"),
+        [("9", "10", "plimko printing")],
+    )
 
 
 def test_a_parquet_table_in_batches(spark, store, awkward_dir, expected, capsys):

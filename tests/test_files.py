@@ -35,7 +35,9 @@ def deliveries(spark, awkward_dir):
 def test_delivered_csv_gives_back_what_was_written(rows, quoting, encoding):
     buffer = io.StringIO()
     csv.writer(buffer, quoting=quoting).writerows(rows)
-    assert list(csv_rows(buffer.getvalue().encode(encoding), encoding)) == [[cell or None for cell in row] for row in rows]
+    assert list(csv_rows(buffer.getvalue().encode(encoding), encoding)) == [
+        [cell or None for cell in row] for row in rows
+    ]
 
 
 def test_stray_quotes_and_carriage_returns_are_ordinary_characters():
@@ -44,7 +46,13 @@ def test_stray_quotes_and_carriage_returns_are_ordinary_characters():
 
 def test_exports_keep_awkward_text(spark, tmp_path):
     pick = random.Random(5)
-    cells = ["NA", "null", "#x", '""', *["".join(pick.choices('a ,"\\\r\n\t\0é😀﻿', k=pick.randint(1, 5))) for _ in range(3000)]]
+    cells = [
+        "NA",
+        "null",
+        "#x",
+        '""',
+        *["".join(pick.choices('a ,"\\\r\n\t\0é😀\ufeff', k=pick.randint(1, 5))) for _ in range(3000)],
+    ]
     rows = list(zip(cells, [None, *cells], reversed(cells)))
     write_csv(spark.createDataFrame(rows, "a string, b string, c string"), tmp_path / "export")
     assert_rows(read_csv(spark, tmp_path / "export"), rows)
@@ -71,7 +79,9 @@ def test_files_on_disk_become_tables_with_all_their_columns(spark, store, tmp_pa
     lines = [f"{number:05},Plimko,NA,{number}" for number in range(4500)]
     (tmp_path / "payees.csv").write_text("\n".join(["No,Name,Unit, Net.Total ", *lines]))
     for _ in range(2):
-        staging.stage_deliveries(store, read_deliveries(spark, tmp_path / "*.csv", "acme", "cards", "No", "Unit", "Name", CLOCK))
+        staging.stage_deliveries(
+            store, read_deliveries(spark, tmp_path / "*.csv", "acme", "cards", "No", "Unit", "Name", CLOCK)
+        )
     staged = staging.read_staged_table(store, "acme_cards_source_20220101_120000")
     assert staged.columns == ["i", "supplier_name", "source", "_net._total"]
     assert_rows(staged, [line.split(",") for line in lines])
@@ -88,7 +98,9 @@ def test_a_staged_table_keeps_its_name_when_a_lower_file_id_comes_later(store, d
 def test_any_table_can_be_staged_but_never_over_another(spark, store):
     table = spark.createDataFrame([(7, "Cards", "Plimko", 1.5)], ["No", "Unit", "Name", "NetTotal"])
     name = staging.stage_table(store, table, "acme", "cards", "No", "Unit", "Name", CLOCK)
-    assert store.read(name).first().asDict() == {"i": "7", "source": "Cards", "supplier_name": "Plimko", "net_total": "1.5"}
+    assert store.read(name).first().asDict() == {
+        "i": "7", "source": "Cards", "supplier_name": "Plimko", "net_total": "1.5"
+    }
     for name_column, reason in (("Name", "name_taken"), ("name", "missing_column")):
         with pytest.raises(ValueError, match=reason):
             staging.stage_table(store, table, "acme", "cards", "No", "Unit", name_column, CLOCK)
@@ -103,5 +115,9 @@ def test_matching_deliveries_again_adds_nothing_and_bad_ids_are_set_aside(store,
 
 def test_an_older_version_that_arrives_late_overwrites_nothing(store, deliveries, expected):
     staging.merge_deliveries(store, deliveries.where("file_id NOT IN (2, 3)"))
-    assert_rows(staging.merge_deliveries(store, deliveries.where("file_id IN (0, 2, 3)")), expected.merge_redelivered_files())
-    assert_rows(store.read(staging.ROWS_WITHOUT_ID).select("file_id", "row_no"), [(0, 4), (3, 4), (5, 4), (6, 3), (7, 3)])
+    assert_rows(
+        staging.merge_deliveries(store, deliveries.where("file_id IN (0, 2, 3)")), expected.merge_redelivered_files()
+    )
+    assert_rows(
+        store.read(staging.ROWS_WITHOUT_ID).select("file_id", "row_no"), [(0, 4), (3, 4), (5, 4), (6, 3), (7, 3)]
+    )

@@ -36,8 +36,12 @@ def test_components(spark, edges_per_task):
 
 def test_hops_in_components_too_large_for_a_task(spark):
     links, roots = links_of(STAR + PAIRS + TANGLE), {101, 200, 202, 300}
-    edges = spark.createDataFrame([(a, b, a in roots) for a in links for b in links[a]], "src bigint, dst bigint, from_root boolean")
-    assert_rows(hop_counts(edges, edges_per_task=50), [item for root in roots for item in text.distances(root, links).items()])
+    edges = spark.createDataFrame(
+        [(a, b, a in roots) for a in links for b in links[a]], "src bigint, dst bigint, from_root boolean"
+    )
+    assert_rows(
+        hop_counts(edges, edges_per_task=50), [item for root in roots for item in text.distances(root, links).items()]
+    )
 
 
 def test_followers_in_components_too_large_for_a_task(spark):
@@ -49,7 +53,9 @@ def test_followers_in_components_too_large_for_a_task(spark):
         if not links[node] & leaders:
             leaders.add(node)
     edges = [(a, b, weights[a]) for a in links for b in links[a] if order.index(a) < order.index(b)]
-    followers = greedy_followers(spark.createDataFrame(edges, "src bigint, dst bigint, src_weight bigint"), edges_per_task=45)
+    followers = greedy_followers(
+        spark.createDataFrame(edges, "src bigint, dst bigint, src_weight bigint"), edges_per_task=45
+    )
     assert_rows(followers, [(node,) for node in links if node not in leaders])
 
 
@@ -63,5 +69,7 @@ def test_folding_in_late_records_with_lower_ids_equals_a_full_run(spark, store,
     records = read_table(spark, awkward_dir, "supplier_records")
     assign_clusters(store, records.where("i > 500"))
     extend_clusters(store, records)
-    assert_rows(store.read(CLUSTER_ASSIGNMENT).select("i", "cluster_id"), [row[:2] for row in expected.supplier_clusters()])
+    assert_rows(
+        store.read(CLUSTER_ASSIGNMENT).select("i", "cluster_id"), [row[:2] for row in expected.supplier_clusters()]
+    )
     assert extend_clusters(store, records).isEmpty()

@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 from namelink.jobs.matching import MatchJob
 from namelink.operators.audits import pairs_lost_to_limit
 from namelink.operators.lookups import rank_against
-from namelink.operators.matching import RESULT_COLUMNS, match_records
+from namelink.operators.matching import match_records
 from namelink.operators.progress import fetch_batch
 from namelink.operators.records import map_columns
+from namelink.operators.results import RESULT_COLUMNS
 from namelink.sources.store import Store
 from namelink.sources.tables import read_table
 from tests.brute_force import text
@@ -38,7 +39,9 @@ def test_other_thresholds_and_limits(records, expected, threshold, limit):
 def test_lookup_in_another_list(spark):
     probes = records_of(spark, ["jane smith", "bob jones"], first_id=7)
     choices = records_of(spark, ["john smith", "jane doe", "Jane Smith"])
-    found = rank_against(probes, choices, threshold=80).select("source_id", "matched_id", "similarity_score", "match_rank")
+    found = rank_against(probes, choices, threshold=80).select(
+        "source_id", "matched_id", "similarity_score", "match_rank"
+    )
     assert_rows(found, [(7, 2, 100.0, 1), (7, 0, 80.470588, 2)])
 
 
@@ -62,7 +65,10 @@ def test_a_run_stores_everything_and_a_rerun_adds_nothing(spark, store, records,
 
     assert_rows(job.results().select(*RESULT_COLUMNS), expected.match_suppliers())
     assert job.results().select("id").distinct().count() == counts.match_count == len(expected.match_suppliers())
-    assert_rows(store.read("spend lines").select("i", "normalized_name", "matched"), [(row.i, row.name, False) for row in expected.records])
+    assert_rows(
+        store.read("spend lines").select("i", "normalized_name", "matched"),
+        [(row.i, row.name, False) for row in expected.records],
+    )
     assert spark.table("`joined_view_spend lines`").count() == len(list(expected.joined_view()))
     checkpoint = job.checkpoint()
     assert checkpoint.last_processed_id == counts.last_processed_id == max(expected.by_id)
@@ -92,7 +98,9 @@ def test_catching_up_with_a_few_records_equals_the_full_match(store, records, ex
     cursor = sorted(expected.by_id)[-6]
     job = MatchJob(store, "records")
     job.save_checkpoint(records, cursor)
-    assert_rows(job.catch_up(records).select(*RESULT_COLUMNS), [pair for pair in expected.match_suppliers() if pair[1] > cursor])
+    assert_rows(
+        job.catch_up(records).select(*RESULT_COLUMNS), [pair for pair in expected.match_suppliers() if pair[1] > cursor]
+    )
     assert job.checkpoint().last_processed_id == max(expected.by_id)
     assert job.catch_up(records).isEmpty()
 
@@ -101,11 +109,17 @@ def test_a_rematch_equals_a_fresh_run_and_keeps_verdicts_on_untouched_pairs(spar
     job = MatchJob(store, "records")
     job.store_pairs(match_records(records).withColumn("validation_status", F.lit("approved")))
     moved = min(row.i for row in expected.by_name["zorvath office mart"])
-    job.rematch(records, spark.createDataFrame([(1, moved, "hello")], "update_id bigint, i bigint, normalized_name string"))
+    job.rematch(
+        records, spark.createDataFrame([(1, moved, "hello")], "update_id bigint, i bigint, normalized_name string")
+    )
 
     before = set(expected.match_suppliers())
-    after = text.match([(row.i, "hello" if row.i == moved else row.name, row.source) for row in expected.records], expected.near)
-    assert_rows(job.results().select(*RESULT_COLUMNS), [(*pair[:6], "approved") if pair in before else pair for pair in after])
+    after = text.match(
+        [(row.i, "hello" if row.i == moved else row.name, row.source) for row in expected.records], expected.near
+    )
+    assert_rows(
+        job.results().select(*RESULT_COLUMNS), [(*pair[:6], "approved") if pair in before else pair for pair in after]
+    )
 
 
 @pytest.mark.parametrize(("cursor", "size"), [(None, 1), (None, 777), (2**62 + 29_990, 100)])

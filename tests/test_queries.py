@@ -17,7 +17,9 @@ def test_query_equals_brute_force(spark, awkward_dir, expected, name):
 
 
 @pytest.mark.parametrize("name", ["match_within_source", "fuzzy_join", "supplier_clusters", "validate_staged_ids"])
-def test_query_is_the_same_when_every_join_is_salted(spark, awkward_dir, expected, without_broadcast, monkeypatch, name):
+def test_query_is_the_same_when_every_join_is_salted(
+    spark, awkward_dir, expected, without_broadcast, monkeypatch, name
+):
     monkeypatch.setattr("namelink.operators.skew.ROWS_PER_SALT", 2)
     monkeypatch.setattr("namelink.operators.skew.ROWS_PER_FANNING_SALT", 2)
     assert_rows(QUERIES[name](spark, awkward_dir), getattr(expected, name)())

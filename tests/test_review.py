@@ -6,7 +6,8 @@ import pytest
 
 from namelink.jobs.learning import MATCH_MODEL, NAME_MODEL
 from namelink.jobs.review import QUARANTINED_DECISIONS, merge_decisions
-from namelink.operators.learning import LogisticModel, classify_matches
+from namelink.operators.learning import LogisticModel
+from namelink.operators.match_model import classify_matches, with_match_features
 from namelink.plans.naming import learn_name_choice
 from namelink.plans.review import learn_match_classifier
 from namelink.sources.tables import read_table
@@ -22,7 +23,8 @@ def generated(data_root):
 
 def area_under_curve(scores, labels):
     positive, negative = ([score for score, label in zip(scores, labels) if label == kind] for kind in (True, False))
-    return sum((high > low) + (high == low) / 2 for high in positive for low in negative) / len(positive) / len(negative)
+    wins = sum((high > low) + (high == low) / 2 for high in positive for low in negative)
+    return wins / len(positive) / len(negative)
 
 
 def test_the_log_may_be_merged_in_overlapping_parts_in_any_order(spark, store, awkward_dir, expected):
@@ -37,7 +39,10 @@ def test_the_match_model_beats_the_plain_score(spark, store, generated):
     judged = rows_of(learn_match_classifier(spark, generated.data_dir, store))
     names = {row.i: row.name for row in generated.records if row.name is not None}
     verdicts = {(a, b): status for a, b, status, *_ in generated.merge_review_decisions() if a in names and b in names}
-    splits = {pair: "pending" if status == "pending" else "train" if pair[0] % 5 else "test" for pair, status in verdicts.items()}
+    splits = {
+        pair: "pending" if status == "pending" else "train" if pair[0] % 5 else "test"
+        for pair, status in verdicts.items()
+    }
     assert sorted(row[:3] for row in judged) == sorted((*pair, split) for pair, split in splits.items())
     assert all(0 <= probability <= 1 and predicted == (probability >= 0.5) for *_, probability, predicted in judged)
 
@@ -46,10 +51,17 @@ def test_the_match_model_beats_the_plain_score(spark, store, generated):
     plain = [text.score(names[a], names[b]) for a, b, *_ in held_out]
     assert area_under_curve([row[3] for row in held_out], labels) > area_under_curve(plain, labels)
     report = store.read(f"{MATCH_MODEL}_accuracy").first()
-    assert report.baseline_accuracy == pytest.approx(sum((score >= 85) == label for score, label in zip(plain, labels)) / len(labels))
+    right_by_rule = sum((score >= 85) == label for score, label in zip(plain, labels))
+    assert report.baseline_accuracy == pytest.approx(right_by_rule / len(labels))
     assert report.model_accuracy > report.baseline_accuracy
-    assert LogisticModel.from_frame(store.read(MATCH_MODEL)).weights["same_category"] > 0
-    assert sorted(rows_of(learn_match_classifier(spark, generated.data_dir))) == sorted(judged)
+
+
+def test_the_match_model_repeats_and_can_be_stored_for_later(spark, store, awkward_dir):
+    judged = learn_match_classifier(spark, awkward_dir).select("source_id", "matched_id", "probability")
+    learn_match_classifier(spark, awkward_dir, store)
+    model = LogisticModel.from_frame(store.read(MATCH_MODEL))
+    pairs = with_match_features(judged.drop("probability"), read_table(spark, awkward_dir, "supplier_records"))
+    assert_rows(pairs.select("source_id", "matched_id", model.probability()), rows_of(judged))
 
 
 def test_with_one_kind_of_verdict_the_match_model_is_undecided(spark, awkward_dir):
@@ -59,8 +71,13 @@ def test_with_one_kind_of_verdict_the_match_model_is_undecided(spark, awkward_di
 
 
 def test_the_name_model_agrees_with_clerks_at_least_as_often_as_the_rule(spark, store, generated):
-    rows = [(row.row_no, *map(text.clean, (row.source_string, row.matched_string, row.new_name))) for row in generated.exported]
-    contested = text.grouped([row for row in rows if row[1] and row[2] and row[1] != row[2]], lambda row: tuple(sorted(row[1:3])))
+    rows = [
+        (row.row_no, *map(text.clean, (row.source_string, row.matched_string, row.new_name)))
+        for row in generated.exported
+    ]
+    contested = text.grouped(
+        [row for row in rows if row[1] and row[2] and row[1] != row[2]], lambda row: tuple(sorted(row[1:3]))
+    )
     preference = preference_among([row[1:3] for row in rows])
     choices, right = rows_of(learn_name_choice(spark, generated.data_dir, store)), Counter()
     assert sorted(row[:2] for row in choices) == sorted(contested)

@@ -33,7 +33,9 @@ TEXTS = st.one_of(st.text("ab é𐐨", max_size=12), st.text("abc", min_size=120
 
 
 def scored(spark, pairs):
-    return spark.createDataFrame(pairs, "a string, b string").select("a", "b", *[scorer("a", "b") for scorer in SCORERS])
+    return spark.createDataFrame(pairs, "a string, b string").select(
+        "a", "b", *[scorer("a", "b") for scorer in SCORERS]
+    )
 
 
 def test_worked_examples_in_both_orders(spark):

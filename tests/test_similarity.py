@@ -20,7 +20,9 @@ def near_misses(seed, families):
     pick, names = random.Random(seed), {"", " ", "  ", "a", "aa", "a a a a a a", "a ab ac ad", "ab ab", "abab"}
     for _ in range(families):
         alphabet = pick.choice(["abc", "abcdefgh", "abcdefghijklmnopqrstuvwxyz", "aé𐐨ｚB\n"])
-        base = " ".join("".join(pick.choices(alphabet, k=pick.randint(1, 14))) for _ in range(pick.choice([1, 1, 2, 3, 9])))
+        base = " ".join(
+            "".join(pick.choices(alphabet, k=pick.randint(1, 14))) for _ in range(pick.choice([1, 1, 2, 3, 9]))
+        )
         names.add(base)
         for step in (3, 4, 5):
             offset = pick.randrange(step)
@@ -54,17 +56,26 @@ def test_self_join_equals_scoring_all_pairs(spark, scores, threshold):
 
 
 @pytest.mark.parametrize("tile_size", [7, 10_000])
-def test_two_tables_with_and_without_tiles(spark, scores, tile_size):
+def test_two_tables_with_and_without_tiles(spark, scores, monkeypatch, tile_size):
+    monkeypatch.setattr("namelink.operators.candidates.MAX_TILE_SIZE", tile_size)
     left, right = set(NAMES[::2]), set(NAMES[::3])
     wanted = [(a, b, score) for a, b, score in scores if a in left and b in right and score >= 80]
-    assert_rows(similar_across(frame(spark, left), frame(spark, right), 80, tile_size=tile_size), wanted)
+    assert_rows(similar_across(frame(spark, left), frame(spark, right), 80), wanted)
 
 
-def test_tiles_and_blocks_lose_and_repeat_nothing(spark, scores):
+def test_tiles_and_blocks_lose_and_repeat_nothing(spark, scores, monkeypatch):
+    monkeypatch.setattr("namelink.operators.candidates.MAX_TILE_SIZE", 9)
     blocks = {None: set(NAMES[::2]), "": set(NAMES[::3]), "x": set(NAMES)}
-    names = spark.createDataFrame([(block, name) for block in blocks for name in blocks[block]], "block string, name string")
-    wanted = [(block, a, b, score) for a, b, score in scores for block in blocks if a < b and score >= 85 and {a, b} <= blocks[block]]
-    assert_rows(similar_pairs(materialize(names), block_by=["block"], tile_size=9), wanted)
+    names = spark.createDataFrame(
+        [(block, name) for block in blocks for name in blocks[block]], "block string, name string"
+    )
+    wanted = [
+        (block, a, b, score)
+        for a, b, score in scores
+        for block in blocks
+        if a < b and score >= 85 and {a, b} <= blocks[block]
+    ]
+    assert_rows(similar_pairs(materialize(names), block_by=["block"]), wanted)
 
 
 def test_clashing_name_hashes_change_nothing(spark, scores, monkeypatch):
@@ -82,7 +93,9 @@ def test_few_pairs_are_scored_and_none_through_a_cross_join(spark, data_root):
 
 
 def test_windows_grow_with_the_threshold():
-    assert [tuple(window_shape(threshold)) for threshold in (70, 75, 80, 85, 100)] == [(1, 2), (2, 3), (2, 4), (3, 5), (4, 7)]
+    assert [tuple(window_shape(threshold)) for threshold in (70, 75, 80, 85, 100)] == [
+        (1, 2), (2, 3), (2, 4), (3, 5), (4, 7)
+    ]
 
 
 def test_threshold_must_be_a_score(spark):

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from namelink.operators.skew import lookup, with_position, with_running_count
+from namelink.operators.ranking import with_position, with_running_count
+from namelink.operators.skew import lookup
 from tests.support import assert_rows
 
 
@@ -14,7 +15,9 @@ def uncoalesced(spark):
 
 
 @pytest.mark.parametrize(("hot_key", "null_safe"), [("hot", False), (None, False), (None, True)])
-def test_a_hot_key_is_spread_over_tasks_and_keeps_all_rows(spark, without_broadcast, uncoalesced, monkeypatch, hot_key, null_safe):
+def test_a_hot_key_is_spread_over_tasks_and_keeps_all_rows(
+    spark, without_broadcast, uncoalesced, monkeypatch, hot_key, null_safe
+):
     monkeypatch.setattr("namelink.operators.skew.ROWS_PER_SALT", 50)
     rows = [(number, hot_key if number % 4 else str(number)) for number in range(2000)]
     table = {"hot": 1, None: 2, "4": 3}

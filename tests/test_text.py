@@ -24,8 +24,8 @@ CLEANED = {
     "a_b": "a_b",
     "m² ٣": "m²",
     "ΟΔΟΣ Α": "οδος α",
-    "Cafés": "cafe s",
-    "CAFÉ \t𐐀": "café 𐐨",
+    "Cafe\u0301s": "cafe s",
+    "CAFÉ\u00a0\t𐐀": "café 𐐨",
     "007": "",
     "": "",
     None: "",
@@ -45,18 +45,24 @@ def test_amounts(spark):
 
 def test_ids(spark):
     numbers = {" 007 ": 7, "+7": 7, "-0": 0, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63), "0" * 30 + "1": 1}
-    problems = {None: "missing", "  ": "missing", "41.0": "not_integer", "\t7": "not_integer", str(2**63): "out_of_range"}
+    problems = {
+        None: "missing", "  ": "missing", "41.0": "not_integer", "\t7": "not_integer", str(2**63): "out_of_range"
+    }
     assert_maps(spark, parse_id, numbers | dict.fromkeys(problems))
     assert_maps(spark, id_problem, problems | dict.fromkeys(numbers))
 
 
 def test_headers(spark):
-    cases = {"Category": "category", " Spend ": "_spend", "SET ID": "s_e_t _i_d", "ÉtéTotal ": "été_total", " ": ""}
+    cases = {
+        "Category": "category", " Spend ": "_spend", "SET ID": "s_e_t _i_d", "ÉtéTotal\u00a0": "été_total", " ": ""
+    }
     assert_maps(spark, snake_case, cases)
 
 
 def test_table_names_use_utc_even_in_the_hour_that_summer_time_repeats(spark):
-    cases = {datetime(2024, 4, 6, hour, 30, 5, 999_999, UTC): f"acme_cards_source_20240406_{hour}3005" for hour in (13, 14)}
+    cases = {
+        datetime(2024, 4, 6, hour, 30, 5, 999_999, UTC): f"acme_cards_source_20240406_{hour}3005" for hour in (13, 14)
+    }
     assert_maps(spark, lambda clock: table_name(F.lit("acme"), F.lit("cards"), clock), cases, "timestamp")
 
 
