@@ -11,9 +11,10 @@ WITH forms AS MATERIALIZED (
     FROM (SELECT * FROM forms SEMI JOIN probes USING (name)) p, (SELECT * FROM forms SEMI JOIN choices USING (name)) c
     WHERE CASE
         WHEN list_has_any(p.words, c.words) THEN 40 * levenshtein(p.sorted, c.sorted) / strlen(p.sorted || c.sorted)
-        WHEN p.once = p.sorted AND c.once = c.sorted THEN 80 * levenshtein(p.once, c.once) / strlen(p.once || c.once)
-        ELSE 40 * levenshtein(p.sorted, c.sorted) / strlen(p.sorted || c.sorted)
-            + 40 * levenshtein(p.once, c.once) / strlen(p.once || c.once)
+        WHEN p.once <> p.sorted OR c.once <> c.sorted THEN 40 * levenshtein(p.once, c.once) / strlen(p.once || c.once)
+            + 40 * levenshtein(p.sorted, c.sorted) / strlen(p.sorted || c.sorted)
+        WHEN 80 * abs(strlen(p.once) - strlen(c.once)) / (strlen(p.once) + strlen(c.once)) > 100.001 - $1 THEN 100
+        ELSE 80 * levenshtein(p.once, c.once) / strlen(p.once || c.once)
     END <= 100.001 - $1
 ), pairs AS MATERIALIZED (
     SELECT DISTINCT least(probe, choice) AS a, greatest(probe, choice) AS b FROM plausible

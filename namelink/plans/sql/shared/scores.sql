@@ -27,8 +27,17 @@ WITH split AS (
     FROM (SELECT a, b, unnest([a, b]) AS x, unnest([b, a]) AS longer FROM hopeful),
         unnest(range(1 - length(x), length(longer))) AS starts(start)
     WHERE length(x) BETWEEN 1 AND length(longer) AND a <> b
+), inside AS MATERIALIZED (
+    SELECT a, b, max(ratio) AS ratio FROM {{shared/ratios: slid WHERE length(y) = length(x)}} GROUP BY a, b
+), overhanging AS MATERIALIZED (
+    -- Only an overhang that covers enough can beat the best place inside.
+    SELECT a, b, x, y FROM slid JOIN inside USING (a, b)
+    WHERE length(y) < length(x) AND 200 * length(y) / length(x || y) > ratio
+), fits AS (
+    SELECT a, b, max(ratio) AS best_ratio
+    FROM (FROM inside UNION ALL SELECT a, b, ratio FROM {{shared/ratios: overhanging}})
+    GROUP BY a, b
 )
 SELECT a, b, sort_score, set_score, coalesce(best_ratio, IF(a = b, 100, 0)) AS partial_score,
     round(0.4 * sort_score + 0.4 * set_score + 0.2 * partial_score, 6) AS score
-FROM hopeful
-LEFT JOIN (SELECT a, b, max(ratio) AS best_ratio FROM {{shared/ratios: slid}} GROUP BY a, b) USING (a, b)
+FROM hopeful LEFT JOIN fits USING (a, b)

@@ -9,8 +9,13 @@ def rows_of(frame):
 
 
 def assert_rows(frame, expected):
+    """Check that a DataFrame holds the expected rows."""
+    assert_same(rows_of(frame), expected)
+
+
+def assert_same(rows, expected):
     """Check that the rows are the expected ones in any order, repeats included, with floats to 9 decimals."""
-    found, wanted = (Counter(tuple(map(_comparable, row)) for row in rows) for rows in (rows_of(frame), expected))
+    found, wanted = (Counter(tuple(map(_comparable, row)) for row in side) for side in (rows, expected))
     extra, missing = list((found - wanted).elements()), list((wanted - found).elements())
     assert not extra and not missing, f"{len(extra)} extra, as {extra[:3]}; {len(missing)} missing, as {missing[:3]}"
 

@@ -1,25 +1,49 @@
-"""Every query with a fixed answer against its brute-force version, on a data folder full of odd rows."""
+"""Every query with a fixed answer against its brute-force version and its SQL, on tables full of odd rows."""
 
+from importlib.resources import files
+from pathlib import Path
+
+import duckdb
 import pytest
 
 from namelink.plans.catalog import all_queries
+from namelink.plans.sql import load_sql
 from tests.brute_force.queries import Expected
-from tests.support import assert_rows
+from tests.support import assert_rows, assert_same, rows_of
 
 QUERIES = {name: query for name, query in all_queries().items() if hasattr(Expected, name)}
+WITH_SQL = sorted(entry.name[:-4] for entry in files("namelink.plans.sql").iterdir() if entry.name.endswith(".sql"))
+
+
+def rows_by_sql(data_dir, name):
+    with duckdb.connect() as database:
+        for table in Path(data_dir).glob("*.parquet"):
+            database.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+        return database.sql(load_sql(name)).fetchall()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_brute_force(spark, awkward_dir, expected, name):
-    wanted = list(getattr(expected, name)())
-    assert wanted, "the data should give this query something to return"
-    assert_rows(QUERIES[name](spark, awkward_dir).drop("request_text"), wanted)
+def test_query_equals_its_definitions(spark, awkward_dir, expected, name):
+    found = rows_of(QUERIES[name](spark, awkward_dir).drop("request_text"))
+    assert found, "the data should give this query something to return"
+    assert_same(found, getattr(expected, name)())
+    if name in WITH_SQL:
+        assert_same(found, rows_by_sql(awkward_dir, name))
+
+
+def test_every_sql_definition_is_compared():
+    assert set(WITH_SQL) <= set(QUERIES)
+
+
+@pytest.mark.parametrize("name", ["normalize_names", "weighted_scores", "match_suppliers"])
+def test_query_equals_its_sql_on_generated_data(spark, data_root, name):
+    data_dir = f"{data_root}/sf0.001"
+    assert_rows(QUERIES[name](spark, data_dir), rows_by_sql(data_dir, name))
 
 
+@pytest.mark.usefixtures("without_broadcast")
 @pytest.mark.parametrize("name", ["match_within_source", "fuzzy_join", "supplier_clusters", "validate_staged_ids"])
-def test_query_is_the_same_when_every_join_is_salted(
-    spark, awkward_dir, expected, without_broadcast, monkeypatch, name
-):
+def test_query_is_the_same_when_every_join_is_salted(spark, awkward_dir, expected, monkeypatch, name):
     monkeypatch.setattr("namelink.operators.skew.ROWS_PER_SALT", 2)
     monkeypatch.setattr("namelink.operators.skew.ROWS_PER_FANNING_SALT", 2)
     assert_rows(QUERIES[name](spark, awkward_dir), getattr(expected, name)())
