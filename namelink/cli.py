@@ -16,6 +16,7 @@ from namelink.jobs.naming import name_csv
 from namelink.jobs.staging import MANIFEST, read_staged_table, stage_deliveries
 from namelink.operators.progress import summarize
 from namelink.operators.records import map_columns, require_numeric_ids
+from namelink.operators.staging import STAGED
 from namelink.plans.catalog import all_queries
 from namelink.session import build_session, temporary_tables
 from namelink.sources.csv_files import write_csv
@@ -33,8 +34,11 @@ def stage(spark: SparkSession, options: argparse.Namespace) -> None:
     store, choices = Store(spark, options.store), _column_choices(options)
     deliveries = read_deliveries(spark, options.files, options.customer, options.project, *choices, options.clock)
     stage_deliveries(store, deliveries)
+    database = _database(spark, options) if options.url else None
     report = store.read(MANIFEST).join(deliveries, "file_id", "left_semi")
     for entry in report.select("path", "table_name", "status", "problem", "row_count").toLocalIterator():
+        if database and entry.status == STAGED and not database.exists(entry.table_name):
+            database.create(entry.table_name, read_staged_table(store, entry.table_name))
         print(json.dumps(entry.asDict()))
 
 
@@ -58,9 +62,8 @@ def match(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def match_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Find the likely duplicates in a database table, and write them back."""
-    login = {key: os.environ[variable] for key, variable in _DATABASE_VARIABLES.items() if variable in os.environ}
-    database = Database(spark, options.url, login, options.connections)
-    results = match_in_database(database, options.table, options.threshold, options.limit or None)
+    database = _database(spark, options)
+    results = match_in_database(database, options.table, options.threshold, options.limit or None, options.batch_size)
     records = require_numeric_ids(database.read(options.table, split_on="i"))
     print(json.dumps(summarize(records, results).first().asDict()))
 
@@ -99,6 +102,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="namelink", description="Find, review and merge duplicate supplier names.")
     parser.add_argument("--master", help="the Spark master, such as local[4]")
+    parser.add_argument("--connections", type=int, default=8, help="how many to open to a database at once")
     commands = parser.add_subparsers(required=True)
 
     def add_command(function: Callable[..., None]) -> argparse.ArgumentParser:
@@ -111,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--customer", required=True)
     command.add_argument("--project", required=True)
     command.add_argument("--clock", type=datetime.fromisoformat, help="the delivery time; by default each file's own")
+    command.add_argument("--url", help="the JDBC URL of a database that also gets each staged table")
     _add_store(command)
     _add_column_choices(command)
 
@@ -128,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add_command(match_database)
     command.add_argument("url", help="a JDBC URL")
     command.add_argument("table")
-    command.add_argument("--connections", type=int, default=8)
+    command.add_argument("--batch-size", type=int, help="compare only within batches")
     _add_match_settings(command)
 
     command = add_command(export)
@@ -165,5 +170,10 @@ def _add_match_settings(command: argparse.ArgumentParser) -> None:
     command.add_argument("--limit", type=int, default=MATCH_LIMIT, help="partners ranked per record; 0 for all")
 
 
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
+    login = {key: os.environ[variable] for key, variable in _DATABASE_VARIABLES.items() if variable in os.environ}
+    return Database(spark, options.url, login, options.connections)
+
+
 def _column_choices(options: argparse.Namespace) -> tuple[str, str, str]:
     return options.id_column, options.source_column, options.name_column

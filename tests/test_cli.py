@@ -47,6 +47,15 @@ def test_from_a_file_to_named_pairs(spark, store, tmp_path, capsys):
     )
 
 
+def test_from_a_file_to_a_match_in_a_database(spark, store, tmp_path, capsys):
+    (tmp_path / "payees.csv").write_text("i,source,supplier_name\n1,a,Plimko\n2,a,PLIMKO\n3,a,plimko\n")
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    labels = ["--customer", "acme", "--project", "cards", "--clock", "2022-01-01T13:00:00+01:00"]
+    run(capsys, "stage", tmp_path / "payees.csv", "--store", store.root, "--url", url, *labels)
+    (counts,) = run(capsys, "match-database", url, "acme_cards_source_20220101_120000", "--batch-size", 2)
+    assert (counts["match_count"], counts["unmatched_records"]) == (1, 1)
+
+
 def test_a_parquet_table_in_batches(spark, store, awkward_dir, expected, capsys):
     source = f"{awkward_dir}/supplier_records.parquet"
     (counts,) = run(capsys, "match", "lines", "--store", store.root, "--input", source, "--batch-size", 100)
