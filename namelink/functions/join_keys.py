@@ -1,4 +1,4 @@
-"""The keys under which similar names meet. Each function gives an array of ``key, window``.
+"""The keys under which similar names meet. Each function gives an array of ``key, window, lead_in``.
 
 Two names that reach a threshold either share a word, or else are spelt alike: with their words
 sorted, they have a common subsequence that is broken in only a few places. Read both as rings.
@@ -52,30 +52,37 @@ def exact_keys(name: ColumnOrName, threshold: float) -> Column:
 
 def value_keys(values: Column) -> Column:
     """Keys under which names meet if their arrays of ``values`` overlap."""
-    no_window = F.lit(None).cast("string").alias("window")
-    return F.transform(values, lambda value: F.struct(F.xxhash64(value).alias("key"), no_window))
+    no_window = [F.lit(None).cast("string").alias("window"), F.lit(None).cast("bigint").alias("lead_in")]
+    return F.transform(values, lambda value: F.struct(F.xxhash64(value).alias("key"), *no_window))
 
 
 def window_keys(name: ColumnOrName, shape: WindowShape) -> Column:
     """One key per position of the sorted name, with and without its repeated words.
 
-    The key is the anchor. The window is what surrounds it: the character before, the rest of the
-    span, and one more in case one is skipped.
+    The key is the anchor, and the ``window`` is the rest of the span plus one character to skip.
+    The ``lead_in`` is the character before the anchor, or the word that the anchor begins. Names
+    that agree in it meet one position earlier or under that word, and need not be compared here.
+    So the many names with a common word are compared once, not at each of its letters.
     """
     width = shape.span + 2
 
     def stretches(ring: Column) -> Column:
-        unrolled = F.rpad(ring, F.length(ring) + (width - 1), ring)
-        return F.regexp_extract_all(unrolled, F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
-
-    rings = F.array(*[F.concat(join_sorted(form), F.lit(" ")) for form in (words(name), distinct_words(name))])
-    return F.transform(
-        F.array_distinct(F.flatten(F.transform(F.array_distinct(rings), stretches))),
-        lambda stretch: F.struct(
-            F.xxhash64(F.substring(stretch, 2, shape.anchor)).alias("key"),
-            F.overlay(stretch, F.lit(""), 2, shape.anchor).alias("window"),
-        ),
-    )
+        """Each run of ``width`` characters; longer where that completes a word which begins at its anchor."""
+        unrolled = F.concat(F.substring(ring, -1, 1), F.rpad(ring, F.length(ring) + shape.span, ring))
+        return F.regexp_extract_all(unrolled, F.lit(f"(?s)(?=(. [^ ]{{{shape.span},}}|.{{{width}}}))."), 1)
+
+    def as_key(stretch: Column) -> Column:
+        anchor = F.substring(stretch, 2, shape.anchor)
+        word = F.split_part(stretch, F.lit(" "), F.lit(2))
+        lead_in = F.when(anchor.startswith(" "), F.xxhash64(word)).otherwise(F.ascii(stretch))
+        return F.struct(
+            F.xxhash64(anchor, F.lit("anchor")).alias("key"),
+            F.substring(stretch, 2 + shape.anchor, shape.span - shape.anchor + 1).alias("window"),
+            lead_in.alias("lead_in"),
+        )
+
+    rings = F.array(*[F.concat(F.lit(" "), join_sorted(form)) for form in (words(name), distinct_words(name))])
+    return F.transform(F.array_distinct(F.flatten(F.transform(F.array_distinct(rings), stretches))), as_key)
 
 
 def min_hash_keys(name: ColumnOrName, bands: int = 24, hashes_per_band: int = 4) -> Column:

@@ -43,14 +43,14 @@ class _Entries(NamedTuple):
 def screen(rows: pa.Table, threshold: float, two_sided: bool) -> Iterator[pa.RecordBatch]:
     """The ``id_a, id_b`` of the rows that may match: across ``is_right`` if two-sided, else among all.
 
-    Rows have a ``group``, an ``id``, a ``sketch`` and a ``window``. Those without a window are
-    compared with all of their group, and the others with those whose windows agree. The higher a
-    pair's ``promise``, the higher its score is likely to be.
+    Rows have a ``group``, an ``id``, a ``sketch``, and their key's ``window`` and ``lead_in``. Those
+    without a window are tested against their group, and the others against those whose windows
+    agree. The higher a pair's ``promise``, the higher its score is likely to be.
     """
     sketches = Sketches(rows["sketch"])
     groups, ids, is_right = (rows[column].to_numpy() for column in ("group", "id", "is_right"))
     has_window = rows["window"].is_valid().to_numpy()
-    by_window = _by_window(rows["window"].drop_null(), groups, np.flatnonzero(has_window))
+    by_window = _by_window(rows.select(["window", "lead_in"]).drop_null(), groups, np.flatnonzero(has_window))
     by_length = _by_length(sketches, groups, np.flatnonzero(~has_window))
 
     # The letters that a pair must share are a sum of one term per name. Names spelt alike need r/2 of
@@ -74,22 +74,20 @@ def _by_length(sketches: Sketches, groups: np.ndarray, rows: np.ndarray) -> _Ent
     return _Entries.of(groups[rows], np.arange(len(rows)), rows, np.zeros(len(rows), bool))
 
 
-def _by_window(windows: pa.ChunkedArray, groups: np.ndarray, rows: np.ndarray) -> _Entries:
-    """List each row under every way to leave out one character after the anchor; the last leaves no gap.
+def _by_window(windowed: pa.Table, groups: np.ndarray, rows: np.ndarray) -> _Entries:
+    """List each row under every way to leave one character out of its window; the last leaves no gap.
 
-    The level is the character before the anchor. Names that agree there too will meet one
-    position earlier, so the many names with a common word meet only where that word begins.
+    Each lead-in is a level of its own, so rows that share theirs are not compared.
     """
     if not len(rows):
         return _Entries(rows, rows, np.zeros(0, bool))
-    codes = code_points(windows).reshape(len(rows), -1).T
-    before, tail = codes[0], codes[1:].astype(np.uint64)
-    keys = np.tile(groups[rows].astype(np.uint64), (len(tail), 1))
-    left_out = np.arange(len(tail))
-    for position in range(len(tail) - 1):
-        keys = mix(keys) + tail[position + (position >= left_out)]
-    has_gap = np.repeat(left_out < len(tail) - 1, len(rows))
-    return _Entries.of(keys.ravel(), np.tile(before, len(tail)), np.tile(rows, len(tail)), has_gap)
+    window = code_points(windowed["window"]).reshape(len(rows), -1).T.astype(np.uint64)
+    level, ways = pd.factorize(windowed["lead_in"].to_numpy())[0], len(window)
+    keys, left_out = np.tile(groups[rows].astype(np.uint64), (ways, 1)), np.arange(ways)
+    for position in range(ways - 1):
+        keys = mix(keys) + window[position + (position >= left_out)]
+    has_gap = np.repeat(left_out < ways - 1, len(rows))
+    return _Entries.of(keys.ravel(), np.tile(level, ways), np.tile(rows, ways), has_gap)
 
 
 def _meetings(entries: _Entries, is_right: np.ndarray | None) -> Iterator[tuple[_Entries, _Entries]]:

@@ -18,8 +18,8 @@ from namelink.session import materialize, task_count
 # No task compares more than about this many names of one group with as many others.
 MAX_TILE_SIZE = 24_000
 
-# In smaller joins a tile is this part of a block, so that a hot group still spreads over all cores.
-_TILES_PER_BLOCK = 8
+# A hot word is costly even in a smaller join, so its tiles hold at most this part of a block.
+_TILES_PER_BLOCK = 16
 _ROWS_PER_TASK = 300_000
 _BUCKETS_PER_TASK = 8
 
@@ -57,11 +57,11 @@ def candidate_pairs(
         names.repartition(task_count(spark, key_count, _ROWS_PER_TASK), *block_by, "name")
         .withColumns({"id": name_id(block_by), "sketch": sketch_name("name")})
         .select(*block_by, "is_right", "id", "sketch", F.inline(keys))
-        .select(F.xxhash64(*block_by, "key").alias("group"), "window", "is_right", "id", "sketch")
+        .select(F.xxhash64(*block_by, "key").alias("group"), "window", "lead_in", "is_right", "id", "sketch")
     )
     if largest_block > MAX_TILE_SIZE:
-        tile_size = min(MAX_TILE_SIZE, largest_block // _TILES_PER_BLOCK + 1)
-        tiled, copies = _tile_crowded_groups(members, self_join, tile_size)
+        word_tile_size = min(MAX_TILE_SIZE, largest_block // _TILES_PER_BLOCK + 1)
+        tiled, copies = _tile_crowded_groups(members, self_join, word_tile_size)
     else:
         tiled, copies = members.selectExpr("*", "0 AS tile_a", "0 AS tile_b"), 0
 
@@ -76,20 +76,20 @@ def candidate_pairs(
     return pairs.select("id_a", "id_b").repartition(tasks, "id_a", "id_b").distinct()
 
 
-def _tile_crowded_groups(members: DataFrame, self_join: bool, tile_size: int) -> tuple[DataFrame, int]:
+def _tile_crowded_groups(members: DataFrame, self_join: bool, word_tile_size: int) -> tuple[DataFrame, int]:
     """Copy the members of crowded groups so that any two meet in exactly one (tile_a, tile_b).
 
     Also returns about how many copies that makes.
     """
-    is_right = F.col("is_right")
-    left_rows = F.count_if(~is_right)
-    right_rows = left_rows if self_join else F.count_if(is_right)
+    weight = f"1 / IF(window IS NULL, {word_tile_size}, {MAX_TILE_SIZE})"
+    left_tiles, right_tiles = (F.expr(f"ceil(sum(IF({side}, {weight}, 0)))") for side in ("NOT is_right", "is_right"))
     crowded = materialize(
         members.groupBy("group")
-        .agg(F.ceil(left_rows / tile_size).alias("left_tiles"), F.ceil(right_rows / tile_size).alias("right_tiles"))
+        .agg(F.count("*"), left_tiles, left_tiles if self_join else right_tiles)
+        .toDF("group", "size", "left_tiles", "right_tiles")
         .where("greatest(left_tiles, right_tiles) > 1")
     )
-    cells = crowded.selectExpr("sum(left_tiles * right_tiles)").first()[0] or 0
+    copy_count = crowded.selectExpr("sum(size * least(left_tiles, right_tiles))").first()[0] or 0
 
     copies = (
         members.join(crowded, "group", "left")
@@ -101,7 +101,7 @@ def _tile_crowded_groups(members: DataFrame, self_join: bool, tile_size: int) ->
     if self_join:
         copies = copies.withColumn("is_right", F.col("own") > F.col("other"))
     tiles = ["IF(is_right, other, own) AS tile_a", "IF(is_right, own, other) AS tile_b"]
-    return copies.selectExpr(*members.columns, *tiles), 2 * cells * tile_size
+    return copies.selectExpr(*members.columns, *tiles), copy_count
 
 
 def _screen_tiles(tiled: DataFrame, self_join: bool, threshold: float, tasks: int) -> DataFrame:

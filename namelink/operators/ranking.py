@@ -16,7 +16,8 @@ _PLACE_BITS = 33
 def top_k(rows: DataFrame, per: Sequence[str], order_by: Sequence[Column | str], k: int | None) -> DataFrame:
     """The first ``k`` rows of each group with their ``rank`` from 1; all rows, unranked, if ``k`` is None.
 
-    Spark cuts each input partition to ``k`` rows per group before the shuffle, so hot groups stay small.
+    For ``k`` up to 1,000, Spark cuts each input partition to ``k`` rows per group before the shuffle
+    (``WindowGroupLimit``), so a hot group never reaches one task whole.
     """
     if k is None:
         return rows
@@ -33,6 +34,7 @@ def with_position(rows: DataFrame, order_by: Sequence[Column | str], column: str
     """
     place = F.monotonically_increasing_id() % (1 << _PLACE_BITS)
     ranged = materialize(_in_ranges(rows, order_by).withColumn(column, place))
+    # This is one row per shuffle partition, however large the table is.
     sizes = dict(ranged.groupBy("_range").count().collect())
     offsets = list(itertools.accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
     offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_range")]

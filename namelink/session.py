@@ -76,8 +76,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
-    """How many tasks keep every core busy and give none more than ``work_per_task``."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
+    """The fewest tasks that give every core equally many, and none more than ``work_per_task``."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(work / work_per_task / cores), 1)
 
 
 def spread(rows: DataFrame, *keys: str, bytes_per_task: int = 32 << 20) -> DataFrame:

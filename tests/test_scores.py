@@ -12,7 +12,7 @@ from tests.support import assert_rows, rows_of
 
 SCORERS = [token_sort_score, token_set_score, partial_score, weighted_score]
 
-# Sort, set, partial and blended score, worked out by hand.
+# The sort, set, partial and blended score of some telling pairs.
 WORKED = {
     ("hello world", "hello world"): (100, 100, 100, 100),
     ("hello world", "world hello"): (100, 100, 62.5, 92.5),

@@ -19,7 +19,7 @@ def near_misses(seed, families):
     """Families of names that differ by evenly spread or random edits, and by moved, repeated or extra words."""
     pick, names = random.Random(seed), {"", " ", "  ", "a", "aa", "a a a a a a", "a ab ac ad", "ab ab", "abab"}
     for _ in range(families):
-        alphabet = pick.choice(["abc", "abcdefgh", "abcdefghijklmnopqrstuvwxyz", "aé𐐨ｚB\n"])
+        alphabet = pick.choice(["abc", "abcdefgh", "abcdefghijklmnopqrstuvwxyz", "aé𐐨𐐩ｚB\n"])
         base = " ".join(
             "".join(pick.choices(alphabet, k=pick.randint(1, 14))) for _ in range(pick.choice([1, 1, 2, 3, 9]))
         )

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from namelink.operators.ranking import with_position, with_running_count
+from namelink.operators.ranking import top_k, with_position, with_running_count
 from namelink.operators.skew import lookup
 from tests.support import assert_rows
 
@@ -31,6 +31,12 @@ def test_a_hot_key_is_spread_over_tasks_and_keeps_all_rows(
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 700
 
 
+def test_top_k_cuts_groups_before_the_shuffle(spark):
+    best = top_k(spark.range(1000).withColumn("group", F.col("id") % 2), ["group"], ["id"], 100)
+    after_shuffle, _, before_shuffle = best._jdf.queryExecution().executedPlan().toString().partition("Exchange")
+    assert "Window " in after_shuffle and "WindowGroupLimit" in before_shuffle
+
+
 def test_positions_run_on_across_partitions(spark, uncoalesced):
     numbered = with_position(spark.range(5000).repartition(3), [F.desc("id")], "position")
     assert_rows(numbered, [(number, 4999 - number) for number in range(5000)])
