@@ -4,7 +4,7 @@ Inputs have one row per non-null ``name`` (and block). They are read several tim
 any that are costly. Their other columns come back with the suffixes ``_a`` and ``_b``, which lets
 callers carry counts or ids through without joining again.
 
-The join loses no pair, unless a caller trades that for speed by passing other ``keys`` or a ``shortlist``.
+The join loses no pair, unless a caller trades that for speed by passing other ``keys``.
 """
 
 from collections.abc import Sequence
@@ -36,10 +36,16 @@ def similar_across(
     threshold: float = THRESHOLD,
     block_by: Sequence[str] = (),
     keys: Column | None = None,
-    shortlist: int | None = None,
 ) -> DataFrame:
     """Every ``name_a`` of ``left`` and ``name_b`` of ``right``, equal or not, with ``score >= threshold``."""
-    candidates = candidate_pairs(left, right, threshold, block_by, keys, shortlist)
+    candidates = candidate_pairs(left, right, threshold, block_by, keys)
+    return score_candidates(candidates, left, right, threshold, block_by)
+
+
+def score_candidates(
+    candidates: DataFrame, left: DataFrame, right: DataFrame, threshold: float, block_by: Sequence[str] = ()
+) -> DataFrame:
+    """Those :func:`candidate_pairs` of two tables that reach ``threshold``, with their rows and ``score``."""
     return keep_similar(_with_rows(candidates, left, right, block_by).drop("_id_a", "_id_b"), threshold)
 
 
