@@ -6,6 +6,7 @@ count two. Both measures here rest on seaweed combing (Tiskin, "Semi-local strin
 element-wise steps, so NumPy runs it for a whole Arrow batch at once, on strings of any length.
 """
 
+from collections import defaultdict
 from collections.abc import Callable
 
 import numpy as np
@@ -14,13 +15,19 @@ import pyarrow.compute as pc
 
 # Pairs are combed in groups of about this many characters, which fit the processor's cache.
 _CHARACTERS_PER_GROUP = 1 << 16
+# Beyond this length, a plain LCS is faster with one big integer per pair than by combing.
+_LONG_TEXT = 250
 
 _Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def common_length(a: pa.Array, b: pa.Array) -> np.ndarray:
     """The length of each pair's LCS."""
-    return _measure_unequal(a, b, lambda origins, *_: (origins < 0).sum(axis=0), if_equal=lengths(a))
+    common, is_long = np.empty(len(a)), np.minimum(lengths(a), lengths(b)) > _LONG_TEXT
+    common[is_long] = list(map(_common_by_bits, a.filter(is_long).to_pylist(), b.filter(is_long).to_pylist()))
+    a, b = a.filter(~is_long), b.filter(~is_long)
+    common[~is_long] = _measure_unequal(a, b, lambda origins, *_: (origins < 0).sum(axis=0), if_equal=lengths(a))
+    return common
 
 
 def best_window_ratio(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -44,6 +51,18 @@ def code_points(texts: pa.Array | pa.ChunkedArray, separator: str = "") -> np.nd
     return np.frombuffer(separator.join(texts.to_numpy(zero_copy_only=False)).encode("utf-32-le"), np.int32)
 
 
+def _common_by_bits(a: str, b: str) -> int:
+    """Bit-parallel LCS (Allison and Dix, 1986): each bit cleared in ``row`` is one matched character."""
+    places = defaultdict(int)
+    for place, character in enumerate(a):
+        places[character] |= 1 << place
+    row = -1
+    for character in b:
+        matched = row & places[character]
+        row = (row + matched) | (row - matched)
+    return (~row).bit_count()
+
+
 def _measure_unequal(a: pa.Array, b: pa.Array, measure: _Measure, if_equal: np.ndarray | float) -> np.ndarray:
     """Comb the unequal pairs in groups of similar lengths, and apply ``measure`` to each group."""
     result = np.full(len(a), if_equal, float)

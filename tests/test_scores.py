@@ -66,6 +66,12 @@ def test_alignment_equals_the_textbook_table(pairs):
     assert best_window_ratio(a, b).tolist() == [text.partial_score(*pair) for pair in pairs]
 
 
+def test_long_and_short_pairs_in_one_batch_equal_the_textbook_table():
+    pick = random.Random(3)
+    pairs = [["".join(pick.choices("abcd 𐐨", k=size + extra)) for extra in (0, 9)] for size in (400, 5, 251, 250)]
+    assert common_length(*map(pa.array, zip(*pairs))).tolist() == [text.lcs_by_table(*pair) for pair in pairs]
+
+
 def test_long_texts_count_in_full():
     pick = random.Random(2)
     long = "".join(pick.choices("abcdefgh", k=5000))
