@@ -29,19 +29,24 @@ def equi_join(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", null_safe: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``table`` with few rows per key.
 
     If either side is under the session's broadcast limit, no key can overload a task. Otherwise the
     rows of each hot key are dealt out over several salts, and the table's rows for it are copied
     to each salt. That reads ``rows`` twice, so materialize them first if they are costly, and it
-    needs some column that tells them apart. ``how`` is ``left`` or ``inner``.
+    needs some column that tells them apart: any, or one of ``salt_by``. ``how`` is ``left`` or ``inner``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table) or fits_broadcast(rows):
         return equi_join(rows, table, keys, how, null_safe)
-    return _salted_join(rows, table, keys, how, null_safe, ROWS_PER_SALT)
+    return _salted_join(rows, table, keys, how, null_safe, ROWS_PER_SALT, salt_by)
 
 
 def fan_out(rows: DataFrame, table: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
@@ -57,7 +62,13 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool, rows_per_salt: int
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    null_safe: bool,
+    rows_per_salt: int,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     key_hash = F.xxhash64(*keys)
     hot_keys = (
@@ -79,6 +90,6 @@ def _salted_join(
         return side.join(hot, key_hash == F.col("_hot_key"), "left").withColumn("_salt", salt).drop(*hot.columns)
 
     # The salt comes from the row's content, so a task that runs again sends each row the same way.
-    rows = salted(rows, F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts))
+    rows = salted(rows, F.pmod(F.xxhash64(*(salt_by or map(quoted, rows.columns))), salts))
     table = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return equi_join(rows, table, [*keys, "_salt"], how, null_safe).drop("_salt")

@@ -4,6 +4,7 @@ import contextlib
 import math
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextvars import ContextVar
 
@@ -12,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 # Spark reads at least this much per task, and below a quarter of it a shuffle is not worth its overhead.
 _SMALLEST_SPLIT = 4 << 20
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _temporary_tables: ContextVar[list[str]] = ContextVar("temporary_tables")
+_scratch_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -41,13 +45,24 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once into a scratch table, and return that table, opened in ``spark`` if given.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells Spark the
-    true size of the rows, so that it broadcasts them only if they really are small.
+    true size of the rows, so that it broadcasts them only if they really are small. The shuffle
+    files that led to the table are of no further use, and are freed at once.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    with _setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        rows.write.parquet(path)
     _temporary_tables.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _scratch_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Each must be the very result of :func:`materialize`."""
+    for table in tables:
+        file_system, path = locate(table.sparkSession, _scratch_paths.pop(table))
+        file_system.delete(path, True)
 
 
 @contextlib.contextmanager
@@ -91,3 +106,13 @@ def on_all_cores(rows: DataFrame, key: str, least_bytes: int = _SMALLEST_SPLIT /
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = not rows.isStreaming and least_bytes < estimated_bytes(rows) < cores * _SMALLEST_SPLIT / 2
     return rows.repartition(cores, key) if is_small and len(rows.inputFiles()) < cores / 2 else rows
+
+
+@contextlib.contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
