@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions.text import quoted
-from namelink.session import estimated_bytes, materialize
+from namelink.session import estimated_bytes, freeing_shuffles, materialize
 
 # A key gets one salt per this many rows, up to a few salts for each shuffle partition.
 ROWS_PER_SALT = 20_000
@@ -71,14 +71,9 @@ def _salted_join(
     salt_by: Sequence[str] = (),
 ) -> DataFrame:
     key_hash = F.xxhash64(*keys)
-    hot_keys = (
-        rows.groupBy(key_hash.alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_MAX_HOT_KEYS)
-        .toArrow()
-    )
+    counts = rows.groupBy(key_hash.alias("_hot_key")).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    with freeing_shuffles(rows.sparkSession):
+        hot_keys = counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS).toArrow()
     if not hot_keys.num_rows:
         return equi_join(rows, table, keys, how, null_safe)
 

@@ -50,7 +50,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
-    with _setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+    with freeing_shuffles(rows.sparkSession):
         rows.write.parquet(path)
     _temporary_tables.get([]).append(path)
     table = spark.read.schema(rows.schema).parquet(path)
@@ -79,6 +79,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
+@contextlib.contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark remove each query's shuffle files when it ends, not at some later clean-up."""
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
 def locate(spark: SparkSession, location: str) -> tuple:
     """The Hadoop file system and path of a location, which works for any storage that Spark can reach."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -106,13 +117,3 @@ def on_all_cores(rows: DataFrame, key: str, least_bytes: int = _SMALLEST_SPLIT /
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = not rows.isStreaming and least_bytes < estimated_bytes(rows) < cores * _SMALLEST_SPLIT / 2
     return rows.repartition(cores, key) if is_small and len(rows.inputFiles()) < cores / 2 else rows
-
-
-@contextlib.contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
