@@ -114,7 +114,7 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``token_ids``, which are none for a null or empty text. No string is a special token."""
-    return docs.withColumn("token_ids", map_texts(tokenizer.encode, "array<int>", _SLICE_SIZE))
+    return docs.withColumn("token_ids", map_texts(tokenizer.encode, "array<int>", slice_bytes=_SLICE_SIZE))
 
 
 def decode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

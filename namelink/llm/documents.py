@@ -17,7 +17,7 @@ from namelink.operators.skew import lookup
 # A kernel sees about this much text at a time, which bounds its memory whatever batches Spark sends.
 SLICE_BYTES = 1 << 19
 
-Kernel = Callable[[pa.Array], pa.Array | np.ndarray | Sequence]
+Kernel = Callable[..., pa.Array | np.ndarray | Sequence]
 
 
 def whole_text(column: str = "text") -> Column:
@@ -25,24 +25,26 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def document_key() -> Column:
+def document_key(column: str = "text") -> Column:
     """A struct of ``doc_id`` and ``text_hash`` that only the repeats of one row share, even if ids are null."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text(column)).alias("text_hash"))
 
 
-def map_texts(kernel: Kernel, result_type: str, slice_bytes: int = SLICE_BYTES, column: str = "text") -> Column:
-    """What ``kernel`` makes of :func:`whole_text`. It takes an array of texts and gives one value for each."""
+def map_texts(
+    kernel: Kernel, result_type: str, *others: str, slice_bytes: int = SLICE_BYTES, column: str = "text"
+) -> Column:
+    """What ``kernel`` makes of :func:`whole_text`. It takes arrays of texts and of ``others``, and gives one too."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in text_slices(texts, slice_bytes):
-                values = kernel(texts[part])
+        for rows in batches:
+            for part in text_slices(rows.field(0), slice_bytes):
+                values = kernel(*rows[part].flatten())
                 yield values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 
     # Unless it is marked so, Spark runs the kernel a second time for a filter on its result.
-    return F.arrow_udf(over_texts, spark_type).asNondeterministic()(whole_text(column))
+    return F.arrow_udf(over_texts, spark_type).asNondeterministic()(F.struct(whole_text(column), *others))
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
@@ -55,16 +57,16 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return unpack(docs.select(packed_row(docs), result.alias("result")), F.col("result"))
 
 
-def attach(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
+def attach(docs: DataFrame, key: Column, results: DataFrame, how: str = "left") -> DataFrame:
     """Add to each document the row of ``results`` whose first column, which is unique, equals ``key``.
 
-    Documents without such a row get nulls. Hot keys are salted.
+    Documents without such a row get nulls, or with ``how="inner"`` are left out. Hot keys are salted.
     """
     own_key, *added = results.columns
     table = results.select(F.col(own_key).alias("key"), F.struct(*added).alias("result"))
     rows = docs.select(packed_row(docs), key.alias("key"), F.spark_partition_id().alias("origin"))
     # The partition number lets even exact repeats of one row go to different salts.
-    return unpack(lookup(rows, table, "key", salt_by=["origin", "row.doc_id"]), F.col("result"))
+    return unpack(lookup(rows, table, "key", how, salt_by=["origin", "row.doc_id"]), F.col("result"))
 
 
 def packed_row(docs: DataFrame) -> Column:
