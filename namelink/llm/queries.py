@@ -7,8 +7,8 @@ Each has one row per document, and gives digests in place of bulky results so th
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namelink.llm import bpe, decontamination, pii, quality, sharding, simhash, toxicity
-from namelink.llm.documents import whole_text
+from namelink.llm import bpe, decontamination, language_model, pii, quality, sharding, simhash, toxicity
+from namelink.llm.substring_dedup import remove_repeats
 from namelink.session import on_all_cores
 from namelink.sources.tables import read_table
 
@@ -25,6 +25,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the paragraphs and passages that it repeats from earlier documents, and what was cut."""
+    cut = remove_repeats(_documents(spark, data_dir))
+    return cut.select("doc_id", (F.col("n_removed_words") > 0).alias("has_repeats"), *cut.columns[1:])
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ``spans`` of personal data as ``kind:start:end``, with counts and a digest of those of the core kinds."""
 
@@ -62,6 +68,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_leaks"), "leaks")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every text under a model of all but a ``held_out`` tenth, and under a unigram model."""
+    return language_model.score_documents(_documents(spark, data_dir), training=~_in_fold(0, 10)).select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("baseline_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Each document's shard and slot, which its key decides, and its ``grown_shard`` if one more were added."""
     text = F.coalesce("text", F.lit("")).cast("binary")
