@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,14 +47,25 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table) or fits_broadcast(rows):
         return equi_join(rows, table, keys, how, null_safe)
-    return _salted_join(rows, table, keys, how, null_safe, ROWS_PER_SALT, salt_by)
+    hot_keys = _hot_keys(rows.groupBy(F.xxhash64(*keys)).count(), ROWS_PER_SALT)
+    return _salted_join(rows, table, keys, how, null_safe, hot_keys, salt_by)
 
 
 def fan_out(rows: DataFrame, table: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
     """An inner :func:`lookup` in which a row may find many, so that a key counts as hot much sooner."""
     if fits_broadcast(table):
         return equi_join(rows, table, on, "inner", null_safe)
-    return _salted_join(materialize(rows), table, on, "inner", null_safe, ROWS_PER_FANNING_SALT)
+    rows = materialize(rows)
+    hot_keys = _hot_keys(rows.groupBy(F.xxhash64(*on)).count(), ROWS_PER_FANNING_SALT)
+    return _salted_join(rows, table, on, "inner", null_safe, hot_keys)
+
+
+def counted_join(rows: DataFrame, table: DataFrame, on: str, count: str) -> DataFrame:
+    """An inner :func:`lookup` that reads ``rows`` only once, because ``table`` has the ``count`` of each key's rows."""
+    if fits_broadcast(table) or fits_broadcast(rows):
+        return equi_join(rows, table, [on])
+    hot_keys = _hot_keys(table.select(F.xxhash64(on), count), ROWS_PER_SALT)
+    return _salted_join(rows, table, [on], "inner", False, hot_keys)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -61,23 +73,26 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _hot_keys(counts: DataFrame, rows_per_salt: int) -> pa.Table:
+    """From the hash and the number of rows of each key, the hottest keys with their numbers of salts."""
+    salts = counts.toDF("_hot_key", "_salts").withColumn("_salts", F.ceil(F.col("_salts") / rows_per_salt))
+    with freeing_shuffles(counts.sparkSession):
+        return salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS).toArrow()
+
+
 def _salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str,
     null_safe: bool,
-    rows_per_salt: int,
+    hot_keys: pa.Table,
     salt_by: Sequence[str] = (),
 ) -> DataFrame:
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_hot_key")).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    with freeing_shuffles(rows.sparkSession):
-        hot_keys = counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS).toArrow()
     if not hot_keys.num_rows:
         return equi_join(rows, table, keys, how, null_safe)
 
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+    key_hash, hot = F.xxhash64(*keys), F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
     most_salts = _SALTS_PER_PARTITION * rows.sparkSession._jconf.numShufflePartitions()
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(most_salts))
 
