@@ -5,18 +5,23 @@ Edges are DataFrames of ``src, dst``, both of one type. A task never gets more t
 """
 
 import functools
+import heapq
 import itertools
+import logging
 import math
-from collections import defaultdict, deque
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namelink.operators.ranking import with_position
 from namelink.operators.skew import lookup
 from namelink.session import materialize
 
+logger = logging.getLogger(__name__)
+
 EDGES_PER_TASK = 100_000
 
 
@@ -27,23 +32,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     nodes into the one with the lowest hash. A fresh hash per pass shrinks any graph, long chains
     included, in a logarithmic number of passes (Boegeholz et al., ICDE 2020).
     """
-    node_type = _node_type(edges)
-    edges, merges = materialize(edges.select("src", "dst")), []
-    for step in itertools.count():
-        tasks = max(math.ceil(edges.count() / edges_per_task), 1)
-        merged = (
-            edges.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(step)) for end in ("src", "dst")})
-            .groupBy(F.pmod(F.xxhash64("src_hash", "dst_hash"), F.lit(tasks)))
-            .applyInPandas(_merge_in_task, f"node {node_type}, component {node_type}")
-        )
-        if tasks == 1:
-            merges.append(materialize(merged))
-            break
-        lowest = F.min_by("component", F.xxhash64("component", F.lit(step))).alias("component")
-        merges.append(materialize(merged.groupBy("node").agg(lowest)))
-        edges = materialize(_shrink(edges, merges[-1]))
-
-    labels = merges.pop()
+    merges, core = _contract(edges, edges_per_task)
+    labels = materialize(_merge(core, 1, len(merges)))
     for earlier in reversed(merges):
         followed = lookup(earlier, labels.toDF("component", "final"), "component")
         labels = materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
@@ -53,36 +43,43 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 def hop_counts(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` that directed edges lead to from a root, with the fewest ``hops`` that it takes.
 
-    The column ``from_root`` marks the edges that start at a root.
+    The column ``from_root`` marks the edges that start at a root. In each pass, every bundle that
+    has news follows its edges as far as they go.
     """
-    bundled, large = _bundle_components(edges, edges_per_task)
-    found = [bundled.groupBy("bundle").applyInPandas(_hops_in_task, f"node {_node_type(edges)}, hops int")]
-    if large is not None:
-        frontier = materialize(large.where("from_root").select(F.col("src").alias("node")).distinct())
-        while not frontier.isEmpty():
-            found.append(frontier.withColumn("hops", F.lit(len(found) - 1)))
-            large = materialize(_without(large, "dst", frontier))
-            reached = lookup(large, frontier.toDF("src"), "src", "inner")
-            frontier = materialize(reached.select(F.col("dst").alias("node")).distinct())
-    return functools.reduce(DataFrame.union, found)
+    edges, is_one_bundle = _bundle(edges, edges_per_task)
+    known = news = materialize(edges.where("from_root").selectExpr("src AS node", "0 AS hops").distinct())
+    for number in itertools.count(1):
+        logger.debug("counting hops, pass %d", number)
+        told = lookup(edges, news.toDF("src", "hops"), "src")
+        if not is_one_bundle:
+            told = told.join(told.dropna(subset="hops").select("bundle").distinct(), "bundle", "left_semi")
+        reached = told.groupBy("bundle").applyInPandas(_hops_in_task, known.schema)
+        if is_one_bundle:
+            return reached
+        offers = reached.withColumn("is_news", F.lit(True)).union(known.withColumn("is_news", F.lit(False)))
+        best = materialize(offers.groupBy("node").agg(F.min(F.struct("hops", "is_news")).alias("best")))
+        known, news = (nodes.select("node", "best.hops") for nodes in (best, best.where("best.is_news")))
+        if news.isEmpty():
+            return known
 
 
 def greedy_followers(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` that has an edge from a leader, where every node that is no follower leads.
 
-    Edges lead from earlier to later nodes, in the order of falling ``src_weight`` and then ``src``.
+    Edges lead from earlier to later nodes, in the order of falling ``src_weight`` and then ``src``. In each
+    pass, every bundle settles all the nodes that wait for no other bundle, and the followers are taken out.
     """
-    found, undecided = [], edges
-    while undecided is not None:
-        bundled, undecided = _bundle_components(undecided, edges_per_task)
-        found.append(bundled.groupBy("bundle").applyInPandas(_followers_in_task, f"node {_node_type(edges)}"))
-        if undecided is not None:
-            # Nodes without an incoming edge lead. Taking out their followers breaks the component up.
-            from_leaders = _without(undecided, "src", undecided.select("dst").distinct())
-            followers = materialize(from_leaders.select(F.col("dst").alias("node")).distinct())
-            found.append(followers)
-            undecided = _without(_without(undecided, "dst", followers), "src", followers)
-    return functools.reduce(DataFrame.union, found)
+    (edges, is_one_bundle), found = _bundle(edges, edges_per_task), []
+    for number in itertools.count(1):
+        logger.debug("finding followers, pass %d", number)
+        waiting = lookup(edges, edges.groupBy("dst").count().toDF("src", "incoming"), "src").fillna({"incoming": 0})
+        followers = waiting.groupBy("bundle").applyInPandas(_followers_in_task, f"node {_node_type(edges)}")
+        if is_one_bundle:
+            return followers
+        found.append(materialize(followers.distinct()))
+        edges = materialize(_without(_without(edges, "dst", found[-1]), "src", found[-1]))
+        if edges.isEmpty():
+            return functools.reduce(DataFrame.union, found)
 
 
 def chain_ends(steps: DataFrame) -> DataFrame:
@@ -112,6 +109,24 @@ def _node_type(edges: DataFrame) -> str:
     return edges.schema["src"].dataType.simpleString()
 
 
+def _contract(edges: DataFrame, edges_per_task: int) -> tuple[list[DataFrame], DataFrame]:
+    """Shrink the graph until it fits one task: for each pass what its nodes shrink into, and the edges left."""
+    edges, merges = materialize(edges.select("src", "dst")), []
+    while (tasks := math.ceil(edges.count() / edges_per_task)) > 1:
+        lowest = F.min_by("component", F.xxhash64("component", F.lit(len(merges)))).alias("component")
+        merges.append(materialize(_merge(edges, tasks, len(merges)).groupBy("node").agg(lowest)))
+        edges = materialize(_shrink(edges, merges[-1]))
+    return merges, edges
+
+
+def _merge(edges: DataFrame, tasks: int, step: int) -> DataFrame:
+    return (
+        edges.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(step)) for end in ("src", "dst")})
+        .groupBy(F.pmod(F.xxhash64("src_hash", "dst_hash"), F.lit(tasks)))
+        .applyInPandas(_merge_in_task, f"node {_node_type(edges)}, component {_node_type(edges)}")
+    )
+
+
 def _shrink(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The edges that are left between the merged nodes."""
     for end in ("src", "dst"):
@@ -126,18 +141,23 @@ def _without(edges: DataFrame, end: str, nodes: DataFrame) -> DataFrame:
     return marked.where(F.col("_listed").isNull()).drop("_listed")
 
 
-def _bundle_components(edges: DataFrame, edges_per_task: int) -> tuple[DataFrame, DataFrame | None]:
-    """Split into whole components packed by ``bundle``, and those too large for a task, if any."""
+def _bundle(edges: DataFrame, edges_per_task: int) -> tuple[DataFrame, bool]:
+    """Add a ``bundle`` that keeps neighbouring edges together, and tell whether a single one holds them all.
+
+    The edges are sorted along a walk through the contracted graph, and then by the pieces that were
+    contracted. So small components stay whole, and a long chain is cut in only a few places.
+    """
     edges = materialize(edges)
-    bundles = math.ceil(edges.count() / edges_per_task)
-    if bundles <= 1:
-        return edges.withColumn("bundle", F.lit(0)), None
-    labelled = lookup(edges, connected_components(edges, edges_per_task).toDF("src", "component"), "src")
-    sizes = materialize(labelled.groupBy("component").count().where(F.col("count") > edges_per_task))
-    sized = lookup(labelled, sizes, "component")
-    small = sized.where(F.col("count").isNull()).withColumn("bundle", F.pmod(F.xxhash64("component"), F.lit(bundles)))
-    large = None if sizes.isEmpty() else sized.where(F.col("count").isNotNull()).select(*edges.columns)
-    return small.select(*edges.columns, "bundle"), large
+    if edges.count() <= edges_per_task:
+        return edges.withColumn("bundle", F.lit(0)), True
+    merges, core = _contract(edges, edges_per_task)
+    placed = edges.withColumns({"piece": F.col("dst"), "pieces": F.array(F.xxhash64("dst"), F.xxhash64("src"))})
+    for merged in merges:
+        grown = lookup(placed, merged.toDF("piece", "into"), "piece").withColumn("piece", F.coalesce("into", "piece"))
+        placed = materialize(grown.withColumn("pieces", F.array_prepend("pieces", F.xxhash64("piece"))).drop("into"))
+    walk = core.groupBy().applyInPandas(_walk_in_task, f"piece {_node_type(edges)}, visit int")
+    ordered = with_position(lookup(placed, materialize(walk), "piece"), ["visit", "pieces"], "bundle")
+    return ordered.select(*edges.columns, F.expr(f"bundle DIV {edges_per_task:d} AS bundle")), False
 
 
 def _merge_in_task(edges: pd.DataFrame) -> pd.DataFrame:
@@ -152,25 +172,41 @@ def _merge_in_task(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "component": nodes[root]})
 
 
+def _walk_in_task(edges: pd.DataFrame) -> pd.DataFrame:
+    neighbours = defaultdict(list)
+    for src, dst in zip(edges["src"], edges["dst"]):
+        neighbours[src].append(dst)
+        neighbours[dst].append(src)
+    visits, stack = {}, sorted(neighbours, key=lambda node: -len(neighbours[node]))
+    while stack:
+        if (node := stack.pop()) not in visits:
+            visits[node] = len(visits)
+            stack += neighbours[node]
+    return pd.DataFrame(list(visits.items()), columns=["piece", "visit"])
+
+
 def _hops_in_task(edges: pd.DataFrame) -> pd.DataFrame:
     neighbours = defaultdict(list)
     for src, dst in zip(edges["src"], edges["dst"]):
         neighbours[src].append(dst)
-    hops = dict.fromkeys(edges["src"][edges["from_root"]], 0)
-    queue = deque(hops)
+    told = edges.dropna(subset="hops")
+    hops, queue = {}, sorted(set(zip(told["hops"].astype(int), told["src"])))
     while queue:
-        node = queue.popleft()
-        for neighbour in neighbours[node]:
-            if neighbour not in hops:
-                hops[neighbour] = hops[node] + 1
-                queue.append(neighbour)
+        distance, node = heapq.heappop(queue)
+        if node not in hops:
+            hops[node] = distance
+            for neighbour in neighbours[node]:
+                heapq.heappush(queue, (distance + 1, neighbour))
     return pd.DataFrame(list(hops.items()), columns=["node", "hops"])
 
 
 def _followers_in_task(edges: pd.DataFrame) -> pd.DataFrame:
+    """A node leads once all its ``incoming`` edges are seen to come from followers."""
     in_order = edges.sort_values(["src_weight", "src"], ascending=[False, True])
-    followers = set()
-    for src, dst in zip(in_order["src"], in_order["dst"]):
-        if src not in followers:
+    followers, from_followers = set(), Counter()
+    for src, dst, incoming in zip(in_order["src"], in_order["dst"], in_order["incoming"]):
+        if src in followers:
+            from_followers[dst] += 1
+        elif from_followers[src] == incoming:
             followers.add(dst)
     return pd.DataFrame({"node": list(followers)})

@@ -59,6 +59,14 @@ def test_followers_in_components_too_large_for_a_task(spark):
     assert_rows(followers, [(node,) for node in links if node not in leaders])
 
 
+def test_a_long_chain_takes_few_passes(spark, caplog):
+    links = spark.range(2_000).selectExpr("id AS src", "id + 1 AS dst", "0L AS src_weight", "id = 0 AS from_root")
+    with caplog.at_level("DEBUG", "namelink.operators.graph"):
+        assert_rows(hop_counts(links, edges_per_task=1_200), [(node, node) for node in range(2_001)])
+        assert_rows(greedy_followers(links, edges_per_task=1_200), zip(range(1, 2_001, 2)))
+    assert 2 <= len(caplog.records) <= 30
+
+
 def test_chain_ends(spark):
     steps = [(node, node + 1) for node in range(20)] + [(50, 7), (60, 61)]
     wanted = [(node, 20, 20 - node) for node in range(20)] + [(50, 20, 14), (60, 61, 1)]
