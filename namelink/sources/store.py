@@ -1,23 +1,33 @@
 """Where jobs keep their tables: a folder on any file system that Spark can write to."""
 
-from collections.abc import Callable, Sequence
+import json
+import re
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from namelink.session import locate, scratch_path
+from namelink.functions.text import quoted
+from namelink.session import estimated_bytes, locate, scratch_path
 from namelink.sources.csv_files import write_csv
 
+# A table is compacted once it has this many upserts, or once they are as large as the rest of it.
+MAX_UPSERTS = 64
+
 _DONE = ".done"
 _FULL = "full"
+_UPSERT = "upsert"
+_KEY_FILE = "_key.json"
+_VIEWS = "_views"
 
 
 class Store:
     """Named Parquet tables that change all at once or not at all.
 
     Every write goes to a new numbered folder of its table, and counts only when an empty marker
-    file stands beside it. A table is its last full write plus the appends since. Nothing is ever
-    overwritten, so a failed write leaves the table intact and a job may read what it replaces.
+    file stands beside it. A table is its last full write plus the appends and upserts since. No rows
+    are ever overwritten, so a failed write leaves the table intact and a job may read what it replaces.
     A table takes one writer at a time.
     """
 
@@ -25,7 +35,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         # Knowing the schema of a folder that it wrote itself spares the store a job to infer it.
-        self._schemas: dict[str, StructType] = {}
+        self._written: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -44,9 +54,11 @@ class Store:
 
     def read(self, table: str, if_absent: DataFrame | None = None) -> DataFrame:
         """The table as it is now, unaffected by later writes. Columns that old rows lack are null."""
-        folders = self.folders(table)
-        if folders:
-            return self._open(*folders)
+        settled, changes = self._split_at_first_upsert(table)
+        if changes:
+            return self._with_changes(settled, changes)
+        if settled:
+            return self._open(*settled)
         if if_absent is None:
             raise FileNotFoundError(f"there is no table {table} in {self.root}")
         return if_absent
@@ -69,25 +81,96 @@ class Store:
         if not any(name.endswith(f"-{label}") for name in self._finished(table)):
             self._write_rows(table, label, rows)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Put ``rows`` in place of the stored rows with their ``key``, and return the whole table."""
-        if self.exists(table):
-            rows = _without_keys(self.read(table), rows, key).unionByName(rows, allowMissingColumns=True)
-        return self.replace(table, rows)
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None) -> DataFrame:
+        """Put ``rows`` in place of the stored rows with their ``key`` or a key in ``delete``, and return the table.
+
+        Only the change is written, and readers apply it, until the changes are worth a :meth:`compact`.
+        All upserts to one table must use the same key.
+        """
+        if not self.exists(table):
+            return self.replace(table, rows)
+        rows = rows.withColumn("_deleted", F.lit(False))
+        if delete is not None:
+            rows = rows.unionByName(delete.select(*key, F.lit(True).alias("_deleted")), allowMissingColumns=True)
+        self._write_rows(table, _UPSERT, rows, key)
+        settled, changes = self._split_at_first_upsert(table)
+        outgrown = estimated_bytes(self._open(*changes)) >= estimated_bytes(self._open(*settled))
+        return self.compact(table) if outgrown or len(changes) >= MAX_UPSERTS else self.read(table)
+
+    def compact(self, table: str) -> DataFrame:
+        """Rewrite the table as one folder, and return it."""
+        return self.replace(table, self.read(table))
+
+    def expire(self, table: str) -> None:
+        """Remove the folders that this very object wrote and the table no longer has. Readers of them then fail."""
+        current = self.folders(table)
+        for folder in [own for own in self._written if own.startswith(f"{self.root}/{table}/") and own not in current]:
+            file_system, path = locate(self.spark, folder)
+            file_system.delete(path, True)
+            del self._written[folder]
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
         """Write ``rows`` as the current CSV export of that name, and return its folder."""
         return self._write(name, _FULL, lambda folder: write_csv(rows, folder))
 
+    def publish_view(self, name: str, query: str, tables: Mapping[str, str]) -> None:
+        """Keep ``query`` in Spark's catalog as a view, which every later write to its tables brings up to date.
+
+        ``tables`` gives the stored table for each name that the query reads from; they must take no upserts.
+        All sessions that share the catalog see the view. If the catalog cannot hold its name, which may have
+        only ASCII letters, digits and underscores, it is a view of the writing session alone.
+        """
+        definition = {"name": name, "query": query, "tables": dict(tables)}
+        self._write_json(f"{self.root}/{_VIEWS}/{name}.json", definition)
+        self._define_view(**definition)
+
+    def refresh_views(self, table: str | None = None) -> None:
+        """Define the published views again, or those that read ``table``. A new catalog needs this once."""
+        for file_name in self._list(f"{self.root}/{_VIEWS}"):
+            definition = self._read_json(f"{self.root}/{_VIEWS}/{file_name}")
+            if table is None or table in definition["tables"].values():
+                self._define_view(**definition)
+
+    def _define_view(self, name: str, query: str, tables: Mapping[str, str]) -> None:
+        def current_files(table: str) -> str:
+            versions = ",".join(folder.rpartition("/")[2] for folder in self.folders(table))
+            file_system, path = locate(self.spark, f"{self.root}/{table}")
+            return quoted(f"{file_system.makeQualified(path).toString()}/{{{versions}}}")
+
+        sources = ", ".join(
+            f"{alias} AS (SELECT * FROM parquet.{current_files(table)} WITH (mergeSchema = true))"
+            for alias, table in tables.items()
+        )
+        kind = "VIEW" if re.fullmatch(r"\w+", name, re.ASCII) else "TEMPORARY VIEW"
+        self.spark.sql(f"CREATE OR REPLACE {kind} {quoted(name)} AS WITH {sources} {query}")
+
+    def _split_at_first_upsert(self, table: str) -> tuple[list[str], list[str]]:
+        folders = self.folders(table)
+        first = next((index for index, folder in enumerate(folders) if folder.endswith(f"-{_UPSERT}")), len(folders))
+        return folders[:first], folders[first:]
+
+    def _with_changes(self, settled: Sequence[str], changes: Sequence[str]) -> DataFrame:
+        key, changed = self._read_json(f"{changes[0]}/{_KEY_FILE}"), self._open(*changes)
+        versioned = changed.withColumn("_version", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
+        ranked = versioned.withColumn("_version", F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_version"))))
+        latest = ranked.where("_version = 1 AND _deleted IS NOT TRUE").drop("_version", "_deleted")
+        return _without_keys(self._open(*settled), changed, key).unionByName(latest, allowMissingColumns=True)
+
     def _open(self, *folders: str) -> DataFrame:
-        schemas = {self._schemas.get(folder) for folder in folders}
+        schemas = {self._written.get(folder) for folder in folders}
         if len(schemas) > 1 or None in schemas:
             return self.spark.read.option("mergeSchema", len(folders) > 1).parquet(*folders)
         return self.spark.read.schema(*schemas).parquet(*folders)
 
-    def _write_rows(self, table: str, label: str, rows: DataFrame) -> DataFrame:
-        folder = self._write(table, label, rows.write.parquet)
-        self._schemas[folder] = rows.schema
+    def _write_rows(self, table: str, label: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        def write(folder: str) -> None:
+            rows.write.parquet(folder)
+            if key:
+                self._write_json(f"{folder}/{_KEY_FILE}", list(key))
+
+        folder = self._write(table, label, write)
+        self._written[folder] = rows.schema
+        self.refresh_views(table)
         return self._open(folder)
 
     def _write(self, table: str, label: str, write: Callable[[str], None]) -> str:
@@ -104,11 +187,26 @@ class Store:
     def _entries(self, table: str) -> list[str]:
         if "/" in table or table.strip(".") == "":
             raise ValueError(f"{table!r} is no table name")
-        file_system, folder = locate(self.spark, f"{self.root}/{table}")
-        listing = file_system.listStatus(folder) if file_system.exists(folder) else []
-        return [name for entry in listing if (name := entry.getPath().getName())[0].isdigit()]
+        return [name for name in self._list(f"{self.root}/{table}") if name[0].isdigit()]
+
+    def _list(self, folder: str) -> list[str]:
+        file_system, path = locate(self.spark, folder)
+        return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+
+    def _write_json(self, location: str, value: dict | list) -> None:
+        file_system, path = locate(self.spark, location)
+        stream = file_system.create(path, True)
+        stream.write(json.dumps(value).encode())
+        stream.close()
+
+    def _read_json(self, location: str) -> dict | list:
+        file_system, path = locate(self.spark, location)
+        stream = file_system.open(path)
+        content = stream.readAllBytes()
+        stream.close()
+        return json.loads(content)
 
 
 def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     taken = others.select(*key).toDF(*[f"_taken_{column}" for column in key])
-    return rows.join(taken, [rows[column].eqNullSafe(taken[f"_taken_{column}"]) for column in key], "left_anti")
+    return rows.join(taken, [F.col(column).eqNullSafe(F.col(f"_taken_{column}")) for column in key], "left_anti")

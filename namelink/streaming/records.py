@@ -29,6 +29,7 @@ def correct_continuously(store: Store, updates: DataFrame, records: DataFrame) -
 
     def upsert_batch(changed: DataFrame, _: int) -> None:
         store.upsert(CURRENT_NAMES, originals.join(changed, "i"), ["i"])
+        store.expire(CURRENT_NAMES)
 
     return batch_writer(latest, store, CURRENT_NAMES, upsert_batch, "update")
 
@@ -42,6 +43,7 @@ def report_continuously(store: Store, records: DataFrame) -> DataStreamWriter:
 
     def report_batch(changed: DataFrame, _: int) -> None:
         store.replace(LOAD_PROGRESS, _by_day(store.upsert(LOAD_TOTALS, changed, ["kind", "key"])))
+        store.expire(LOAD_TOTALS)
 
     totals = (
         with_name(records.dropna(subset="loaded_at"))
