@@ -16,6 +16,9 @@ from namelink.functions.alignment import code_points
 from namelink.functions.scores import ROUNDING_SLACK, least_word_score
 from namelink.functions.sketches import Sketches, mix
 
+# The ``way`` of a row that stands in its group for all the ways to leave a character out of its window.
+EVERY_WAY = -1
+
 _PROBES_PER_STEP = 48
 _PAIRS_PER_STEP = 16_384
 _HEADROOM = 64
@@ -43,14 +46,13 @@ class _Entries(NamedTuple):
 def screen(rows: pa.Table, threshold: float, two_sided: bool) -> Iterator[pa.RecordBatch]:
     """The ``id_a, id_b`` of the rows that may match: across ``is_right`` if two-sided, else among all.
 
-    Rows have a ``group``, an ``id``, a ``sketch``, and their key's ``window`` and ``lead_in``. Those
-    without a window are tested against their group, and the others against those whose windows
-    agree. The higher a pair's ``promise``, the higher its score is likely to be.
+    Rows have a ``group``, an ``id``, a ``sketch``, and their key's ``window``, ``way`` and ``lead_in``.
+    Those without a window are tested against their group, and the others against those whose windows agree.
     """
     sketches = Sketches(rows["sketch"])
     groups, ids, is_right = (rows[column].to_numpy() for column in ("group", "id", "is_right"))
     has_window = rows["window"].is_valid().to_numpy()
-    by_window = _by_window(rows.select(["window", "lead_in"]).drop_null(), groups, np.flatnonzero(has_window))
+    by_window = _by_window(rows.select(["window", "way", "lead_in"]).drop_null(), groups, np.flatnonzero(has_window))
     by_length = _by_length(sketches, groups, np.flatnonzero(~has_window))
 
     # The letters that a pair must share are a sum of one term per name. Names spelt alike need r/2 of
@@ -63,9 +65,9 @@ def screen(rows: pa.Table, threshold: float, two_sided: bool) -> Iterator[pa.Rec
     for entries, needs in ((by_window, spelt_alike), (by_length, any_match)):
         for probes, targets in _meetings(entries, is_right if two_sided else None):
             for a, b in _sharing_letters(probes, targets, sketches.coarse_letters.bits[:, 0], *needs):
-                a, b, promise = _within_bound(a, b, sketches, threshold)
+                a, b = _within_bound(a, b, sketches, threshold)
                 a, b = np.where(is_right[a], (b, a), (a, b))
-                yield pa.record_batch({"id_a": ids[a], "id_b": ids[b], "promise": promise})
+                yield pa.record_batch({"id_a": ids[a], "id_b": ids[b]})
 
 
 def _by_length(sketches: Sketches, groups: np.ndarray, rows: np.ndarray) -> _Entries:
@@ -87,7 +89,10 @@ def _by_window(windowed: pa.Table, groups: np.ndarray, rows: np.ndarray) -> _Ent
     for position in range(ways - 1):
         keys = mix(keys) + window[position + (position >= left_out)]
     has_gap = np.repeat(left_out < ways - 1, len(rows))
-    return _Entries.of(keys.ravel(), np.tile(level, ways), np.tile(rows, ways), has_gap)
+    way = windowed["way"].to_numpy()
+    listed = ((way == EVERY_WAY) | (way == left_out[:, None])).ravel()
+    columns = keys.ravel(), np.tile(level, ways), np.tile(rows, ways), has_gap
+    return _Entries.of(*(column[listed] for column in columns))
 
 
 def _meetings(entries: _Entries, is_right: np.ndarray | None) -> Iterator[tuple[_Entries, _Entries]]:
@@ -127,9 +132,8 @@ def _sharing_letters(
 
 
 def _within_bound(a: np.ndarray, b: np.ndarray, sketches: Sketches, threshold: float) -> tuple[np.ndarray, ...]:
-    """Keep the pairs whose score may reach ``threshold``, and add their promise."""
+    """Keep the pairs whose score may reach ``threshold``."""
     for bound_of in (sketches.rough_bound, sketches.score_bound):
-        bound = bound_of(a, b)
-        possible = np.flatnonzero(bound >= threshold - ROUNDING_SLACK)
-        a, b, bound = a[possible], b[possible], bound[possible]
-    return a, b, bound + sketches.bigram_share(a, b)
+        possible = np.flatnonzero(bound_of(a, b) >= threshold - ROUNDING_SLACK)
+        a, b = a[possible], b[possible]
+    return a, b

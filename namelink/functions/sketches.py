@@ -68,10 +68,6 @@ class Sketches:
         self.coarse_letters = BitSets(_fold(self.letters.bits, 2), self.length)
         self.coarse_bigrams = BitSets(_fold(self.bigrams.bits, 4), self.length + 1)
 
-    def bigram_share(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """About what percentage of their bigrams the names in rows ``a`` and ``b`` share."""
-        return 200 * self.bigrams.shared(a, b) / (self.length[a] + self.length[b] + 2)
-
     def rough_bound(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """A looser :meth:`score_bound` from the coarse bigram count alone."""
         bigrams = np.maximum(self.coarse_bigrams.shared(a, b), 1)

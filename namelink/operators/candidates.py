@@ -1,25 +1,31 @@
 """Finding the pairs of names that are worth scoring.
 
-Spark groups the names by their join keys and cuts crowded groups into tiles, so that no task gets
-more than a bounded number of rows. Each task then screens its groups by the names' sketches.
+Spark groups the names by their join keys. It splits a crowded anchor by the windows that follow it, and
+cuts what is still crowded into tiles, so that no task gets more than a bounded number of rows. Each task
+then screens its groups by the names' sketches.
 """
 
+import functools
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions.join_keys import exact_keys
-from namelink.functions.screening import screen
+from namelink.functions.screening import EVERY_WAY, screen
 from namelink.functions.sketches import sketch_name
+from namelink.operators.skew import fits_broadcast
 from namelink.session import materialize, task_count
 
 # No task compares more than about this many names of one group with as many others.
 MAX_TILE_SIZE = 24_000
+INDEX_COLUMNS = ("sketch", "join_keys")
 
 # A hot word is costly even in a smaller join, so its tiles hold at most this part of a block.
 _TILES_PER_BLOCK = 16
+# If one side has this many times the names of the other, most of its keys will find no partner.
+_LOPSIDED = 8
 _ROWS_PER_TASK = 300_000
 _BUCKETS_PER_TASK = 8
 
@@ -29,51 +35,86 @@ def name_id(block_by: Sequence[str] = ()) -> Column:
     return F.xxhash64(*block_by, "name")
 
 
+def with_index(names: DataFrame, threshold: float, keys: Column | None = None) -> DataFrame:
+    """Add each name's ``sketch`` and ``join_keys``, unless the table has them already.
+
+    Names that take part in many joins at one threshold can be stored so, and are then never keyed again.
+    """
+    if set(INDEX_COLUMNS) <= set(names.columns):
+        return names
+    keys = exact_keys("name", threshold) if keys is None else keys
+    return names.withColumns(dict(zip(INDEX_COLUMNS, [sketch_name("name"), keys])))
+
+
 def candidate_pairs(
-    left: DataFrame,
-    right: DataFrame | None,
-    threshold: float,
-    block_by: Sequence[str] = (),
-    keys: Column | None = None,
-    shortlist: int | None = None,
+    left: DataFrame, right: DataFrame | None, threshold: float, block_by: Sequence[str] = (), keys: Column | None = None
 ) -> DataFrame:
     """The distinct ``id_a, id_b`` of names that share a block and a key, and may reach ``threshold``.
 
-    Without ``right``, the names of ``left`` pair with each other and ``id_a <= id_b``. With a
-    ``shortlist``, each ``id_a`` keeps only that many of its most promising partners.
+    Without ``right``, the names of ``left`` pair with each other and ``id_a <= id_b``.
     """
     if not 0 <= threshold <= 100:
         raise ValueError(f"the threshold must lie between 0 and 100, not {threshold}")
-    keys = exact_keys("name", threshold) if keys is None else keys
     spark, self_join = left.sparkSession, right is None
-    names = left.withColumn("is_right", F.lit(False))
-    if not self_join:
-        names = names.unionByName(right.withColumn("is_right", F.lit(True)), allowMissingColumns=True)
-
-    # A name has about one key per character.
-    blocks = names.groupBy(*block_by).agg(F.expr("count(*) AS names"), F.expr("sum(length(name) + 1) AS keys"))
-    largest_block, key_count = (size or 0 for size in blocks.selectExpr("max(names)", "sum(keys)").first())
-    members = (
-        names.repartition(task_count(spark, key_count, _ROWS_PER_TASK), *block_by, "name")
-        .withColumns({"id": name_id(block_by), "sketch": sketch_name("name")})
-        .select(*block_by, "is_right", "id", "sketch", F.inline(keys))
-        .select(F.xxhash64(*block_by, "key").alias("group"), "window", "lead_in", "is_right", "id", "sketch")
-    )
+    sides = [names.withColumn("is_right", F.lit(side > 0)) for side, names in enumerate([left, right][: 2 - self_join])]
+    largest_block, *key_counts = _sizes(sides, block_by)
+
+    def members_of(names: DataFrame, key_count: int) -> DataFrame:
+        if "join_keys" not in names.columns:
+            names = names.repartition(task_count(spark, key_count, _ROWS_PER_TASK), *block_by, "name")
+        indexed = with_index(names, threshold, keys).withColumn("id", name_id(block_by))
+        keyed = indexed.select(*block_by, "is_right", "id", "sketch", F.inline_outer("join_keys")).dropna(subset="key")
+        group, way = F.xxhash64(*block_by, "key").alias("group"), F.lit(EVERY_WAY).alias("way")
+        return keyed.select(group, "window", way, "lead_in", "is_right", "id", "sketch")
+
+    members = _with_possible_partners(list(map(members_of, sides, key_counts)), key_counts)
     if largest_block > MAX_TILE_SIZE:
+        members, split_copies = _split_crowded_anchors(members)
         word_tile_size = min(MAX_TILE_SIZE, largest_block // _TILES_PER_BLOCK + 1)
-        tiled, copies = _tile_crowded_groups(members, self_join, word_tile_size)
+        tiled, tile_copies = _tile_crowded_groups(members, self_join, word_tile_size)
     else:
-        tiled, copies = members.selectExpr("*", "0 AS tile_a", "0 AS tile_b"), 0
+        tiled, split_copies, tile_copies = members.selectExpr("*", "0 AS tile_a", "0 AS tile_b"), 0, 0
 
-    tasks = task_count(spark, key_count + copies, _ROWS_PER_TASK)
+    tasks = task_count(spark, sum(key_counts) + split_copies + tile_copies, _ROWS_PER_TASK)
     pairs = _screen_tiles(tiled, self_join, threshold, tasks)
-    if shortlist is not None:
-        rank = F.dense_rank().over(Window.partitionBy("id_a").orderBy(F.desc("promise"), "id_b"))
-        pairs = pairs.withColumn("rank", rank).where(F.col("rank") <= shortlist)
     if self_join:
         pairs = pairs.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
     # Pairs are small but costly to score, so Spark must not merge their partitions by size.
-    return pairs.select("id_a", "id_b").repartition(tasks, "id_a", "id_b").distinct()
+    return pairs.repartition(tasks, "id_a", "id_b").distinct()
+
+
+def _sizes(sides: Sequence[DataFrame], block_by: Sequence[str]) -> list[int]:
+    """The names in the largest block, and about how many keys each side has: one per character."""
+    names = functools.reduce(DataFrame.union, [side.select(*block_by, "name", "is_right") for side in sides])
+    left, right = (F.expr(f"sum(IF({side}, length(name) + 1, 0))") for side in ("NOT is_right", "is_right"))
+    blocks = names.groupBy(*block_by).agg(F.count("*").alias("names"), left.alias("on_left"), right.alias("on_right"))
+    return [size or 0 for size in blocks.selectExpr("max(names)", "sum(on_left)", "sum(on_right)").first()]
+
+
+def _with_possible_partners(sides: Sequence[DataFrame], key_counts: Sequence[int]) -> DataFrame:
+    """The members of both sides, but of a far larger one only those in the other's groups, if these are few."""
+    if len(sides) == 1 or max(key_counts) < _LOPSIDED * min(key_counts):
+        return functools.reduce(DataFrame.union, sides)
+    small, large = sides if key_counts[0] < key_counts[1] else reversed(sides)
+    groups = materialize(small.select("group").distinct())
+    return small.union(large.join(groups, "group", "left_semi") if fits_broadcast(groups) else large)
+
+
+def _split_crowded_anchors(members: DataFrame) -> tuple[DataFrame, int]:
+    """Move the members of crowded anchors to one group for each ``way`` to leave a character out of their window.
+
+    Tiles would copy each of them more often the more there are. Also returns about how many copies this makes.
+    """
+    sizes = members.where(F.col("window").isNotNull()).groupBy("group").count()
+    crowded = materialize(sizes.where(F.col("count") > MAX_TILE_SIZE))
+    if not (moved := crowded.agg(F.sum("count")).first()[0]):
+        return members, 0
+    ways = F.when(F.col("count").isNull(), F.array("way")).otherwise(F.sequence(F.lit(0), F.length("window") - 1))
+    narrower = F.when(F.col("count").isNull(), F.col("group")).otherwise(
+        F.xxhash64("group", F.overlay("window", F.lit(""), F.col("way") + 1, 1))
+    )
+    split = members.join(crowded, "group", "left").withColumn("way", F.explode(ways)).withColumn("group", narrower)
+    return split.select(*members.columns), 2 * moved
 
 
 def _tile_crowded_groups(members: DataFrame, self_join: bool, word_tile_size: int) -> tuple[DataFrame, int]:
@@ -115,5 +156,5 @@ def _screen_tiles(tiled: DataFrame, self_join: bool, threshold: float, tasks: in
         tiled.withColumn("bucket", F.pmod("group", F.lit(tasks * _BUCKETS_PER_TASK)))
         .repartition(tasks, "bucket", "tile_a", "tile_b")
         .groupBy("bucket", "tile_a", "tile_b")
-        .applyInArrow(screen_bucket, "id_a bigint, id_b bigint, promise double")
+        .applyInArrow(screen_bucket, "id_a bigint, id_b bigint")
     )

@@ -93,9 +93,13 @@ def rank_choices(links: DataFrame, choices: DataFrame, limit: int | None, block_
 
 
 def closest_names(names: DataFrame, k: int, threshold: float = THRESHOLD) -> DataFrame:
-    """Each ``name`` with the ``k`` other names that resemble it most, ranked by score and then spelling."""
+    """Each ``name`` with its best ``k`` other names that reach ``threshold``, ranked by score and then spelling.
+
+    A name without such a partner gets one row of nulls.
+    """
     ranked = top_k(both_directions(similar_pairs(names, threshold)), ["name_a"], [F.desc("score"), "name_b"], k)
-    return ranked.select("name_a", "name_b", "score", "rank").toDF("name", "partner", "score", "match_rank")
+    partners = ranked.select("name_a", "name_b", "score", "rank").toDF("name", "partner", "score", "match_rank")
+    return names.select("name").join(partners, "name", "left")
 
 
 def filter_matches(scored: DataFrame, threshold: float = 0) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from namelink.defaults import THRESHOLD
 from namelink.functions.scores import weighted_score
 from namelink.functions.text import quoted
-from namelink.operators.candidates import candidate_pairs, name_id
+from namelink.operators.candidates import INDEX_COLUMNS, candidate_pairs, name_id
 
 
 def similar_pairs(
@@ -39,13 +39,6 @@ def similar_across(
 ) -> DataFrame:
     """Every ``name_a`` of ``left`` and ``name_b`` of ``right``, equal or not, with ``score >= threshold``."""
     candidates = candidate_pairs(left, right, threshold, block_by, keys)
-    return score_candidates(candidates, left, right, threshold, block_by)
-
-
-def score_candidates(
-    candidates: DataFrame, left: DataFrame, right: DataFrame, threshold: float, block_by: Sequence[str] = ()
-) -> DataFrame:
-    """Those :func:`candidate_pairs` of two tables that reach ``threshold``, with their rows and ``score``."""
     return keep_similar(_with_rows(candidates, left, right, block_by).drop("_id_a", "_id_b"), threshold)
 
 
@@ -73,7 +66,7 @@ def _with_rows(candidates: DataFrame, left: DataFrame, right: DataFrame, block_b
     """Look up the rows behind the two ids, which stay as ``_id_a`` and ``_id_b``."""
     pairs = candidates.toDF("_id_a", "_id_b")
     for side, names in (("a", left), ("b", right)):
-        rows = names.withColumn("_id", name_id(block_by))
+        rows = names.drop(*INDEX_COLUMNS).withColumn("_id", name_id(block_by))
         pairs = pairs.join(rows.toDF(*[f"{column}_{side}" for column in rows.columns]), f"_id_{side}")
     for column in block_by:
         in_one_block = pairs.where(F.col(f"{column}_a").eqNullSafe(F.col(f"{column}_b")))

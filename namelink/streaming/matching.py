@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from namelink.defaults import THRESHOLD
+from namelink.operators.candidates import with_index
 from namelink.operators.lookups import approved_names, tag_approved
 from namelink.operators.records import backfill_names, ids_and_names, named_records
 from namelink.operators.similarity import similar_across, similar_pairs
+from namelink.session import materialize, spread
 from namelink.sources.store import Store
 from namelink.streaming.runner import batch_writer
 
@@ -20,9 +22,12 @@ def match_continuously(store: Store, records: DataFrame, threshold: float = THRE
     """Append each pair of similar names to ``name_pairs``, once, in the batch that brings its second name.
 
     The stream's state lets each name through only once, and ``seen_names`` holds those to compare it with.
+    They are stored with their sketches and join keys, so a batch makes only its own. That ties a store to its
+    ``threshold``: changing it later needs a new one.
     """
 
-    def match_batch(new_names: DataFrame, batch_id: int) -> None:
+    def match_batch(batch: DataFrame, batch_id: int) -> None:
+        new_names = materialize(with_index(spread(batch, "name"), threshold))
         pairs = similar_pairs(new_names, threshold)
         if store.exists(SEEN_NAMES):
             across = similar_across(new_names, store.read(SEEN_NAMES), threshold)

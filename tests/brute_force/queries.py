@@ -163,6 +163,14 @@ class Expected:
             for history in grouped(rows, lambda row: row[0]).values():
                 yield path, *history[-1], len({row[3] for row in history}), history[-1][3] == versions[-1].file_id
 
+    def match_across_deliveries(self):
+        customers = {file.file_id: file.customer for file in self.files}
+        current = [row for row in self.merge_redelivered_files() if row[6]]
+        for customer, pool in grouped(current, lambda row: customers[row[4]]).items():
+            records = [((path, i), clean(name) or None, source) for path, i, source, name, *_ in pool]
+            near = text.neighbours({name for _, name, _ in records if name}, 85)
+            yield from ((customer, *own, *other, *rest) for own, other, *rest in match(records, near))
+
     def validate_staged_ids(self):
         uses = Counter((row.set_id, text.read_id(row.i)[0]) for row in self.ledger)
         for row in self.ledger:
@@ -225,6 +233,13 @@ class Expected:
         batches = itertools.batched(sorted(self.records, key=lambda row: row.i), batch_size)
         return [(number, *pair) for number, batch in enumerate(batches) for pair in self.matches_of(batch)]
 
+    def match_progress_log(self):
+        count, size = len(self.records), math.ceil(len(self.records) / 5) or 1
+        pairs = Counter(number for number, *_ in self.match_suppliers_batched(size))
+        for number, ids in enumerate(itertools.batched(sorted(self.by_id), size)):
+            done, so_far = number * size + len(ids), sum(pairs[earlier] for earlier in range(number + 1))
+            yield number, ids[-1], done, count, 100 * done / count, pairs[number], so_far
+
     def match_new_records(self):
         return [pair for pair in self.match_suppliers() if self.is_new(pair[1])]
 
@@ -248,9 +263,17 @@ class Expected:
                 yield *key, "changed" if old and new else "added" if new else "removed", old and old[2], new and new[2]
 
     def joined_view(self):
-        matches = grouped(self.match_suppliers(), lambda pair: pair[0])
+        return self.view_of(self.match_suppliers(), {})
+
+    def live_review_view(self):
+        typed = {i: log[-1].normalized_name for i, log in self.updates.items()}
+        return self.view_of(self.apply_review_verdicts(), typed)
+
+    def view_of(self, pairs, typed_names):
+        matches = grouped(pairs, lambda pair: pair[0])
         for row in self.records:
-            own = (row.i, row.source, row.supplier_name, row.category, row.spend, row.name, row.matched, row.loaded_at)
+            name = typed_names.get(row.i, row.name)
+            own = (row.i, row.source, row.supplier_name, row.category, row.spend, name, row.matched, row.loaded_at)
             yield from ((*own, pair[3], pair[4], pair[6]) for pair in matches.get(row.i, [[None] * 7]))
 
     def match_summary(self):
@@ -287,11 +310,12 @@ class Expected:
     def similar_name_pairs(self):
         return [(a, b, value, len(self.by_name[a]), len(self.by_name[b])) for a, b, value in self.name_pairs()]
 
-    def top_k_matches(self):
+    def top_k_matches(self, k=5, threshold=85):
         for name in self.by_name:
-            found = self.similar(name, self.by_name)
+            found = self.similar(name, self.by_name, threshold)
             ranked = sorted(found.keys() - {name}, key=lambda other: (-found[other], other))
-            yield from ((name, other, found[other], rank) for rank, other in enumerate(ranked[:5], 1))
+            partners = [(other, found[other], rank) for rank, other in enumerate(ranked[:k], 1)]
+            yield from ((name, *partner) for partner in partners or [(None, None, None)])
 
     @cached_property
     def holders(self):

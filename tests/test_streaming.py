@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from namelink.functions import sketches
 from namelink.plans import streams
 from namelink.sources.store import Store
 from tests import awkward
@@ -35,3 +36,22 @@ def test_batches_and_a_replay_change_nothing(spark, tmp_path, awkward_dir, expec
             for commit in commits:
                 commit.unlink()
     assert_rows(result, getattr(expected, query.__name__)())
+
+
+def test_a_later_batch_sketches_only_its_own_names(spark, store, tmp_path, monkeypatch):
+    log, sketch = tmp_path / "sketched", sketches._sketch
+
+    def logging_sketch(names, word_lists, sort_lengths):
+        with open(log, "a") as file:
+            file.writelines(f"{name}\n" for name in names.to_pylist())
+        return sketch(names, word_lists, sort_lengths)
+
+    logging_sketch.__annotations__ = sketch.__annotations__
+    monkeypatch.setattr(sketches, "_sketch", logging_sketch)
+    for names in (["plimko printing", *[f"drevni {letter * 9}" for letter in "abcdefghij"]], ["plimko printng"]):
+        log.write_text("")
+        delivery = spark.createDataFrame(enumerate(names), "i bigint, supplier_name string")
+        delivery.write.parquet(str(tmp_path / "supplier_records.parquet"), "append")
+        pairs = streams.stream_match_names(spark, str(tmp_path), store)
+    assert log.read_text() == "plimko printng\n"
+    assert_rows(pairs.drop("score"), [("plimko printing", "plimko printng")])
