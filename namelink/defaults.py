@@ -6,5 +6,9 @@ THRESHOLD = 85.0
 MATCH_LIMIT = 100
 # Records per batch when a table is matched batch by batch.
 BATCH_SIZE = 200_000
+# Batches run side by side, and their work is saved after about this many records. A large cluster wants more.
+ROWS_PER_CHECKPOINT = 2_000_000
 # Requests that a naming model has to serve at the same time.
 MODEL_CONCURRENCY = 10
+# A model's answers are saved after this many, which bounds the paid work that a failure loses.
+ANSWERS_PER_WAVE = 5_000

@@ -17,6 +17,11 @@ RESULT_TYPES = {
 }
 RESULT_COLUMNS = list(RESULT_TYPES)
 
+# Every record once per match that starts from it, or once with nulls if there is none.
+REVIEW_VIEW = """
+SELECT records.*, pairs.matched_string, pairs.similarity_score, pairs.validation_status
+FROM records LEFT JOIN pairs ON pairs.source_id = records.i"""
+
 
 def ensure_result_columns(results: DataFrame) -> DataFrame:
     """Add, as nulls, whichever result columns an older results table lacks."""
@@ -29,15 +34,9 @@ def with_match_id(matches: DataFrame, key: Sequence[str] = tuple(PAIR_KEY)) -> D
     return matches.select(F.xxhash64(*key).alias("id"), *[name for name in matches.columns if name != "id"])
 
 
-def review_view(records: DataFrame, results: DataFrame) -> DataFrame:
-    """Every record once per match that starts from it, or once with nulls if there is none."""
-    matches = results.select(F.col("source_id").alias("i"), "matched_string", "similarity_score", "validation_status")
-    return records.join(matches, "i", "left")
-
-
-def with_verdicts(results: DataFrame, verdicts: DataFrame) -> DataFrame:
+def with_verdicts(results: DataFrame, verdicts: DataFrame, key: Sequence[str] = tuple(PAIR_KEY)) -> DataFrame:
     """Give each pair that has a verdict its ``validation_status``. Verdicts on other pairs add no row."""
-    judged = results.join(verdicts.select(*PAIR_KEY, F.col("validation_status").alias("_verdict")), PAIR_KEY, "left")
+    judged = results.join(verdicts.select(*key, F.col("validation_status").alias("_verdict")), list(key), "left")
     return judged.withColumn("validation_status", F.coalesce("_verdict", "validation_status")).select(*results.columns)
 
 

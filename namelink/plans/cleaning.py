@@ -20,17 +20,19 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_normalized(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store the records with their missing normalized names filled in, and flag those."""
     records = ensure_input_columns(read_table(spark, data_dir, "supplier_records"))
+    (store or Store.scratch(spark)).replace("supplier_records", backfill_names(records))
     filled = F.col("normalized_name").isNull() & F.coalesce(survives_cleaning("supplier_name"), F.lit(False))
-    store = store or Store.scratch(spark)
-    stored = store.replace("supplier_records", backfill_names(records.withColumn("filled", filled)))
-    return stored.select("i", "supplier_name", "normalized_name", "filled")
+    flagged = backfill_names(records.withColumn("filled", filled))
+    return flagged.select("i", "supplier_name", "normalized_name", "filled")
 
 
 def apply_name_updates(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Store the records with the last logged correction applied to each."""
-    records, updates = read_table(spark, data_dir, "supplier_records"), read_table(spark, data_dir, "name_updates")
-    stored = (store or Store.scratch(spark)).replace("supplier_records", apply_updates(records, updates))
-    return stored.select("i", "supplier_name", "normalized_name", "update_id")
+    """Give each stored record, or if there are none each of the data folder's, its last logged correction."""
+    store = store or Store.scratch(spark)
+    records = store.read("supplier_records", if_absent=read_table(spark, data_dir, "supplier_records"))
+    corrected = apply_updates(records, read_table(spark, data_dir, "name_updates"))
+    store.replace("supplier_records", corrected.drop("update_id"))
+    return corrected.select("i", "supplier_name", "normalized_name", "update_id")
 
 
 def export_cleaned_csv(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Comparing DataFrames with expected rows."""
+"""Comparing DataFrames with expected rows, and stopping jobs."""
 
 from collections import Counter
 
@@ -20,6 +20,19 @@ def assert_same(rows, expected):
     assert not extra and not missing, f"{len(extra)} extra, as {extra[:3]}; {len(missing)} missing, as {missing[:3]}"
 
 
+def stopping_at_batch(job, batches):
+    """Make a job die once it has stored the pairs of so many batches, before it saves their checkpoint."""
+    save = job.save_checkpoint
+
+    def save_or_stop(checkpoint):
+        if checkpoint.next_batch_no >= batches:
+            raise InterruptedError
+        save(checkpoint)
+
+    job.save_checkpoint = save_or_stop
+    return job
+
+
 def _comparable(value):
     if isinstance(value, float):
         return round(value, 9)

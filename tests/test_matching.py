@@ -2,16 +2,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from namelink.jobs.matching import MatchJob
+from namelink.jobs.resumable import Checkpoint
 from namelink.operators.audits import pairs_lost_to_limit
 from namelink.operators.lookups import rank_against
-from namelink.operators.matching import match_records
+from namelink.operators.matching import closest_names, match_records
 from namelink.operators.progress import fetch_batch
 from namelink.operators.records import map_columns
 from namelink.operators.results import RESULT_COLUMNS
 from namelink.sources.store import Store
 from namelink.sources.tables import read_table
 from tests.brute_force import text
-from tests.support import assert_rows
+from tests.support import assert_rows, stopping_at_batch
 
 
 def records_of(spark, names, first_id=0):
@@ -75,29 +76,74 @@ def test_a_run_stores_everything_and_a_rerun_adds_nothing(spark, store, records,
     assert checkpoint.processed_records == checkpoint.total_records == len(expected.records)
 
 
-def test_a_stopped_batch_run_resumes_without_losing_or_repeating(store, records, expected, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
-    job = MatchJob(store, "records")
-    job.run_batches(records, batch_size=70, max_batches=1)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(job, "save_checkpoint", stop)
-        job.run_batches(records, batch_size=70, max_batches=1)
+def test_a_stopped_batch_run_resumes_without_losing_or_repeating(spark, store, records, expected, caplog):
+    job = stopping_at_batch(MatchJob(store, "records"), 2)
+    with caplog.at_level("INFO", "namelink"), pytest.raises(InterruptedError):
+        job.run_batches(records, batch_size=70, rows_per_checkpoint=100)
+    assert f"{7_000 / len(expected.records):.1f}% done, 70 of" in caplog.text
     assert job.checkpoint().processed_records == 70
     assert job.results().agg(F.max("batch_no")).first()[0] == 1
 
-    job.run_batches(records, batch_size=70, batches_per_checkpoint=3)
-    assert_rows(job.results().select("batch_no", *RESULT_COLUMNS), expected.match_suppliers_batched(70))
+    job = MatchJob(Store(spark, store.root), "records")
+    assert job.run_batches(records, batch_size=70, rows_per_checkpoint=210)[0].next_batch_no == 4
+    wanted = expected.match_suppliers_batched(70)
+    assert_rows(job.results().select("batch_no", *RESULT_COLUMNS), wanted)
+    assert_rows(spark.newSession().table(job.view), expected.view_of([pair[1:] for pair in wanted], {}))
     assert job.checkpoint()[:3] == (max(expected.by_id), len(expected.records), len(expected.records))
+    assert job.checkpoint().stored_matches == len(wanted)
     job.reset()
     assert job.checkpoint().last_processed_id is None
 
 
+def test_other_settings_are_refused_until_a_reset(spark, store):
+    records = records_of(spark, ["Plimko", "PLIMKO"])
+    MatchJob(store, "t").run(records)
+    for other_run in (
+        MatchJob(store, "t", threshold=95).run,
+        MatchJob(store, "t", limit=None).catch_up,
+        MatchJob(store, "t").run_batches,
+    ):
+        with pytest.raises(ValueError, match="reset"):
+            other_run(records)
+    (job := MatchJob(store, "t", threshold=95)).reset()
+    assert job.run(records).match_count == 1
+
+
+def test_other_sessions_see_every_change_in_the_view(spark, store):
+    def shown():
+        return reader.table("joined_view_live").dropna().select("i", "matched_string", "validation_status")
+
+    reader, job = spark.newSession(), MatchJob(store, "live")
+    job.run(records_of(spark, ["Plimko", "PLIMKO", "Drevni"]))
+    assert_rows(shown(), [(0, "plimko", "pending")])
+    job.catch_up(records := records_of(spark, ["Plimko", "PLIMKO", "Drevni", "drevni"]))
+    assert_rows(shown(), [(0, "plimko", "pending"), (2, "drevni", "pending")])
+
+    job = MatchJob(Store(spark, store.root), "live")
+    job.apply_verdicts(spark.createDataFrame([(0, 1, "approved")], ["source_id", "matched_id", "validation_status"]))
+    assert_rows(shown(), [(0, "plimko", "approved"), (2, "drevni", "pending")])
+    job.rematch(records, spark.createDataFrame([(1, 3, "other")], ["update_id", "i", "normalized_name"]))
+    assert_rows(shown(), [(0, "plimko", "approved")])
+
+    spark.sql("DROP VIEW joined_view_live")
+    store.refresh_views()
+    assert_rows(shown(), [(0, "plimko", "approved")])
+
+
+@pytest.mark.parametrize(("k", "threshold"), [(2, 0), (5, 90)])
+def test_every_name_gets_its_best_partners_or_nulls(spark, k, threshold):
+    names, wanted = ["plimko", "plimko co", "plimkoo", "plimka", "drevni", "x"], []
+    for name in names:
+        ranked = sorted((-text.score(name, other), other) for other in names if other != name)[:k]
+        partners = [(name, other, -value, rank) for rank, (value, other) in enumerate(ranked, 1) if -value >= threshold]
+        wanted += partners or [(name, None, None, None)]
+    assert_rows(closest_names(spark.createDataFrame(zip(names), "name string"), k, threshold), wanted)
+
+
 def test_catching_up_with_a_few_records_equals_the_full_match(store, records, expected):
     cursor = sorted(expected.by_id)[-6]
     job = MatchJob(store, "records")
-    job.save_checkpoint(records, cursor)
+    job.save_checkpoint(Checkpoint(cursor))
     assert_rows(
         job.catch_up(records).select(*RESULT_COLUMNS), [pair for pair in expected.match_suppliers() if pair[1] > cursor]
     )
