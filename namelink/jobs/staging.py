@@ -9,55 +9,60 @@ from namelink.defaults import MATCH_LIMIT, THRESHOLD
 from namelink.functions.text import quoted
 from namelink.operators.matching import match_records
 from namelink.operators.records import ROLES, backfill_names
-from namelink.operators.results import PAIR_KEY, with_match_id
+from namelink.operators.results import PAIR_KEY, RESULT_COLUMNS, with_match_id, with_verdicts
 from namelink.operators.skew import lookup
-from namelink.operators.staging import STAGED, build_manifest, latest_rows, split_roles, with_numeric_id, with_status
+from namelink.operators.staging import (
+    NAME_TAKEN,
+    STAGED,
+    build_manifest,
+    latest_rows,
+    split_roles,
+    with_numeric_id,
+    with_status,
+)
 from namelink.session import materialize
 from namelink.sources.database import Database
-from namelink.sources.deliveries import file_cells, file_heads, file_rows, parse_deliveries
+from namelink.sources.deliveries import FALLBACK_ENCODING, file_cells, file_heads, file_rows, parse_deliveries
 from namelink.sources.store import Store
 
 MANIFEST = "staging_manifest"
 STAGED_ROWS = "staged_rows"
+TAKEN_ROWS = "rows_with_name_taken"
 UNREADABLE_FILES = "unreadable_files"
 QUARANTINED_ROWS = "quarantined_rows"
 STAGED_RECORDS = "staged_records"
 STAGED_RESULTS = "results_staged_rows"
 CURRENT_ROWS = "current_rows"
 ROWS_WITHOUT_ID = "rows_without_id"
+POOLED_RECORDS = "pooled_records"
+POOLED_RESULTS = "results_pooled_records"
 
 _ROW_KEY = ["file_id", "row_no"]
 
 
-def scan_cells(store: Store, deliveries: DataFrame) -> DataFrame:
+def scan_cells(store: Store, deliveries: DataFrame, fallback_encoding: str = FALLBACK_ENCODING) -> DataFrame:
     """Every cell of the readable deliveries. The others are reported in ``unreadable_files``."""
-    chunks = materialize(parse_deliveries(deliveries.select("file_id", "path", "content")))
+    chunks = materialize(parse_deliveries(deliveries.select("file_id", "path", "content"), fallback_encoding))
     unreadable = file_heads(chunks).where(F.col("problem").isNotNull())
     store.append_new(UNREADABLE_FILES, unreadable.select("file_id", "path", "problem"), ["file_id"])
     return file_cells(chunks)
 
 
-def stage_deliveries(store: Store, deliveries: DataFrame) -> DataFrame:
+def stage_deliveries(store: Store, deliveries: DataFrame, fallback_encoding: str = FALLBACK_ENCODING) -> DataFrame:
     """Stage the deliveries, and return all rows staged so far.
 
     ``staging_manifest`` tells each file's table name and column names, or why it was refused. The
     rows of all staged tables share ``staged_rows``, under their table's name, since a folder per
     file would mean millions of tiny files. :func:`read_staged_table` gives one back as a table.
+    CSV that has no byte order mark and is not UTF-8 is read in the ``fallback_encoding``.
     """
-    chunks = materialize(with_status(parse_deliveries(deliveries)))
-    earlier = store.read(MANIFEST) if store.exists(MANIFEST) else None
-    # Names are claimed before rows are stored, so a run that stops in between is finished by the next.
-    store.append_new(MANIFEST, build_manifest(file_heads(chunks), earlier), ["file_id"])
-    accepted = chunks.join(_staged_files(store), "file_id", "left_semi")
-    rows = split_roles(file_rows(accepted.sortWithinPartitions("table_name", "rows_before")))
-    store.append_new(STAGED_ROWS, rows.select(*_ROW_KEY, "table_name", *ROLES, "other_cells"), _ROW_KEY)
-    return store.read(STAGED_ROWS)
+    return _store_rows(store, _account_for(store, deliveries, fallback_encoding), STAGED, STAGED_ROWS)
 
 
 def read_staged_table(store: Store, table_name: str) -> DataFrame:
     """One staged table, with all its columns under their mapped names and in their order."""
     is_table = F.col("table_name") == table_name
-    entry = _staged_files(store).where(is_table).first()
+    entry = _files_with(store, STAGED).where(is_table).first()
     if entry is None:
         raise FileNotFoundError(f"no file was staged as {table_name}")
     others = [name for name in entry["column_names"] if name not in ROLES]
@@ -95,7 +100,7 @@ def stage_table(
     head = table.sparkSession.range(1).withColumns({column: F.lit(value) for column, value in labels.items()})
     name, status, columns = with_status(head).select("table_name", "status", "column_names").first()
     if status != STAGED or target.exists(name):
-        raise ValueError(f"cannot stage {name}: {'name_taken' if status == STAGED else status}")
+        raise ValueError(f"cannot stage {name}: {NAME_TAKEN if status == STAGED else status}")
     as_text = table.toDF(*columns).select(*[F.col(quoted(column)).cast("string") for column in columns])
     if isinstance(target, Database):
         target.create(name, as_text)
@@ -105,13 +110,17 @@ def stage_table(
 
 
 def match_deliveries(
-    store: Store, deliveries: DataFrame, threshold: float = THRESHOLD, limit: int | None = MATCH_LIMIT
+    store: Store,
+    deliveries: DataFrame,
+    threshold: float = THRESHOLD,
+    limit: int | None = MATCH_LIMIT,
+    fallback_encoding: str = FALLBACK_ENCODING,
 ) -> DataFrame:
     """Stage the deliveries, match each staged table on its own, and return all stored pairs.
 
     Rows whose id is missing, no number or a repeat go to ``quarantined_rows``.
     """
-    checked = materialize(with_numeric_id(stage_deliveries(store, deliveries)))
+    checked = materialize(with_numeric_id(stage_deliveries(store, deliveries, fallback_encoding)))
     has_problem = F.col("id_problem").isNotNull()
     store.append_new(QUARANTINED_ROWS, checked.where(has_problem), _ROW_KEY)
 
@@ -125,18 +134,71 @@ def match_deliveries(
     return store.read(STAGED_RESULTS)
 
 
-def merge_deliveries(store: Store, deliveries: DataFrame) -> DataFrame:
+def merge_deliveries(store: Store, deliveries: DataFrame, fallback_encoding: str = FALLBACK_ENCODING) -> DataFrame:
     """Stage the deliveries and merge them into ``current_rows``, one row per path and id, which is returned.
 
     The latest version of a row wins, in whatever order versions arrive. A row that the latest file
     of its path lacks stays, with ``in_latest`` false. Rows without an id go to ``rows_without_id``.
+
+    Of the files that claim one table name, the lowest id counts here even if it came too late to be
+    staged under that name, so the rows of such files are kept in ``rows_with_name_taken``.
+    """
+    chunks = _account_for(store, deliveries, fallback_encoding)
+    rows = _store_rows(store, chunks, STAGED, STAGED_ROWS).union(_store_rows(store, chunks, NAME_TAKEN, TAKEN_ROWS))
+
+    claims = store.read(MANIFEST).where(F.col("status").isin(STAGED, NAME_TAKEN))
+    contested = lookup(claims, materialize(chunks.select("table_name").distinct()), "table_name", "inner")
+    paths = materialize(contested.select("path").distinct())
+    counting = claims.join(claims.groupBy("table_name").agg(F.min("file_id").alias("file_id")), "file_id", "left_semi")
+    versions = materialize(lookup(counting, paths, "path", "inner", null_safe=True))
+
+    store.append_new(ROWS_WITHOUT_ID, rows.where(F.col("i").isNull()).join(versions, "file_id", "left_semi"), _ROW_KEY)
+    merged, key = latest_rows(rows, versions), ["path", "i"]
+    outdated = lookup(store.read(CURRENT_ROWS, if_absent=merged.limit(0)), paths, "path", "inner", null_safe=True)
+    return store.upsert(CURRENT_ROWS, merged, key, delete=outdated)
+
+
+def match_pooled_deliveries(
+    store: Store,
+    deliveries: DataFrame,
+    threshold: float = THRESHOLD,
+    limit: int | None = MATCH_LIMIT,
+    fallback_encoding: str = FALLBACK_ENCODING,
+) -> DataFrame:
+    """Merge the deliveries, pool each customer's current rows, match each pool, and return its pairs.
+
+    A record's id is its path and its delivered id, both as text. The pools are kept in ``pooled_records``.
+    ``results_pooled_records`` holds their pairs, which keep their status for as long as their names stay.
     """
-    rows = stage_deliveries(store, deliveries)
-    store.append_new(ROWS_WITHOUT_ID, rows.where(F.col("i").isNull()), _ROW_KEY)
-    delivered = materialize(deliveries.select("path").distinct())
-    versions = lookup(_staged_files(store), delivered, "path", "inner", null_safe=True)
-    return store.upsert(CURRENT_ROWS, latest_rows(rows, versions), ["path", "i"])
+    current = merge_deliveries(store, deliveries, fallback_encoding).where("in_latest")
+    owned = lookup(current, store.read(MANIFEST).select("file_id", "customer"), "file_id")
+    pooled = store.replace(POOLED_RECORDS, backfill_names(owned.select("customer", "path", *ROLES)))
+    pairs = match_records(pooled.withColumn("i", F.struct("path", "i")), threshold, limit, block_by=["customer"])
+    ends = [F.col(f"{end}_id.{part}").alias(f"{end}_{part}") for end in ("source", "matched") for part in ("path", "i")]
+    pairs = pairs.select("customer", *ends, *[column for column in RESULT_COLUMNS if column not in PAIR_KEY])
+    if store.exists(POOLED_RESULTS):
+        same_pair = pairs.columns[: pairs.columns.index("similarity_score")]
+        pairs = with_verdicts(pairs, store.read(POOLED_RESULTS), same_pair)
+    return store.replace(POOLED_RESULTS, pairs)
+
+
+def _account_for(store: Store, deliveries: DataFrame, fallback_encoding: str) -> DataFrame:
+    """Parse the deliveries and enter them in the manifest.
+
+    Names are claimed before rows are stored, so a run that stops in between is finished by the next.
+    """
+    chunks = materialize(with_status(parse_deliveries(deliveries, fallback_encoding)))
+    earlier = store.read(MANIFEST) if store.exists(MANIFEST) else None
+    store.append_new(MANIFEST, build_manifest(file_heads(chunks), earlier), ["file_id"])
+    return chunks
+
+
+def _store_rows(store: Store, chunks: DataFrame, status: str, table: str) -> DataFrame:
+    chosen = chunks.join(_files_with(store, status), "file_id", "left_semi")
+    rows = split_roles(file_rows(chosen.sortWithinPartitions("table_name", "rows_before")))
+    store.append_new(table, rows.select(*_ROW_KEY, "table_name", *ROLES, "other_cells"), _ROW_KEY)
+    return store.read(table)
 
 
-def _staged_files(store: Store) -> DataFrame:
-    return store.read(MANIFEST).where(F.col("status") == STAGED)
+def _files_with(store: Store, status: str) -> DataFrame:
+    return store.read(MANIFEST).where(F.col("status") == status)

@@ -8,9 +8,10 @@ from namelink.operators.records import ROLES
 from namelink.operators.skew import lookup
 
 STAGED = "staged"
+NAME_TAKEN = "name_taken"
 
 _CHOICES = ("id_column", "source_column", "name_column")
-_IN_MANIFEST = ("file_id", "path", "received_at", "table_name", "status", "problem", "column_names", "row_count")
+_IN_MANIFEST = "file_id path customer received_at table_name status problem column_names row_count".split()
 _INNER_CAPITAL = r"(?!\A)([A-Z])"
 _PADDING = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
@@ -76,7 +77,7 @@ def build_manifest(heads: DataFrame, earlier: DataFrame | None = None) -> DataFr
     if earlier is not None:
         claims = claims.union(earlier.where(is_staged).select("table_name", "file_id", F.lit(0)))
     owners = claims.groupBy("table_name").agg(F.min_by("file_id", F.struct("turn", "file_id")).alias("owner"))
-    status = F.when(is_staged & (F.col("owner") != F.col("file_id")), "name_taken").otherwise(F.col("status"))
+    status = F.when(is_staged & (F.col("owner") != F.col("file_id")), NAME_TAKEN).otherwise(F.col("status"))
     manifest = lookup(heads.select(*_IN_MANIFEST), owners, "table_name")
     return manifest.withColumns({"status": status, "column_count": F.array_size("column_names")}).drop("owner")
 

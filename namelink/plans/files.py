@@ -2,11 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from namelink.jobs.staging import match_deliveries, merge_deliveries, scan_cells, stage_deliveries
+from namelink.defaults import THRESHOLD
+from namelink.jobs.staging import (
+    match_deliveries,
+    match_pooled_deliveries,
+    merge_deliveries,
+    scan_cells,
+    stage_deliveries,
+)
 from namelink.operators.records import check_ids
 from namelink.operators.staging import build_manifest, header_map, with_status
 from namelink.session import materialize
-from namelink.sources.deliveries import file_heads, is_workbook, parse_deliveries, with_format
+from namelink.sources.deliveries import FALLBACK_ENCODING, file_heads, is_workbook, parse_deliveries, with_format
 from namelink.sources.store import Store
 from namelink.sources.tables import read_table, read_unkeyed
 
@@ -53,6 +60,18 @@ def merge_redelivered_files(spark: SparkSession, data_dir: str, store: Store | N
     return merge_deliveries(store or Store.scratch(spark), read_table(spark, data_dir, "landing_files"))
 
 
+def match_across_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    store: Store | None = None,
+    threshold: float = THRESHOLD,
+    fallback_encoding: str = FALLBACK_ENCODING,
+) -> DataFrame:
+    """Find the duplicates within and between the current files of each customer."""
+    store, deliveries = store or Store.scratch(spark), read_table(spark, data_dir, "landing_files")
+    return match_pooled_deliveries(store, deliveries, threshold, fallback_encoding=fallback_encoding)
+
+
 def validate_staged_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every ledger row whether its text id can serve as a numeric key."""
     payees = read_unkeyed(spark, data_dir, "ledger_payees", "set_id", "i", "source", "supplier_name")

@@ -4,6 +4,7 @@ A delivery is a row with a ``file_id``, ``path`` and ``content``, the ``customer
 is for, its ``received_at``, and the headers chosen as ``id_column``, ``source_column`` and ``name_column``.
 """
 
+import codecs
 import itertools
 from collections.abc import Iterator
 from datetime import datetime
@@ -85,7 +86,9 @@ def parse_deliveries(deliveries: DataFrame, fallback_encoding: str = FALLBACK_EN
     """Replace each delivery's content by chunks of its ``rows``; see :func:`file_heads` and :func:`file_rows`.
 
     An unreadable file never stops the job. It gets one chunk without rows that names its ``problem``.
+    An unknown ``fallback_encoding`` raises ``LookupError`` at once.
     """
+    codecs.lookup(fallback_encoding)
     profiled = with_format(on_all_cores(deliveries, "file_id", least_bytes=256 << 10), fallback_encoding)
     kept = deliveries.drop("content").schema
 

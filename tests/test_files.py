@@ -121,3 +121,17 @@ def test_an_older_version_that_arrives_late_overwrites_nothing(store, deliveries
     assert_rows(
         store.read(staging.ROWS_WITHOUT_ID).select("file_id", "row_no"), [(0, 4), (3, 4), (5, 4), (6, 3), (7, 3)]
     )
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_a_double_upload_merges_alike_in_either_order(store, deliveries, expected, order):
+    staging.merge_deliveries(store, deliveries.where(f"file_id <> {order[1]}"))
+    merged = staging.merge_deliveries(store, deliveries.where(f"file_id = {order[1]}"))
+    assert_rows(merged, expected.merge_redelivered_files())
+
+
+def test_pooled_pairs_keep_their_status_when_matched_again(store, deliveries, expected):
+    first = staging.match_pooled_deliveries(store, deliveries)
+    store.replace(staging.POOLED_RESULTS, first.replace("pending", "approved", "validation_status"))
+    wanted = [(*pair[:-1], "approved") for pair in expected.match_across_deliveries()]
+    assert_rows(staging.match_pooled_deliveries(store, deliveries), wanted)
