@@ -5,35 +5,90 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namelink.defaults import ANSWERS_PER_WAVE
 from namelink.jobs.matching import MatchJob
-from namelink.operators.naming import NAME_PAIR, NamingModel, attach_suggestions, distinct_pairs, suggest
+from namelink.operators.naming import (
+    NAME_PAIR,
+    PAIR_DETAILS,
+    NamingModel,
+    attach_suggestions,
+    distinct_pairs,
+    suggest_by_model,
+    suggest_by_rule,
+)
+from namelink.operators.ranking import with_position
 from namelink.operators.results import PAIR_KEY, RESULT_COLUMNS
-from namelink.session import materialize
-from namelink.sources.csv_files import read_csv, write_csv
+from namelink.session import materialize, temporary_tables
+from namelink.sources.csv_files import read_csv, read_header, write_csv
 from namelink.sources.store import Store
 
 SUGGESTIONS = "name_suggestions"
+NAMING_RUNS = "naming_runs"
 
+_SUGGESTED = "suggested_new_name"
 
-def name_csv(spark: SparkSession, input_path: str, output_folder: str, model: NamingModel | None = None) -> None:
+
+def name_csv(
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    model: NamingModel | None = None,
+    store: Store | None = None,
+    multi_line: bool = True,
+) -> None:
     """Copy a CSV of matched pairs to a new folder, in order, with ``suggested_new_name`` as the last column.
 
-    Each distinct pair is asked about once, with the values of its first row. Writing starts only
-    when all answers are in, so a failure leaves no output.
+    All other columns pass through under their own headers, whatever those are. Each distinct pair is asked
+    about once, with the values of its first row. Writing starts only when all answers are in, so a failure
+    leaves no output; the answers so far stay in ``store``, and a rerun with it asks only for the rest.
     """
-    file_order = {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
-    rows = materialize(read_csv(spark, input_path).withColumns(file_order))
-    suggestions = suggest(distinct_pairs(rows, list(file_order)), rows, model)
-    write_csv(attach_suggestions(rows, suggestions).orderBy(*file_order).drop(*file_order), output_folder)
+    header = read_header(spark, input_path)
+    if missing := [column for column in NAME_PAIR if column not in header]:
+        raise ValueError(f"{input_path} lacks the columns {missing}")
+    known = {header.index(column): column for column in [*NAME_PAIR, *PAIR_DETAILS, _SUGGESTED] if column in header}
+    headers = {known.get(place, f"_column{place}"): text for place, text in enumerate(header)}
+
+    order = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_line": F.monotonically_increasing_id(),
+    }
+    rows = materialize(read_csv(spark, input_path, multi_line=multi_line, names=list(headers)).withColumns(order))
+    if model is None and store is None:
+        suggestions = materialize(suggest_by_rule(distinct_pairs(rows, list(order)), rows))
+    else:
+        suggestions = name_new_pairs(store or Store.scratch(spark), rows, list(order), model)
+    named = attach_suggestions(rows, suggestions).orderBy(*order).drop(*order)
+    write_csv(named.toDF(*[headers.get(column, column) for column in named.columns]), output_folder)
 
 
 def name_new_pairs(
-    store: Store, rows: DataFrame, order_by: Sequence[str], model: NamingModel | None = None
+    store: Store,
+    rows: DataFrame,
+    order_by: Sequence[str],
+    model: NamingModel | None = None,
+    answers_per_wave: int = ANSWERS_PER_WAVE,
 ) -> DataFrame:
-    """Answer the pairs that ``name_suggestions`` lacks, and return all answers with the ``run_no`` that gave them."""
-    run_no = len(store.folders(SUGGESTIONS)) + 1
+    """Answer the pairs that ``name_suggestions`` lacks, and return all answers with the ``run_no`` that gave them.
+
+    Without a ``model``, a rule picks one of the two names. A model's answers are stored wave by wave.
+    """
+    run_no = len(store.folders(NAMING_RUNS)) + 1
+    run = store.spark.range(1, numPartitions=1).select(F.lit(run_no).alias("run_no"), F.now().alias("started_at"))
+    store.append_batch(NAMING_RUNS, run, run_no)
+
+    def keep(answers: DataFrame) -> None:
+        store.append_new(SUGGESTIONS, answers.withColumn("run_no", F.lit(run_no)), NAME_PAIR)
+
     unanswered = store.absent_from(SUGGESTIONS, distinct_pairs(rows, order_by), NAME_PAIR)
-    store.append_new(SUGGESTIONS, suggest(unanswered, rows, model).withColumn("run_no", F.lit(run_no)), NAME_PAIR)
+    if model is None:
+        keep(suggest_by_rule(unanswered, rows))
+        return store.read(SUGGESTIONS)
+    queue = with_position(unanswered, order_by, "_place")
+    # With nothing to ask, one empty wave still creates the table.
+    for first in range(0, max(queue.count(), 1), answers_per_wave):
+        with temporary_tables(store.spark):
+            keep(suggest_by_model(queue.where(F.col("_place").between(first, first + answers_per_wave - 1)), model))
     return store.read(SUGGESTIONS)
 
 
@@ -45,6 +100,9 @@ def match_and_name(job: MatchJob, records: DataFrame, model: NamingModel | None
     job.match(records)
     matches = job.results().select(*RESULT_COLUMNS)
     pairs = materialize(distinct_pairs(matches, PAIR_KEY))
-    suggestions = suggest(pairs, matches, model)
+    if model is None:
+        suggestions = materialize(suggest_by_rule(pairs, matches))
+    else:
+        suggestions = name_new_pairs(job.store, matches, PAIR_KEY, model)
     job.store.export_csv(f"named_{job.results_table}", attach_suggestions(matches, suggestions))
     return attach_suggestions(pairs, suggestions)

@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.defaults import MODEL_CONCURRENCY
-from namelink.functions.text import empty_to_null, has_words, normalize_name, words
+from namelink.functions.text import empty_to_null, has_words, normalize_name, quoted, words
 from namelink.operators.graph import chain_ends
 from namelink.operators.skew import lookup
 from namelink.session import materialize
 
 NAME_PAIR = ["source_string", "matched_string"]
+PAIR_DETAILS = ["similarity_score", "source", "new_name"]
 REQUEST_FIELDS = [*NAME_PAIR, "similarity_score", "source", "current_new_name"]
 
 REQUEST_TEMPLATE = """Two entries in a supplier list appear to be one business.
@@ -41,15 +42,19 @@ _FIRST_RETRY_SECONDS = 0.5
 
 def blank_as_null(rows: DataFrame) -> DataFrame:
     """Read empty text in the naming columns as null, since a CSV file cannot tell the two apart."""
-    columns = {*NAME_PAIR, "similarity_score", "source", "new_name"}
+    columns = {*NAME_PAIR, *PAIR_DETAILS}
     return rows.withColumns(
         {column: empty_to_null(column) for column, kind in rows.dtypes if column in columns and kind == "string"}
     )
 
 
 def distinct_pairs(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """The first row of each pair with the pair's ``row_count``. Rows without either name give none."""
-    others = [column for column in rows.columns if column not in NAME_PAIR]
+    """Each pair with its ``row_count``, and the ``order_by`` and ``PAIR_DETAILS`` columns of its first row.
+
+    Rows without either name give no pair.
+    """
+    order_by = list(map(quoted, order_by))
+    others = dict.fromkeys(order_by + [quoted(column) for column in PAIR_DETAILS if column in rows.columns])
     return (
         rows.where(F.coalesce(*NAME_PAIR).isNotNull())
         .groupBy(*NAME_PAIR)
@@ -79,11 +84,6 @@ def with_request(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("request", F.struct(*fields, request_text))
 
 
-def suggest(pairs: DataFrame, rows: DataFrame, model: NamingModel | None = None) -> DataFrame:
-    """The ``suggested_new_name`` of each of ``pairs``, from ``model`` or else by :func:`suggest_by_rule`."""
-    return materialize(suggest_by_rule(pairs, rows)) if model is None else suggest_by_model(pairs, model)
-
-
 def suggest_by_rule(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """Pick the preferred of each pair's two names, counting how common they are in ``rows``."""
     preferred = F.least("source_preference", "matched_preference")["name"]

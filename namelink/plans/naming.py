@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from namelink.jobs.learning import train_name_model
 from namelink.jobs.matching import MatchJob
-from namelink.jobs.naming import match_and_name
+from namelink.jobs.naming import match_and_name, name_new_pairs
 from namelink.operators.naming import (
     NamingModel,
     attach_suggestions,
     blank_as_null,
     distinct_pairs,
     rename_map,
-    suggest_by_model,
     suggest_by_rule,
     with_request,
 )
@@ -33,11 +32,12 @@ def suggest_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_by_rule(distinct_pairs(rows, ["row_no"]), rows)
 
 
-def name_pairs_with_model(spark: SparkSession, data_dir: str, model: NamingModel | None = None) -> DataFrame:
-    """Every row of the export with the name that the configured model proposes for its pair."""
-    rows = _export(spark, data_dir)
-    answers = suggest_by_model(distinct_pairs(rows, ["row_no"]), model or configured_model(spark))
-    return attach_suggestions(rows, answers)
+def name_pairs_with_model(
+    spark: SparkSession, data_dir: str, store: Store | None = None, model: NamingModel | None = None
+) -> DataFrame:
+    """Every row of the export with the name that ``model``, or else the configured one, proposes for its pair."""
+    rows, model = _export(spark, data_dir), model or configured_model(spark)
+    return attach_suggestions(rows, name_new_pairs(store or Store.scratch(spark), rows, ["row_no"], model))
 
 
 def resolve_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """CSV with a header, read and written so that awkward text survives."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Quotes are doubled, backslashes are ordinary, and no cell is trimmed.
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -18,17 +18,26 @@ _DIALECT = {
 _CELL = re.compile(r'(?:"((?:[^"]++|"")*+)"|(?!"))((?:[^,\r\n]++|\r(?!\n))*+)(,|\r?\n|\Z)')
 
 
-def read_csv(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
-    """A file, or a folder of files with one header, as text columns. Empty cells are null; ``NA`` is text."""
-    # If Spark has to detect CRLF itself, it turns it into LF inside quoted cells too.
-    first_line = spark.read.text(str(path), lineSep="\n").first()
-    line_end = "\r\n" if first_line and first_line.value.endswith("\r") else None
-    return spark.read.csv(str(path), encoding=encoding, multiLine=True, lineSep=line_end, **_DIALECT)
+def read_csv(
+    spark: SparkSession, path: str, encoding: str = "utf-8", multi_line: bool = True, names: Sequence[str] = ()
+) -> DataFrame:
+    """A file, or a folder of files with one header, as text columns. Empty cells are null; ``NA`` is text.
+
+    A file whose cells may hold line breaks is one task. Without ``multi_line``, a large file is read by many.
+    Spark renames blank and repeated headers, so where those matter, :func:`read_header` and give other ``names``.
+    """
+    schema = StructType([StructField(name, StringType()) for name in names]) if names else None
+    return _reader(spark, path, encoding, multi_line).csv(str(path), schema, header=True)
+
+
+def read_header(spark: SparkSession, path: str, encoding: str = "utf-8") -> list[str]:
+    """The headers exactly as they are written; none for an empty file."""
+    return [header or "" for header in _reader(spark, path, encoding, multi_line=True).csv(str(path)).first() or ()]
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write UTF-8 files, each with the header, to a folder that must not exist yet."""
-    rows.write.csv(str(folder), quoteAll=True, **_DIALECT)
+    rows.write.csv(str(folder), header=True, quoteAll=True, **_DIALECT)
 
 
 def csv_rows(content: bytes, encoding: str) -> Iterator[list[str | None]]:
@@ -56,3 +65,10 @@ def csv_rows(content: bytes, encoding: str) -> Iterator[list[str | None]]:
                 raise ValueError("a row is longer than the header")
             yield row
         row = []
+
+
+def _reader(spark: SparkSession, path: str, encoding: str, multi_line: bool) -> DataFrameReader:
+    reader = spark.read.options(encoding=encoding, multiLine=multi_line, **_DIALECT)
+    # If Spark has to detect CRLF itself, it turns it into LF inside quoted cells too.
+    first_line = spark.read.text(str(path), lineSep="\n").first() if multi_line else None
+    return reader.option("lineSep", "\r\n") if first_line and first_line.value.endswith("\r") else reader

@@ -1,22 +1,13 @@
-"""Naming models: a hosted language model, and a stand-in for sites that have none."""
+"""A hosted language model as a naming model."""
 
 import json
 import os
-import re
 import urllib.request
 from collections.abc import Mapping
 from dataclasses import dataclass
-from difflib import get_close_matches
 
 from pyspark.sql import SparkSession
 
-from namelink.operators.naming import NamingModel
-
-# Legal forms of companies, which say nothing about who a supplier is.
-_LEGAL_FORMS = {
-    "co", "company", "corp", "corporation", "gmbh", "inc", "incorporated", "limited", "llc", "llp", "ltd", "plc"
-}
-
 
 @dataclass(frozen=True)
 class ChatModel:
@@ -42,25 +33,9 @@ class ChatModel:
             return json.load(response)["choices"][0]["message"]["content"]
 
 
-def guideline_model(request: Mapping[str, str]) -> str | None:
-    """Follow the request's guidelines without a language model.
-
-    It keeps the words that both names share, allowing for typos, in the spelling of the name used
-    so far, and drops legal forms.
-    """
-    first, second, current = (
-        re.findall(r"[^\W\d]+", request[field].lower())
-        for field in ("source_string", "matched_string", "current_new_name")
-    )
-    general, detailed = sorted([first or second, second or first], key=lambda name: (len(name), name))
-    shared = [word for word in general if get_close_matches(word, detailed)]
-    kept = shared if 2 * len("".join(shared)) > len("".join(general)) else general
-    spelt = [(get_close_matches(word, current, cutoff=0.8) or [word])[0] for word in kept]
-    name = dict.fromkeys([word for word in spelt if word not in _LEGAL_FORMS] or spelt)
-    return " ".join(word.capitalize() for word in name) or request["source_string"].strip() or request["matched_string"]
-
-
-def configured_model(spark: SparkSession) -> NamingModel:
-    """The model that ``spark.namelink.model.url`` and ``.name`` point to, or else :func:`guideline_model`."""
-    url = spark.conf.get("spark.namelink.model.url", None)
-    return ChatModel(url, spark.conf.get("spark.namelink.model.name")) if url else guideline_model
+def configured_model(spark: SparkSession) -> ChatModel:
+    """The model that ``spark.namelink.model.url`` and ``.name`` point to. Raises ``ValueError`` unless both are set."""
+    url, name = (spark.conf.get(f"spark.namelink.model.{setting}", None) for setting in ("url", "name"))
+    if not (url and name):
+        raise ValueError("to use a model, set spark.namelink.model.url and spark.namelink.model.name")
+    return ChatModel(url, name)
