@@ -3,14 +3,15 @@
 import argparse
 import inspect
 import json
+import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from namelink.defaults import MATCH_LIMIT, THRESHOLD
-from namelink.jobs.database import match_in_database
+from namelink.defaults import MATCH_LIMIT, ROWS_PER_CHECKPOINT, THRESHOLD
+from namelink.jobs.database import DatabaseMatchJob, correct_names
 from namelink.jobs.matching import MatchJob
 from namelink.jobs.naming import name_csv
 from namelink.jobs.staging import MANIFEST, read_staged_table, stage_deliveries
@@ -21,7 +22,7 @@ from namelink.plans.catalog import all_queries
 from namelink.session import build_session, temporary_tables
 from namelink.sources.csv_files import write_csv
 from namelink.sources.database import Database
-from namelink.sources.deliveries import read_deliveries
+from namelink.sources.deliveries import FALLBACK_ENCODING, read_deliveries
 from namelink.sources.models import configured_model
 from namelink.sources.store import Store
 
@@ -33,7 +34,7 @@ def stage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stage CSV files and workbooks as all-text tables."""
     store, choices = Store(spark, options.store), _column_choices(options)
     deliveries = read_deliveries(spark, options.files, options.customer, options.project, *choices, options.clock)
-    stage_deliveries(store, deliveries)
+    stage_deliveries(store, deliveries, options.fallback_encoding)
     database = _database(spark, options) if options.url else None
     report = store.read(MANIFEST).join(deliveries, "file_id", "left_semi")
     for entry in report.select("path", "table_name", "status", "problem", "row_count").toLocalIterator():
@@ -50,10 +51,10 @@ def match(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.reset:
         job.reset()
     if options.batch_size:
-        job.run_batches(job.store_records(records), options.batch_size)
+        job.run_batches(records, options.batch_size, options.rows_per_checkpoint)
         counts = job.summary().first()
     elif options.only_new:
-        job.catch_up(job.store_records(records))
+        job.catch_up(records)
         counts = job.summary().first()
     else:
         counts = job.run(records)
@@ -63,21 +64,32 @@ def match(spark: SparkSession, options: argparse.Namespace) -> None:
 def match_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Find the likely duplicates in a database table, and write them back."""
     database = _database(spark, options)
-    results = match_in_database(database, options.table, options.threshold, options.limit or None, options.batch_size)
+    job = DatabaseMatchJob(database, options.table, options.threshold, options.limit or None)
+    if options.reset:
+        job.reset()
+    results = job.run(options.batch_size, options.rows_per_checkpoint)
     records = require_numeric_ids(database.read(options.table, split_on="i"))
     print(json.dumps(summarize(records, results).first().asDict()))
 
 
+def correct_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply a log of name corrections to a database table, in place."""
+    correct_names(_database(spark, options), options.table, spark.read.parquet(options.updates))
+
+
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a stored table, or a matched table's review view, as CSV."""
-    store = Store(spark, options.store)
-    rows = MatchJob(store, options.table).publish_view() if options.with_matches else store.read(options.table)
-    write_csv(rows, options.output)
+    job = MatchJob(Store(spark, options.store), options.table)
+    if options.with_matches:
+        job.publish_view()
+    write_csv(job.read_view() if options.with_matches else job.store.read(options.table), options.output)
 
 
 def name(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add a suggested canonical name to every row of a CSV of matched pairs."""
-    name_csv(spark, options.input, options.output, configured_model(spark) if options.use_model else None)
+    model = configured_model(spark) if options.use_model else None
+    store = Store(spark, options.store) if options.store else None
+    name_csv(spark, options.input, options.output, model, store, multi_line=not options.single_line)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -94,6 +106,8 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run its command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("namelink").setLevel(logging.INFO)
     spark = build_session(options.master)
     with temporary_tables(spark):
         options.command(spark, options)
@@ -115,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--customer", required=True)
     command.add_argument("--project", required=True)
     command.add_argument("--clock", type=datetime.fromisoformat, help="the delivery time; by default each file's own")
+    command.add_argument("--fallback-encoding", default=FALLBACK_ENCODING, help="for CSV that is not Unicode")
     command.add_argument("--url", help="the JDBC URL of a database that also gets each staged table")
     _add_store(command)
     _add_column_choices(command)
@@ -125,7 +140,6 @@ def _parser() -> argparse.ArgumentParser:
     scope = command.add_mutually_exclusive_group()
     scope.add_argument("--batch-size", type=int, help="compare only within batches, resuming at the checkpoint")
     scope.add_argument("--only-new", action="store_true", help="add the pairs of the records beyond the checkpoint")
-    command.add_argument("--reset", action="store_true", help="forget the checkpoint first")
     _add_store(command)
     _add_column_choices(command)
     _add_match_settings(command)
@@ -133,9 +147,14 @@ def _parser() -> argparse.ArgumentParser:
     command = add_command(match_database)
     command.add_argument("url", help="a JDBC URL")
     command.add_argument("table")
-    command.add_argument("--batch-size", type=int, help="compare only within batches")
+    command.add_argument("--batch-size", type=int, help="compare only within batches, resuming at the checkpoint")
     _add_match_settings(command)
 
+    command = add_command(correct_database)
+    command.add_argument("url", help="a JDBC URL")
+    command.add_argument("table")
+    command.add_argument("updates", help="a Parquet table of update_id, i and normalized_name")
+
     command = add_command(export)
     command.add_argument("table")
     command.add_argument("output", help="a folder that does not exist yet")
@@ -146,6 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("input", help="a CSV file or folder with source_string and matched_string")
     command.add_argument("output", help="a folder that does not exist yet")
     command.add_argument("--use-model", action="store_true", help="ask the configured model instead of picking by rule")
+    command.add_argument("--single-line", action="store_true", help="no cell holds a line break, so files can be split")
+    _add_store(command, required=False)
 
     command = add_command(query)
     command.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
@@ -168,6 +189,8 @@ def _add_column_choices(command: argparse.ArgumentParser) -> None:
 def _add_match_settings(command: argparse.ArgumentParser) -> None:
     command.add_argument("--threshold", type=float, default=THRESHOLD)
     command.add_argument("--limit", type=int, default=MATCH_LIMIT, help="partners ranked per record; 0 for all")
+    command.add_argument("--rows-per-checkpoint", type=int, default=ROWS_PER_CHECKPOINT, help="between two saves")
+    command.add_argument("--reset", action="store_true", help="forget the checkpoint and its settings first")
 
 
 def _database(spark: SparkSession, options: argparse.Namespace) -> Database:

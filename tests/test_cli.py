@@ -56,6 +56,18 @@ def test_from_a_file_to_a_match_in_a_database(spark, store, tmp_path, capsys):
     assert (counts["match_count"], counts["unmatched_records"]) == (1, 1)
 
 
+def test_staging_in_a_chosen_encoding(spark, store, tmp_path, capsys):
+    (tmp_path / "payees.csv").write_text("i,source,supplier_name\n1,a,Плимко\n", "koi8-r")
+    labels = ["--customer", "acme", "--project", "cards", "--fallback-encoding", "koi8-r"]
+    run(capsys, "stage", tmp_path / "payees.csv", "--store", store.root, *labels)
+    assert_rows(store.read("staged_rows").select("supplier_name"), [("Плимко",)])
+
+
+def test_using_a_model_needs_an_endpoint(spark, tmp_path, capsys):
+    with pytest.raises(ValueError, match="spark.namelink.model.url"):
+        run(capsys, "name", tmp_path / "pairs", tmp_path / "named", "--use-model")
+
+
 def test_a_parquet_table_in_batches(spark, store, awkward_dir, expected, capsys):
     source = f"{awkward_dir}/supplier_records.parquet"
     (counts,) = run(capsys, "match", "lines", "--store", store.root, "--input", source, "--batch-size", 100)
