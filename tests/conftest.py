@@ -49,6 +49,8 @@ def without_broadcast(spark):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the generated data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.environ["TEST_DATA_DIR"]
 
 

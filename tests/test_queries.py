@@ -9,6 +9,7 @@ import pytest
 from namelink.plans.catalog import all_queries
 from namelink.plans.sql import load_sql
 from tests.brute_force.queries import Expected
+from tests.schemas import SCHEMAS
 from tests.support import assert_rows, assert_same, rows_of
 
 QUERIES = {name: query for name, query in all_queries().items() if hasattr(Expected, name)}
@@ -24,7 +25,9 @@ def rows_by_sql(data_dir, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_equals_its_definitions(spark, awkward_dir, expected, name):
-    found = rows_of(QUERIES[name](spark, awkward_dir).drop("request_text"))
+    result = QUERIES[name](spark, awkward_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == SCHEMAS[name]
+    found = rows_of(result.drop("request_text"))
     assert found, "the data should give this query something to return"
     assert_same(found, getattr(expected, name)())
     if name in WITH_SQL:
