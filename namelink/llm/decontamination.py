@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namelink.llm.arrays import RangeHashes, bounds_of
+from namelink.llm.arrays import RangeHashes
 from namelink.llm.documents import map_texts, packed_row, unpack
 from namelink.llm.wand import BlockMaxIndex
 from namelink.llm.words import Words
