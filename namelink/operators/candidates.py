@@ -118,31 +118,41 @@ def _split_crowded_anchors(members: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _tile_crowded_groups(members: DataFrame, self_join: bool, word_tile_size: int) -> tuple[DataFrame, int]:
-    """Copy the members of crowded groups so that any two meet in exactly one (tile_a, tile_b).
+    """Copy the members of crowded groups so that any two that have to meet do so in exactly one (tile_a, tile_b).
 
+    A window is mostly crowded because it lies in a common word, and then the names with that word share their
+    lead-in and need not meet. They get *main* tiles of their own, which are paired only with the group's rest.
     Also returns about how many copies that makes.
     """
-    weight = f"1 / IF(window IS NULL, {word_tile_size}, {MAX_TILE_SIZE})"
-    left_tiles, right_tiles = (F.expr(f"ceil(sum(IF({side}, {weight}, 0)))") for side in ("NOT is_right", "is_right"))
-    crowded = materialize(
-        members.groupBy("group")
-        .agg(F.count("*"), left_tiles, left_tiles if self_join else right_tiles)
-        .toDF("group", "size", "left_tiles", "right_tiles")
-        .where("greatest(left_tiles, right_tiles) > 1")
-    )
-    copy_count = crowded.selectExpr("sum(size * least(left_tiles, right_tiles))").first()[0] or 0
-
+    left, right = F.count_if(~F.col("is_right")), F.count_if(F.col("is_right") | F.lit(self_join))
+    classes = members.groupBy("group", "lead_in").agg(left.alias("on_left"), right.alias("on_right"))
+    main = F.expr("max(IF(lead_in IS NULL, NULL, struct(on_left + on_right, lead_in, on_left, on_right))) AS main")
+    groups = classes.groupBy("group").agg(main, F.sum("on_left").alias("on_left"), F.sum("on_right").alias("on_right"))
+    tile_size, tile_counts = f"IF(main IS NULL, {word_tile_size}, {MAX_TILE_SIZE})", []
+    for side in ("left", "right"):
+        tile_counts.append(f"ceil(ifnull(main.on_{side}, 0) / {tile_size}) AS {side}_main")
+        tile_counts.append(f"ceil((on_{side} - ifnull(main.on_{side}, 0)) / {tile_size}) AS {side}_rest")
+    crowded = groups.withColumn("size", F.greatest("on_left", "on_right")).where(f"size > {tile_size}")
+    crowded = materialize(crowded.selectExpr("group", "size", "main.lead_in AS main_lead_in", *tile_counts))
+    copy_count = crowded.selectExpr("sum(size * least(left_rest, right_rest))").first()[0] or 0
+
+    def tiles(kind: str, of_right: Column) -> Column:
+        return F.when(of_right, F.col(f"right_{kind}")).otherwise(F.col(f"left_{kind}"))
+
+    own, other, is_main = F.col("is_right"), ~F.col("is_right"), F.col("lead_in") == F.col("main_lead_in")
+    tile = F.when(is_main, tiles("rest", own) + F.pmod("id", tiles("main", own)))
+    partners = tiles("rest", other) + F.when(is_main, 0).otherwise(tiles("main", other))
     copies = (
         members.join(crowded, "group", "left")
-        .fillna(1, ["left_tiles", "right_tiles"])
-        .where("left_tiles > 0 AND right_tiles > 0")
-        .withColumn("own", F.expr("pmod(id, IF(is_right, right_tiles, left_tiles))"))
-        .withColumn("other", F.expr("explode(sequence(0, IF(is_right, left_tiles, right_tiles) - 1))"))
+        .fillna({"left_main": 0, "right_main": 0, "left_rest": 1, "right_rest": 1})
+        .where(partners > 0)
+        .withColumn("own", tile.otherwise(F.pmod("id", tiles("rest", own))))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
     )
     if self_join:
         copies = copies.withColumn("is_right", F.col("own") > F.col("other"))
-    tiles = ["IF(is_right, other, own) AS tile_a", "IF(is_right, own, other) AS tile_b"]
-    return copies.selectExpr(*members.columns, *tiles), copy_count
+    meeting = ["IF(is_right, other, own) AS tile_a", "IF(is_right, own, other) AS tile_b"]
+    return copies.selectExpr(*members.columns, *meeting), copy_count
 
 
 def _screen_tiles(tiled: DataFrame, self_join: bool, threshold: float, tasks: int) -> DataFrame:
