@@ -22,19 +22,22 @@ def match_continuously(store: Store, records: DataFrame, threshold: float = THRE
     """Append each pair of similar names to ``name_pairs``, once, in the batch that brings its second name.
 
     The stream's state lets each name through only once, and ``seen_names`` holds those to compare it with.
-    They are stored with their sketches and join keys, so a batch makes only its own. That ties a store to its
-    ``threshold``: changing it later needs a new one.
+    They are stored with their sketches and join keys, so a batch makes only its own. Those keys depend on the
+    ``threshold``, so a stream that goes on with another one fails.
     """
 
     def match_batch(batch: DataFrame, batch_id: int) -> None:
         new_names = materialize(with_index(spread(batch, "name"), threshold))
         pairs = similar_pairs(new_names, threshold)
         if store.exists(SEEN_NAMES):
-            across = similar_across(new_names, store.read(SEEN_NAMES), threshold)
+            seen = store.read(SEEN_NAMES)
+            if other := seen.where(F.col("threshold") != threshold).select("threshold").first():
+                raise ValueError(f"this store was matched at threshold {other.threshold}, not {threshold}")
+            across = similar_across(new_names, seen, threshold)
             pairs = pairs.union(across.select(F.least("name_a", "name_b"), F.greatest("name_a", "name_b"), "score"))
         # Names are stored last, so a batch that finds its own names there has stored its pairs already.
         store.append_batch(NAME_PAIRS, pairs, batch_id)
-        store.append_batch(SEEN_NAMES, new_names, batch_id)
+        store.append_batch(SEEN_NAMES, new_names.withColumn("threshold", F.lit(float(threshold))), batch_id)
 
     return batch_writer(named_records(records).select("name").distinct(), store, NAME_PAIRS, match_batch)
 
