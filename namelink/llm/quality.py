@@ -1,19 +1,22 @@
-"""Quality rules: word counts, and bands for how well a text compresses. Nothing is shuffled.
+"""Quality rules: word counts, and bands for how well a text compresses. No text is shuffled.
 
 Prose compresses to a share of its size that depends mostly on its length. Repetitive text falls
-far below that share, and encoded or random data stays far above it.
+below that share, and encoded or random data stays above it. Wide bands suit any prose, and
+:func:`calibrate` narrows them to what is usual in one corpus.
 """
 
 import bisect
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namelink.llm.documents import map_texts, with_fields
+from namelink.llm.documents import map_texts, whole_text, with_fields
 
 # From a length in bytes on: the lowest and highest ratio of compressed to raw size that prose has.
 # The lower limits leave room for alphabets of two and three bytes a letter, and the upper ones for ideographs.
@@ -29,6 +32,10 @@ PROSE_BANDS = (
     (65_536, 0.15, 0.57),
 )
 
+_CLASSES_PER_DOUBLING = 4
+_TEXTS_TO_NARROW_BY_HALF = 10
+# For normal data, the standard deviation is this many times the median distance from the median.
+_DEVIATION_PER_MAD = 1.4826
 _SYMBOLS = b"#*$%&|<>"
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -53,6 +60,26 @@ class QualityRules:
         return self.bands[max(bisect.bisect_right(self.bands, size, key=lambda band: band[0]) - 1, 0)][1:]
 
 
+def calibrate(docs: DataFrame, rules: QualityRules = QualityRules(), deviations: float = 4.0) -> QualityRules:
+    """The rules with lower limits raised to so many robust ``deviations`` below the usual ratio for each length.
+
+    All distinct texts count. Where few have some length, its band stays nearly as wide as it was. Upper limits
+    stay too, since names and quotations in other languages make good text compress worse. Scripts compress
+    differently, so calibrate each on its own if a corpus mixes them.
+    """
+
+    def compressed_sizes(texts: pa.Array) -> list[int]:
+        compressor = zstandard.ZstdCompressor(level=rules.level)
+        return [len(compressor.compress(text)) for text in texts.cast(pa.binary()).to_pylist()]
+
+    sizes = docs.select(F.xxhash64("text"), F.octet_length(whole_text()), map_texts(compressed_sizes, "long"))
+    sizes = sizes.toDF("text_hash", "raw", "compressed").where("raw > 0").distinct()
+    length_class = F.floor(F.log2("raw") * _CLASSES_PER_DOUBLING).alias("length_class")
+    # With ratios in thousandths, the histogram has some tens of thousands of cells at most.
+    histogram = sizes.groupBy(length_class, F.round(F.col("compressed") / F.col("raw"), 3).alias("ratio")).count()
+    return replace(rules, bands=_narrowed_bands(histogram.toArrow().to_pandas(), rules, deviations))
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add the measures of each text, the ``reason`` to reject it if there is one, and whether it is ``kept``.
 
@@ -82,6 +109,29 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     return measured.withColumns({"base_failed": too_short | repeats_words, "kept": reason.isNull(), "reason": reason})
 
 
+def _narrowed_bands(histogram: pd.DataFrame, rules: QualityRules, deviations: float) -> tuple:
+    def median(values: pd.Series, counts: pd.Series) -> float:
+        return np.quantile(values, 0.5, weights=counts, method="inverted_cdf")
+
+    # One class more than there are leaves the given limits for longer texts.
+    classes = np.arange(histogram["length_class"].to_numpy().max(initial=-1) + 2)
+    starts = np.ceil(2 ** (classes / _CLASSES_PER_DOUBLING)).astype(int).tolist()
+    usual = pd.DataFrame({"texts": 0.0, "centre": np.nan, "spread": np.nan}, index=classes)
+    for length_class, cells in histogram.groupby("length_class"):
+        prose = cells[cells["ratio"].between(*rules.limits(starts[length_class]))]
+        if len(prose):
+            centre = median(prose["ratio"], prose["count"])
+            usual.loc[length_class] = prose["count"].sum(), centre, median(abs(prose["ratio"] - centre), prose["count"])
+
+    # Near copies all have about one length, so a median over neighbouring classes outvotes even very many.
+    bands = []
+    for start, (texts, centre, spread) in zip(starts, usual.rolling(5, 1, center=True).median().fillna(0).to_numpy()):
+        (lowest, highest), doubt = rules.limits(start), 1 / (1 + (texts / _TEXTS_TO_NARROW_BY_HALF) ** 2)
+        slack = max(centre - deviations * _DEVIATION_PER_MAD * spread - lowest, 0)
+        bands.append((start, float(lowest + (1 - doubt) * slack), highest))
+    return (*bands, *[band for band in rules.bands if band[0] > starts[-1]])
+
+
 def _measure(texts: pa.Array, rules: QualityRules) -> list[tuple]:
     compressor = zstandard.ZstdCompressor(level=rules.level)
     return [(*_counts(text), *_ratios(text, compressor, rules)) for text in texts.cast(pa.binary()).to_pylist()]

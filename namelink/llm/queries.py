@@ -102,9 +102,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word counts, whether it is ``kept``, and the reason if not, with its compression ratio."""
+    """Each document's word counts and compression ratio, and whether it is ``kept`` under bands fitted to them all."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = quality.judge_quality(_documents(spark, data_dir))
+    docs = _documents(spark, data_dir)
+    judged = quality.judge_quality(docs, quality.calibrate(docs))
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 
 

@@ -2,7 +2,7 @@ import base64
 import random
 import re
 
-from namelink.llm.quality import judge_quality
+from namelink.llm.quality import calibrate, judge_quality
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows
 
@@ -50,3 +50,12 @@ def test_each_kind_of_junk_has_its_reason(spark):
     }
     judged = judge_quality(documents(spark, enumerate(reasons))).select("doc_id", "reason", "kept")
     assert_rows(judged, [(i, reason, reason is None) for i, reason in enumerate(reasons.values())])
+
+
+def test_calibrated_bands_catch_milder_junk_even_beside_a_flood_of_near_copies(spark):
+    clean = [prose(int(200 * 2 ** (number / 250)), number) for number in range(1_000)]
+    padded = [" ".join(f"{word}!!!!!" for word in prose(words, -words).split()) for words in (200, 400, 800)]
+    flood = [f"{padded[1]} {number}" for number in range(600)]
+    docs = documents(spark, [*ODD_ROWS, *enumerate(clean + padded + flood)])
+    assert judge_quality(docs).where("kept").count() == len(clean + padded + flood)
+    assert_rows(judge_quality(docs, calibrate(docs)).where("kept").select("doc_id"), zip(range(len(clean))))
