@@ -23,7 +23,7 @@ from namelink.llm.arrays import bounds_of
 from namelink.llm.parcels import PARCELS, deal, look_up, pack, read_answers, sum_by_key, unpack
 from namelink.llm.pitman_yor import PitmanYor
 from namelink.llm.word_ids import Corpus, encode_corpus, read_block
-from namelink.session import materialize, release
+from namelink.session import materialize, release, task_count
 
 # The count that the unigram baseline adds to every known word and to the unknown one.
 BASELINE_SMOOTHING = 0.1
@@ -89,8 +89,8 @@ def fit(corpus: Corpus, sampling: Sampling = Sampling()) -> LanguageModel:
     if sampling.samples < 1 or sampling.burn_in < 0:
         raise ValueError("at least one seating must be sampled, after no negative number of sweeps")
     tokens, types = corpus.vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    partitions = int(corpus.blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampler = _Sampler(sampling, max(tokens // sampling.tokens_per_shard + 1, partitions))
+    # Every shard sends a parcel to every other, so there are no more than the text and the cores call for.
+    sampler = _Sampler(sampling, task_count(corpus.blocks.sparkSession, tokens, sampling.tokens_per_shard))
 
     counts = _each(corpus.blocks, sampler.count_pairs).groupBy("shard")
     pairs = materialize(counts.applyInArrow(_merge_pairs, "shard long, repeated boolean, rows binary"))
