@@ -48,10 +48,10 @@ def encode_corpus(docs: DataFrame, training: Column | bool = True, vocabulary: D
         numbered = with_position(counts, [F.desc("count"), "word"], "word_id")
         vocabulary = numbered.withColumn("word_id", F.col("word_id") + UNKNOWN_ID + 1)
 
-    known = words.join(vocabulary, "word").select(F.col("block").alias("of_block"), "pos", "word_id")
+    known = materialize(words.join(vocabulary, "word").select(F.col("block").alias("of_block"), "pos", "word_id"))
     together = split.drop("words").groupBy("block").cogroup(known.groupBy("of_block"))
     blocks = materialize(together.applyInArrow(_renumber, f"{_DOCUMENTS}, block long"))
-    release(split)
+    release(split, known)
     return Corpus(blocks, vocabulary)
 
 
