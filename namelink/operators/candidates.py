@@ -26,6 +26,8 @@ INDEX_COLUMNS = ("sketch", "join_keys")
 _TILES_PER_BLOCK = 16
 # If one side has this many times the names of the other, most of its keys will find no partner.
 _LOPSIDED = 8
+# Splitting an anchor makes about this many copies of each member, so up to that many tiles are cheaper.
+_USUAL_WAYS = 3
 _ROWS_PER_TASK = 300_000
 _BUCKETS_PER_TASK = 8
 
@@ -106,7 +108,7 @@ def _split_crowded_anchors(members: DataFrame) -> tuple[DataFrame, int]:
     Tiles would copy each of them more often the more there are. Also returns about how many copies this makes.
     """
     sizes = members.where(F.col("window").isNotNull()).groupBy("group").count()
-    crowded = materialize(sizes.where(F.col("count") > MAX_TILE_SIZE))
+    crowded = materialize(sizes.where(F.col("count") > _USUAL_WAYS * MAX_TILE_SIZE))
     if not (moved := crowded.agg(F.sum("count")).first()[0]):
         return members, 0
     ways = F.when(F.col("count").isNull(), F.array("way")).otherwise(F.sequence(F.lit(0), F.length("window") - 1))
@@ -114,7 +116,7 @@ def _split_crowded_anchors(members: DataFrame) -> tuple[DataFrame, int]:
         F.xxhash64("group", F.overlay("window", F.lit(""), F.col("way") + 1, 1))
     )
     split = members.join(crowded, "group", "left").withColumn("way", F.explode(ways)).withColumn("group", narrower)
-    return split.select(*members.columns), 2 * moved
+    return split.select(*members.columns), (_USUAL_WAYS - 1) * moved
 
 
 def _tile_crowded_groups(members: DataFrame, self_join: bool, word_tile_size: int) -> tuple[DataFrame, int]:
