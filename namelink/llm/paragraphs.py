@@ -24,7 +24,7 @@ from namelink.llm.arrays import RangeHashes, bounds_of, expand_ranges, mix
 from namelink.llm.documents import attach, document_key, map_texts
 from namelink.llm.words import Words
 from namelink.operators.graph import connected_components
-from namelink.operators.skew import lookup
+from namelink.operators.skew import counted_join, lookup
 from namelink.session import materialize, release
 
 _ROUNDING = 1e-9
@@ -75,7 +75,7 @@ def repeated_paragraphs(docs: DataFrame, min_words: int, banding: Banding = Band
     labelled = materialize(_labelled(found.drop("buckets"), components))
     release(found, members, shingles)
     keepers = labelled.groupBy("component").agg(F.min("document.doc_id").alias("kept_in"), F.count("*").alias("count"))
-    repeats = lookup(labelled, materialize(keepers.where(F.col("count") > 1)), "component", "inner")
+    repeats = counted_join(labelled, materialize(keepers.where(F.col("count") > 1)), "component", "count")
     later = repeats.where(~F.col("document.doc_id").eqNullSafe(F.col("kept_in")))
     return later.select("document", "first", "after", "kept_in")
 
@@ -85,8 +85,8 @@ def _colliding(found: DataFrame) -> DataFrame:
     rank = F.struct((-F.count("*")).alias("rarity"), F.min(F.col("after") - F.col("first")).alias("words"))
     distinct = materialize(found.groupBy("paragraph", "buckets").agg(rank.alias("rank")))
     members = distinct.select("paragraph", "rank", F.explode("buckets").alias("bucket"))
-    shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    colliding = materialize(lookup(members, shared, "bucket", "inner"))
+    shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
+    colliding = materialize(counted_join(members, shared, "bucket", "count").drop("count"))
     release(distinct, shared)
     return colliding
 
@@ -112,8 +112,8 @@ def _shingles(docs: DataFrame, found: DataFrame, members: DataFrame, shingle_wor
 
 
 def _links_to_leaders(members: DataFrame, shingles: DataFrame, banding: Banding) -> DataFrame:
-    leaders = members.groupBy("bucket").agg(F.min(F.struct("rank", "paragraph"))["paragraph"].alias("dst"))
-    pairs = lookup(members, materialize(leaders), "bucket").select(F.col("paragraph").alias("src"), "dst")
+    led = _with_bucket_totals(members, F.min(F.struct("rank", "paragraph"))["paragraph"].alias("dst"))
+    pairs = led.select(F.col("paragraph").alias("src"), "dst")
     pairs = materialize(pairs.where(F.col("src") != F.col("dst")).distinct())
     both = lookup(pairs, shingles.toDF("dst", "theirs"), "dst").join(shingles.toDF("src", "own"), "src")
     alike = banding.suffices(F.size(F.array_intersect("own", "theirs")), F.size("own") + F.size("theirs"))
@@ -123,8 +123,9 @@ def _links_to_leaders(members: DataFrame, shingles: DataFrame, banding: Banding)
 def _further_links(members: DataFrame, shingles: DataFrame, banding: Banding) -> DataFrame:
     """Enough links to join whatever components hold two alike members of one bucket."""
     unsettled = ((F.count("*") > 2) & (F.min("component") < F.max("component"))).alias("unsettled")
-    buckets = materialize(members.groupBy("bucket").agg(unsettled).where("unsettled").select("bucket"))
-    members = materialize(lookup(members, buckets, "bucket", "inner"))
+    members = materialize(_with_bucket_totals(members, unsettled).where("unsettled"))
+    if members.isEmpty():
+        return members.select("paragraph", "component").toDF("src", "dst")
     shingles = materialize(shingles.join(members.select("paragraph"), "paragraph", "left_semi"))
 
     holders = shingles.select("paragraph", F.explode("shingles").alias("shingle")).groupBy("shingle")
@@ -132,8 +133,7 @@ def _further_links(members: DataFrame, shingles: DataFrame, banding: Banding) ->
     sizes = shingles.join(private.groupBy("paragraph").count(), "paragraph", "left").select(
         "paragraph", F.size("shingles").alias("size"), F.coalesce("count", F.lit(0)).alias("private")
     )
-    members = materialize(members.join(sizes, "paragraph"))
-    members = lookup(members, materialize(members.groupBy("bucket").agg(F.min("size").alias("least"))), "bucket")
+    members = _with_bucket_totals(materialize(members.join(sizes, "paragraph")), F.min("size").alias("least"))
     members = materialize(members.where(banding.suffices(F.expr("size - private"), F.expr("size + least"))))
 
     tiles = _tiles(members, banding.shingles_per_tile).join(shingles, "paragraph").groupBy("bucket", "tile")
@@ -158,6 +158,12 @@ def _tiles(members: DataFrame, shingles_per_tile: int) -> DataFrame:
     return members.select("bucket", F.explode(tiles).alias("tile"), "paragraph", "component")
 
 
+def _with_bucket_totals(members: DataFrame, total: Column) -> DataFrame:
+    """Add an aggregate over its bucket to each member. A window would take a hot bucket to one task."""
+    totals = materialize(members.groupBy("bucket").agg(total, F.count("*").alias("members")))
+    return counted_join(members, totals, "bucket", "members").drop("members")
+
+
 def _labelled(paragraphs: DataFrame, components: DataFrame) -> DataFrame:
     joined = lookup(paragraphs, components.toDF("paragraph", "component"), "paragraph")
     return joined.withColumn("component", F.coalesce("component", "paragraph"))
@@ -171,9 +177,10 @@ def _signatures(min_words: int, shingle_words: int, bands: int, rows: int, texts
     counts = after - first - shingle_words + 1
     shingles = RangeHashes(words.hashes).windows(shingle_words)[expand_ranges(first, counts)[1]]
 
-    starts, buckets = bounds_of(counts)[:-1], np.zeros((len(first), bands), np.uint64)
-    for number, multiplier in enumerate(mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | 1):
-        buckets[:, number // rows] += mix(np.minimum.reduceat(shingles * multiplier, starts))
+    seeds = mix(np.arange(1, bands * rows + 1, dtype=np.uint64))
+    shingles, starts = shingles.astype(np.uint32), bounds_of(counts)[:-1]
+    lowest = [np.minimum.reduceat(shingles * multiplier, starts) for multiplier in seeds.astype(np.uint32) | 1]
+    buckets = mix(np.transpose(lowest) + seeds).reshape(-1, bands, rows).sum(axis=2)
 
     digests = [xxhash.xxh3_128_digest(words.hashes[start:end]) for start, end in zip(first, after)]
     origins = words.bounds[words.text[first]]

@@ -1,77 +1,126 @@
 """Passages that repeat word for word across documents, wherever they begin and end.
 
 A passage pasted into the middle of a paragraph, or spread over short lines, leaves no two paragraphs
-alike. So every *window* of the least length also gets a MinHash, of one row. Neighbouring windows mostly
-share it (Schleimer et al., SIGMOD 2003), which leaves few values to shuffle. Only the windows whose value
-collides with another document's are then compared in full, by their own hashes.
+alike. So every *window* of the least length also gets a MinHash, of one row. Whole *stretches* of
+neighbouring windows share it (Schleimer et al., SIGMOD 2003), which leaves few values to shuffle. Only
+the stretches whose value collides with another document's are then compared, window by window.
 """
 
 import functools
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namelink.llm.arrays import RangeHashes, expand_ranges, find_sorted, run_starts
+from namelink.llm.arrays import RangeHashes, bounds_of, expand_ranges, run_starts
 from namelink.llm.documents import attach, document_key, map_texts
 from namelink.llm.words import Words
-from namelink.operators.skew import lookup
-from namelink.session import materialize, release
+from namelink.operators.skew import counted_join
+from namelink.session import materialize, release, task_count
+
+# Stretches with one MinHash are compared in one task, unless there are more than this. Then Spark joins their windows.
+CROWDED = 2_000
 
 # The shingles of a window are this share of its length. Longer ones collide less by chance, but change more often.
 _SHINGLE_SHARE = 0.4
+_MOST_WINDOWS_PER_STRETCH = 256
+_STRETCHES_PER_TASK = 60_000
+_STRETCHES = "array<struct<min_hash:bigint,crowded:boolean,first:int,windows:array<bigint>>>"
+_REPEATS = "document struct<doc_id:bigint,text_hash:bigint>, first long, after long, kept_in long"
+
+
+class _Stretches(NamedTuple):
+    """Runs of windows with one MinHash: the word at which each begins, and how many windows it has."""
+
+    min_hashes: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
 
+def repeated_passages(docs: DataFrame, length: int, crowded: int = CROWDED) -> DataFrame:
+    """Runs of words that cover every window of ``length`` words which a document with a lower id has too.
 
-def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
-    """Every run of ``length`` words that a lower document has too, as ``document, first, after, kept_in``."""
+    Each has its ``document``, its words from ``first`` up to ``after``, and the lowest such id as ``kept_in``.
+    """
     docs = docs.select("doc_id", "text")
-    hashes = map_texts(functools.partial(_min_hashes, length), "array<bigint>")
-    sampled = docs.select(document_key().alias("document"), hashes.alias("hashes"))
+    min_hashes = map_texts(functools.partial(_min_hashes, length), "array<bigint>")
+    sampled = docs.select(document_key().alias("document"), min_hashes.alias("hashes"))
     sampled = materialize(sampled.select("document", F.explode("hashes").alias("hash")))
-    suspects = materialize(_shared(sampled).groupBy("document").agg(F.collect_set("hash").alias("colliding")))
+    colliding = F.collect_set("hash").alias("colliding")
+    hot = F.collect_set(F.when(F.col("count") > crowded, F.col("hash"))).alias("hot")
+    suspects = materialize(_shared(sampled).groupBy("document").agg(colliding, hot))
     release(sampled)
 
-    kernel = functools.partial(_colliding_windows, length)
-    windows = attach(docs, document_key(), suspects, "inner").select(
-        document_key().alias("document"),
-        map_texts(kernel, "array<struct<first:int,hash:bigint>>", "colliding").alias("windows"),
-    )
-    repeats = _shared(materialize(windows.select("document", F.inline("windows"))))
-    later = repeats.where(~F.col("document.doc_id").eqNullSafe(F.col("kept_in")))
-    return later.select("document", "first", (F.col("first") + length).alias("after"), "kept_in")
+    found = map_texts(functools.partial(_colliding_stretches, length), _STRETCHES, "colliding", "hot").alias("found")
+    found = attach(docs, document_key(), suspects, "inner").select(document_key().alias("document"), found)
+    stretches = materialize(found.select("document", F.inline("found")))
+    repeats = _compare_in_tasks(stretches.where("NOT crowded"), length).union(_join(stretches.where("crowded"), length))
+    repeats = materialize(repeats)
+    release(suspects, stretches)
+    return repeats
+
+
+def _compare_in_tasks(stretches: DataFrame, length: int) -> DataFrame:
+    def compare(bucket: pa.Table) -> pa.Table:
+        documents, firsts, windows = (bucket[column].combine_chunks() for column in ("document", "first", "windows"))
+        ids = documents.field("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()
+        row, word = expand_ranges(firsts.to_numpy(), windows.value_lengths().to_numpy())
+        coded = windows.flatten().dictionary_encode()
+        window, lowest = coded.indices.to_numpy(), np.full(len(coded.dictionary), ids.max())
+        np.minimum.at(lowest, window, ids[row])
+        starts = run_starts(row, lowest[window])
+        lasts = np.append(starts[1:], len(row)) - 1
+        starts, lasts = (ends[lowest[window[starts]] < ids[row[starts]]] for ends in (starts, lasts))
+        runs = {"first": word[starts], "after": word[lasts] + length, "kept_in": lowest[window[starts]]}
+        return pa.table({"document": documents.take(row[starts])} | runs)
+
+    buckets = task_count(stretches.sparkSession, stretches.count(), _STRETCHES_PER_TASK)
+    return stretches.groupBy(F.pmod("min_hash", F.lit(buckets))).applyInArrow(compare, _REPEATS)
+
+
+def _join(stretches: DataFrame, length: int) -> DataFrame:
+    windows = stretches.select("document", "first", F.posexplode("windows").alias("step", "hash"))
+    later = _shared(windows).where(~F.col("document.doc_id").eqNullSafe(F.col("kept_in")))
+    return later.selectExpr("document", "first + step", f"first + step + {length:d}", "kept_in")
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """The rows whose ``hash`` occurs under several ids, with the lowest as ``kept_in``."""
+    """The rows whose ``hash`` occurs under several ids, with its ``count`` and the lowest id as ``kept_in``."""
     doc_id = F.col("document.doc_id")
     several = (F.min(doc_id) < F.max(doc_id)) | F.count(doc_id).between(1, F.count("*") - 1)
-    holders = rows.groupBy("hash").agg(F.when(several, F.min(doc_id)).alias("kept_in"))
-    return lookup(rows, materialize(holders.dropna()), "hash", "inner")
+    holders = rows.groupBy("hash").agg(F.when(several, F.min(doc_id)).alias("kept_in"), F.count("*").alias("count"))
+    return counted_join(rows, materialize(holders.dropna()), "hash", "count")
 
 
-def _windows(words: Words, length: int) -> tuple[RangeHashes, np.ndarray, np.ndarray]:
-    """Hashes of any ranges of the words, and the first word and MinHash of each window that lies in one text."""
-    ranges, shingle_words = RangeHashes(words.hashes), max(int(_SHINGLE_SHARE * length), 1)
+def _stretches(words: Words, ranges: RangeHashes, length: int) -> _Stretches:
+    shingle_words = max(int(_SHINGLE_SHARE * length), 1)
     minima, covered = ranges.windows(shingle_words).view(np.int64), shingle_words
     while covered < length:
         stride = min(covered - shingle_words + 1, length - covered)
         minima, covered = np.minimum(minima[:-stride], minima[stride:]), covered + stride
-    _, starts = expand_ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - length + 1, 0))
-    return ranges, starts, minima[starts]
+    text, windows = expand_ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - length + 1, 0))
+    changes = run_starts(minima[windows], text, (windows - words.bounds[text]) // _MOST_WINDOWS_PER_STRETCH)
+    return _Stretches(minima[windows[changes]], windows[changes], np.diff(changes, append=len(windows)))
 
 
 def _min_hashes(length: int, texts: pa.Array) -> pa.Array:
     words = Words(texts)
-    _, starts, minima = _windows(words, length)
-    changes = run_starts(minima, words.text[starts])
-    return pa.ListArray.from_arrays(np.searchsorted(starts[changes], words.bounds), minima[changes])
+    stretches = _stretches(words, RangeHashes(words.hashes), length)
+    return pa.ListArray.from_arrays(np.searchsorted(stretches.starts, words.bounds), stretches.min_hashes)
 
 
-def _colliding_windows(length: int, texts: pa.Array, colliding: pa.Array) -> pa.Array:
+def _colliding_stretches(length: int, texts: pa.Array, colliding: pa.Array, hot: pa.Array) -> pa.Array:
     words = Words(texts)
-    ranges, starts, minima = _windows(words, length)
-    starts = starts[find_sorted(np.sort(colliding.flatten().to_numpy()), minima)[0]]
-    fields = [starts - words.bounds[words.text[starts]], ranges.between(starts, starts + length).view(np.int64)]
-    windows = pa.StructArray.from_arrays(fields, ["first", "hash"])
-    return pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), windows)
+    stretches = _stretches(words, ranges := RangeHashes(words.hashes), length)
+    collides = np.isin(stretches.min_hashes, colliding.flatten().to_numpy())
+    min_hashes, starts, sizes = (column[collides] for column in stretches)
+    _, windows = expand_ranges(starts, sizes)
+    fields = {
+        "min_hash": min_hashes,
+        "crowded": np.isin(min_hashes, hot.flatten().to_numpy()),
+        "first": starts - words.bounds[words.text[starts]],
+        "windows": pa.ListArray.from_arrays(bounds_of(sizes), ranges.between(windows, windows + length).view(np.int64)),
+    }
+    return pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), pa.record_batch(fields).to_struct_array())

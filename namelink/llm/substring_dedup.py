@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from namelink.llm.documents import attach, document_key, map_texts, packed_row, unpack
 from namelink.llm.paragraphs import Banding, repeated_paragraphs
-from namelink.llm.passages import repeated_windows
+from namelink.llm.passages import repeated_passages
 from namelink.llm.words import Words
 from namelink.session import materialize
 
@@ -33,8 +33,8 @@ def remove_repeats(
     """
     repeats = repeated_paragraphs(docs, min_words, banding)
     if inside_paragraphs:
-        repeats = repeats.union(repeated_windows(docs, min_words))
-    # A document has at most one window for each of its words. Two word numbers go into one long.
+        repeats = repeats.union(repeated_passages(docs, min_words))
+    # A document has fewer runs than words. Two word numbers go into one long.
     runs = F.collect_set(F.shiftleft(F.col("first").cast("long"), 32) + F.col("after")).alias("runs")
     cuts = materialize(repeats.groupBy("document").agg(runs, F.sort_array(F.collect_set("kept_in")).alias("kept_in")))
 
