@@ -66,7 +66,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each component: that with the lowest id, and among those the lowest text hash."""
     _, groups = _group(docs, shingle_words, max_distance)
-    rows = docs.select(packed_row(docs), document_key().alias("first_document")).dropDuplicates(["first_document"])
+    # With exactly the stored key's type, the join reuses the shuffle that drops repeated rows.
+    key = document_key().cast(groups.schema["first_document"].dataType).alias("first_document")
+    rows = docs.select(packed_row(docs), key).dropDuplicates(["first_document"])
     return rows.join(groups.select("first_document").distinct(), "first_document", "left_semi").select("row.*")
 
 
