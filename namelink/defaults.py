@@ -1,5 +1,7 @@
 """Settings that apply wherever a caller gives none."""
 
+from datetime import timedelta
+
 # Names that score at least this much, out of 100, are likely duplicates.
 THRESHOLD = 85.0
 # Each record is compared with this many of its best partners, itself included.
@@ -12,3 +14,5 @@ ROWS_PER_CHECKPOINT = 2_000_000
 MODEL_CONCURRENCY = 10
 # A model's answers are saved after this many, which bounds the paid work that a failure loses.
 ANSWERS_PER_WAVE = 5_000
+# Two lines of one amount that arrive within this time of each other may be one payment entered twice.
+DOUBLE_ENTRY_SPAN = timedelta(days=7)

@@ -5,7 +5,8 @@ import itertools
 import math
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from functools import cached_property
+from datetime import timedelta
+from functools import cache, cached_property
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -347,6 +348,9 @@ class Expected:
                 junk = sum(text.amount(spend) is None for spend in spends)
                 yield name, len(rows), lowest_id(rows), len(spellings), total(spends), junk
 
+    def duplicate_spend_lines(self):
+        return repeats_among(self.records, 85, timedelta(hours=168))
+
     def source_overlap(self):
         sourced = grouped([row for row in self.records if row.name and row.source is not None], lambda row: row.source)
         names = {source: {row.name for row in rows} for source, rows in sourced.items()}
@@ -549,6 +553,15 @@ class Expected:
             yes, no = (sum(len(links[status][i] & group) for i in group) // 2 for status in ("approved", "rejected"))
             yield min(group), len(group), yes, no, no > 0
 
+    def split_conflicting_groups(self):
+        pairs = defaultdict(list)
+        for a, b, status, *_ in sorted(self.merge_review_decisions(), key=lambda verdict: -verdict[4]):
+            if a in self.by_id and b in self.by_id:
+                pairs[status].append((a, b))
+        group_of = {i: min(group) for group in parts_in_turn(pairs["approved"], []) for i in group}
+        parts = parts_in_turn(pairs["approved"], pairs["rejected"])
+        return [(i, group_of[i], min(part), len(part)) for part in parts for i in part]
+
     def review_precision_by_score(self):
         banded = [(int(score(a, b) // 5 * 5), approved) for a, b, approved in self.labelled]
         all_approved = sum(approved for _, approved in banded)
@@ -626,3 +639,23 @@ def suggestions(pairs):
         pair: min((name for name in pair if tokens(name or "")), key=preference, default=None)
         for pair in set(pairs) - {(None, None)}
     }
+
+
+def repeats_among(records, threshold, span):
+    lines = [row for row in records if row.name is not None and row.loaded_at and text.amount(row.spend)]
+    score_of = cache(score)
+    for amount, rows in grouped(sorted(lines, key=lambda row: row.i), lambda row: text.amount(row.spend)).items():
+        for place, row in enumerate(rows):
+            close = [other for other in rows[:place] if abs(other.loaded_at - row.loaded_at) <= span]
+            if earlier := [other for other in close if score_of(row.name, other.name) >= threshold]:
+                first = earlier[0]
+                yield row.i, row.name, amount, first.i, first.name, score_of(row.name, first.name), len(earlier)
+
+
+def parts_in_turn(links, vetoes):
+    part_of = {node: frozenset([node]) for link in links for node in link}
+    for a, b in links:
+        united = part_of[a] | part_of[b]
+        if not any(united.issuperset(veto) for veto in vetoes):
+            part_of.update(dict.fromkeys(united, united))
+    return set(part_of.values())
