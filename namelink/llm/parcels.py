@@ -12,7 +12,8 @@ from namelink.llm.arrays import bounds_of, find_sorted, mix, run_starts
 
 PARCELS = "shard long, sender long, rows binary"
 
-_STEP = 1 << 17
+# Numbers are coded this many at a time, so that the working arrays stay in the processor's cache.
+_STEP = 1 << 14
 
 
 def pack(rows: np.ndarray, starts: np.ndarray | tuple[int, ...] = (0,)) -> pa.Array:
@@ -20,16 +21,10 @@ def pack(rows: np.ndarray, starts: np.ndarray | tuple[int, ...] = (0,)) -> pa.Ar
     values, cuts = rows.ravel(), np.asarray(starts, np.int64) * rows.shape[1]
     data, offsets = bytearray(), np.zeros(len(cuts) + 1, np.int32)
     for first in range(0, len(values), _STEP):
-        rest = values[first : first + _STEP]
-        sizes = sum((rest >> shift > 0 for shift in range(7, int(rest.max()).bit_length(), 7)), np.ones_like(rest))
-        places = bounds_of(sizes)
-        own = slice(*np.searchsorted(cuts, [first, first + _STEP]))
-        offsets[own] = len(data) + places[cuts[own] - first]
-        digits, places = np.empty(places[-1], np.uint8), places[:-1]
-        while len(rest):
-            more = np.flatnonzero(rest > 127)
-            digits[places] = (rest & 127) | (rest > 127) << 7
-            places, rest = places[more] + 1, rest[more] >> 7
+        digits = _to_digits(values[first : first + _STEP])
+        own = slice(*np.searchsorted(cuts, [first, first + _STEP], "right"))
+        if own.start < own.stop:
+            offsets[own] = len(data) + np.flatnonzero(digits < 128)[cuts[own] - first - 1] + 1
         data += digits.data
     offsets[-1] = len(data)
     return pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
@@ -38,16 +33,11 @@ def pack(rows: np.ndarray, starts: np.ndarray | tuple[int, ...] = (0,)) -> pa.Ar
 def unpack(parcels: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The rows of all ``parcels``, one after the other."""
     digits = np.frombuffer(b"".join(parcels.to_pylist()), np.uint8)
-    values = np.flatnonzero(digits < 128)
-    for first in range(0, len(values), _STEP):
-        # Each number is read backwards from its last digit, whose place it then overwrites.
-        part = values[first : first + _STEP]
-        places, unfinished = part - 1, np.arange(len(part))
-        part[:] = digits[part]
-        while len(more := np.flatnonzero(digits[places] > 127)):
-            places, unfinished = places[more], unfinished[more]
-            part[unfinished] = part[unfinished] << 7 | digits[places] & 127
-            places -= 1
+    values, filled = np.empty(np.count_nonzero(digits < 128), np.int64), 0
+    while len(digits):
+        ends = np.flatnonzero(digits[: 2 * _STEP] < 128) + 1
+        values[filled : filled + len(ends)] = _from_digits(digits[: ends[-1]], ends)
+        digits, filled = digits[ends[-1] :], filled + len(ends)
     return values.reshape(-1, width)
 
 
@@ -79,8 +69,9 @@ def look_up(requests: DataFrame, table: DataFrame, key_width: int, value_width:
         wanted = _key_hashes(unpack(asked["rows"], key_width))
         by_hash, in_turn = np.argsort(hashes), np.argsort(wanted)
         found, places = find_sorted(hashes[by_hash], wanted[in_turn])
-        values = np.zeros((len(wanted), value_width), np.int64)
-        values[in_turn[found]] = rows[by_hash[places], key_width:]
+        row_of_key = np.full(len(wanted), len(rows))
+        row_of_key[in_turn[found]] = by_hash[places]
+        values = np.pad(rows[:, key_width:], [(0, 1), (0, 0)]).take(row_of_key, 0)
         sizes = [len(parcel.translate(None, bytes(range(128, 256)))) for parcel in asked["rows"].to_pylist()]
         answers = pack(values, bounds_of(sizes)[:-1] // key_width)
         return pa.table({"shard": asked["sender"], "sender": asked["shard"], "rows": answers})
@@ -91,14 +82,42 @@ def look_up(requests: DataFrame, table: DataFrame, key_width: int, value_width:
 
 def read_answers(keys: np.ndarray, answers: pa.Table, shards: int, value_width: int) -> np.ndarray:
     """The values for ``keys``, from the answers to the parcels that :func:`deal` made of them."""
-    values = np.empty((len(keys), value_width), np.int64)
-    values[_route(keys, shards)[1]] = unpack(answers.sort_by("sender")["rows"], value_width)
-    return values
+    places = np.empty(len(keys), np.int64)
+    places[_route(keys, shards)[1]] = np.arange(len(keys))
+    return unpack(answers.sort_by("sender")["rows"], value_width).take(places, 0)
+
+
+def _to_digits(values: np.ndarray) -> np.ndarray:
+    """Seven bits to a byte, lowest first. The high bit is set in all but the last byte of a number."""
+    largest = int(values.max())
+    rest = values.astype(np.min_scalar_type(largest))
+    digits = np.empty((len(values), (largest.bit_length() + 6) // 7 or 1), np.uint8)
+    for place in digits.T:
+        low, rest = rest.astype(np.uint8), rest >> 7
+        place[:] = low | (rest > 0) * np.uint8(128)
+    needed = digits > 0
+    needed[:, 0] = True
+    return digits.compress(needed.ravel())
+
+
+def _from_digits(digits: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Horner's rule from every byte at once, which costs less than picking out the unfinished numbers."""
+    starts = np.append(0, ends[:-1])
+    longest = int((ends - starts).max())
+    wide = digits.astype(np.min_scalar_type(128**longest - 1))
+    low, carry = wide & 127, wide & 128
+    values = low.copy()
+    for _ in range(longest - 1):
+        np.add(low[:-1], values[1:] * carry[:-1], out=values[:-1])
+    return values.take(starts)
 
 
 def _route(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shards of the keys in rising order, and the order of the keys that gives this."""
-    shard = (mix(_key_hashes(keys) + keys[:, 0].astype(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+    shard = np.empty(len(keys), np.min_scalar_type(shards))
+    for first in range(0, len(keys), _STEP):
+        part = keys[first : first + _STEP]
+        shard[first : first + _STEP] = mix(_key_hashes(part) + part[:, 0].astype(np.uint64)) % shards
     order = np.argsort(shard, kind="stable")
     return shard[order].astype(np.int64), order
 

@@ -17,7 +17,7 @@ from namelink.llm.documents import text_slices, whole_text
 from namelink.operators.ranking import with_position
 from namelink.session import materialize, release
 
-END = "\n"
+END = ""
 UNKNOWN_ID = 0
 
 _BLOCK_BYTES = 8 << 20
@@ -78,7 +78,9 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tokens(texts: pa.Array) -> pa.Array:
-    return pa.array([[*text.lower().split(), END] for text in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.utf8()))
+    """Splitting a text that ends in a space leaves an empty last word, which is ``END``."""
+    ended = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.utf8())), END, " ")
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
 
 
 def _one_list(fields: dict) -> pa.Array:
