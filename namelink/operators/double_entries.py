@@ -15,7 +15,7 @@ from namelink.defaults import DOUBLE_ENTRY_SPAN, THRESHOLD
 from namelink.functions.values import parse_amount
 from namelink.operators.ranking import with_running_count
 from namelink.operators.records import named_records
-from namelink.operators.similarity import similar_across
+from namelink.operators.similarity import both_directions, keep_similar, similar_pairs
 from namelink.operators.skew import fan_out, lookup
 from namelink.session import materialize
 
@@ -36,8 +36,7 @@ def repeated_lines(records: DataFrame, threshold: float = THRESHOLD, span: timed
     lines = _lines_with_company(records, reach)
     charges = materialize(lines.groupBy("amount", "name").agg(F.min("i").alias("charge")))
     lines = materialize(lookup(lines, charges, ["amount", "name"], "inner"))
-    alike = similar_across(charges, charges, threshold, ["amount"])
-    alike = materialize(alike.selectExpr("charge_a AS charge", "charge_b AS other", "name_b AS original_name", "score"))
+    alike = materialize(_charges_alike(charges, threshold))
 
     places, windows = _places_and_windows(lines, alike.select("charge", "other"), reach)
     repeats = (
@@ -67,6 +66,13 @@ def _lines_with_company(records: DataFrame, reach: int) -> DataFrame:
     return materialize(lookup(lines, materialize(busy), ["amount", "period"], "inner").drop("period"))
 
 
+def _charges_alike(charges: DataFrame, threshold: float) -> DataFrame:
+    """Each ``charge`` with every ``other`` of its amount whose name is similar, which as a rule includes itself."""
+    twice = charges.selectExpr("amount", "name AS name_a", "name AS name_b", "charge AS charge_a", "charge AS charge_b")
+    pairs = both_directions(similar_pairs(charges, threshold, ["amount"])).unionByName(keep_similar(twice, threshold))
+    return pairs.selectExpr("charge_a AS charge", "charge_b AS other", "name_b AS original_name", "score")
+
+
 def _places_and_windows(lines: DataFrame, alike: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
     """Each line's ``place`` in its charge, and its windows from ``start`` up to ``stop`` in the charges alike."""
 
