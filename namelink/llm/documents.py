@@ -34,17 +34,24 @@ def map_texts(
     kernel: Kernel, result_type: str, *others: str, slice_bytes: int = SLICE_BYTES, column: str = "text"
 ) -> Column:
     """What ``kernel`` makes of :func:`whole_text`. It takes arrays of texts and of ``others``, and gives one too."""
+    return map_slices(kernel, result_type, [whole_text(column), *others], pc.binary_length, slice_bytes)
+
+
+def map_slices(
+    kernel: Kernel, result_type: str, columns: Sequence[Column | str], size_of: Kernel, slice_size: int
+) -> Column:
+    """What ``kernel`` makes of ``columns``, in slices of rows that the ``size_of`` the first one keeps bounded."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
-            for part in text_slices(rows.field(0), slice_bytes):
+            for part in slices_by_size(size_of(rows.field(0)).to_numpy() + 1, slice_size):
                 values = kernel(*rows[part].flatten())
                 yield values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 
     # Unless it is marked so, Spark runs the kernel a second time for a filter on its result.
-    return F.arrow_udf(over_texts, spark_type).asNondeterministic()(F.struct(whole_text(column), *others))
+    return F.arrow_udf(over_slices, spark_type).asNondeterministic()(F.struct(*columns))
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
