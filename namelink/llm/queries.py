@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelink.llm import bpe, decontamination, language_model, pii, quality, sharding, simhash, toxicity
+from namelink.llm.jaccard import group_similar
 from namelink.llm.substring_dedup import remove_repeats
-from namelink.session import on_all_cores
+from namelink.llm.token_alignment import TokenizerPair, count_links, describe_alignment, tokenize_both
+from namelink.llm.token_codecs import read_codec
+from namelink.session import materialize, on_all_cores
 from namelink.sources.tables import read_table
 
 
@@ -109,6 +112,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 
 
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer align on each text, and how usual its links are in the corpus."""
+    pair = TokenizerPair(*[read_codec(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")])
+    tokens = materialize(tokenize_both(_documents(spark, data_dir), pair).drop("text"))
+    return describe_alignment(tokens, pair, count_links(tokens, pair)).select(
+        "doc_id",
+        F.size("a_ids").cast("long").alias("n_a"),
+        F.size("b_ids").cast("long").alias("n_b"),
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+    )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the lowest id that a chain of documents with 80% in common leads to."""
+    return group_similar(_documents(spark, data_dir))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"), "doc_id").select("doc_id", "text")
 

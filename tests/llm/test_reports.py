@@ -23,6 +23,10 @@ REPORTS = {
     ),
     queries.shard_assignments: "size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
     queries.simhash_groups: "fingerprint:string,component_id:bigint",
+    queries.token_alignments: (
+        "n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,n_best:bigint,count_sum:bigint,groups_sha256:string"
+    ),
+    queries.jaccard_groups: "n_shingles:bigint,component_id:bigint",
     queries.quality_verdicts: (
         "n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,"
         "base_failed:boolean,kept:boolean"
