@@ -1,88 +1,44 @@
-"""The keys under which similar names meet. Each function gives an array of ``key, window, lead_in``.
-
-Two names that reach a threshold either share a word, or else are spelt alike: with their words
-sorted, they have a common subsequence that is broken in only a few places. Read both as rings.
-Then there is a point from which breaks never come faster than on average (the cycle lemma, as
-used by Karkkainen and Na, ALENEX 2007). At a threshold of 85, the names agree there in an *anchor*
-of three characters, and in the next two if one of them may skip a single character.
-"""
-
-import math
-from typing import NamedTuple
+"""The keys under which similar names meet. Each function gives an array with the fields of a signature."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, LongType
 
 from namelink.functions.alignment import lengths
-from namelink.functions.scores import least_word_score
+from namelink.functions.runs import bounds_of
+from namelink.functions.signatures import COUNTS, FIELDS, Scheme
 from namelink.functions.sketches import bigram_hashes, mix, padded_code_points
-from namelink.functions.text import ColumnOrName, distinct_words, join_sorted, words
-
-# Higher thresholds would allow longer windows, but those would be no more selective.
-_MOST_LINKS_PER_BREAK = 3
-
-
-class WindowShape(NamedTuple):
-    """How many characters agree without a gap, and how many in all with at most one gap."""
-
-    anchor: int
-    span: int
-
+from namelink.functions.text import ColumnOrName
 
-def window_shape(threshold: float) -> WindowShape:
-    """The window that any two names share if they reach ``threshold`` without sharing a word."""
-    alike = round(max(least_word_score(threshold), 0), 4)
-    links_per_break = min(alike / max(200 - 2 * alike, 1), _MOST_LINKS_PER_BREAK)
-    return WindowShape(math.floor(links_per_break) + 1, math.floor(2 * links_per_break) + 1)
+_SIGNATURE = from_arrow_schema(FIELDS)
 
 
 def exact_keys(name: ColumnOrName, threshold: float) -> Column:
-    """Keys under which every pair that reaches ``threshold`` meets.
+    """Keys under which every pair that reaches ``threshold`` meets; see :mod:`namelink.functions.signatures`.
 
     Below about 74, names with no two neighbouring letters in common can match, so all share one key.
     """
-    shape = window_shape(threshold)
-    if shape.anchor < 2:
+    scheme = Scheme(threshold)
+    if scheme.anchor < 2:
         return value_keys(F.array(F.lit(0)))
-    return F.concat(value_keys(distinct_words(name)), window_keys(name, shape))
 
+    def sign(names: pa.Array) -> pa.Array:
+        signatures = scheme.first_signatures(names.to_pylist())
+        owner = signatures["owner"].to_numpy()
+        in_order = signatures.select(FIELDS.names).to_struct_array().combine_chunks().take(owner.argsort(kind="stable"))
+        return pa.ListArray.from_arrays(bounds_of(np.bincount(owner, minlength=len(names))), in_order)
 
-def value_keys(values: Column) -> Column:
-    """Keys under which names meet if their arrays of ``values`` overlap."""
-    no_window = [F.lit(None).cast("string").alias("window"), F.lit(None).cast("bigint").alias("lead_in")]
-    return F.transform(values, lambda value: F.struct(F.xxhash64(value).alias("key"), *no_window))
-
+    # Without the marker, a filter on the result would make Spark evaluate the function twice.
+    return F.arrow_udf(sign, ArrayType(_SIGNATURE)).asNondeterministic()(name)
 
-def window_keys(name: ColumnOrName, shape: WindowShape) -> Column:
-    """One key per position of the sorted name, with and without its repeated words.
-
-    The key is the anchor, and the ``window`` is the rest of the span plus one character to skip.
-    The ``lead_in`` is the character before the anchor, or the word that the anchor begins. Names
-    that agree in it meet one position earlier or under that word, and need not be compared here.
-    So the many names with a common word are compared once, not at each of its letters.
-    """
-    width = shape.span + 2
 
-    def stretches(ring: Column) -> Column:
-        """Each run of ``width`` characters; longer where that completes a word which begins at its anchor."""
-        unrolled = F.concat(F.substring(ring, -1, 1), F.rpad(ring, F.length(ring) + shape.span, ring))
-        return F.regexp_extract_all(unrolled, F.lit(f"(?s)(?=(. [^ ]{{{shape.span},}}|.{{{width}}}))."), 1)
-
-    def as_key(stretch: Column) -> Column:
-        anchor = F.substring(stretch, 2, shape.anchor)
-        word = F.split_part(stretch, F.lit(" "), F.lit(2))
-        lead_in = F.when(anchor.startswith(" "), F.xxhash64(word)).otherwise(F.ascii(stretch))
-        return F.struct(
-            F.xxhash64(anchor, F.lit("anchor")).alias("key"),
-            F.substring(stretch, 2 + shape.anchor, shape.span - shape.anchor + 1).alias("window"),
-            lead_in.alias("lead_in"),
-        )
-
-    rings = F.array(*[F.concat(F.lit(" "), join_sorted(form)) for form in (words(name), distinct_words(name))])
-    return F.transform(F.array_distinct(F.flatten(F.transform(F.array_distinct(rings), stretches))), as_key)
+def value_keys(values: Column) -> Column:
+    """Keys under which names meet if their arrays of ``values`` overlap. They cannot grow longer."""
+    blanks = [F.lit(0 if own.name in COUNTS else None).cast(own.dataType).alias(own.name) for own in _SIGNATURE[1:]]
+    return F.transform(values, lambda value: F.struct(F.xxhash64(value).alias("key"), *blanks))
 
 
 def min_hash_keys(name: ColumnOrName, bands: int = 24, hashes_per_band: int = 4) -> Column:

@@ -1,8 +1,8 @@
 """The in-task step of the similarity join: drop the pairs whose sketches rule a match out.
 
-Spark brings together the names that share a key. Most pairs among them are no match, and a bit
-count shows that. NumPy takes such counts several times faster than a join condition does, so the
-test runs here and only the pairs that pass it leave the task.
+Spark brings together the names that share a key. Where those are many, the task lengthens the key for as long as
+that saves work. Most pairs that are left are still no match, and a bit count shows that. NumPy takes such counts
+several times faster than a join condition does, so the test runs here and only the pairs that pass it leave the task.
 """
 
 from collections.abc import Iterator
@@ -12,128 +12,204 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from namelink.functions.alignment import code_points
+from namelink.functions.runs import bounds_of, expand_ranges, run_starts, slices_by_size
 from namelink.functions.scores import ROUNDING_SLACK, least_word_score
-from namelink.functions.sketches import Sketches, mix
+from namelink.functions.signatures import LONGEST_SPLIT_NAME, WINDOW, Scheme
+from namelink.functions.sketches import Sketches, unpack_records
 
-# The ``way`` of a row that stands in its group for all the ways to leave a character out of its window.
-EVERY_WAY = -1
+_SIGNATURE = ["owner", "key", "lead_in", "window", "words", "ways"]
+_SIGNATURES_PER_STEP = 1 << 16
+_PAIRS_PER_STEP = 1 << 15
+# A probe with this many targets tests them where they lie, which is faster than listing its pairs.
+_LONG_RANGE = 512
 
-_PROBES_PER_STEP = 48
-_PAIRS_PER_STEP = 16_384
-_HEADROOM = 64
 
+class Meeting(NamedTuple):
+    """The rows of ``probes``, each of which is tested against the ``targets`` from its ``first`` up to its ``stop``."""
 
-class _Entries(NamedTuple):
-    """Rows listed in order of ``place``, which has a key in its high half and a level in its low half.
+    probes: np.ndarray
+    targets: np.ndarray
+    first: np.ndarray
+    stop: np.ndarray
 
-    An entry is compared with those of its key at higher levels, unless both have a gap.
-    """
-
-    place: np.ndarray
-    row: np.ndarray
-    has_gap: np.ndarray
-
-    @classmethod
-    def of(cls, key: np.ndarray, level: np.ndarray, row: np.ndarray, has_gap: np.ndarray) -> "_Entries":
-        place = pd.factorize(key)[0] << 32 | level
-        return cls(place, row, has_gap).pick(place.argsort())
 
-    def pick(self, which: np.ndarray) -> "_Entries":
-        return _Entries(*(column[which] for column in self))
+class Tile:
+    """The rows of one task: a signature each, with its name's ``id`` and ``sketch`` and the side that it is on.
 
-
-def screen(rows: pa.Table, threshold: float, two_sided: bool) -> Iterator[pa.RecordBatch]:
-    """The ``id_a, id_b`` of the rows that may match: across ``is_right`` if two-sided, else among all.
-
-    Rows have a ``group``, an ``id``, a ``sketch``, and their key's ``window``, ``way`` and ``lead_in``.
-    Those without a window are tested against their group, and the others against those whose windows agree.
+    Rows pair across ``is_right`` if the tile is two-sided, and else among all. A key gives way to longer ones if it
+    has more than ``pairs_per_way`` pairs for each signature that this makes; ``signatures`` counts those too.
     """
-    sketches = Sketches(rows["sketch"])
-    groups, ids, is_right = (rows[column].to_numpy() for column in ("group", "id", "is_right"))
-    has_window = rows["window"].is_valid().to_numpy()
-    by_window = _by_window(rows.select(["window", "way", "lead_in"]).drop_null(), groups, np.flatnonzero(has_window))
-    by_length = _by_length(sketches, groups, np.flatnonzero(~has_window))
-
-    # The letters that a pair must share are a sum of one term per name. Names spelt alike need r/2 of
-    # both lengths. For any match, the tangent to the set score gives 2r/3 of the shorter and
-    # (2r - 1)/3 of the longer. Letters hidden in the bit sets get the benefit of the doubt.
-    r, length, hidden = least_word_score(threshold) / 100, sketches.set_length, sketches.coarse_letters.hidden
-    spelt_alike = ((r * length - hidden) / 2,) * 2
-    any_match = (2 * r / 3 * length - hidden, (2 * r - 1) / 3 * length)
 
-    for entries, needs in ((by_window, spelt_alike), (by_length, any_match)):
-        for probes, targets in _meetings(entries, is_right if two_sided else None):
-            for a, b in _sharing_letters(probes, targets, sketches.coarse_letters.bits[:, 0], *needs):
-                a, b = _within_bound(a, b, sketches, threshold)
-                a, b = np.where(is_right[a], (b, a), (a, b))
-                yield pa.record_batch({"id_a": ids[a], "id_b": ids[b]})
-
-
-def _by_length(sketches: Sketches, groups: np.ndarray, rows: np.ndarray) -> _Entries:
-    """List each row under its group, shorter names first."""
-    rows = rows[sketches.set_length[rows].argsort()]
-    return _Entries.of(groups[rows], np.arange(len(rows)), rows, np.zeros(len(rows), bool))
-
-
-def _by_window(windowed: pa.Table, groups: np.ndarray, rows: np.ndarray) -> _Entries:
-    """List each row under every way to leave one character out of its window; the last leaves no gap.
-
-    Each lead-in is a level of its own, so rows that share theirs are not compared.
+    def __init__(self, rows: pa.Table, scheme: Scheme, two_sided: bool, pairs_per_way: float):
+        self._scheme, self._two_sided, self._pairs_per_way = scheme, two_sided, pairs_per_way
+        self._sketches = Sketches(rows["sketch"])
+        self._ids, self._is_right = rows["id"].to_numpy(), rows["is_right"].to_numpy()
+        self._words, self._windows = _by_kind(rows.append_column("owner", [np.arange(len(rows))]))
+        self.signatures = len(rows)
+        self._lengthen_common_words()
+
+    def candidates(self, threshold: float) -> Iterator[pa.RecordBatch]:
+        """The ``id_a, id_b`` of the rows that may reach ``threshold``, with a ``bound`` on their score."""
+        # The letters that a pair must share are a sum of one term per name. Names spelt alike need r/2 of
+        # both lengths. For any match, the tangent to the set score gives 2r/3 of the shorter and
+        # (2r - 1)/3 of the longer. Letters hidden in the bit sets get the benefit of the doubt.
+        sketches, least = self._sketches, threshold - ROUNDING_SLACK
+        r, length, hidden = least_word_score(threshold) / 100, sketches.set_length, sketches.coarse_letters.hidden
+        spelt_alike = _LetterTest(sketches, *((r * length - hidden) / 2,) * 2)
+        any_match = _LetterTest(sketches, 2 * r / 3 * length - hidden, (2 * r - 1) / 3 * length)
+
+        for meetings, test in ((self._window_meetings(), spelt_alike), (self._word_meetings(), any_match)):
+            for a, b in _in_steps(pairs for meeting in meetings for pairs in test.passing(meeting)):
+                possible = sketches.rough_bound(a, b) >= least
+                a, b = a[possible], b[possible]
+                a, b = np.where(self._is_right[a], (b, a), (a, b))
+                bound = sketches.score_bound(a, b)
+                pairs = pa.record_batch({"id_a": self._ids[a], "id_b": self._ids[b], "bound": bound + ROUNDING_SLACK})
+                yield pairs.filter(bound >= least)
+
+    def tested_pairs(self) -> int:
+        """How many pairs :meth:`candidates` looks at, counting each once for every key under which it meets."""
+        meetings = (meeting for kind in (self._window_meetings(), self._word_meetings()) for meeting in kind)
+        return sum(int((meeting.stop - meeting.first).sum()) for meeting in meetings)
+
+    def _lengthen_common_words(self) -> None:
+        order, lists = self._word_lists()
+        is_common = np.zeros(len(order), bool)
+        is_common[order] = self._ways_if_crowded(lists, self._words["ways"].to_numpy()[order])[lists.key] > 0
+        if is_common.any():
+            common = self._words.filter(is_common)
+            longer = self._scheme.longer_words(common)
+            words, windows = _by_kind(longer.set_column(0, "owner", common["owner"].take(longer["owner"])))
+            self._words = pa.concat_tables([self._words.filter(~is_common), words])
+            self._windows = pa.concat_tables([self._windows, windows])
+            self.signatures += len(longer)
+
+    def _word_lists(self) -> tuple[np.ndarray, "_Lists"]:
+        """Shorter names come first. Those with a lead-in lie between the ones that they meet, as one level."""
+        rows, keys = self._words["owner"].to_numpy(), pd.factorize(self._words["key"].to_numpy())[0]
+        stands_by = self._words["lead_in"].is_valid().to_numpy()
+        length = np.where(stands_by, 2 * LONGEST_SPLIT_NAME + 1, 2 * self._sketches.set_length[rows].astype(np.int64))
+        order, no_skips = (keys << 32 | length).argsort(), np.zeros(len(rows), np.uint8)
+        levels = np.where(stands_by[order], -1, order)
+        return order, _Lists(rows[order], [keys[order]], levels, no_skips, no_skips, self._sides(rows[order]))
+
+    def _word_meetings(self) -> Iterator[Meeting]:
+        _, lists = self._word_lists()
+        return lists.meetings(lists.pairs > 0)
+
+    def _window_meetings(self) -> Iterator[Meeting]:
+        keys, levels = (pd.factorize(self._windows[column].to_numpy())[0] for column in ("key", "lead_in"))
+        order = (keys << 32 | levels).argsort()
+        rows, windows = self._windows["owner"].to_numpy(), unpack_records(self._windows["window"], WINDOW).take(order)
+        return self._lengthen_or_meet(self._window_lists(rows[order], [keys[order]], levels[order], windows), windows)
+
+    def _lengthen_or_meet(self, lists: "_Lists", windows: np.ndarray) -> Iterator[Meeting]:
+        """Grow the crowded windows, but keep any whose names go on alike, so that longer keys would not part them."""
+        ways, stays = self._ways_if_crowded(lists, self._scheme.ways(windows)), lists.pairs > 0
+        crowded = np.flatnonzero(ways)
+        for step in slices_by_size(ways[crowded], _SIGNATURES_PER_STEP):
+            keys = crowded[step]
+            key, chosen = expand_ranges(lists.bounds[keys], lists.bounds[keys + 1] - lists.bounds[keys])
+            parent, taken, grown = self._scheme.grow(windows.take(chosen))
+            key, chosen = key.take(parent), chosen.take(parent)
+            longer = self._window_lists(lists.rows.take(chosen), [taken, key], lists.levels.take(chosen), grown)
+            self.signatures += len(grown)
+
+            key = key.take(longer.bounds[:-1])
+            stays[keys] = np.bincount(key, longer.pairs, len(keys)) >= lists.pairs[keys]
+            longer.pairs[stays[keys][key]] = 0
+            yield from self._lengthen_or_meet(longer, grown)
+        yield from lists.meetings(stays)
+
+    def _window_lists(self, rows: np.ndarray, keys: list, levels: np.ndarray, windows: np.ndarray) -> "_Lists":
+        skipped, allowed = windows["skipped"].copy(), self._scheme.shared_skips(windows)
+        return _Lists(rows, keys, levels, skipped, allowed, self._sides(rows))
+
+    def _ways_if_crowded(self, lists: "_Lists", ways: np.ndarray) -> np.ndarray:
+        total = np.diff(bounds_of(ways).take(lists.bounds))
+        return np.where(lists.pairs > self._pairs_per_way * total, total, 0)
+
+    def _sides(self, rows: np.ndarray) -> list[np.ndarray | bool]:
+        return [~self._is_right[rows], self._is_right[rows]] if self._two_sided else [True]
+
+
+class _Lists:
+    """Rows in order of key and then level, with the ``bounds`` and the number of ``pairs`` of each key.
+
+    A row meets those of its key on the other side and at higher levels, unless the two have skipped more than allowed.
     """
-    if not len(rows):
-        return _Entries(rows, rows, np.zeros(0, bool))
-    window = code_points(windowed["window"]).reshape(len(rows), -1).T.astype(np.uint64)
-    level, ways = pd.factorize(windowed["lead_in"].to_numpy())[0], len(window)
-    keys, left_out = np.tile(groups[rows].astype(np.uint64), (ways, 1)), np.arange(ways)
-    for position in range(ways - 1):
-        keys = mix(keys) + window[position + (position >= left_out)]
-    has_gap = np.repeat(left_out < ways - 1, len(rows))
-    way = windowed["way"].to_numpy()
-    listed = ((way == EVERY_WAY) | (way == left_out[:, None])).ravel()
-    columns = keys.ravel(), np.tile(level, ways), np.tile(rows, ways), has_gap
-    return _Entries.of(*(column[listed] for column in columns))
-
-
-def _meetings(entries: _Entries, is_right: np.ndarray | None) -> Iterator[tuple[_Entries, _Entries]]:
-    """Split the entries into probes and targets, so that every pair that has to meet does so once."""
-    sides = [entries] if is_right is None else [entries.pick(is_right[entries.row] == side) for side in (False, True)]
-    for own, other in zip(sides, reversed(sides)):
-        yield own.pick(~own.has_gap), other
-        yield own.pick(own.has_gap), other.pick(~other.has_gap)
-
-
-def _sharing_letters(
-    probes: _Entries, targets: _Entries, letters: np.ndarray, probe_needs: np.ndarray, target_needs: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows of each probe and those targets of its key, at higher levels, that share the letters they need."""
-    first = targets.place.searchsorted(probes.place, "right")
-    stop = targets.place.searchsorted(probes.place | 0xFFFFFFFF, "right")
-    probe_rows, first, stop = probes.row[first < stop], first[first < stop], stop[first < stop]
-    # Counted in half letters, and shifted so that nothing is negative, the whole test fits in bytes.
-    probe_credit = (_HEADROOM - np.floor(2 * probe_needs[probe_rows, None])).clip(0, 127).astype(np.uint8)
-    target_needs = (_HEADROOM + np.floor(2 * target_needs[targets.row])).clip(0, 127).astype(np.uint8)
-    probe_letters, target_letters = letters[probe_rows, None], letters[targets.row]
-
-    found, pending = [], 0
-    for begin in range(0, len(first), _PROBES_PER_STEP):
-        step = slice(begin, begin + _PROBES_PER_STEP)
-        span = slice(first[begin], stop[step][-1])
-        shared = np.bitwise_count(probe_letters[step] & target_letters[span])
-        hits = np.flatnonzero(shared + shared + probe_credit[step] >= target_needs[span])
-        probe = hits // shared.shape[1]
-        found.append((begin + probe, span.start + hits - probe * shared.shape[1]))
-        pending += len(hits)
-        if pending >= _PAIRS_PER_STEP or step.stop >= len(first):
-            probe, target = (np.concatenate(side) for side in zip(*found))
-            in_range = (first[probe] <= target) & (target < stop[probe])
-            yield probe_rows[probe[in_range]], targets.row[target[in_range]]
-            found, pending = [], 0
-
-
-def _within_bound(a: np.ndarray, b: np.ndarray, sketches: Sketches, threshold: float) -> tuple[np.ndarray, ...]:
-    """Keep the pairs whose score may reach ``threshold``."""
-    for bound_of in (sketches.rough_bound, sketches.score_bound):
-        possible = np.flatnonzero(bound_of(a, b) >= threshold - ROUNDING_SLACK)
-        a, b = a[possible], b[possible]
-    return a, b
+
+    def __init__(
+        self, rows: np.ndarray, keys: list, levels: np.ndarray, skipped: np.ndarray, allowed: np.ndarray, sides: list
+    ):
+        self.rows, self.levels = rows, levels
+        self.bounds, level_bounds = (np.append(run_starts(*keys, *more), len(rows)) for more in ([], [levels]))
+        self.key = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+        key_end, level_end = self.bounds[1:].take(self.key), np.repeat(level_bounds[1:], np.diff(level_bounds))
+        spare = np.where(level_end < key_end, allowed - skipped.astype(np.int16), -1)
+
+        self.pairs, self._ranges = np.zeros(len(self.bounds) - 1), []
+        for skips in range(int(skipped.max(initial=0)) + 1):
+            for own, other in zip(sides, reversed(sides)):
+                probes, is_target = np.flatnonzero(own & (spare >= skips)), other & (skipped == skips)
+                before = bounds_of(is_target)
+                first, stop = before.take(level_end.take(probes)), before.take(key_end.take(probes))
+                self.pairs += np.bincount(self.key.take(probes), stop - first, len(self.pairs))
+                self._ranges.append((probes, is_target, first, stop))
+
+    def meetings(self, of_key: np.ndarray) -> Iterator[Meeting]:
+        """All pairs of the chosen keys, each once."""
+        for probes, is_target, first, stop in self._ranges:
+            chosen = np.flatnonzero((first < stop) & of_key.take(self.key.take(probes)))
+            if len(chosen):
+                yield Meeting(self.rows[probes[chosen]], self.rows[is_target], first[chosen], stop[chosen])
+
+
+class _LetterTest:
+    """Whether two rows share as many letters as the one needs as a probe, plus those that the other needs."""
+
+    _HEADROOM = 64
+
+    def __init__(self, sketches: Sketches, probe_needs: np.ndarray, target_needs: np.ndarray):
+        self._letters = sketches.coarse_letters.bits[:, 0]
+        # Counted in half letters, and shifted so that nothing is negative, the whole test fits in bytes.
+        self._credit = (self._HEADROOM - np.floor(2 * probe_needs)).clip(0, 127).astype(np.uint8)
+        self._needs = (self._HEADROOM + np.floor(2 * target_needs)).clip(0, 127).astype(np.uint8)
+
+    def passing(self, meeting: Meeting) -> Iterator[np.ndarray]:
+        """The pairs of a meeting that pass, as arrays of two lines."""
+        probes, targets, first, stop = meeting
+        own_letters, credit = self._letters.take(probes), self._credit.take(probes)
+        letters, needs = self._letters.take(targets), self._needs.take(targets)
+
+        def passes(probe: np.ndarray | int, target: np.ndarray | slice) -> np.ndarray:
+            shared = np.bitwise_count(own_letters[probe] & letters[target])
+            return np.flatnonzero(shared + shared + credit[probe] >= needs[target])
+
+        sizes = stop - first
+        for probe in np.flatnonzero(sizes >= _LONG_RANGE):
+            hits = first[probe] + passes(probe, slice(first[probe], stop[probe]))
+            yield np.array([np.full(len(hits), probes[probe]), targets.take(hits)])
+        sizes[sizes >= _LONG_RANGE] = 0
+        for step in slices_by_size(sizes, _PAIRS_PER_STEP):
+            probe, target = expand_ranges(first[step], sizes[step])
+            hits = passes(probe := probe + step.start, target)
+            yield np.array([probes[probe[hits]], targets[target[hits]]])
+
+
+def _by_kind(signatures: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The signatures without a window, and those with one."""
+    signatures, has_window = signatures.select(_SIGNATURE), signatures["window"].is_valid().to_numpy()
+    return signatures.filter(~has_window), signatures.filter(has_window)
+
+
+def _in_steps(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join small arrays of pairs into ones that are worth a call of NumPy."""
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        if (size := size + part.shape[1]) >= _PAIRS_PER_STEP // 2:
+            yield np.hstack(waiting)
+            waiting, size = [], 0
+    if size:
+        yield np.hstack(waiting)

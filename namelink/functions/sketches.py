@@ -57,8 +57,7 @@ class Sketches:
     """
 
     def __init__(self, column: pa.ChunkedArray):
-        packed = column.cast(pa.binary(_SKETCH.itemsize)).combine_chunks()
-        fields = np.frombuffer(packed.buffers()[1], _SKETCH, len(packed), packed.offset * _SKETCH.itemsize)
+        fields = unpack_records(column, _SKETCH)
         self.length = fields["length"].copy()
         self.sort_length = fields["sort_length"].copy()
         self.set_length = fields["set_length"].copy()
@@ -120,6 +119,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return spread ^ (spread >> 32)
 
 
+def pack_records(records: np.ndarray) -> pa.Array:
+    """NumPy records as a column of bytes, which is how they travel through Spark."""
+    packed = pa.Array.from_buffers(pa.binary(records.itemsize), len(records), [None, pa.py_buffer(records.tobytes())])
+    return packed.cast(pa.binary())
+
+
+def unpack_records(column: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+    """The records of :func:`pack_records` again."""
+    packed = column.cast(pa.binary(layout.itemsize)).combine_chunks()
+    return np.frombuffer(packed.buffers()[1], layout, len(packed), packed.offset * layout.itemsize)
+
+
 def _sketch(names: pa.Array, word_lists: pa.Array, sort_lengths: pa.Array) -> pa.Array:
     sketches = np.zeros(len(names), _SKETCH)
     sketches["length"], sketches["sort_length"] = lengths(names), sort_lengths
@@ -138,8 +149,7 @@ def _sketch(names: pa.Array, word_lists: pa.Array, sort_lengths: pa.Array) -> pa
     owner = np.repeat(word_lists.value_parent_indices().to_numpy(), spans)
     _add_members(sketches["words"], owner, np.repeat(hashes, spans))
     sketches["set_length"] = np.maximum(np.bincount(owner, minlength=len(names)) - 1, 0)
-    packed = pa.Array.from_buffers(pa.binary(_SKETCH.itemsize), len(names), [None, pa.py_buffer(sketches.tobytes())])
-    return packed.cast(pa.binary())
+    return pack_records(sketches)
 
 
 def _add_members(bit_sets: np.ndarray, owner: np.ndarray, members: np.ndarray) -> None:

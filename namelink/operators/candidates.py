@@ -1,33 +1,34 @@
 """Finding the pairs of names that are worth scoring.
 
-Spark groups the names by their join keys. It splits a crowded anchor by the windows that follow it, and
-cuts what is still crowded into tiles, so that no task gets more than a bounded number of rows. Each task
-then screens its groups by the names' sketches.
+Spark groups the names by their join keys, and :mod:`namelink.operators.tiling` sees to it that no task gets more than
+a bounded number of rows. Each task then screens its groups by the names' sketches.
 """
 
 import functools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from namelink.functions.join_keys import exact_keys
-from namelink.functions.screening import EVERY_WAY, screen
+from namelink.functions.screening import Tile
+from namelink.functions.signatures import Scheme
 from namelink.functions.sketches import sketch_name
 from namelink.operators.skew import fits_broadcast
+from namelink.operators.tiling import TileSizes, in_one_tile, in_tiles
 from namelink.session import materialize, task_count
 
 # No task compares more than about this many names of one group with as many others.
 MAX_TILE_SIZE = 24_000
+# Within a task, making a longer signature takes about as long as testing this many pairs.
+PAIRS_PER_SIGNATURE = 3
 INDEX_COLUMNS = ("sketch", "join_keys")
 
-# A hot word is costly even in a smaller join, so its tiles hold at most this part of a block.
+# A hot key that cannot grow is costly even in a smaller join, so its tiles hold at most this part of a block.
 _TILES_PER_BLOCK = 16
 # If one side has this many times the names of the other, most of its keys will find no partner.
 _LOPSIDED = 8
-# Splitting an anchor makes about this many copies of each member, so up to that many tiles are cheaper.
-_USUAL_WAYS = 3
 _ROWS_PER_TASK = 300_000
 _BUCKETS_PER_TASK = 8
 
@@ -42,22 +43,61 @@ def with_index(names: DataFrame, threshold: float, keys: Column | None = None) -
 
     Names that take part in many joins at one threshold can be stored so, and are then never keyed again.
     """
-    if set(INDEX_COLUMNS) <= set(names.columns):
-        return names
-    keys = exact_keys("name", threshold) if keys is None else keys
-    return names.withColumns(dict(zip(INDEX_COLUMNS, [sketch_name("name"), keys])))
+    if "sketch" not in names.columns:
+        names = names.withColumn("sketch", sketch_name("name"))
+    if "join_keys" not in names.columns:
+        names = names.withColumn("join_keys", exact_keys("name", threshold) if keys is None else keys)
+    return names
 
 
 def candidate_pairs(
-    left: DataFrame, right: DataFrame | None, threshold: float, block_by: Sequence[str] = (), keys: Column | None = None
+    left: DataFrame,
+    right: DataFrame | None,
+    threshold: float,
+    block_by: Sequence[str] = (),
+    keys: Column | None = None,
+    key_threshold: float | None = None,
 ) -> DataFrame:
-    """The distinct ``id_a, id_b`` of names that share a block and a key, and may reach ``threshold``.
+    """The distinct ``id_a, id_b`` of names that share a block and a key, with a ``bound`` that reaches ``threshold``.
 
-    Without ``right``, the names of ``left`` pair with each other and ``id_a <= id_b``.
+    Without ``right``, the names of ``left`` pair with each other and ``id_a <= id_b``. By default the keys are the
+    exact ones; made for a higher ``key_threshold``, they are sure to find only the pairs that reach that.
     """
+
+    def screen(tile: Tile) -> Iterator[pa.RecordBatch]:
+        return tile.candidates(threshold)
+
+    result = "id_a bigint, id_b bigint, bound double"
+    pairs, tasks = _map_tiles(screen, result, left, right, max(threshold, key_threshold or threshold), block_by, keys)
+    if right is None:
+        pairs = pairs.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "bound")
+    # Pairs are small but costly to score, so Spark must not merge their partitions by size.
+    return pairs.repartition(tasks, "id_a", "id_b").groupBy("id_a", "id_b").agg(F.max("bound").alias("bound"))
+
+
+def join_work(names: DataFrame, threshold: float) -> Row:
+    """What a self-join costs: the ``signatures`` that its tasks get or make, and their ``tested_pairs``."""
+
+    def measure(tile: Tile) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"tested_pairs": [tile.tested_pairs()], "signatures": [tile.signatures]})
+
+    work, _ = _map_tiles(measure, "tested_pairs bigint, signatures bigint", names, None, threshold, (), None)
+    return work.groupBy().sum().toDF(*work.columns).fillna(0).first()
+
+
+def _map_tiles(
+    work: Callable[[Tile], Iterator[pa.RecordBatch]],
+    result: str,
+    left: DataFrame,
+    right: DataFrame | None,
+    threshold: float,
+    block_by: Sequence[str],
+    keys: Column | None,
+) -> tuple[DataFrame, int]:
+    """What ``work`` makes of each tile, and in how many tasks. Most groups are tiny, so a tile holds many."""
     if not 0 <= threshold <= 100:
         raise ValueError(f"the threshold must lie between 0 and 100, not {threshold}")
-    spark, self_join = left.sparkSession, right is None
+    spark, self_join, scheme = left.sparkSession, right is None, Scheme(threshold)
     sides = [names.withColumn("is_right", F.lit(side > 0)) for side, names in enumerate([left, right][: 2 - self_join])]
     largest_block, *key_counts = _sizes(sides, block_by)
 
@@ -65,24 +105,25 @@ def candidate_pairs(
         if "join_keys" not in names.columns:
             names = names.repartition(task_count(spark, key_count, _ROWS_PER_TASK), *block_by, "name")
         indexed = with_index(names, threshold, keys).withColumn("id", name_id(block_by))
-        keyed = indexed.select(*block_by, "is_right", "id", "sketch", F.inline_outer("join_keys")).dropna(subset="key")
-        group, way = F.xxhash64(*block_by, "key").alias("group"), F.lit(EVERY_WAY).alias("way")
-        return keyed.select(group, "window", way, "lead_in", "is_right", "id", "sketch")
+        keyed = indexed.select(*block_by, "is_right", "id", "sketch", F.explode_outer("join_keys").alias("_own"))
+        in_block = F.col("_own").withField("key", F.xxhash64(*block_by, "_own.key"))
+        return keyed.dropna(subset="_own").withColumn("_own", in_block).select("_own.*", "is_right", "id", "sketch")
 
     members = _with_possible_partners(list(map(members_of, sides, key_counts)), key_counts)
     if largest_block > MAX_TILE_SIZE:
-        members, split_copies = _split_crowded_anchors(members)
-        word_tile_size = min(MAX_TILE_SIZE, largest_block // _TILES_PER_BLOCK + 1)
-        tiled, tile_copies = _tile_crowded_groups(members, self_join, word_tile_size)
+        sizes = TileSizes(MAX_TILE_SIZE, min(MAX_TILE_SIZE, largest_block // _TILES_PER_BLOCK + 1))
+        tiled, copies = in_tiles(members, scheme, self_join, sizes)
     else:
-        tiled, split_copies, tile_copies = members.selectExpr("*", "0 AS tile_a", "0 AS tile_b"), 0, 0
+        tiled, copies = in_one_tile(members), 0
+    tasks, pairs_per_way = task_count(spark, sum(key_counts) + copies, _ROWS_PER_TASK), PAIRS_PER_SIGNATURE
 
-    tasks = task_count(spark, sum(key_counts) + split_copies + tile_copies, _ROWS_PER_TASK)
-    pairs = _screen_tiles(tiled, self_join, threshold, tasks)
-    if self_join:
-        pairs = pairs.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b")
-    # Pairs are small but costly to score, so Spark must not merge their partitions by size.
-    return pairs.repartition(tasks, "id_a", "id_b").distinct()
+    def in_task(bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, tile_a, tile_b = bucket
+        yield from work(Tile(pa.Table.from_batches(batches), scheme, not self_join or tile_a != tile_b, pairs_per_way))
+
+    bucket = ["bucket", "tile_a", "tile_b"]
+    bucketed = tiled.drop("skipped", "spare").withColumn("bucket", F.pmod("key", F.lit(tasks * _BUCKETS_PER_TASK)))
+    return bucketed.repartition(tasks, *bucket).groupBy(*bucket).applyInArrow(in_task, result), tasks
 
 
 def _sizes(sides: Sequence[DataFrame], block_by: Sequence[str]) -> list[int]:
@@ -98,75 +139,5 @@ def _with_possible_partners(sides: Sequence[DataFrame], key_counts: Sequence[int
     if len(sides) == 1 or max(key_counts) < _LOPSIDED * min(key_counts):
         return functools.reduce(DataFrame.union, sides)
     small, large = sides if key_counts[0] < key_counts[1] else reversed(sides)
-    groups = materialize(small.select("group").distinct())
-    return small.union(large.join(groups, "group", "left_semi") if fits_broadcast(groups) else large)
-
-
-def _split_crowded_anchors(members: DataFrame) -> tuple[DataFrame, int]:
-    """Move the members of crowded anchors to one group for each ``way`` to leave a character out of their window.
-
-    Tiles would copy each of them more often the more there are. Also returns about how many copies this makes.
-    """
-    sizes = members.where(F.col("window").isNotNull()).groupBy("group").count()
-    crowded = materialize(sizes.where(F.col("count") > _USUAL_WAYS * MAX_TILE_SIZE))
-    if not (moved := crowded.agg(F.sum("count")).first()[0]):
-        return members, 0
-    ways = F.when(F.col("count").isNull(), F.array("way")).otherwise(F.sequence(F.lit(0), F.length("window") - 1))
-    narrower = F.when(F.col("count").isNull(), F.col("group")).otherwise(
-        F.xxhash64("group", F.overlay("window", F.lit(""), F.col("way") + 1, 1))
-    )
-    split = members.join(crowded, "group", "left").withColumn("way", F.explode(ways)).withColumn("group", narrower)
-    return split.select(*members.columns), (_USUAL_WAYS - 1) * moved
-
-
-def _tile_crowded_groups(members: DataFrame, self_join: bool, word_tile_size: int) -> tuple[DataFrame, int]:
-    """Copy the members of crowded groups so that any two that have to meet do so in exactly one (tile_a, tile_b).
-
-    A window is mostly crowded because it lies in a common word, and then the names with that word share their
-    lead-in and need not meet. They get *main* tiles of their own, which are paired only with the group's rest.
-    Also returns about how many copies that makes.
-    """
-    left, right = F.count_if(~F.col("is_right")), F.count_if(F.col("is_right") | F.lit(self_join))
-    classes = members.groupBy("group", "lead_in").agg(left.alias("on_left"), right.alias("on_right"))
-    main = F.expr("max(IF(lead_in IS NULL, NULL, struct(on_left + on_right, lead_in, on_left, on_right))) AS main")
-    groups = classes.groupBy("group").agg(main, F.sum("on_left").alias("on_left"), F.sum("on_right").alias("on_right"))
-    tile_size, tile_counts = f"IF(main IS NULL, {word_tile_size}, {MAX_TILE_SIZE})", []
-    for side in ("left", "right"):
-        tile_counts.append(f"ceil(ifnull(main.on_{side}, 0) / {tile_size}) AS {side}_main")
-        tile_counts.append(f"ceil((on_{side} - ifnull(main.on_{side}, 0)) / {tile_size}) AS {side}_rest")
-    crowded = groups.withColumn("size", F.greatest("on_left", "on_right")).where(f"size > {tile_size}")
-    crowded = materialize(crowded.selectExpr("group", "size", "main.lead_in AS main_lead_in", *tile_counts))
-    copy_count = crowded.selectExpr("sum(size * least(left_rest, right_rest))").first()[0] or 0
-
-    def tiles(kind: str, of_right: Column) -> Column:
-        return F.when(of_right, F.col(f"right_{kind}")).otherwise(F.col(f"left_{kind}"))
-
-    own, other, is_main = F.col("is_right"), ~F.col("is_right"), F.col("lead_in") == F.col("main_lead_in")
-    tile = F.when(is_main, tiles("rest", own) + F.pmod("id", tiles("main", own)))
-    partners = tiles("rest", other) + F.when(is_main, 0).otherwise(tiles("main", other))
-    copies = (
-        members.join(crowded, "group", "left")
-        .fillna({"left_main": 0, "right_main": 0, "left_rest": 1, "right_rest": 1})
-        .where(partners > 0)
-        .withColumn("own", tile.otherwise(F.pmod("id", tiles("rest", own))))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-    )
-    if self_join:
-        copies = copies.withColumn("is_right", F.col("own") > F.col("other"))
-    meeting = ["IF(is_right, other, own) AS tile_a", "IF(is_right, own, other) AS tile_b"]
-    return copies.selectExpr(*members.columns, *meeting), copy_count
-
-
-def _screen_tiles(tiled: DataFrame, self_join: bool, threshold: float, tasks: int) -> DataFrame:
-    """Screen each pair of tiles. Most groups are tiny, so they go to Python in buckets of many."""
-
-    def screen_bucket(bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, tile_a, tile_b = bucket
-        yield from screen(pa.Table.from_batches(batches), threshold, two_sided=not self_join or tile_a != tile_b)
-
-    return (
-        tiled.withColumn("bucket", F.pmod("group", F.lit(tasks * _BUCKETS_PER_TASK)))
-        .repartition(tasks, "bucket", "tile_a", "tile_b")
-        .groupBy("bucket", "tile_a", "tile_b")
-        .applyInArrow(screen_bucket, "id_a bigint, id_b bigint")
-    )
+    groups = materialize(small.select("key").distinct())
+    return small.union(large.join(groups, "key", "left_semi") if fits_broadcast(groups) else large)

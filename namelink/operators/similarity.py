@@ -4,7 +4,7 @@ Inputs have one row per non-null ``name`` (and block). They are read several tim
 any that are costly. Their other columns come back with the suffixes ``_a`` and ``_b``, which lets
 callers carry counts or ids through without joining again.
 
-The join loses no pair, unless a caller trades that for speed by passing other ``keys``.
+The join loses no pair, unless a caller trades that for speed by passing other ``keys`` or a higher ``key_threshold``.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,7 @@ def similar_pairs(
     candidates = candidate_pairs(names, None, threshold, block_by, keys)
     # Two names with one hash come back in both orders and each with itself, of which one row is kept.
     pairs = _with_rows(candidates, names, names, block_by).where("name_a < name_b OR _id_a <> _id_b")
-    columns = pairs.drop("_id_a", "_id_b").columns
+    columns = pairs.drop("_id_a", "_id_b", "bound").columns
     in_order = [f"IF(name_a < name_b, {own}, {other}) AS {own}" for own, other in _with_opposites(columns)]
     return keep_similar(pairs.selectExpr(*in_order), threshold)
 
@@ -35,11 +35,22 @@ def similar_across(
     right: DataFrame,
     threshold: float = THRESHOLD,
     block_by: Sequence[str] = (),
-    keys: Column | None = None,
+    key_threshold: float | None = None,
 ) -> DataFrame:
     """Every ``name_a`` of ``left`` and ``name_b`` of ``right``, equal or not, with ``score >= threshold``."""
-    candidates = candidate_pairs(left, right, threshold, block_by, keys)
-    return keep_similar(_with_rows(candidates, left, right, block_by).drop("_id_a", "_id_b"), threshold)
+    return keep_similar(hopeful_across(left, right, threshold, block_by, key_threshold).drop("bound"), threshold)
+
+
+def hopeful_across(
+    left: DataFrame,
+    right: DataFrame,
+    threshold: float,
+    block_by: Sequence[str] = (),
+    key_threshold: float | None = None,
+) -> DataFrame:
+    """The pairs that :func:`similar_across` scores, each with a ``bound`` that its score cannot exceed."""
+    candidates = candidate_pairs(left, right, threshold, block_by, key_threshold=key_threshold)
+    return _with_rows(candidates, left, right, block_by).drop("_id_a", "_id_b")
 
 
 def keep_similar(pairs: DataFrame, threshold: float) -> DataFrame:
@@ -64,7 +75,7 @@ def _with_opposites(columns: Sequence[str]) -> list[tuple[str, str]]:
 
 def _with_rows(candidates: DataFrame, left: DataFrame, right: DataFrame, block_by: Sequence[str]) -> DataFrame:
     """Look up the rows behind the two ids, which stay as ``_id_a`` and ``_id_b``."""
-    pairs = candidates.toDF("_id_a", "_id_b")
+    pairs = candidates.toDF("_id_a", "_id_b", "bound")
     for side, names in (("a", left), ("b", right)):
         rows = names.drop(*INDEX_COLUMNS).withColumn("_id", name_id(block_by))
         pairs = pairs.join(rows.toDF(*[f"{column}_{side}" for column in rows.columns]), f"_id_{side}")

@@ -2,11 +2,13 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from namelink.functions.join_keys import window_shape
-from namelink.operators.candidates import candidate_pairs
+from namelink.functions.signatures import Scheme
+from namelink.operators.candidates import candidate_pairs, join_work
+from namelink.operators.lookups import rank_against
 from namelink.operators.records import distinct_names
 from namelink.operators.similarity import similar_across, similar_pairs
 from namelink.session import materialize
@@ -37,7 +39,16 @@ def near_misses(seed, families):
     return sorted(names)
 
 
-NAMES = near_misses(seed=3, families=40)
+def common_words(seed, count):
+    """Names from a few look-alike words, so that shared words stand anywhere, repeat, and outweigh the rest."""
+    pick = random.Random(seed)
+    words = ["a", "b", "ab", "inc", "incx", "kwww", "mwww", "owww", "lmmm", "nmmm", "printing", "prnting", "x" * 14]
+    words += ["".join(pick.choices("abcdz", k=pick.randint(2, 7))) for _ in range(8)]
+    long_ones = [f"inc {'w' * length}" for length in (190, 196, 197, 230)]
+    return {" ".join(pick.choices(words, k=pick.randint(1, 5))) for _ in range(count)} | {"w" * 197, *long_ones}
+
+
+NAMES = sorted({*near_misses(seed=3, families=40), *common_words(seed=4, count=250)})
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +89,62 @@ def test_tiles_and_blocks_lose_and_repeat_nothing(spark, scores, monkeypatch):
     assert_rows(similar_pairs(materialize(names), block_by=["block"]), wanted)
 
 
+@pytest.mark.parametrize("threshold", [75, 80, 85, 93])
+def test_no_pair_is_lost_however_long_the_signatures_grow(scores, threshold):
+    scheme = Scheme(threshold)
+    signatures = scheme.first_signatures(NAMES)
+    for _ in range(3):
+        grows = signatures["ways"].to_numpy() > 0
+        longer = scheme.longer(parents := signatures.filter(grows))
+        longer = longer.set_column(0, "owner", parents["owner"].take(longer["owner"]))
+        signatures = pa.concat_tables([signatures.filter(~grows), longer])
+    rows = zip(*signatures.select(["owner", "key", "lead_in", "skipped", "spare"]).to_pydict().values())
+    by_owner = text.grouped(rows, lambda row: row[0])
+    keyed = {NAMES[owner]: text.grouped(own, lambda row: row[1]) for owner, own in by_owner.items()}
+
+    def meet(a, b):
+        shared = ((one, other) for key in a.keys() & b.keys() for one in a[key] for other in b[key])
+        return any((one[2] is None or one[2] != other[2]) and one[3] <= other[4] for one, other in shared)
+
+    assert [(a, b) for a, b, score in scores if a <= b and score >= threshold and not meet(keyed[a], keyed[b])] == []
+
+
+@pytest.mark.parametrize("threshold", [76, 85])
+def test_tasks_lose_no_pair_when_they_lengthen_every_key(spark, scores, monkeypatch, threshold):
+    monkeypatch.setattr("namelink.operators.candidates.PAIRS_PER_SIGNATURE", 0)
+    left, right = set(NAMES[::2]), set(NAMES[::3])
+    wanted = [(a, b, score) for a, b, score in scores if score >= threshold]
+    assert_rows(similar_pairs(frame(spark, NAMES), threshold), [pair for pair in wanted if pair[0] < pair[1]])
+    across = similar_across(frame(spark, left), frame(spark, right), threshold)
+    assert_rows(across, [pair for pair in wanted if pair[0] in left and pair[1] in right])
+
+
+def test_the_work_grows_far_more_slowly_than_the_square(spark, data_root):
+    tables = [read_table(spark, f"{data_root}/{scale}", "supplier_records") for scale in ("sf0.01", "sf0.1")]
+    few, many = (join_work(distinct_names(records), 85) for records in tables)
+    assert many.tested_pairs < 25 * few.tested_pairs and many.signatures < 25 * few.signatures
+
+
+def test_a_large_chain_is_ranked_exactly_from_a_fraction_of_its_candidates(spark, caplog):
+    pick = random.Random(8)
+    towns = sorted({"".join(pick.choices("abcdefghiklmnoprstuvz", k=pick.randint(4, 9))) for _ in range(1_500)})
+    choices = [f"zorvath office mart {town}" for town in towns + towns[:200]]
+    probes = [*pick.sample(choices, 6), "zorvath office mart", "zorvath ofice mart kolm", "drevni"]
+
+    def records(names):
+        return spark.createDataFrame([(i, "x", name) for i, name in enumerate(names)], ["i", "source", "supplier_name"])
+
+    wanted = []
+    for i, probe in enumerate(probes):
+        ranking = sorted((-text.score(probe, choice), j) for j, choice in enumerate(choices))[:10]
+        wanted += [(i, j, -score, rank) for rank, (score, j) in enumerate(ranking, 1) if -score >= 80]
+    with caplog.at_level("DEBUG", "namelink.operators.best_links"):
+        found = rank_against(records(probes), records(choices), threshold=80, limit=10)
+    assert_rows(found.select("source_id", "matched_id", "similarity_score", "match_rank"), wanted)
+    scored = sum(record.args[0] for record in caplog.records if record.name.endswith("best_links"))
+    assert 0 < scored < candidate_pairs(frame(spark, set(probes)), frame(spark, set(choices)), 80).count() / 3
+
+
 def test_clashing_name_hashes_change_nothing(spark, scores, monkeypatch):
     for module in ("candidates", "similarity"):
         monkeypatch.setattr(f"namelink.operators.{module}.name_id", lambda _: F.xxhash64("name") % 40)
@@ -92,10 +159,8 @@ def test_few_pairs_are_scored_and_none_through_a_cross_join(spark, data_root):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
-def test_windows_grow_with_the_threshold():
-    assert [tuple(window_shape(threshold)) for threshold in (70, 75, 80, 85, 100)] == [
-        (1, 2), (2, 3), (2, 4), (3, 5), (4, 7)
-    ]
+def test_anchors_grow_with_the_threshold():
+    assert [Scheme(threshold).anchor for threshold in (70, 75, 80, 85, 100)] == [1, 2, 2, 3, 4]
 
 
 def test_threshold_must_be_a_score(spark):
