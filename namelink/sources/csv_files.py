@@ -1,13 +1,16 @@
 """CSV with a header, read and written so that awkward text survives."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from namelink.sources.csv_records import read_records
 
 # Quotes are doubled, backslashes are ordinary, and no cell is trimmed.
 _DIALECT = {
+    "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -18,21 +21,30 @@ _DIALECT = {
 _CELL = re.compile(r'(?:"((?:[^"]++|"")*+)"|(?!"))((?:[^,\r\n]++|\r(?!\n))*+)(,|\r?\n|\Z)')
 
 
-def read_csv(
-    spark: SparkSession, path: str, encoding: str = "utf-8", multi_line: bool = True, names: Sequence[str] = ()
-) -> DataFrame:
-    """A file, or a folder of files with one header, as text columns. Empty cells are null; ``NA`` is text.
+def read_cells(spark: SparkSession, path: str, encoding: str = "utf-8") -> tuple[list[str], DataFrame]:
+    """The header as written, and each data row's ``file``, ``line`` and ``cells``, of a file or a folder of files.
 
-    A file whose cells may hold line breaks is one task. Without ``multi_line``, a large file is read by many.
-    Spark renames blank and repeated headers, so where those matter, :func:`read_header` and give other ``names``.
+    Rows may end in LF or CRLF in any mix, and may be short. Empty cells are null, and ``NA`` is text. Many tasks read
+    a large file, and give the rows of :func:`csv_rows`, except that a NUL is ordinary and a file may end in a bare CR.
+    Raises ``ValueError`` for an overlong row, an open quote, text in another encoding, or files whose headers differ.
     """
-    schema = StructType([StructField(name, StringType()) for name in names]) if names else None
-    return _reader(spark, path, encoding, multi_line).csv(str(path), schema, header=True)
+    records = read_records(spark, path, encoding)
+    head = F.when(F.col("is_header"), F.struct("cells", "file"))
+    widest = F.max(F.struct(F.size("cells").alias("width"), "file", "line"))
+    one, other, widest = records.agg(F.min(head), F.max(head), widest).first()
+    if one and one.cells != other.cells:
+        raise ValueError(f"{one.file} has the header {one.cells}, but {other.file} has {other.cells}")
+    if one and widest.width > len(one.cells):
+        raise ValueError(f"{widest.file}, line {widest.line}: a row is longer than the header")
+    return [text or "" for text in one.cells] if one else [], records.where("NOT is_header").drop("is_header")
 
 
-def read_header(spark: SparkSession, path: str, encoding: str = "utf-8") -> list[str]:
-    """The headers exactly as they are written; none for an empty file."""
-    return [header or "" for header in _reader(spark, path, encoding, multi_line=True).csv(str(path)).first() or ()]
+def read_csv(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:
+    """:func:`read_cells` as a table of text columns. A blank or repeated header gives way to ``_c`` and its place."""
+    header, rows = read_cells(spark, path, encoding)
+    folded = [text.lower() for text in header]
+    names = [text if text and folded.index(text.lower()) == at else f"_c{at}" for at, text in enumerate(header)]
+    return rows.select(*[F.get("cells", at).alias(name) for at, name in enumerate(names)])
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -40,6 +52,18 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.csv(str(folder), header=True, quoteAll=True, **_DIALECT)
 
 
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The text columns of what :func:`write_csv` wrote. That is sound and in many files, so Spark's reader will do."""
+    return spark.read.csv(str(folder), header=True, multiLine=True, **_DIALECT)
+
+
+def csv_line(cells: Column) -> Column:
+    """An array of cells as one CSV record without its line ending, for files whose rows have no common schema."""
+    quote = F.lit('"')
+    quoted = F.transform(cells, lambda cell: F.concat(quote, F.replace(cell, quote, F.lit('""')), quote))
+    return F.array_join(quoted, ",", "")
+
+
 def csv_rows(content: bytes, encoding: str) -> Iterator[list[str | None]]:
     """The header and then the data rows of one delivered file. Raises ``ValueError`` if it is damaged.
 
@@ -65,10 +89,3 @@ def csv_rows(content: bytes, encoding: str) -> Iterator[list[str | None]]:
                 raise ValueError("a row is longer than the header")
             yield row
         row = []
-
-
-def _reader(spark: SparkSession, path: str, encoding: str, multi_line: bool) -> DataFrameReader:
-    reader = spark.read.options(encoding=encoding, multiLine=multi_line, **_DIALECT)
-    # If Spark has to detect CRLF itself, it turns it into LF inside quoted cells too.
-    first_line = spark.read.text(str(path), lineSep="\n").first() if multi_line else None
-    return reader.option("lineSep", "\r\n") if first_line and first_line.value.endswith("\r") else reader

@@ -46,6 +46,14 @@ def without_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def small_ranges(spark):
+    """Have Spark cut files into ranges of two kilobytes, as it cuts large ones into ranges of many megabytes."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the generated data sets sf0.001, sf0.01 and sf0.1."""

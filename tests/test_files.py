@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from namelink.jobs import staging
-from namelink.sources.csv_files import csv_rows, read_csv, write_csv
+from namelink.sources.csv_files import csv_rows, read_csv, read_export, write_csv
 from namelink.sources.deliveries import read_deliveries
 from namelink.sources.tables import read_table
 from namelink.sources.workbooks import workbook_rows
@@ -56,6 +56,7 @@ def test_exports_keep_awkward_text(spark, tmp_path):
     rows = list(zip(cells, [None, *cells], reversed(cells)))
     write_csv(spark.createDataFrame(rows, "a string, b string, c string"), tmp_path / "export")
     assert_rows(read_csv(spark, tmp_path / "export"), rows)
+    assert_rows(read_export(spark, tmp_path / "export"), rows)
 
 
 def test_workbook_cells_without_addresses_far_columns_formulas_and_phonetic_hints():
