@@ -10,6 +10,10 @@ MATCH_LIMIT = 100
 BATCH_SIZE = 200_000
 # Batches run side by side, and their work is saved after about this many records. A large cluster wants more.
 ROWS_PER_CHECKPOINT = 2_000_000
+# Stored records and their pairs lie in id ranges of about this many records, the unit that a change rewrites.
+RECORDS_PER_PARTITION = 500_000
+# The stored name index has this many partitions, of which a new name reads about twenty. Many names want more.
+INDEX_PARTITIONS = 32
 # Requests that a naming model has to serve at the same time.
 MODEL_CONCURRENCY = 10
 # A model's answers are saved after this many, which bounds the paid work that a failure loses.

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelink.functions.text import normalize_name, survives_cleaning
+from namelink.jobs.records import correct_records, in_id_ranges
 from namelink.operators.naming import strip_details
-from namelink.operators.records import apply_updates, backfill_names, ensure_input_columns, name_counts
-from namelink.sources.csv_files import read_csv
+from namelink.operators.records import apply_updates, backfill_names, ensure_input_columns, latest_updates, name_counts
+from namelink.sources.csv_files import read_export
 from namelink.sources.store import Store
 from namelink.sources.tables import read_table
 
@@ -28,11 +29,15 @@ def backfill_normalized(spark: SparkSession, data_dir: str, store: Store | None
 
 def apply_name_updates(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Give each stored record, or if there are none each of the data folder's, its last logged correction."""
-    store = store or Store.scratch(spark)
-    records = store.read("supplier_records", if_absent=read_table(spark, data_dir, "supplier_records"))
-    corrected = apply_updates(records, read_table(spark, data_dir, "name_updates"))
-    store.replace("supplier_records", corrected.drop("update_id"))
-    return corrected.select("i", "supplier_name", "normalized_name", "update_id")
+    store, updates = store or Store.scratch(spark), read_table(spark, data_dir, "name_updates")
+    if store.exists("supplier_records"):
+        correct_records(store, "supplier_records", updates)
+    else:
+        records = read_table(spark, data_dir, "supplier_records")
+        corrected = apply_updates(records, updates).drop("update_id")
+        store.replace("supplier_records", in_id_ranges(corrected, "i", records.count()))
+    stored = store.read("supplier_records").select("i", "supplier_name", "normalized_name")
+    return stored.join(latest_updates(updates).select("i", "update_id"), "i", "left")
 
 
 def export_cleaned_csv(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
@@ -40,7 +45,7 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str, store: Store | None =
     records = backfill_names(read_table(spark, data_dir, "supplier_records"))
     exported = records.select("i", "source", "supplier_name", "category", "spend", "normalized_name")
     folder = (store or Store.scratch(spark)).export_csv("cleaned_records", exported)
-    return read_csv(spark, folder).withColumn("i", F.col("i").cast("bigint"))
+    return read_export(spark, folder).withColumn("i", F.col("i").cast("bigint"))
 
 
 def strip_name_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Where jobs keep their tables: a folder on any file system that Spark can write to."""
 
-import json
-import re
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from namelink.functions.text import quoted
 from namelink.session import estimated_bytes, locate, scratch_path
 from namelink.sources.csv_files import write_csv
+from namelink.sources.folders import list_folder, qualified, read_json, write_json
+from namelink.sources.views import Views, sql_text
 
 # A table is compacted once it has this many upserts, or once they are as large as the rest of it.
 MAX_UPSERTS = 64
@@ -18,24 +20,40 @@ MAX_UPSERTS = 64
 _DONE = ".done"
 _FULL = "full"
 _UPSERT = "upsert"
-_KEY_FILE = "_key.json"
-_VIEWS = "_views"
+_NOTE = "_write.json"
+# A row's file, with the folder that it lies in. Spark applies a condition on this while it lists the files.
+_FILE = "substring_index(_metadata.file_path, '/', -2)"
+_KEYS_PER_FILE = 2_000_000
+
+
+class Span(NamedTuple):
+    """The rows whose ``column`` lies from ``low`` to ``high``; none if those are null."""
+
+    column: str
+    low: int | str | None
+    high: int | str | None
+
+    def misses(self, other: "Span") -> bool:
+        """Whether no row can lie in both."""
+        if None in (self.low, other.low):
+            return True
+        return self.column == other.column and (self.high < other.low or other.high < self.low)
 
 
 class Store:
     """Named Parquet tables that change all at once or not at all.
 
-    Every write goes to a new numbered folder of its table, and counts only when an empty marker
-    file stands beside it. A table is its last full write plus the appends and upserts since. No rows
-    are ever overwritten, so a failed write leaves the table intact and a job may read what it replaces.
-    A table takes one writer at a time.
+    Every write goes to a new numbered folder of its table, and counts only when an empty marker file stands beside
+    it. A table is its last full write plus the writes since. No rows are ever overwritten, so a failed write leaves
+    the table intact and a job may read what it replaces. A table takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        # Knowing the schema of a folder that it wrote itself spares the store a job to infer it.
-        self._written: dict[str, StructType] = {}
+        self.views = Views(spark, self.root, self._select_from, namespace)
+        self._own_folders: set[str] = set()
+        self._notes: dict[str, dict] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -52,28 +70,36 @@ class Store:
         last_full = max((index for index, name in enumerate(done) if name.endswith(f"-{_FULL}")), default=0)
         return [f"{self.root}/{table}/{name}" for name in done[last_full:]]
 
-    def read(self, table: str, if_absent: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, unaffected by later writes. Columns that old rows lack are null."""
+    def read(self, table: str, if_absent: DataFrame | None = None, within: Span | None = None) -> DataFrame:
+        """The table as it is now, unaffected by later writes. Columns that old rows lack are null.
+
+        For the rows ``within`` a span, appends to other spans stay unopened and Parquet skips what else lies outside.
+        """
         settled, changes = self._split_at_first_upsert(table)
-        if changes:
-            return self._with_changes(settled, changes)
-        if settled:
-            return self._open(*settled)
-        if if_absent is None:
-            raise FileNotFoundError(f"there is no table {table} in {self.root}")
-        return if_absent
-
-    def absent_from(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose ``key`` the table does not hold. Nulls equal each other."""
-        return _without_keys(rows, self.read(table), key) if self.exists(table) else rows
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        if not settled:
+            if if_absent is None:
+                raise FileNotFoundError(f"there is no table {table} in {self.root}")
+            return if_absent
+        rows = self._with_changes(settled, changes) if changes else self._open(*settled, within=within)
+        return rows.where(F.col(within.column).between(within.low, within.high)) if within else rows
+
+    def absent_from(self, table: str, rows: DataFrame, key: Sequence[str], within: Span | None = None) -> DataFrame:
+        """Those of ``rows``, which all lie ``within`` a span, whose ``key`` the table lacks. Nulls equal each other."""
+        return _without_keys(rows, self.read(table, within=within), key) if self.exists(table) else rows
+
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write_rows(table, _FULL, rows)
+        return self._write_rows(table, _FULL, rows, partition_by=partition_by)
+
+    def append(
+        self, table: str, rows: DataFrame, within: Span | None = None, partition_by: str | None = None
+    ) -> DataFrame:
+        """Add ``rows``, which all lie ``within`` a span, and return them as stored."""
+        return self._write_rows(table, "append", rows, span=within, partition_by=partition_by)
 
-    def append_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def append_new(self, table: str, rows: DataFrame, key: Sequence[str], within: Span | None = None) -> DataFrame:
         """Append the rows whose ``key`` is not stored yet, and return those."""
-        return self._write_rows(table, "append", self.absent_from(table, rows, key))
+        return self.append(table, self.absent_from(table, rows, key, within), within)
 
     def append_batch(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Append a stream's batch, unless an earlier attempt already has."""
@@ -81,68 +107,82 @@ class Store:
         if not any(name.endswith(f"-{label}") for name in self._finished(table)):
             self._write_rows(table, label, rows)
 
+    def rewrite(self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace just the files that hold one of ``keys`` by what ``change`` makes of their rows.
+
+        This suits a table whose files are ranges of the first key column, which the new ones are too. It reads
+        ``keys`` twice, and the table must take no upserts.
+        """
+        first = keys.columns[0]
+        count, *ends = keys.agg(F.count("*"), F.min(first), F.max(first)).first()
+        held = self.read(table, within=Span(first, *ends)).select(*keys.columns, F.expr(_FILE).alias("_file"))
+        files = [row[0] for row in held.join(keys, keys.columns, "left_semi").select("_file").distinct().collect()]
+        stored = self.read(table)
+        rows = change(stored.where(F.expr(_FILE).isin(files)))
+        if partition_by := self._note(self.folders(table)[0]).get("partition_by"):
+            rows = rows.repartition(partition_by).sortWithinPartitions(partition_by, first)
+        else:
+            ranges = max(len(files), math.ceil(count / _KEYS_PER_FILE), 1)
+            rows = rows.repartitionByRange(ranges, first).sortWithinPartitions(first)
+        self._write_rows(table, "rewrite", rows, supersedes=files, partition_by=partition_by)
+
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], delete: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of the stored rows with their ``key`` or a key in ``delete``, and return the table.
 
-        Only the change is written, and readers apply it, until the changes are worth a :meth:`compact`.
-        All upserts to one table must use the same key.
+        This suits changes that are scattered over all files. Only the change is written, and readers apply it,
+        until the changes are worth a :meth:`compact`. All upserts to one table must use the same key.
         """
         if not self.exists(table):
             return self.replace(table, rows)
         rows = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
             rows = rows.unionByName(delete.select(*key, F.lit(True).alias("_deleted")), allowMissingColumns=True)
-        self._write_rows(table, _UPSERT, rows, key)
+        self._write_rows(table, _UPSERT, rows, key=list(key))
         settled, changes = self._split_at_first_upsert(table)
         outgrown = estimated_bytes(self._open(*changes)) >= estimated_bytes(self._open(*settled))
         return self.compact(table) if outgrown or len(changes) >= MAX_UPSERTS else self.read(table)
 
     def compact(self, table: str) -> DataFrame:
         """Rewrite the table as one folder, and return it."""
-        return self.replace(table, self.read(table))
+        rows, partition_by = self.read(table), self._note(self.folders(table)[0]).get("partition_by")
+        return self.replace(table, rows.repartition(partition_by) if partition_by else rows, partition_by)
 
-    def expire(self, table: str) -> None:
-        """Remove the folders that this very object wrote and the table no longer has. Readers of them then fail."""
+    def obsolete(self, table: str) -> list[str]:
+        """The folders and files that the table no longer needs, those of failed writes included."""
         current = self.folders(table)
-        for folder in [own for own in self._written if own.startswith(f"{self.root}/{table}/") and own not in current]:
-            file_system, path = locate(self.spark, folder)
-            file_system.delete(path, True)
-            del self._written[folder]
+        entries = [f"{self.root}/{table}/{name}" for name in self._entries(table) if not name.endswith(_DONE)]
+        unused = [folder for folder in entries if folder not in current]
+        if superseded := set(self._superseded(current)):
+            inside = (file.rpartition(f"/{table}/")[2] for file in self._files(current))
+            unused += [f"{self.root}/{table}/{file}" for file in inside if "/".join(file.split("/")[-2:]) in superseded]
+        return sorted(unused)
+
+    def expire(self, table: str) -> None:
+        """Remove what is :meth:`obsolete`, as far as this very object wrote it. Readers of it then fail."""
+        own = tuple(f"{folder}/" for folder in self._own_folders)
+        for location in self.obsolete(table):
+            if f"{location}/".startswith(own):
+                file_system, path = locate(self.spark, location)
+                file_system.delete(path, True)
+                self._own_folders.discard(location)
+                self._notes.pop(location, None)
+
+    def export(self, name: str, write: Callable[[str], None]) -> str:
+        """Have ``write`` make a folder, which becomes the current export of that name, and return it."""
+        return self._write(name, _FULL, write, {})
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
         """Write ``rows`` as the current CSV export of that name, and return its folder."""
-        return self._write(name, _FULL, lambda folder: write_csv(rows, folder))
+        return self.export(name, lambda folder: write_csv(rows, folder))
 
-    def publish_view(self, name: str, query: str, tables: Mapping[str, str]) -> None:
-        """Keep ``query`` in Spark's catalog as a view, which every later write to its tables brings up to date.
-
-        ``tables`` gives the stored table for each name that the query reads from; they must take no upserts.
-        All sessions that share the catalog see the view. If the catalog cannot hold its name, which may have
-        only ASCII letters, digits and underscores, it is a view of the writing session alone.
-        """
-        definition = {"name": name, "query": query, "tables": dict(tables)}
-        self._write_json(f"{self.root}/{_VIEWS}/{name}.json", definition)
-        self._define_view(**definition)
-
-    def refresh_views(self, table: str | None = None) -> None:
-        """Define the published views again, or those that read ``table``. A new catalog needs this once."""
-        for file_name in self._list(f"{self.root}/{_VIEWS}"):
-            definition = self._read_json(f"{self.root}/{_VIEWS}/{file_name}")
-            if table is None or table in definition["tables"].values():
-                self._define_view(**definition)
-
-    def _define_view(self, name: str, query: str, tables: Mapping[str, str]) -> None:
-        def current_files(table: str) -> str:
-            versions = ",".join(folder.rpartition("/")[2] for folder in self.folders(table))
-            file_system, path = locate(self.spark, f"{self.root}/{table}")
-            return quoted(f"{file_system.makeQualified(path).toString()}/{{{versions}}}")
-
-        sources = ", ".join(
-            f"{alias} AS (SELECT * FROM parquet.{current_files(table)} WITH (mergeSchema = true))"
-            for alias, table in tables.items()
-        )
-        kind = "VIEW" if re.fullmatch(r"\w+", name, re.ASCII) else "TEMPORARY VIEW"
-        self.spark.sql(f"CREATE OR REPLACE {kind} {quoted(name)} AS WITH {sources} {query}")
+    def _select_from(self, table: str) -> str:
+        folders = self.folders(table)
+        versions = ",".join(folder.rpartition("/")[2] for folder in folders)
+        files = quoted(f"{qualified(self.spark, f'{self.root}/{table}')}/{{{versions}}}")
+        is_mixed = len({frozenset(self._schema(folder).names) for folder in folders}) > 1
+        superseded = ", ".join(map(sql_text, self._superseded(folders)))
+        condition = f"{_FILE} NOT IN ({superseded})" if superseded else "true"
+        return f"SELECT * FROM parquet.{files} WITH (mergeSchema = {is_mixed}) WHERE {condition}"
 
     def _split_at_first_upsert(self, table: str) -> tuple[list[str], list[str]]:
         folders = self.folders(table)
@@ -150,35 +190,54 @@ class Store:
         return folders[:first], folders[first:]
 
     def _with_changes(self, settled: Sequence[str], changes: Sequence[str]) -> DataFrame:
-        key, changed = self._read_json(f"{changes[0]}/{_KEY_FILE}"), self._open(*changes)
+        key, changed = self._note(changes[0])["key"], self._open(*changes)
         versioned = changed.withColumn("_version", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
         ranked = versioned.withColumn("_version", F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_version"))))
         latest = ranked.where("_version = 1 AND _deleted IS NOT TRUE").drop("_version", "_deleted")
         return _without_keys(self._open(*settled), changed, key).unionByName(latest, allowMissingColumns=True)
 
-    def _open(self, *folders: str) -> DataFrame:
-        schemas = {self._written.get(folder) for folder in folders}
-        if len(schemas) > 1 or None in schemas:
-            return self.spark.read.option("mergeSchema", len(folders) > 1).parquet(*folders)
-        return self.spark.read.schema(*schemas).parquet(*folders)
+    def _open(self, *folders: str, within: Span | None = None) -> DataFrame:
+        schema = StructType(list({field.name: field for own in folders for field in self._schema(own)}.values()))
+        spans = {folder: self._note(folder).get("span") for folder in folders}
+        needed = [folder for folder, span in spans.items() if not (within and span and within.misses(Span(*span)))]
+        # Each folder of a partitioned table has its own partitions, which Spark would take for a mistake.
+        rows = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True).parquet(*needed)
+        superseded = self._superseded(folders)
+        return rows.where(~F.expr(_FILE).isin(superseded)) if superseded else rows
+
+    def _files(self, folders: Sequence[str]) -> list[str]:
+        entries = [f"{folder}/{name}" for folder in folders for name in list_folder(self.spark, folder)]
+        partitions = [entry for entry in entries if "=" in entry.rpartition("/")[2]]
+        return entries + self._files(partitions) if partitions else entries
+
+    def _superseded(self, folders: Sequence[str]) -> list[str]:
+        return [file for folder in folders for file in self._note(folder).get("supersedes", ())]
+
+    def _schema(self, folder: str) -> StructType:
+        return StructType.fromJson(self._note(folder)["schema"])
+
+    def _note(self, folder: str) -> dict:
+        if folder not in self._notes:
+            self._notes[folder] = read_json(self.spark, f"{folder}/{_NOTE}")
+        return self._notes[folder]
 
-    def _write_rows(self, table: str, label: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    def _write_rows(self, table: str, label: str, rows: DataFrame, **note: object) -> DataFrame:
         def write(folder: str) -> None:
-            rows.write.parquet(folder)
-            if key:
-                self._write_json(f"{folder}/{_KEY_FILE}", list(key))
+            rows.write.parquet(folder, partitionBy=note.get("partition_by"))
 
-        folder = self._write(table, label, write)
-        self._written[folder] = rows.schema
-        self.refresh_views(table)
+        folder = self._write(table, label, write, note | {"schema": rows.schema.jsonValue()})
+        self.views.refresh(table)
         return self._open(folder)
 
-    def _write(self, table: str, label: str, write: Callable[[str], None]) -> str:
+    def _write(self, table: str, label: str, write: Callable[[str], None], note: dict) -> str:
         number = max((int(name.partition("-")[0]) for name in self._entries(table)), default=0) + 1
         folder = f"{self.root}/{table}/{number:08d}-{label}"
         write(folder)
+        write_json(self.spark, f"{folder}/{_NOTE}", note)
         file_system, marker = locate(self.spark, folder + _DONE)
         file_system.create(marker, False).close()
+        self._own_folders.add(folder)
+        self._notes[folder] = note
         return folder
 
     def _finished(self, table: str) -> list[str]:
@@ -187,24 +246,7 @@ class Store:
     def _entries(self, table: str) -> list[str]:
         if "/" in table or table.strip(".") == "":
             raise ValueError(f"{table!r} is no table name")
-        return [name for name in self._list(f"{self.root}/{table}") if name[0].isdigit()]
-
-    def _list(self, folder: str) -> list[str]:
-        file_system, path = locate(self.spark, folder)
-        return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
-
-    def _write_json(self, location: str, value: dict | list) -> None:
-        file_system, path = locate(self.spark, location)
-        stream = file_system.create(path, True)
-        stream.write(json.dumps(value).encode())
-        stream.close()
-
-    def _read_json(self, location: str) -> dict | list:
-        file_system, path = locate(self.spark, location)
-        stream = file_system.open(path)
-        content = stream.readAllBytes()
-        stream.close()
-        return json.loads(content)
+        return [name for name in list_folder(self.spark, f"{self.root}/{table}") if name[0].isdigit()]
 
 
 def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from namelink.operators.lookups import rank_against
 from namelink.operators.matching import closest_names, match_records
 from namelink.operators.progress import fetch_batch
 from namelink.operators.records import map_columns
-from namelink.operators.results import RESULT_COLUMNS
+from namelink.operators.results import PAIR_KEY, RESULT_COLUMNS
+from namelink.plans.matching import match_suppliers, match_suppliers_batched
 from namelink.sources.store import Store
 from namelink.sources.tables import read_table
 from tests.brute_force import text
@@ -95,18 +98,50 @@ def test_a_stopped_batch_run_resumes_without_losing_or_repeating(spark, store, r
     assert job.checkpoint().last_processed_id is None
 
 
-def test_other_settings_are_refused_until_a_reset(spark, store):
+def test_a_run_that_goes_on_refuses_other_settings_until_a_reset(spark, store):
     records = records_of(spark, ["Plimko", "PLIMKO"])
     MatchJob(store, "t").run(records)
     for other_run in (
-        MatchJob(store, "t", threshold=95).run,
+        MatchJob(store, "t", threshold=95).catch_up,
         MatchJob(store, "t", limit=None).catch_up,
         MatchJob(store, "t").run_batches,
     ):
         with pytest.raises(ValueError, match="reset"):
             other_run(records)
     (job := MatchJob(store, "t", threshold=95)).reset()
-    assert job.run(records).match_count == 1
+    assert job.run_batches(records)[-1].stored_matches == 1
+
+
+def test_a_fresh_run_takes_any_settings_and_returns_only_its_own_pairs(spark, store, awkward_dir, expected):
+    match_suppliers_batched(spark, awkward_dir, store, batch_size=90)
+    stricter = [pair for pair in expected.match_suppliers() if pair[4] >= 95]
+    assert_rows(match_suppliers(spark, awkward_dir, store, threshold=95), stricter)
+    job = MatchJob(store, "supplier_records")
+    assert job.checkpoint().stored_matches == len(stricter)
+    earlier = [pair[1:] for pair in expected.match_suppliers_batched(90)]
+    assert_rows(job.results().select(*RESULT_COLUMNS), {*stricter, *earlier})
+    assert_rows(match_suppliers_batched(spark, awkward_dir, store, batch_size=50), expected.match_suppliers_batched(50))
+
+
+def test_a_run_over_the_whole_table_logs_its_progress(store, records, expected, caplog, monkeypatch):
+    monkeypatch.setattr("namelink.jobs.progress_log.HEARTBEAT_SECONDS", 0.3)
+    with caplog.at_level("INFO", "namelink"):
+        MatchJob(store, "t").run(records)
+    percents = [float(percent) for percent in re.findall(r"t: ([\d.]+)% done, .*, \d+ s", caplog.text)]
+    assert percents == sorted(percents) and len(set(percents)) >= 5
+    count = len(expected.records)
+    assert f"100.0% done, {count} of {count} records, {len(expected.match_suppliers())} matches" in caplog.text
+    assert f"{len(expected.by_name)} distinct names" in caplog.text and "tasks of the present step" in caplog.text
+
+
+def test_two_stores_with_one_table_name_each_show_their_own_rows(spark, tmp_path):
+    jobs = [MatchJob(Store(spark, tmp_path / folder), "Payees") for folder in ("one", "other's store")]
+    for job, name in zip(jobs, ["Plimko", "Drevni"]):
+        job.run(records_of(spark, [name] * 2))
+    jobs[0].apply_verdicts(spark.createDataFrame([(0, 1, "approved")], [*PAIR_KEY, "validation_status"]))
+    for job, shown in zip(jobs, [("plimko", "approved"), ("drevni", "pending")]):
+        for view in (job.read_view(), spark.newSession().table(job.full_view_name)):
+            assert_rows(view.select("matched_string", "validation_status"), [shown, (None, None)])
 
 
 def test_other_sessions_see_every_change_in_the_view(spark, store):
@@ -126,7 +161,8 @@ def test_other_sessions_see_every_change_in_the_view(spark, store):
     assert_rows(shown(), [(0, "plimko", "approved")])
 
     spark.sql("DROP VIEW joined_view_live")
-    store.refresh_views()
+    spark.sql(f"DROP VIEW {job.full_view_name}")
+    store.views.refresh()
     assert_rows(shown(), [(0, "plimko", "approved")])
 
 
