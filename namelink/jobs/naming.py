@@ -1,12 +1,15 @@
 """Naming the pairs of a CSV export or of a match run."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelink.defaults import ANSWERS_PER_WAVE
 from namelink.jobs.matching import MatchJob
+from namelink.jobs.progress_log import ProgressLog
 from namelink.operators.naming import (
     NAME_PAIR,
     PAIR_DETAILS,
@@ -15,11 +18,13 @@ from namelink.operators.naming import (
     distinct_pairs,
     suggest_by_model,
     suggest_by_rule,
+    with_rule_suggestion,
 )
 from namelink.operators.ranking import with_position
 from namelink.operators.results import PAIR_KEY, RESULT_COLUMNS
+from namelink.operators.skew import equi_join
 from namelink.session import materialize, temporary_tables
-from namelink.sources.csv_files import read_csv, read_header, write_csv
+from namelink.sources.csv_files import read_cells, write_csv
 from namelink.sources.store import Store
 
 SUGGESTIONS = "name_suggestions"
@@ -28,38 +33,63 @@ NAMING_RUNS = "naming_runs"
 _SUGGESTED = "suggested_new_name"
 
 
+class NamingProgress(NamedTuple):
+    """How far naming has got, earlier runs included. A row is renamed if it gets another name than its first."""
+
+    answered_pairs: int
+    answered_rows: int
+    renamed_rows: int
+    total_pairs: int
+    total_rows: int
+
+    @property
+    def percent_done(self) -> float:
+        """The share of the distinct pairs that are answered; 100 if there are none."""
+        return 100 * self.answered_pairs / self.total_pairs if self.total_pairs else 100.0
+
+    def after(self, answered: DataFrame) -> "NamingProgress":
+        """The progress once these pairs, with their ``row_count`` and suggestion, are answered too."""
+        is_renamed = F.col(_SUGGESTED).isNotNull() & ~F.col(_SUGGESTED).eqNullSafe(F.col("source_string"))
+        more = answered.agg(F.count("*"), F.sum("row_count"), F.sum(F.when(is_renamed, F.col("row_count")))).first()
+        return NamingProgress(*[count + (added or 0) for count, added in zip(self, more)], *self[len(more) :])
+
+
 def name_csv(
     spark: SparkSession,
     input_path: str,
     output_folder: str,
     model: NamingModel | None = None,
     store: Store | None = None,
-    multi_line: bool = True,
-) -> None:
+    answers_per_wave: int | None = None,
+    waves: int | None = None,
+    encoding: str = "utf-8",
+) -> list[NamingProgress]:
     """Copy a CSV of matched pairs to a new folder, in order, with ``suggested_new_name`` as the last column.
 
     All other columns pass through under their own headers, whatever those are. Each distinct pair is asked
     about once, with the values of its first row. Writing starts only when all answers are in, so a failure
     leaves no output; the answers so far stay in ``store``, and a rerun with it asks only for the rest.
+
+    Returns the progress after each wave of :func:`name_new_pairs`. The rule alone needs none, unless they are asked
+    for. A damaged input raises ``ValueError``; see :func:`namelink.sources.csv_files.read_cells`.
     """
-    header = read_header(spark, input_path)
-    if missing := [column for column in NAME_PAIR if column not in header]:
-        raise ValueError(f"{input_path} lacks the columns {missing}")
-    known = {header.index(column): column for column in [*NAME_PAIR, *PAIR_DETAILS, _SUGGESTED] if column in header}
-    headers = {known.get(place, f"_column{place}"): text for place, text in enumerate(header)}
-
-    order = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_line": F.monotonically_increasing_id(),
-    }
-    rows = materialize(read_csv(spark, input_path, multi_line=multi_line, names=list(headers)).withColumns(order))
-    if model is None and store is None:
-        suggestions = materialize(suggest_by_rule(distinct_pairs(rows, list(order)), rows))
-    else:
-        suggestions = name_new_pairs(store or Store.scratch(spark), rows, list(order), model)
-    named = attach_suggestions(rows, suggestions).orderBy(*order).drop(*order)
-    write_csv(named.toDF(*[headers.get(column, column) for column in named.columns]), output_folder)
+    with temporary_tables(spark):
+        header, cells = read_cells(spark, input_path, encoding)
+        if missing := [column for column in NAME_PAIR if column not in header]:
+            raise ValueError(f"{input_path} lacks the columns {missing}")
+        known = {header.index(column): column for column in [*NAME_PAIR, *PAIR_DETAILS, _SUGGESTED] if column in header}
+        headers = {known.get(place, f"_column{place}"): text for place, text in enumerate(header)}
+        order, reports = ["file", "line"], []
+        rows = cells.select(*order, *[F.get("cells", place).alias(column) for place, column in enumerate(headers)])
+
+        if model is store is answers_per_wave is waves is None:
+            suggestions = materialize(suggest_by_rule(rows.select(*NAME_PAIR).distinct(), rows))
+        else:
+            store = store or Store.scratch(spark)
+            suggestions = name_new_pairs(store, rows, order, model, answers_per_wave, waves, reports.append)
+        named = attach_suggestions(rows, suggestions).orderBy(*order).drop(*order)
+        write_csv(named.toDF(*[headers.get(column, column) for column in named.columns]), output_folder)
+    return reports
 
 
 def name_new_pairs(
@@ -67,28 +97,44 @@ def name_new_pairs(
     rows: DataFrame,
     order_by: Sequence[str],
     model: NamingModel | None = None,
-    answers_per_wave: int = ANSWERS_PER_WAVE,
+    answers_per_wave: int | None = None,
+    waves: int | None = None,
+    on_progress: Callable[[NamingProgress], None] | None = None,
 ) -> DataFrame:
     """Answer the pairs that ``name_suggestions`` lacks, and return all answers with the ``run_no`` that gave them.
 
-    Without a ``model``, a rule picks one of the two names. A model's answers are stored wave by wave.
+    Without a ``model``, a rule picks one of the two names. Pairs are taken in the order of their first rows, and after
+    each wave its answers are stored and the progress is logged. A wave has ``answers_per_wave``, or as many as
+    would answer all pairs in so many ``waves``; by default a few thousand for a model, and all for the rule.
     """
-    run_no = len(store.folders(NAMING_RUNS)) + 1
+    if min(size for size in (answers_per_wave, waves, 1) if size is not None) < 1:
+        raise ValueError("there must be at least one wave, of at least one answer")
+    run_no, log = len(store.folders(NAMING_RUNS)) + 1, ProgressLog(store.spark, "naming")
     run = store.spark.range(1, numPartitions=1).select(F.lit(run_no).alias("run_no"), F.now().alias("started_at"))
     store.append_batch(NAMING_RUNS, run, run_no)
-
-    def keep(answers: DataFrame) -> None:
-        store.append_new(SUGGESTIONS, answers.withColumn("run_no", F.lit(run_no)), NAME_PAIR)
-
-    unanswered = store.absent_from(SUGGESTIONS, distinct_pairs(rows, order_by), NAME_PAIR)
-    if model is None:
-        keep(suggest_by_rule(unanswered, rows))
-        return store.read(SUGGESTIONS)
-    queue = with_position(unanswered, order_by, "_place")
-    # With nothing to ask, one empty wave still creates the table.
-    for first in range(0, max(queue.count(), 1), answers_per_wave):
-        with temporary_tables(store.spark):
-            keep(suggest_by_model(queue.where(F.col("_place").between(first, first + answers_per_wave - 1)), model))
+    if not store.exists(SUGGESTIONS):
+        blanks = [F.lit(None).cast("string").alias(column) for column in (*NAME_PAIR, _SUGGESTED)]
+        store.replace(SUGGESTIONS, run.select(*blanks, "run_no").limit(0))
+
+    with log.heartbeat(), temporary_tables(store.spark):
+        pairs = materialize(distinct_pairs(rows, order_by))
+        earlier = equi_join(pairs, store.read(SUGGESTIONS), NAME_PAIR, null_safe=True)
+        progress = NamingProgress(0, 0, 0, pairs.count(), rows.count()).after(earlier)
+        queue = with_position(store.absent_from(SUGGESTIONS, pairs, NAME_PAIR), order_by, "_place")
+        queue = materialize(queue if model else with_rule_suggestion(queue, rows).orderBy("_place"))
+        usual = ANSWERS_PER_WAVE if model and not waves else math.ceil(progress.total_pairs / (waves or 1))
+        size = answers_per_wave or max(usual, 1)
+        for first in range(0, progress.total_pairs - progress.answered_pairs, size):
+            with temporary_tables(store.spark):
+                wave = queue.where(F.col("_place").between(first, first + size - 1))
+                if model:
+                    wave = equi_join(wave, suggest_by_model(wave, model), NAME_PAIR, null_safe=True)
+                store.append(SUGGESTIONS, wave.select(*NAME_PAIR, _SUGGESTED, F.lit(run_no).alias("run_no")))
+                progress = progress.after(wave)
+            counts = progress.answered_pairs, progress.total_pairs, progress.answered_rows, progress.total_rows
+            log.report(progress.percent_done, "%d of %d pairs answered, for %d of %d rows", *counts)
+            if on_progress:
+                on_progress(progress)
     return store.read(SUGGESTIONS)
 
 
@@ -98,7 +144,7 @@ def match_and_name(job: MatchJob, records: DataFrame, model: NamingModel | None
     Returns the first match of each distinct pair of names, with its ``row_count`` and suggestion.
     """
     job.match(records)
-    matches = job.results().select(*RESULT_COLUMNS)
+    matches = job.latest_results().select(*RESULT_COLUMNS)
     pairs = materialize(distinct_pairs(matches, PAIR_KEY))
     if model is None:
         suggestions = materialize(suggest_by_rule(pairs, matches))

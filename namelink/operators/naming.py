@@ -86,8 +86,13 @@ def with_request(pairs: DataFrame) -> DataFrame:
 
 def suggest_by_rule(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """Pick the preferred of each pair's two names, counting how common they are in ``rows``."""
-    preferred = F.least("source_preference", "matched_preference")["name"]
-    return with_preferences(pairs.select(*NAME_PAIR), rows).select(*NAME_PAIR, preferred.alias("suggested_new_name"))
+    return with_rule_suggestion(pairs.select(*NAME_PAIR), rows)
+
+
+def with_rule_suggestion(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """:func:`suggest_by_rule`, keeping the other columns of the pairs."""
+    preferred = F.least("source_preference", "matched_preference")["name"].alias("suggested_new_name")
+    return with_preferences(pairs, rows).select(*map(quoted, pairs.columns), preferred)
 
 
 def suggest_by_model(pairs: DataFrame, model: NamingModel, concurrency: int = MODEL_CONCURRENCY) -> DataFrame:
