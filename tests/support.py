@@ -1,6 +1,7 @@
-"""Comparing DataFrames with expected rows, and stopping jobs."""
+"""Comparing DataFrames with expected rows, making up deliveries, and stopping jobs."""
 
 from collections import Counter
+from datetime import UTC, datetime, timedelta
 
 
 def rows_of(frame):
@@ -20,6 +21,17 @@ def assert_same(rows, expected):
     assert not extra and not missing, f"{len(extra)} extra, as {extra[:3]}; {len(missing)} missing, as {missing[:3]}"
 
 
+def deliveries_of(spark, files, choices=("i", "source", "supplier_name")):
+    """One customer's deliveries from ``(path, text)``, with ids from 0 and received a second apart."""
+    start = datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [
+        (number, path, "acme", "cards", *choices, start + timedelta(seconds=number), text.encode())
+        for number, (path, text) in enumerate(files)
+    ]
+    columns = "file_id path customer project id_column source_column name_column received_at content"
+    return spark.createDataFrame(rows, columns.split())
+
+
 def stopping_at_batch(job, batches):
     """Make a job die once it has stored the pairs of so many batches, before it saves their checkpoint."""
     save = job.save_checkpoint
