@@ -5,13 +5,16 @@ import inspect
 import json
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from namelink.defaults import MATCH_LIMIT, ROWS_PER_CHECKPOINT, THRESHOLD
+from namelink.jobs import delivered
 from namelink.jobs.database import DatabaseMatchJob, correct_names
+from namelink.jobs.database_staging import load_staged_tables
+from namelink.jobs.learning import choose_columns
 from namelink.jobs.matching import MatchJob
 from namelink.jobs.naming import name_csv
 from namelink.jobs.staging import MANIFEST, read_staged_table, stage_deliveries
@@ -32,15 +35,22 @@ _DATABASE_VARIABLES = {"user": "NAMELINK_DB_USER", "password": "NAMELINK_DB_PASS
 
 def stage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stage CSV files and workbooks as all-text tables."""
-    store, choices = Store(spark, options.store), _column_choices(options)
-    deliveries = read_deliveries(spark, options.files, options.customer, options.project, *choices, options.clock)
+    deliveries = _deliveries(store := Store(spark, options.store), options)
     stage_deliveries(store, deliveries, options.fallback_encoding)
-    database = _database(spark, options) if options.url else None
-    report = store.read(MANIFEST).join(deliveries, "file_id", "left_semi")
-    for entry in report.select("path", "table_name", "status", "problem", "row_count").toLocalIterator():
-        if database and entry.status == STAGED and not database.exists(entry.table_name):
-            database.create(entry.table_name, read_staged_table(store, entry.table_name))
-        print(json.dumps(entry.asDict()))
+    refusals = load_staged_tables(store, _database(spark, options), deliveries) if options.url else {}
+    for entry in _manifest_entries(store, deliveries):
+        if entry["status"] == STAGED and entry["table_name"] in refusals:
+            entry |= {"status": "refused_by_database", "problem": refusals[entry["table_name"]]}
+        print(json.dumps(entry))
+
+
+def standardize(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Stage files, and write all current ones back with a standard supplier name on every row."""
+    deliveries = _deliveries(store := Store(spark, options.store), options)
+    delivered.standardize(store, deliveries, options.threshold, options.fallback_encoding)
+    for entry in _manifest_entries(store, deliveries):
+        print(json.dumps(entry))
+    print(json.dumps({"output": store.folders(delivered.STANDARDIZED_FILES)[0]}))
 
 
 def match(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -48,24 +58,29 @@ def match(spark: SparkSession, options: argparse.Namespace) -> None:
     job = MatchJob(Store(spark, options.store), options.table, options.threshold, options.limit or None)
     table = spark.read.parquet(options.input) if options.input else read_staged_table(job.store, options.table)
     records = require_numeric_ids(map_columns(table, *_column_choices(options)))
-    if options.reset:
-        job.reset()
+    if not options.resume:
+        print(json.dumps(job.run(records, options.batch_size, options.rows_per_checkpoint).asDict()))
+        return
     if options.batch_size:
         job.run_batches(records, options.batch_size, options.rows_per_checkpoint)
-        counts = job.summary().first()
-    elif options.only_new:
-        job.catch_up(records)
-        counts = job.summary().first()
     else:
-        counts = job.run(records)
-    print(json.dumps(counts.asDict()))
+        job.catch_up(records)
+    print(json.dumps(job.summary().first().asDict()))
+
+
+def obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the old versions of a matched table and of what belongs to it, which can be removed."""
+    job = MatchJob(Store(spark, options.store), options.table, options.threshold)
+    for table in job.tables():
+        for location in job.store.obsolete(table):
+            print(json.dumps({"table": table, "path": location}))
 
 
 def match_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Find the likely duplicates in a database table, and write them back."""
     database = _database(spark, options)
     job = DatabaseMatchJob(database, options.table, options.threshold, options.limit or None)
-    if options.reset:
+    if not options.resume:
         job.reset()
     results = job.run(options.batch_size, options.rows_per_checkpoint)
     records = require_numeric_ids(database.read(options.table, split_on="i"))
@@ -89,7 +104,7 @@ def name(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add a suggested canonical name to every row of a CSV of matched pairs."""
     model = configured_model(spark) if options.use_model else None
     store = Store(spark, options.store) if options.store else None
-    name_csv(spark, options.input, options.output, model, store, multi_line=not options.single_line)
+    name_csv(spark, options.input, options.output, model, store, options.wave_size, encoding=options.encoding)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,29 +140,28 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     command = add_command(stage)
-    command.add_argument("files", help="a file, a folder or a pattern")
-    command.add_argument("--customer", required=True)
-    command.add_argument("--project", required=True)
-    command.add_argument("--clock", type=datetime.fromisoformat, help="the delivery time; by default each file's own")
-    command.add_argument("--fallback-encoding", default=FALLBACK_ENCODING, help="for CSV that is not Unicode")
     command.add_argument("--url", help="the JDBC URL of a database that also gets each staged table")
-    _add_store(command)
-    _add_column_choices(command)
+    _add_delivery_options(command)
+
+    command = add_command(standardize)
+    command.add_argument("--threshold", type=float, default=THRESHOLD)
+    _add_delivery_options(command)
 
     command = add_command(match)
     command.add_argument("table", help="a staged table, or the name to store --input under")
     command.add_argument("--input", help="a Parquet table of records")
-    scope = command.add_mutually_exclusive_group()
-    scope.add_argument("--batch-size", type=int, help="compare only within batches, resuming at the checkpoint")
-    scope.add_argument("--only-new", action="store_true", help="add the pairs of the records beyond the checkpoint")
     _add_store(command)
     _add_column_choices(command)
     _add_match_settings(command)
 
+    command = add_command(obsolete)
+    command.add_argument("table")
+    command.add_argument("--threshold", type=float, default=THRESHOLD)
+    _add_store(command)
+
     command = add_command(match_database)
     command.add_argument("url", help="a JDBC URL")
     command.add_argument("table")
-    command.add_argument("--batch-size", type=int, help="compare only within batches, resuming at the checkpoint")
     _add_match_settings(command)
 
     command = add_command(correct_database)
@@ -165,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("input", help="a CSV file or folder with source_string and matched_string")
     command.add_argument("output", help="a folder that does not exist yet")
     command.add_argument("--use-model", action="store_true", help="ask the configured model instead of picking by rule")
-    command.add_argument("--single-line", action="store_true", help="no cell holds a line break, so files can be split")
+    command.add_argument("--wave-size", type=int, help="answers between two saves and reports of progress")
+    command.add_argument("--encoding", default="utf-8")
     _add_store(command, required=False)
 
     command = add_command(query)
@@ -180,6 +195,17 @@ def _add_store(command: argparse.ArgumentParser, required: bool = True) -> None:
     command.add_argument("--store", required=required, help="the folder in which jobs keep their tables")
 
 
+def _add_delivery_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("files", help="a file, a folder or a pattern")
+    command.add_argument("--customer", required=True)
+    command.add_argument("--project", required=True)
+    command.add_argument("--clock", type=datetime.fromisoformat, help="the delivery time; by default each file's own")
+    command.add_argument("--fallback-encoding", default=FALLBACK_ENCODING, help="for CSV that is not Unicode")
+    command.add_argument("--guess-columns", action="store_true", help="use the store's model from learn_column_roles")
+    _add_store(command)
+    _add_column_choices(command)
+
+
 def _add_column_choices(command: argparse.ArgumentParser) -> None:
     command.add_argument("--id-column", default="i")
     command.add_argument("--source-column", default="source")
@@ -189,8 +215,21 @@ def _add_column_choices(command: argparse.ArgumentParser) -> None:
 def _add_match_settings(command: argparse.ArgumentParser) -> None:
     command.add_argument("--threshold", type=float, default=THRESHOLD)
     command.add_argument("--limit", type=int, default=MATCH_LIMIT, help="partners ranked per record; 0 for all")
+    command.add_argument("--batch-size", type=int, help="compare only within batches of so many records")
     command.add_argument("--rows-per-checkpoint", type=int, default=ROWS_PER_CHECKPOINT, help="between two saves")
-    command.add_argument("--reset", action="store_true", help="forget the checkpoint and its settings first")
+    command.add_argument("--resume", "--only-new", action="store_true", help="go on from the checkpoint")
+
+
+def _deliveries(store: Store, options: argparse.Namespace) -> DataFrame:
+    labels = options.customer, options.project, *_column_choices(options)
+    deliveries = read_deliveries(store.spark, options.files, *labels, options.clock)
+    return choose_columns(store, deliveries, options.fallback_encoding) if options.guess_columns else deliveries
+
+
+def _manifest_entries(store: Store, deliveries: DataFrame) -> Iterator[dict]:
+    report = store.read(MANIFEST).join(deliveries, "file_id", "left_semi")
+    for entry in report.select("file_id", "path", "table_name", "status", "problem", "row_count").toLocalIterator():
+        yield entry.asDict()
 
 
 def _database(spark: SparkSession, options: argparse.Namespace) -> Database:

@@ -1,18 +1,24 @@
 """Training models, and keeping them with a report of how well they do."""
 
+import functools
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from namelink.operators.column_roles import KINDS, learn_roles, pick_positions, profile_columns, role_accuracy
 from namelink.operators.learning import LogisticModel, held_out_accuracy
 from namelink.operators.match_model import classify_matches
 from namelink.operators.name_model import choose_names
+from namelink.session import materialize
+from namelink.sources.deliveries import FALLBACK_ENCODING, file_heads, parse_deliveries
 from namelink.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
 MATCH_MODEL = "match_model"
 NAME_MODEL = "name_model"
+ROLE_MODEL = "column_role_model"
 
 
 def train_match_model(store: Store, records: DataFrame, log: DataFrame) -> DataFrame:
@@ -25,6 +31,29 @@ def train_name_model(store: Store, exported: DataFrame) -> DataFrame:
     return _keep(store, NAME_MODEL, *choose_names(exported))
 
 
+def train_role_model(store: Store, deliveries: DataFrame, fallback_encoding: str = FALLBACK_ENCODING) -> DataFrame:
+    """Store ``column_role_model`` and its ``_accuracy`` per role, and return the model's columns for every file."""
+    model, predictions = learn_roles(materialize(parse_deliveries(deliveries, fallback_encoding)))
+    rows = [own.to_frame(store.spark).withColumn("kind", F.lit(kind)) for kind, own in model.items()]
+    store.replace(ROLE_MODEL, functools.reduce(DataFrame.union, rows))
+    accuracy = store.replace(f"{ROLE_MODEL}_accuracy", role_accuracy(predictions := materialize(predictions)))
+    logger.info("trained %s: %s", ROLE_MODEL, accuracy.first().asDict())
+    return predictions
+
+
+def choose_columns(store: Store, deliveries: DataFrame, fallback_encoding: str = FALLBACK_ENCODING) -> DataFrame:
+    """Let the stored model set the ``id_column``, ``source_column`` and ``name_column`` of deliveries, ready to stage.
+
+    A delivery keeps its own choices if it is unreadable, has no row, or has fewer than three columns.
+    """
+    stored, chunks = store.read(ROLE_MODEL), materialize(parse_deliveries(deliveries, fallback_encoding))
+    model = {kind: LogisticModel.from_frame(stored.where(F.col("kind") == kind).drop("kind")) for kind in KINDS}
+    positions = pick_positions(profile_columns(chunks), model)
+    picked = materialize(file_heads(chunks).select("file_id", "header").join(positions, "file_id"))
+    headers = {f"{kind}_column": F.expr(f"ifnull(get(header, {kind}_position - 1), {kind}_column)") for kind in KINDS}
+    return deliveries.join(picked, "file_id", "left").withColumns(headers).select(*deliveries.columns)
+
+
 def _keep(store: Store, name: str, model: LogisticModel, predictions: DataFrame) -> DataFrame:
     store.replace(name, model.to_frame(store.spark))
     accuracy = store.replace(f"{name}_accuracy", held_out_accuracy(predictions))

@@ -1,5 +1,6 @@
 """Staging delivered files as all-text tables, and matching each of them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -139,6 +140,13 @@ def merge_deliveries(store: Store, deliveries: DataFrame, fallback_encoding: str
 
     The latest version of a row wins, in whatever order versions arrive. A row that the latest file
     of its path lacks stays, with ``in_latest`` false. Rows without an id go to ``rows_without_id``.
+    """
+    rows, versions, paths = stage_versions(store, deliveries, fallback_encoding)
+    return replace_paths(store, CURRENT_ROWS, paths, latest_rows(rows, versions), ["path", "i"])
+
+
+def stage_versions(store: Store, deliveries: DataFrame, fallback_encoding: str) -> tuple[DataFrame, ...]:
+    """Stage the deliveries, and return all stored rows, the versions of the paths that they affect, and those paths.
 
     Of the files that claim one table name, the lowest id counts here even if it came too late to be
     staged under that name, so the rows of such files are kept in ``rows_with_name_taken``.
@@ -151,11 +159,14 @@ def merge_deliveries(store: Store, deliveries: DataFrame, fallback_encoding: str
     paths = materialize(contested.select("path").distinct())
     counting = claims.join(claims.groupBy("table_name").agg(F.min("file_id").alias("file_id")), "file_id", "left_semi")
     versions = materialize(lookup(counting, paths, "path", "inner", null_safe=True))
-
     store.append_new(ROWS_WITHOUT_ID, rows.where(F.col("i").isNull()).join(versions, "file_id", "left_semi"), _ROW_KEY)
-    merged, key = latest_rows(rows, versions), ["path", "i"]
-    outdated = lookup(store.read(CURRENT_ROWS, if_absent=merged.limit(0)), paths, "path", "inner", null_safe=True)
-    return store.upsert(CURRENT_ROWS, merged, key, delete=outdated)
+    return rows, versions, paths
+
+
+def replace_paths(store: Store, table: str, paths: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Put ``rows`` in place of all that a table holds about ``paths``, and return the table."""
+    outdated = lookup(store.read(table, if_absent=rows.limit(0)), paths, "path", "inner", null_safe=True)
+    return store.upsert(table, rows, key, delete=outdated)
 
 
 def match_pooled_deliveries(

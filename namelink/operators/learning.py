@@ -46,10 +46,14 @@ class LogisticModel:
             weights.cast("map<string,double>").alias("weights"), F.lit(self.intercept).alias("intercept")
         )
 
+    def log_odds(self) -> Column:
+        """The weighted sum of the feature columns."""
+        terms = [weight * F.col(feature) for feature, weight in sorted(self.weights.items())]
+        return sum(terms, F.lit(self.intercept))
+
     def probability(self) -> Column:
         """The chance of a true label, from the feature columns."""
-        terms = [weight * F.col(feature) for feature, weight in sorted(self.weights.items())]
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        return 1 / (1 + F.exp(-self.log_odds()))
 
 
 def train_or_test(id_column: str) -> Column:

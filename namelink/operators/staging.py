@@ -11,7 +11,7 @@ STAGED = "staged"
 NAME_TAKEN = "name_taken"
 
 _CHOICES = ("id_column", "source_column", "name_column")
-_IN_MANIFEST = "file_id path customer received_at table_name status problem column_names row_count".split()
+_IN_MANIFEST = "file_id path customer received_at table_name status problem header column_names row_count".split()
 _INNER_CAPITAL = r"(?!\A)([A-Z])"
 _PADDING = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from namelink.defaults import THRESHOLD
+from namelink.jobs.delivered import keep_history, standardize
+from namelink.jobs.learning import train_role_model
 from namelink.jobs.staging import (
     match_deliveries,
     match_pooled_deliveries,
@@ -10,6 +12,7 @@ from namelink.jobs.staging import (
     scan_cells,
     stage_deliveries,
 )
+from namelink.operators.column_roles import POSITIONS
 from namelink.operators.records import check_ids
 from namelink.operators.staging import build_manifest, header_map, with_status
 from namelink.session import materialize
@@ -72,6 +75,24 @@ def match_across_deliveries(
     return match_pooled_deliveries(store, deliveries, threshold, fallback_encoding=fallback_encoding)
 
 
+def standardize_deliveries(
+    spark: SparkSession, data_dir: str, store: Store | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Hand each customer's current files back with one standard supplier name on every row."""
+    return standardize(store or Store.scratch(spark), read_table(spark, data_dir, "landing_files"), threshold)
+
+
+def delivery_history(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """When each id of each delivered path was added, changed or removed."""
+    return keep_history(store or Store.scratch(spark), read_table(spark, data_dir, "landing_files"))
+
+
+def learn_column_roles(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Learn from senders' choices which columns hold id, source and name, and pick them for every file."""
+    picked = train_role_model(store or Store.scratch(spark), read_table(spark, data_dir, "landing_files"))
+    return picked.select("file_id", "split", *POSITIONS)
+
+
 def validate_staged_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every ledger row whether its text id can serve as a numeric key."""
     payees = read_unkeyed(spark, data_dir, "ledger_payees", "set_id", "i", "source", "supplier_name")

@@ -172,6 +172,35 @@ class Expected:
             near = text.neighbours({name for _, name, _ in records if name}, 85)
             yield from ((customer, *own, *other, *rest) for own, other, *rest in match(records, near))
 
+    def versions(self):
+        return grouped(sorted(self.staged, key=lambda file: (file.received_at, file.file_id)), lambda file: file.path)
+
+    def standardize_deliveries(self):
+        current = [versions[-1] for versions in self.versions().values()]
+        for customer, own in grouped(current, lambda file: file.customer).items():
+            rows = [(file.file_id, no, customer, *cells) for file in own for no, *cells in files.staged_rows(file)]
+            named = grouped(rows, lambda row: clean(row[5]))
+            yield from ((*row, None, None, None, None) for row in named.pop("", []))
+            for names in components(text.neighbours(named, 85)):
+                standard = min(names, key=lambda name: (-len(named[name]), len(tokens(name)), len(name), name))
+                members = [(*row, name) for name in names for row in named[name]]
+                yield from ((*row, standard, len(members), len({row[0] for row in members})) for row in members)
+
+    def delivery_history(self):
+        for path, versions in self.versions().items():
+            held = [{i: (source, name) for _, i, source, name, _ in files.staged_rows(file)} for file in versions]
+            stamps = [*[(file.file_id, file.received_at) for file in versions], (None, None)]
+            for i in set().union(*held) - {None}:
+                for row, run in itertools.groupby(range(len(held)), lambda number: held[number].get(i)):
+                    first, after = (run := list(run))[0], run[-1] + 1
+                    was = held[first - 1].get(i) if first else None
+                    closed = None if after == len(held) else "changed" if i in held[after] else "removed"
+                    if row:
+                        names = clean(row[1]), clean(was[1] if was else "")
+                        opened = "changed" if was else "added"
+                        ending = *stamps[after], opened, closed, score(*names) if all(names) else None
+                        yield path, i, stamps[first][0], *row, stamps[first][1], *ending
+
     def validate_staged_ids(self):
         uses = Counter((row.set_id, text.read_id(row.i)[0]) for row in self.ledger)
         for row in self.ledger:
@@ -241,6 +270,13 @@ class Expected:
             done, so_far = number * size + len(ids), sum(pairs[earlier] for earlier in range(number + 1))
             yield number, ids[-1], done, count, 100 * done / count, pairs[number], so_far
 
+    def rerun_with_new_settings(self):
+        judged = {(a, b): status for a, b, status, *_ in self.merge_review_decisions()}
+        first = [pair[1:] for pair in self.match_suppliers_batched(math.ceil(len(self.records) / 5) or 1)]
+        second = set(match([(row.i, row.name, row.source) for row in self.records], self.near, 92.5))
+        yield from ((*pair[:6], judged.get(pair[:2], "pending"), 1, pair in second) for pair in first)
+        yield from ((*pair, 2, True) for pair in second - set(first))
+
     def match_new_records(self):
         return [pair for pair in self.match_suppliers() if self.is_new(pair[1])]
 
@@ -476,6 +512,14 @@ class Expected:
             leaders.setdefault(leader, len(leaders))
             yield name, len(self.by_name[name]), leader, found.get(leader)
 
+    def cluster_bridge_links(self):
+        links = {name: set(self.similar(name, self.by_name)) for name in self.by_name}
+        for a, b, value in self.name_pairs():
+            sides = [text.distances(end, links | {a: links[a] - {b}, b: links[b] - {a}}) for end in (a, b)]
+            if b not in sides[0]:
+                of_a, of_b = ([row for name in side for row in self.by_name[name]] for side in sides)
+                yield a, b, value, lowest_id(of_a + of_b), len(sides[0]), len(of_a), len(sides[1]), len(of_b)
+
     def cluster_drift_audit(self):
         links = {name: self.similar(name, self.by_name) for name in self.by_name}
         for cluster_id, canonical, _, _, names, *_ in self.build_supplier_master():

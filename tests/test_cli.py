@@ -74,6 +74,25 @@ def test_a_parquet_table_in_batches(spark, store, awkward_dir, expected, capsys)
     assert counts["match_count"] == len(expected.match_suppliers_batched(100))
 
 
+def test_a_match_starts_afresh_unless_it_is_told_to_resume(spark, store, awkward_dir, expected, capsys):
+    command = ["match", "lines", "--store", store.root, "--input", f"{awkward_dir}/supplier_records.parquet"]
+    run(capsys, *command)
+    (counts,) = run(capsys, *command, "--threshold", 92.5)
+    assert counts["match_count"] == sum(pair[4] >= 92.5 for pair in expected.match_suppliers())
+    with pytest.raises(ValueError, match="reset"):
+        run(capsys, *command, "--resume")
+    old_records = {"table": "lines", "path": f"{store.root}/lines/00000001-full"}
+    assert old_records in run(capsys, "obsolete", "lines", "--store", store.root)
+
+
+def test_files_come_back_with_standard_names(spark, store, tmp_path, capsys):
+    (tmp_path / "payees.csv").write_text("i,source,supplier_name\n1,a,Plimko Print LLC\n2,a,PLIMKO PRINT\n")
+    labels = ["--customer", "acme", "--project", "cards"]
+    entry, written = run(capsys, "standardize", tmp_path / "payees.csv", "--store", store.root, *labels)
+    handed_back = read_csv(spark, f"{written['output']}/file_id={entry['file_id']}")
+    assert_rows(handed_back.select("i", "canonical_name"), [("1", "plimko print"), ("2", "plimko print")])
+
+
 def test_a_query_by_name(spark, awkward_dir, expected, tmp_path, capsys):
     run(capsys, "query", "exact_duplicate_groups", awkward_dir, "--output", tmp_path / "groups")
     assert_rows(spark.read.parquet(str(tmp_path / "groups")), expected.exact_duplicate_groups())
