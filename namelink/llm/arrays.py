@@ -1,7 +1,9 @@
-"""Small NumPy building blocks: hashing, and working on many short runs of one array at once."""
+"""Small NumPy building blocks: hashing, counting and searching."""
 
 import numpy as np
 
+from namelink.functions.runs import run_starts
+
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -32,24 +34,6 @@ class RangeHashes:
         return self.between(starts, starts + length)
 
 
-def bounds_of(sizes: np.ndarray) -> np.ndarray:
-    """Where runs of the given sizes start, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def expand_ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every position within the given ranges: the number of its range, and the position."""
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    return owner, np.arange(len(owner)) + (starts - bounds_of(sizes)[:-1])[owner]
-
-
-def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """Where a run of rows that are equal in all ``columns`` begins."""
-    is_start = np.ones(len(columns[0]), bool)
-    is_start[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return np.flatnonzero(is_start)
-
-
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in rising order, and how often each occurs."""
     return np.unique(values, return_counts=True)
@@ -67,10 +51,3 @@ def running_sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The sums of ``values`` up to and including each, starting afresh with every run of equal ``groups``."""
     sums, starts = np.cumsum(values), run_starts(groups)
     return sums - np.repeat((sums - values)[starts], np.diff(starts, append=len(groups)))
-
-
-def slices_by_size(sizes: np.ndarray, budget: int) -> list[slice]:
-    """Consecutive slices whose sizes, without that of their last item, add up to less than ``budget``."""
-    before = np.cumsum(sizes, dtype=np.int64) - sizes
-    starts = np.flatnonzero(np.diff(before // budget, prepend=-1)).tolist()
-    return [slice(start, end) for start, end in zip(starts, [*starts[1:], len(sizes)])]

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namelink.llm.arrays import bounds_of, slices_by_size
+from namelink.functions.runs import bounds_of, slices_by_size
 from namelink.llm.documents import map_texts
 from namelink.llm.perfect_hash import PerfectHash
 

@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namelink.llm.arrays import RangeHashes, bounds_of, expand_ranges, run_starts
+from namelink.functions.runs import bounds_of, expand_ranges, run_starts
+from namelink.llm.arrays import RangeHashes
 from namelink.llm.documents import attach, map_texts, whole_text
 from namelink.llm.set_join import JoinRule, set_components, similar_sets
 from namelink.operators.skew import lookup

@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namelink.llm.arrays import RangeHashes, bounds_of, expand_ranges, mix
+from namelink.functions.runs import bounds_of, expand_ranges
+from namelink.llm.arrays import RangeHashes, mix
 from namelink.llm.documents import attach, document_key, map_texts
 from namelink.llm.words import Words
 from namelink.operators.graph import connected_components

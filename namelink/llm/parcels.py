@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from namelink.llm.arrays import bounds_of, find_sorted, mix, run_starts
+from namelink.functions.runs import bounds_of, run_starts
+from namelink.llm.arrays import find_sorted, mix
 
 PARCELS = "shard long, sender long, rows binary"
 

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namelink.llm.arrays import RangeHashes, bounds_of, expand_ranges, run_starts
+from namelink.functions.runs import bounds_of, expand_ranges, run_starts
+from namelink.llm.arrays import RangeHashes
 from namelink.llm.documents import attach, document_key, map_texts
 from namelink.llm.words import Words
 from namelink.operators.skew import counted_join

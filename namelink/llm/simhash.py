@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namelink.llm.arrays import expand_ranges, run_starts, slices_by_size, tally
+from namelink.functions.runs import expand_ranges, run_starts, slices_by_size
+from namelink.llm.arrays import tally
 from namelink.llm.documents import attach, document_key, map_texts, packed_row
 from namelink.operators.graph import connected_components
 from namelink.operators.skew import lookup

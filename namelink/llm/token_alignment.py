@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namelink.llm.arrays import bounds_of, tally
+from namelink.functions.runs import bounds_of
+from namelink.llm.arrays import tally
 from namelink.llm.documents import Kernel, attach, map_slices, map_texts, packed_row, unpack, with_fields
 from namelink.llm.merge_path import merge_ends
 from namelink.llm.token_codecs import Codec, split_words

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namelink.llm.arrays import bounds_of, find_sorted, tally
+from namelink.functions.runs import bounds_of
+from namelink.llm.arrays import find_sorted, tally
 from namelink.llm.documents import map_texts, text_slices, whole_text
 from namelink.llm.words import Words
 from namelink.operators.skew import lookup

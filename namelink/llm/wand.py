@@ -7,7 +7,8 @@ blocks whose bound reaches the threshold. No entry that reaches it is ever skipp
 
 import numpy as np
 
-from namelink.llm.arrays import expand_ranges, find_sorted, run_starts, running_sums, slices_by_size, tally
+from namelink.functions.runs import expand_ranges, run_starts, slices_by_size
+from namelink.llm.arrays import find_sorted, running_sums, tally
 
 BLOCK_SIZE = 8
 
