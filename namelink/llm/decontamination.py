@@ -1,10 +1,11 @@
-"""Finding benchmark items in training documents. The corpus is only read, never shuffled.
+"""Finding benchmark items in training documents. While one index holds all items, the corpus is never shuffled.
 
 The items are cut into short *entries* and indexed with BM25 weights. Every *passage* of every document
 is a query, which retrieves all entries for which it earns a set share of the entry's highest possible
 score. Only then is the wording compared, for the item's question and for its answer.
 """
 
+import functools
 import math
 from collections import defaultdict
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.llm.arrays import RangeHashes
-from namelink.llm.documents import map_texts, packed_row, unpack
+from namelink.llm.documents import attach, map_texts, packed_row, unpack, whole_text
 from namelink.llm.wand import BlockMaxIndex
 from namelink.llm.words import Words
 from namelink.operators.skew import lookup
@@ -48,32 +49,40 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     The benchmark has an integer ``item_id`` and either ``question`` and ``answer``, or a ``text`` whose last
     quarter counts as the answer. Case and punctuation are ignored. Repeated items count once, a missing
-    question or answer has a null overlap and is not required, and an item shorter than a shingle never leaks.
+    question or answer has a null overlap and is not required, and an item without words never leaks. One shorter
+    than a shingle leaks wherever it stands word for word, so an item that is a common phrase flags many documents.
 
-    Tasks hold the index of about ``words_per_index`` words. A larger benchmark takes several passes over
-    the corpus, with the same weights and so the same result.
+    Tasks hold the index of about ``words_per_index`` words. A larger benchmark takes several passes over the corpus,
+    with the same weights and so the same result. These store only the leaks, which are then joined to their texts.
     """
-    items = materialize(_items(benchmark, rules))
+    items = materialize(_items(benchmark))
     words, entries = items.agg(F.sum(F.size("words")), F.sum(_entry_count(rules))).first()
     passes = math.ceil((words or 0) / rules.words_per_index)
-    found = docs.select(packed_row(docs), F.array().cast(_LEAKS).alias("leaks"))
-    if passes:
-        postings = materialize(_postings(items, entries, words / entries, rules))
-    for number in range(passes):
+    postings = materialize(_postings(items, entries, words / entries, rules)) if passes else None
+
+    def leaks_in(number: int) -> Column:
         in_pass = F.pmod(F.xxhash64("item"), F.lit(passes)) == number
         finder = _LeakFinder(items.where(in_pass).toArrow(), postings.where(in_pass).toArrow(), rules)
-        found = (materialize(found) if number else found).select("row", "leaks", "row.text")
-        found = found.select("row", F.concat("leaks", map_texts(finder.leaks, _LEAKS)).alias("leaks"))
-    return unpack(found, F.struct((F.size("leaks") > 0).alias("contaminated"), F.sort_array("leaks").alias("leaks")))
+        return map_texts(finder.leaks, _LEAKS).alias("leaks")
+
+    none, text_hash = F.array().cast(_LEAKS), F.sha2(whole_text(), 256).alias("text_hash")
+    if passes <= 1:
+        found = docs.withColumn("leaks", leaks_in(0) if passes else none)
+    else:
+        parts = [materialize(docs.select(text_hash, leaks_in(own)).where("size(leaks) > 0")) for own in range(passes)]
+        of_text = functools.reduce(DataFrame.union, parts).groupBy("text_hash")
+        found = attach(docs, text_hash, materialize(of_text.agg(F.flatten(F.collect_set("leaks")).alias("leaks"))))
+    found = found.select(packed_row(docs), F.sort_array(F.coalesce("leaks", none)).alias("leaks"))
+    return unpack(found, F.struct((F.size("leaks") > 0).alias("contaminated"), "leaks"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Just the documents without leaks, as they are."""
-    found = find_leaks(docs.select(packed_row(docs), "text"), benchmark, rules)
+    found = find_leaks(docs.select(packed_row(docs), "doc_id", "text"), benchmark, rules)
     return found.where(~F.col("contaminated")).select("row.*")
 
 
-def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+def _items(benchmark: DataFrame) -> DataFrame:
     """The hashed ``words`` of each distinct item, of which the first ``question_words`` ask the question."""
 
     def hashed_words(texts: pa.Array) -> pa.Array:
@@ -90,7 +99,7 @@ def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     else:
         whole = benchmark.select(item_id, words_of("text"))
         items = whole.select("item_id", "text", F.ceil(0.75 * F.size("text")))
-    items = items.toDF("item_id", "words", "question_words").where(F.size("words") >= rules.shingle_words)
+    items = items.toDF("item_id", "words", "question_words").where(F.size("words") > 0)
     return items.distinct().withColumn("item", F.monotonically_increasing_id())
 
 

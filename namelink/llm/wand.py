@@ -6,6 +6,7 @@ blocks whose bound reaches the threshold. No entry that reaches it is ever skipp
 """
 
 import numpy as np
+import pandas as pd
 
 from namelink.functions.runs import expand_ranges, run_starts, slices_by_size
 from namelink.llm.arrays import find_sorted, running_sums, tally
@@ -15,7 +16,7 @@ BLOCK_SIZE = 8
 # The weakest terms of a query, up to this share of the threshold, count at their list's maximum in every block.
 # They have the longest lists, which then need not be read.
 _WEAK_SHARE = 0.2
-_CELLS_PER_STEP = 1 << 21
+_SEGMENTS_PER_STEP = 1 << 20
 _ROUNDING = 1e-7
 
 
@@ -48,7 +49,8 @@ class BlockMaxIndex:
         starts = run_starts(queries)
         sizes = np.diff(starts, append=len(queries))
         hits = []
-        for part in slices_by_size(sizes * self._blocks, _CELLS_PER_STEP):
+        touched = np.add.reduceat(np.diff(self._first_segment)[lists], starts)
+        for part in slices_by_size(touched, _SEGMENTS_PER_STEP):
             live, blocks = self._live_blocks(lists, starts[part], sizes[part], threshold - _ROUNDING)
             run, place = expand_ranges(starts[part][live], sizes[part][live])
             present, segments = find_sorted(self._segment_keys, lists[place] * self._blocks + blocks[run])
@@ -57,16 +59,20 @@ class BlockMaxIndex:
         return hits
 
     def _live_blocks(self, lists: np.ndarray, starts: np.ndarray, sizes: np.ndarray, threshold: float) -> tuple:
-        """The pairs of a query and a block in which some entry may reach the threshold."""
+        """The pairs of a query and a block in which some entry may reach the threshold.
+
+        Weak terms alone cannot, so bounds are summed only for the blocks that a query's other terms touch.
+        """
         query, place = expand_ranges(starts, sizes)
         maxima = self._list_maxima[lists[place]]
         weak = running_sums(query, maxima) < _WEAK_SHARE * threshold
         granted = np.bincount(query, maxima * weak, len(starts))
         first, after = (self._first_segment[lists[place[~weak]] + step] for step in (0, 1))
         owner, segments = expand_ranges(first, after - first)
-        cells = query[~weak][owner] * self._blocks + self._segment_keys[segments] % self._blocks
-        bounds = np.bincount(cells, self._segment_maxima[segments], len(starts) * self._blocks)
-        return np.nonzero(bounds.reshape(-1, self._blocks) + granted[:, None] >= threshold)
+        cell, cells = pd.factorize(query[~weak][owner] * self._blocks + self._segment_keys[segments] % self._blocks)
+        query, block = np.divmod(cells, self._blocks)
+        live = np.bincount(cell, self._segment_maxima[segments], len(cells)) + granted[query] >= threshold
+        return query[live], block[live]
 
     def _wand(self, run: np.ndarray, segments: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
         """Run WAND over the segments of each ``run``, with all runs taking their steps together."""

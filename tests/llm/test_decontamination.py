@@ -1,10 +1,12 @@
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from namelink.llm import queries
 from namelink.llm.decontamination import LeakRules, drop_contaminated, find_leaks
 from namelink.llm.wand import BlockMaxIndex
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
@@ -71,3 +73,31 @@ def test_questions_and_answers_are_verified_apart(spark):
         2: [(2, 1.0, 1.0, None)],
         3: [(1, partial_score, 5 / 6, 1.0)],
     }
+
+
+def test_items_shorter_than_a_shingle_are_found(spark):
+    benchmark = spark.createDataFrame([(1, "Capital of Velmora? Tassin"), (2, "Xylch")], "item_id long, text string")
+    texts = [f"{prose(90, 1)} Capital of Velmora? Tassin. {prose(9, 2)}", "Tassin, Velmora of capital", "a xylch", None]
+    found = leaks_of(documents(spark, enumerate(texts)), benchmark)
+    assert [[leak["item_id"] for leak in found[doc_id]] for doc_id in range(4)] == [[1], [], [2], []]
+
+
+def test_the_report_equals_verifying_every_item_in_every_document(spark, data_root):
+    def words_by_id(table):
+        rows = rows_of(spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet"))
+        return {row[0]: re.findall(r"[^\W_]+", row[1].lower()) for row in rows}
+
+    def covered(part, text):
+        size = min(5, len(part))
+        starts = [at for at in range(len(part) - size + 1) if f" {' '.join(part[at : at + size])} " in text]
+        return len({start + step for start in starts for step in range(size)})
+
+    def has_leaked(item, text):
+        parts = item[: math.ceil(0.75 * len(item))], item[math.ceil(0.75 * len(item)) :]
+        leaked = [count for part in parts if (count := covered(part, text)) >= 0.6 * len(part)]
+        return len(leaked) == 2 or sum(leaked) >= 13
+
+    items, texts = words_by_id("benchmark"), {i: f" {' '.join(own)} " for i, own in words_by_id("documents").items()}
+    wanted = [(i, [item for item in sorted(items) if has_leaked(items[item], text)]) for i, text in texts.items()]
+    assert any(leaks for _, leaks in wanted)
+    assert_rows(queries.benchmark_leaks(spark, f"{data_root}/sf0.001").select("doc_id", "leaks.item_id"), wanted)
