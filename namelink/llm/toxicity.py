@@ -5,8 +5,9 @@ less the toxic examples' share of that loss, estimates the loss on clean text. T
 fall below zero, and when it does, training steps back; this keeps the model from memorising examples.
 """
 
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from namelink.llm.words import Words
 from namelink.operators.skew import lookup
 from namelink.session import materialize, spread, temporary_tables
 
+logger = logging.getLogger(__name__)
+
 THRESHOLD = 0.7
 
 # Besides whole words, their beginnings of these lengths are features, which covers inflected and compound forms.
@@ -28,6 +31,10 @@ _STEM_LENGTHS = range(3, 8)
 # Counts are scaled down in texts longer than this, and capped, so that neither length nor one word decides alone.
 _USUAL_WORDS = 300
 _MOST_PER_FEATURE = 3.0
+# The models that estimate the prior only have to rank texts, which hardly depends on their own prior or last steps.
+_RANKING_PRIOR, _RANKING_STEPS = 0.1, 150
+# A higher estimate means that the model cannot tell toxic text from the rest, more likely than that most text is toxic.
+_HIGHEST_ESTIMATE = 0.5
 
 # The rows, columns and values of the cells that are not zero.
 SparseMatrix = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -60,31 +67,35 @@ class ToxicityModel:
         return _sigmoid(self.bias + np.bincount(rows, values * self.weights[columns], len(texts)))
 
 
-def train_from_labels(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def train_from_labels(
+    docs: DataFrame, labels: DataFrame, training: Training = Training(), prior: float | None = None
+) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id, toxic``) confirm as toxic, against all of them unlabelled.
 
-    Clean labels serve only to estimate the prior, as the toxic share of all labelled distinct texts.
-    Null labels and null ids confirm nothing, and of conflicting labels the toxic one counts.
+    Clean labels are neither needed nor used. Null labels and null ids confirm nothing, and of conflicting labels
+    the toxic one counts. See :func:`train` for the ``prior``.
     """
+    _check(prior)
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("confirmed"))
     with temporary_tables(docs.sparkSession):
         hashed = materialize(docs.select("doc_id", _text_hash()))
         texts = materialize(
             lookup(hashed, verdicts, "doc_id").groupBy("text_hash").agg(F.max("confirmed").alias("confirmed"))
         )
-        prior = texts.agg(F.avg(F.col("confirmed").cast("int"))).first()[0] or 0.0
         positives = _sample(docs, texts.where("confirmed"), training.max_positives)
         return _fit(positives, _sample(docs, texts, training.max_unlabelled), prior, training)
 
 
-def train(positives: DataFrame, unlabelled: DataFrame, prior: float, training: Training = Training()) -> ToxicityModel:
+def train(
+    positives: DataFrame, unlabelled: DataFrame, prior: float | None = None, training: Training = Training()
+) -> ToxicityModel:
     """Learn from toxic texts, and from unlabelled ones of which the share ``prior`` is toxic.
 
     Each side is sampled by a hash of its distinct texts, so copies count once and reruns agree.
-    Without any toxic or any unlabelled text, the model gives every text the score 0.
+    Without a prior, :func:`estimate_prior` gives one. If that fails, or either side has no text, the model
+    gives every text the score 0. A prior of 1 raises ``ValueError``, since it would make every text toxic.
     """
-    if not 0 <= prior <= 1:
-        raise ValueError(f"the prior must lie between 0 and 1, not {prior}")
+    _check(prior)
     sides = (positives, training.max_positives), (unlabelled, training.max_unlabelled)
     samples = [_sample(docs, docs.select(_text_hash()).distinct(), size) for docs, size in sides]
     with temporary_tables(positives.sparkSession):
@@ -101,25 +112,55 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(map_texts(model.scores, "double") < threshold)
 
 
-def minimize_pu_risk(
-    matrix: SparseMatrix, width: int, positive: np.ndarray, prior: float, training: Training
-) -> tuple[np.ndarray, float]:
-    """Weights and a bias of low non-negative risk under the logistic loss, found by Adam.
+def pu_risk(
+    matrix: SparseMatrix, parameters: np.ndarray, positive: np.ndarray, prior: float
+) -> tuple[float, np.ndarray]:
+    """The non-negative risk of weights and a bias under the logistic loss, and the gradient to descend.
 
+    That is the risk's own, unless the loss on clean text has gone negative; then it leads back towards zero.
     The rows of ``matrix`` that are not ``positive`` are unlabelled.
     """
     rows, columns, values = matrix
     as_toxic = positive * prior / positive.sum()
     as_clean = ~positive / (~positive).sum() - as_toxic
+    margins = parameters[-1] + np.bincount(rows, values * parameters[columns], len(positive))
+    losses = np.logaddexp(0, margins)
+    chances, clean_risk = np.exp(margins - losses), np.sum(as_clean * losses)
+    slopes = as_toxic * (chances - 1) + as_clean * chances if clean_risk >= 0 else -as_clean * chances
+    gradient = np.append(np.bincount(columns, values * slopes[rows], len(parameters) - 1), slopes.sum())
+    return np.sum(as_toxic * (losses - margins)) + max(clean_risk, 0), gradient
+
+
+def estimate_prior(matrix: SparseMatrix, width: int, positive: np.ndarray, training: Training) -> float:
+    """The toxic share of the unlabelled rows (Elkan and Noto, KDD 2008), or 0 if the scores cannot tell.
+
+    Among the scores that the upper half of the toxic texts get, hardly any text is clean. So the unlabelled share
+    that scores there, over the toxic share that does, is the prior. Each half of the rows is scored by a model of
+    the other half.
+    """
+    (rows, columns, values), reached = matrix, np.zeros(len(positive), bool)
+    half, brief = np.arange(len(positive)) < len(positive) / 2, replace(training, steps=_RANKING_STEPS)
+    for learnt in (half, ~half):
+        if len(np.unique(positive[learnt])) < 2 or not positive[~learnt].any():
+            return 0.0
+        own = learnt[rows]
+        part = (learnt.cumsum() - 1)[rows[own]], columns[own], values[own]
+        weights, _ = minimize_pu_risk(part, width, positive[learnt], _RANKING_PRIOR, brief)
+        scores = np.bincount(rows, values * weights[columns], len(positive))
+        reached |= ~learnt & (scores > 0) & (scores >= np.median(scores[positive & ~learnt]))
+    estimate = reached[~positive].mean() / reached[positive].mean() if reached[positive].any() else 0.0
+    return estimate if estimate <= _HIGHEST_ESTIMATE else 0.0
+
+
+def minimize_pu_risk(
+    matrix: SparseMatrix, width: int, positive: np.ndarray, prior: float, training: Training
+) -> tuple[np.ndarray, float]:
+    """Weights and a bias of low :func:`pu_risk`, found by Adam."""
     parameters, mean, variance = np.zeros((3, width + 1))
     weights = parameters[:-1]
     for step in range(1, training.steps + 1):
-        margins = parameters[-1] + np.bincount(rows, values * weights[columns], len(positive))
-        chances = _sigmoid(margins)
-        clean_risk = as_clean @ np.logaddexp(0, margins)
-        slopes = as_toxic * (chances - 1) + as_clean * chances if clean_risk >= 0 else -as_clean * chances
-        by_weight = np.bincount(columns, values * slopes[rows], width) + training.penalty * prior
-        gradient = np.append(by_weight, slopes.sum())
+        _, gradient = pu_risk(matrix, parameters, positive, prior)
+        gradient[:-1] += training.penalty * prior
         mean += 0.1 * (gradient - mean)
         variance += 0.01 * (gradient**2 - variance)
         parameters -= training.learning_rate * mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
@@ -127,12 +168,18 @@ def minimize_pu_risk(
     return weights, float(parameters[-1])
 
 
-def _fit(positives: DataFrame, unlabelled: DataFrame, prior: float, training: Training) -> ToxicityModel:
+def _check(prior: float | None) -> None:
+    if prior is not None and not 0 <= prior < 1:
+        raise ValueError(f"the prior must be at least 0 and below 1, not {prior}")
+
+
+def _fit(positives: DataFrame, unlabelled: DataFrame, prior: float | None, training: Training) -> ToxicityModel:
     both = positives.withColumn("positive", F.lit(True)).union(unlabelled.withColumn("positive", F.lit(False)))
     sample = materialize(both)
     sizes = sample.agg(F.count_if("positive"), F.count_if(~F.col("positive"))).first()
-    if not (prior and all(sizes)):
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
+    flags_nothing = ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
+    if prior == 0 or not all(sizes):
+        return flags_nothing
     sample = spread(sample, "text", bytes_per_task=4 << 20)
     features = _select_features(sample, sizes[0] / sum(sizes), training)
 
@@ -142,11 +189,15 @@ def _fit(positives: DataFrame, unlabelled: DataFrame, prior: float, training: Tr
         return pa.ListArray.from_arrays(bounds_of(np.bincount(rows, minlength=len(texts))), entries)
 
     # However long the texts are, this is at most ``max_features`` numbers for each one in the sample.
-    table = sample.select("positive", map_texts(vectors, "array<struct<column:int,value:float>>")).toArrow()
-    rows = pc.list_parent_indices(table[1]).to_numpy()
-    columns, values = (field.to_numpy() for field in pc.list_flatten(table[1]).flatten())
-    fitted = minimize_pu_risk((rows, columns, values), len(features), table[0].to_numpy(), prior, training)
-    return ToxicityModel(features, *fitted)
+    table = sample.select("positive", map_texts(vectors, "array<struct<column:int,value:float>>"), _text_hash())
+    positive, entries, _ = table.toArrow().sort_by([("text_hash", "ascending"), ("positive", "ascending")]).columns
+    matrix = tuple(part.to_numpy() for part in [pc.list_parent_indices(entries), *pc.list_flatten(entries).flatten()])
+    examples = matrix, len(features), positive.to_numpy()
+    if not (prior := prior or estimate_prior(*examples, training)):
+        logger.warning("%d toxic texts do not tell how common such text is; without a prior, none is flagged", sizes[0])
+        return flags_nothing
+    logger.info("training on %d toxic and %d unlabelled texts, with a prior of %.3f", *sizes, prior)
+    return ToxicityModel(features, *minimize_pu_risk(*examples, prior, training))
 
 
 def _select_features(sample: DataFrame, positive_share: float, training: Training) -> np.ndarray:

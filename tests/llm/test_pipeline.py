@@ -28,7 +28,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         (1_003, f"{prose(100, 'before')} {ITEM} {prose(100, 'after')}"),
         (1_004, "Write to ann@example.com today"),
     ]
-    columns = data_folder(spark, tmp_path, rows + planted + ODD_ROWS, [(i, int(is_toxic(i))) for i, _ in rows])
+    columns = data_folder(spark, tmp_path, rows + planted + ODD_ROWS, [(i, 1) for i, _ in rows if is_toxic(i)])
     result = corpus_pipeline.run(spark, str(tmp_path)).toArrow()
 
     distinct_odd_rows = [ODD_ROWS[0], *[row for row in set(ODD_ROWS) if (row[1] or "").strip()]]

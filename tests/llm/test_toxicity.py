@@ -1,12 +1,22 @@
 """The insults here are made-up words."""
 
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from namelink.llm.toxicity import Training, drop_toxic, minimize_pu_risk, score_toxicity, train, train_from_labels
+from namelink.llm.toxicity import (
+    Training,
+    drop_toxic,
+    minimize_pu_risk,
+    pu_risk,
+    score_toxicity,
+    train,
+    train_from_labels,
+)
+from namelink.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows_of
 
@@ -69,3 +79,41 @@ def test_the_risk_on_clean_text_is_kept_from_going_negative():
     positive, own = np.arange(200) < 20, np.arange(20)
     weights, bias = minimize_pu_risk((own, own, np.ones(20)), 20, positive, 0.3, Training())
     assert (weights + bias).max() < 5
+
+
+@pytest.mark.parametrize("boost", [0, 9], ids=["clean loss above zero", "below zero"])
+def test_the_risk_and_its_gradient_equal_their_definitions(boost):
+    source, positive, prior = np.random.default_rng(0), np.arange(30) < 10, 0.3
+    dense = source.random((30, 4)) * (source.random((30, 4)) < 0.5) + boost * positive[:, None]
+
+    def losses(parameters):
+        def mean_loss(rows, sign):
+            return np.mean([math.log1p(math.exp(-sign * (row @ parameters[:-1] + parameters[-1]))) for row in rows])
+
+        toxic, unlabelled = dense[positive], dense[~positive]
+        return prior * mean_loss(toxic, 1), mean_loss(unlabelled, -1) - prior * mean_loss(toxic, -1)
+
+    def descended(parameters):
+        return -losses(parameters)[1] if boost else sum(losses(parameters))
+
+    on_toxic, on_clean = losses(at := np.array([0.5, 0.1, 0.0, 0.9, -1.0]))
+    risk, gradient = pu_risk((*np.nonzero(dense), dense[dense > 0]), at, positive, prior)
+    assert (on_clean < 0) == bool(boost) and risk == pytest.approx(on_toxic + max(on_clean, 0))
+    slopes = [(descended(at + step) - descended(at - step)) / 2e-5 for step in 1e-5 * np.eye(5)]
+    assert gradient == pytest.approx(slopes, abs=1e-6)
+
+
+def test_toxic_labels_alone_are_enough(spark, data_root):
+    docs, labels = (read_table(spark, f"{data_root}/sf0.1", table) for table in ("documents", "labels"))
+    held_out = "crc32(string(doc_id)) % 3 = 1"
+    fitted = train_from_labels(docs.where(f"NOT {held_out}"), labels.where("toxic = 1"))
+    scored = score_toxicity(docs.where(held_out).join(labels, "doc_id"), fitted)
+    flagged = dict(rows_of(scored.selectExpr("toxic", "int(toxicity >= 0.7) AS flag").groupBy("toxic").avg("flag")))
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01
+
+
+def test_no_prior_can_make_every_text_toxic(spark, caplog):
+    docs = corpus(spark, range(60))
+    with pytest.raises(ValueError, match="below 1"):
+        train(docs, docs, prior=1)
+    assert drop_toxic(docs, train(docs, docs)).count() == 60 and "none is flagged" in caplog.text
