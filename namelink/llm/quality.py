@@ -2,12 +2,15 @@
 
 Prose compresses to a share of its size that depends mostly on its length. Repetitive text falls
 below that share, and encoded or random data stays above it. Wide bands suit any prose, and
-:func:`calibrate` narrows them to what is usual in one corpus.
+:func:`calibrate` narrows them to what is usual for each script in one corpus.
 """
 
 import bisect
+import itertools
+import unicodedata
 from collections import Counter
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -16,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namelink.llm.documents import map_texts, whole_text, with_fields
+from namelink.llm.documents import map_texts, with_fields
 
 # From a length in bytes on: the lowest and highest ratio of compressed to raw size that prose has.
 # The lower limits leave room for alphabets of two and three bytes a letter, and the upper ones for ideographs.
@@ -32,7 +35,10 @@ PROSE_BANDS = (
     (65_536, 0.15, 0.57),
 )
 
+Bands = tuple[tuple[int, float, float], ...]
+
 _CLASSES_PER_DOUBLING = 4
+_WIDTHS_PER_BYTE = 4
 _TEXTS_TO_NARROW_BY_HALF = 10
 # For normal data, the standard deviation is this many times the median distance from the median.
 _DEVIATION_PER_MAD = 1.4826
@@ -46,38 +52,55 @@ _MEASURES = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a document must keep. The ``bands`` hold for the zstandard ``level``."""
+    """The limits that a document must keep. Bands hold for the zstandard ``level``; a script may have its own."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
     level: int = 3
     chunk_bytes: int = 2_048
     max_odd_chunk_share: float = 0.3
+    script_bands: Mapping[str, Bands] = field(default_factory=dict)
+
+    def limits(self, size: int, script: str | None = None) -> tuple[float, float]:
+        """The lowest and highest ratio allowed for ``size`` bytes in a :func:`script_of`."""
+        bands = self.script_bands.get(script, self.bands)
+        return bands[max(bisect.bisect_right(bands, size, key=lambda band: band[0]) - 1, 0)][1:]
 
-    def limits(self, size: int) -> tuple[float, float]:
-        """The lowest and highest ratio allowed for ``size`` bytes."""
-        return self.bands[max(bisect.bisect_right(self.bands, size, key=lambda band: band[0]) - 1, 0)][1:]
+
+def script_of(text: bytes) -> str:
+    """What decides how well prose compresses: its bytes per character, and unless that is 1, its main script."""
+    chars = text.decode(errors="replace")
+    if (width := round(_WIDTHS_PER_BYTE * len(text) / max(len(chars), 1)) / _WIDTHS_PER_BYTE) <= 1:
+        return "1"
+    codes = np.frombuffer(chars.encode("utf-32-le"), np.uint32)
+    middle = chr(np.quantile(codes[codes > 127], 0.5, method="lower"))
+    return f"{width} {unicodedata.name(middle, '?').split()[0] if unicodedata.category(middle)[0] in 'LM' else 'SIGNS'}"
 
 
 def calibrate(docs: DataFrame, rules: QualityRules = QualityRules(), deviations: float = 4.0) -> QualityRules:
-    """The rules with lower limits raised to so many robust ``deviations`` below the usual ratio for each length.
+    """The rules with lower limits raised to so many robust ``deviations`` below the usual ratio of a script and length.
 
-    All distinct texts count. Where few have some length, its band stays nearly as wide as it was. Upper limits
-    stay too, since names and quotations in other languages make good text compress worse. Scripts compress
-    differently, so calibrate each on its own if a corpus mixes them.
+    All distinct texts count, but only towards their own :func:`script_of`, so no script is judged by another. Where
+    few have some script and length, the band stays nearly as wide as it was. Upper limits stay too, since names and
+    quotations in other languages make good text compress worse.
     """
 
-    def compressed_sizes(texts: pa.Array) -> list[int]:
-        compressor = zstandard.ZstdCompressor(level=rules.level)
-        return [len(compressor.compress(text)) for text in texts.cast(pa.binary()).to_pylist()]
+    def measure(texts: pa.Array) -> list[tuple]:
+        compress = zstandard.ZstdCompressor(level=rules.level).compress
+        return [(script_of(text), len(text), len(compress(text))) for text in texts.cast(pa.binary()).to_pylist()]
+
+    def narrow(script: tuple, histogram: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*script, *band) for band in _narrowed_bands(histogram, rules, deviations)])
 
-    sizes = docs.select(F.xxhash64("text"), F.octet_length(whole_text()), map_texts(compressed_sizes, "long"))
-    sizes = sizes.toDF("text_hash", "raw", "compressed").where("raw > 0").distinct()
+    sizes = docs.select(F.xxhash64("text"), map_texts(measure, "script string, raw long, compressed long"))
+    sizes = sizes.toDF("text_hash", "sizes").select("text_hash", "sizes.*").where("raw > 0").distinct()
     length_class = F.floor(F.log2("raw") * _CLASSES_PER_DOUBLING).alias("length_class")
-    # With ratios in thousandths, the histogram has some tens of thousands of cells at most.
-    histogram = sizes.groupBy(length_class, F.round(F.col("compressed") / F.col("raw"), 3).alias("ratio")).count()
-    return replace(rules, bands=_narrowed_bands(histogram.toArrow().to_pandas(), rules, deviations))
+    # With ratios in thousandths, a script's histogram has some tens of thousands of cells, and gives a hundred bands.
+    cells = sizes.groupBy("script", length_class, F.round(F.col("compressed") / F.col("raw"), 3).alias("ratio")).count()
+    bands = cells.groupBy("script").applyInPandas(narrow, "script string, start long, lowest double, highest double")
+    by_script = itertools.groupby(sorted(bands.collect()), lambda band: band.script)
+    return replace(rules, script_bands={script: tuple(band[1:] for band in own) for script, own in by_script})
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -109,7 +132,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     return measured.withColumns({"base_failed": too_short | repeats_words, "kept": reason.isNull(), "reason": reason})
 
 
-def _narrowed_bands(histogram: pd.DataFrame, rules: QualityRules, deviations: float) -> tuple:
+def _narrowed_bands(histogram: pd.DataFrame, rules: QualityRules, deviations: float) -> Bands:
     def median(values: pd.Series, counts: pd.Series) -> float:
         return np.quantile(values, 0.5, weights=counts, method="inverted_cdf")
 
@@ -156,12 +179,12 @@ def _ratios(text: bytes, compressor: zstandard.ZstdCompressor, rules: QualityRul
     size = rules.chunk_bytes
     # The last chunk overlaps the one before it, so that all have the same size.
     starts = [*range(0, len(text) - size, size), len(text) - size] if len(text) > size else []
-    chunks = [len(compressor.compress(text[start : start + size])) / size for start in starts]
-    lowest, highest = rules.limits(size)
+    chunks = (text[start : start + size] for start in starts)
+    judged = [(len(compressor.compress(chunk)) / size, *rules.limits(size, script_of(chunk))) for chunk in chunks]
     return (
         len(compressor.compress(text)) / len(text) if text else None,
-        *rules.limits(len(text)),
-        len(chunks),
-        sum(ratio < lowest for ratio in chunks),
-        sum(ratio > highest for ratio in chunks),
+        *rules.limits(len(text), script_of(text)),
+        len(judged),
+        sum(ratio < lowest for ratio, lowest, _ in judged),
+        sum(ratio > highest for ratio, _, highest in judged),
     )

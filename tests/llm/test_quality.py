@@ -2,9 +2,11 @@ import base64
 import random
 import re
 
-from namelink.llm.quality import calibrate, judge_quality
+import zstandard
+
+from namelink.llm.quality import PROSE_BANDS, calibrate, judge_quality
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 def plain_counts(text):
@@ -59,3 +61,29 @@ def test_calibrated_bands_catch_milder_junk_even_beside_a_flood_of_near_copies(s
     docs = documents(spark, [*ODD_ROWS, *enumerate(clean + padded + flood)])
     assert judge_quality(docs).where("kept").count() == len(clean + padded + flood)
     assert_rows(judge_quality(docs, calibrate(docs)).where("kept").select("doc_id"), zip(range(len(clean))))
+
+
+def test_prose_in_other_scripts_is_kept_in_a_latin_corpus(spark):
+    latin = [prose(int(200 * 2 ** (number / 150)), number) for number in range(600)]
+    cyrillic, devanagari = ({97 + letter: first + letter for letter in range(26)} for first in (0x430, 0x915))
+    others = [text.translate(alphabet) for alphabet in (cyrillic, devanagari) for text in latin[::20]]
+    others += [re.sub(r"\w\w", lambda own: chr(0x4E00 + 13 * int(own[0], 36)), text) for text in latin[::3]]
+    docs = documents(spark, enumerate(latin + others))
+    assert judge_quality(docs).where("kept").count() == len(latin + others)
+    assert judge_quality(docs, calibrate(docs)).where("kept").count() == len(latin + others)
+
+
+def test_verdicts_equal_compressing_each_text_and_chunk_in_turn(spark, data_root):
+    def side_of_band(data):
+        _, lowest, highest = max(band for band in PROSE_BANDS if band[0] <= len(data))
+        ratio = len(zstandard.compress(data, 3)) / len(data)
+        return (ratio > highest) - (ratio < lowest)
+
+    def is_kept(data):
+        ends = [min(end, len(data)) for end in range(2_048, len(data) + 2_048, 2_048)] if len(data) > 2_048 else []
+        sides = [side_of_band(data[end - 2_048 : end]) for end in ends]
+        return not side_of_band(data) and max(sides.count(1), sides.count(-1)) <= 0.3 * len(sides)
+
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    judged = rows_of(judge_quality(docs).select("text", "base_failed", "kept"))
+    assert [kept for *_, kept in judged] == [not failed and is_kept(text.encode()) for text, failed, _ in judged]
