@@ -10,7 +10,7 @@ import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namelink.llm.warc import hash_records
@@ -68,14 +68,16 @@ def locate_damage(trees: DataFrame, replicas: Sequence[str], shape: TreeShape =
 
     The record there is ``altered``, ``missing`` or ``unexpected``. It is described as the majority has it, and
     ``repair_from`` names a replica that does. Without a majority, as with two replicas, all are ``disputed``.
-    Inserted or lost bytes displace all later records, which are then missing in one place and unexpected in another.
+
+    Inserted or lost bytes leave the later records intact but elsewhere. Each run of such records is one finding,
+    ``displaced``, with the ``offset`` and ``length`` that it should have, its ``n_records`` and their ``shift``.
     """
     nodes = _level(trees, shape.root_level, replicas)
     for level in reversed(range(shape.root_level)):
         differing = _agreement(nodes, replicas).where(~F.col("intact")).select("archive", F.col("node").alias("parent"))
         children = _level(trees, level, replicas).withColumn("parent", shape.parent(level))
         nodes = children.join(materialize(differing), ["archive", "parent"], "left_semi")
-    return _vote(nodes, sorted(set(replicas)))
+    return _findings(materialize(_vote(nodes, sorted(set(replicas)))))
 
 
 def _level(trees: DataFrame, level: int, replicas: Sequence[str]) -> DataFrame:
@@ -88,7 +90,7 @@ def _agreement(nodes: DataFrame, replicas: Sequence[str]) -> DataFrame:
 
 
 def _vote(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
-    """Each replica votes with its record at an offset, or with the lack of one."""
+    """Each replica votes with its record at an offset, or with the lack of one. Those outvoted get a row."""
     copies = [F.min(F.when(F.col("replica") == name, F.struct("digest", *_DETAILS))) for name in replicas]
     offsets = records.groupBy("archive", F.col("node").alias("offset")).agg(F.array(*copies).alias("copies"))
 
@@ -97,13 +99,43 @@ def _vote(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
 
     voted = offsets.withColumn("winner", F.array_position(F.transform("copies", has_majority), True).cast("int") - 1)
     own, right, disputed = F.col("col"), F.get("copies", "winner"), F.col("winner") < 0
-    finding = F.when(disputed, "disputed").when(own.isNull(), "missing").when(right.isNull(), "unexpected")
     departing = voted.select("*", F.posexplode("copies")).where(disputed | ~own.eqNullSafe(right))
-    return departing.select(
-        "archive",
-        finding.otherwise("altered").alias("finding"),
-        F.get(F.lit(replicas), "pos").alias("replica"),
-        "offset",
-        *[F.coalesce(right, own)[detail].alias(detail) for detail in _DETAILS],
-        F.get(F.lit(replicas), "winner").alias("repair_from"),
+    names = [F.get(F.lit(replicas), place) for place in ("pos", "winner")]
+    columns = "archive", "offset", "replica", "repair_from", "own", "right"
+    return departing.select("archive", "offset", *names, own, right).toDF(*columns)
+
+
+def _findings(departures: DataFrame) -> DataFrame:
+    """Pair the records that a replica lacks in one place with those that it has in another, and name what is left."""
+    copy, disputed = ["archive", "replica"], F.col("repair_from").isNull()
+
+    def records(side: str) -> DataFrame:
+        # Damage displaces what follows it, so the repeats of a record are paired from the last one back.
+        turn = F.row_number().over(Window.partitionBy(*copy, "digest").orderBy(F.desc("offset")))
+        present = departures.where(~disputed).dropna(subset=side)
+        return present.select(*copy, "offset", "repair_from", f"{side}.*").withColumn("turn", turn)
+
+    found = records("own").select(*copy, "digest", "turn", F.col("offset").alias("found_at"))
+    moved = materialize(records("right").join(found, [*copy, "digest", "turn"]))
+    left = departures
+    for side, place in (("right", "offset"), ("own", "found_at")):
+        paired = left.join(moved.select(*copy, F.col(place).alias("offset"), "turn"), [*copy, "offset"], "left")
+        left = paired.withColumn(side, F.when(F.col("turn").isNull(), F.col(side))).drop("turn")
+
+    own, right = F.col("own"), F.col("right")
+    finding = F.when(disputed, "disputed").when(own.isNull(), "missing").when(right.isNull(), "unexpected")
+    details = [F.coalesce(right, own)[detail].alias(detail) for detail in _DETAILS]
+    damaged = left.where(disputed | F.coalesce(right, own).isNotNull()).select(
+        "archive", finding.otherwise("altered").alias("finding"), "replica", "offset", *details, "repair_from"
     )
+    return damaged.withColumn("n_records", F.lit(1)).unionByName(_displaced_runs(moved), allowMissingColumns=True)
+
+
+def _displaced_runs(moved: DataFrame) -> DataFrame:
+    """Within a run, a record's offset less the lengths of the moved records before it stays the same."""
+    alike = ["archive", "replica", "shift"]
+    run = F.col("offset") + F.col("length") - F.sum("length").over(Window.partitionBy(*alike).orderBy("offset"))
+    numbered = moved.withColumn("shift", F.col("found_at") - F.col("offset")).withColumn("run", run)
+    firsts = [F.min_by(name, "offset").alias(name) for name in ("offset", "record_id", "target_uri", "repair_from")]
+    totals = F.sum("length").alias("length"), F.count("*").alias("n_records")
+    return numbered.groupBy(*alike, "run").agg(*firsts, *totals).drop("run").withColumn("finding", F.lit("displaced"))

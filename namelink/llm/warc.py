@@ -3,6 +3,7 @@
 An archive is one binary value of at most 2 GB, as a row of ``archive`` name and ``content``.
 """
 
+import contextlib
 import functools
 import hashlib
 import itertools
@@ -34,7 +35,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _RECORD_START = re.compile(rb"WARC/1\.[01]\r\n|" + _GZIP_MAGIC)
 _FIELD = re.compile(rb"^(Content-Length|WARC-Record-ID|WARC-Target-URI):[ \t]*(.*)\r$", re.IGNORECASE | re.MULTILINE)
 _BLANK_LINE = b"\r\n\r\n"
-_MOST_HEADER_BYTES = 1 << 16
+_VERSION = b"WARC/"
 _INFLATE_BYTES = 1 << 13
 _RECORDS_PER_BATCH = 10_000
 
@@ -114,34 +115,38 @@ def hash_records(archives: DataFrame) -> DataFrame:
 def _records(content: bytes) -> Iterator[tuple]:
     offset, view = 0, memoryview(content)
     while offset < len(content):
-        fields, end = (_gzip_record if content.startswith(_GZIP_MAGIC, offset) else _plain_record)(content, offset)
-        if end is None:
-            following = _RECORD_START.search(content, offset + 1)
+        read = _gzip_record if content.startswith(_GZIP_MAGIC, offset) else _plain_record
+        fields, end, is_whole = read(content, offset)
+        if not is_whole:
+            following = _RECORD_START.search(content, end)
             end = following.start() if following else len(content)
         digest = hashlib.sha256(view[offset:end]).digest()
         yield offset, end - offset, fields.get("warc-record-id"), fields.get("warc-target-uri"), digest
         offset = end
 
 
-def _plain_record(content: bytes, offset: int) -> tuple[dict[str, str], int | None]:
-    """The header fields that can be read at ``offset``, and where the record ends if it is whole."""
-    blank_line = content.find(_BLANK_LINE, offset, offset + _MOST_HEADER_BYTES)
-    if blank_line < 0 or not content.startswith(b"WARC/", offset):
-        return {}, None
-    block = blank_line + len(_BLANK_LINE)
+def _plain_record(content: bytes, offset: int) -> tuple[dict[str, str], int, bool]:
+    """The fields of the header at ``offset``, however long it is, how far the record goes, and whether it is whole."""
+    if not content.startswith(_VERSION, offset):
+        return {}, offset + 1, False
+    blank_line = content.find(_BLANK_LINE, offset)
+    block = blank_line + len(_BLANK_LINE) if blank_line >= 0 else len(content)
     found = _FIELD.findall(content, offset, block)
     fields = {name.decode().lower(): value.decode(errors="replace").strip() for name, value in reversed(found)}
-    if not re.fullmatch("[0-9]{1,12}", length := fields.get("content-length", "")):
-        return fields, None
-    end = block + int(length)
-    return fields, end + len(_BLANK_LINE) if content.startswith(_BLANK_LINE, end) else None
+    length = re.fullmatch("[0-9]{1,12}", fields.get("content-length", ""))
+    if length and content.startswith(_BLANK_LINE, end := block + int(length[0])):
+        return fields, end + len(_BLANK_LINE), True
+    return fields, block, False
 
 
-def _gzip_record(content: bytes, offset: int) -> tuple[dict[str, str], int | None]:
-    inflater, head, read = zlib.decompressobj(16 + zlib.MAX_WBITS), b"", offset
-    try:
+def _gzip_record(content: bytes, offset: int) -> tuple[dict[str, str], int, bool]:
+    inflater, head, read, in_header = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray(), offset, True
+    with contextlib.suppress(zlib.error):
         while not inflater.eof and (chunk := content[read : read + _INFLATE_BYTES]):
-            head, read = (head + inflater.decompress(chunk))[:_MOST_HEADER_BYTES], read + len(chunk)
-    except zlib.error:
-        return _plain_record(head, 0)[0], None
-    return _plain_record(head, 0)[0], read - len(inflater.unused_data) if inflater.eof else None
+            inflated, read = inflater.decompress(chunk), read + len(chunk)
+            if in_header:
+                head += inflated
+                has_ended = _BLANK_LINE in head[-len(inflated) - len(_BLANK_LINE) :]
+                in_header = _VERSION.startswith(head[: len(_VERSION)]) and not has_ended
+    end = read - len(inflater.unused_data) if inflater.eof else offset + 1
+    return _plain_record(bytes(head), 0)[0], end, inflater.eof
