@@ -39,4 +39,5 @@ def documents(spark, rows):
 def with_clashing_columns(docs):
     """Add columns that are named like the operators' working columns and results."""
     names = "row key origin result count document fingerprint shard leaks pii kept ratio runs cut position a.b".split()
+    names += "decoded toxicity slot reason text_hash training component_id".split()
     return docs.selectExpr("*", *[f"'{name}' AS `{name}`" for name in names])

@@ -7,6 +7,7 @@ import pytest
 import tiktoken
 
 from namelink.llm import bpe, decontamination, pii, quality, queries, sharding, simhash, substring_dedup, toxicity
+from namelink.llm.language_model import Sampling, score_documents
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.llm.test_pii import core_spans
 from tests.llm.test_simhash import lowest_id, plain_groups
@@ -32,8 +33,10 @@ REPORTS = {
         "base_failed:boolean,kept:boolean"
     ),
 }
+BYTES = bpe.Tokenizer({bytes([byte]): byte for byte in range(256)})
 OPERATORS = {
-    "encode": lambda docs: bpe.encode_documents(docs, bpe.Tokenizer({bytes([byte]): byte for byte in range(256)})),
+    "encode": lambda docs: bpe.encode_documents(docs, BYTES),
+    "decode": lambda docs: bpe.decode_documents(bpe.encode_documents(docs, BYTES), BYTES),
     "find_leaks": lambda docs: decontamination.find_leaks(docs, docs.withColumnRenamed("doc_id", "item_id")),
     "redact": pii.redact_personal_data,
     "judge": quality.judge_quality,
@@ -42,6 +45,15 @@ OPERATORS = {
     "remove_repeats": substring_dedup.remove_repeats,
     "score_toxicity": lambda docs: toxicity.score_toxicity(docs, toxicity.train(docs, docs, 0.5)),
 }
+REPLACED = {
+    "encode": "token_ids",
+    "decode": "token_ids decoded",
+    "find_leaks": "leaks",
+    "redact": "pii",
+    "judge": "kept ratio reason",
+    "shard": "shard slot",
+    "score_toxicity": "toxicity",
+}
 
 
 def digest(data):
@@ -66,13 +78,32 @@ def sample(spark, data_root):
 @pytest.mark.parametrize("name", OPERATORS)
 def test_other_columns_pass_through_whatever_their_names(spark, name):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, prose(70, 1)), (2, prose(70, 1))]))
+    docs = docs.selectExpr("*", "'token_ids' AS token_ids")
     result = OPERATORS[name](docs).toArrow()
     assert result.column_names[: len(docs.columns)] == docs.columns
     assert len(set(result.column_names)) == result.num_columns
-    for column in set(docs.columns) - {"doc_id", "text", "shard", "leaks", "pii", "kept", "ratio"}:
+    for column in set(docs.columns) - {"doc_id", "text", *REPLACED.get(name, "").split()}:
         assert set(result[column].to_pylist()) == {column}
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [simhash.group_near_duplicates, lambda docs: score_documents(docs, True, Sampling(burn_in=0, samples=1))],
+)
+def test_other_columns_do_not_sway_the_operators_that_keep_none(spark, operator):
+    docs = documents(spark, [*ODD_ROWS, (1, prose(70, 1))])
+    assert_rows(operator(with_clashing_columns(docs)), rows_of(operator(docs)))
+
+
+@pytest.mark.parametrize(
+    ("report", "fold"), [(queries.toxicity_scores, (1, 3)), (queries.language_model_scores, (0, 10))]
+)
+def test_the_held_out_documents_follow_from_their_ids(spark, sample, report, fold):
+    data_dir, rows = sample
+    wanted = [(doc_id, zlib.crc32(str(doc_id).encode()) % fold[1] == fold[0]) for doc_id, _ in rows]
+    assert_rows(report(spark, data_dir).select("doc_id", "held_out"), wanted)
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_empty_tables_give_empty_reports(spark, empty_dir, ranks, report):
     result = report(spark, empty_dir)

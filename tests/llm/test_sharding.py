@@ -1,6 +1,8 @@
+import math
 from collections import Counter
 
 import pytest
+import xxhash
 
 from namelink.llm.sharding import assign_shards, equal_shards, plan_moves, shard_of, write_shards
 from tests.llm.corpus import ODD_ROWS, documents
@@ -50,3 +52,14 @@ def test_slots_have_no_gaps_even_for_hot_and_null_keys(spark, tmp_path):
 def test_weights_must_be_positive(weights):
     with pytest.raises(ValueError, match="positive"):
         shard_of("doc_id", weights)
+
+
+def test_the_highest_plain_bid_wins(spark):
+    weights = {3: 1, 7: 2.5, 40: 0.5}
+
+    def bid(doc_id, shard):
+        draw = xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), xxhash.xxh64_intdigest(b"%d" % doc_id, 42))
+        return -weights[shard] / math.log(((draw >> 12) + 0.5) / 2**52)
+
+    wanted = [(doc_id, max(weights, key=lambda shard: bid(doc_id, shard))) for doc_id in range(-50, 500)]
+    assert_rows(spark.range(-50, 500).select("id", shard_of("id", weights)), wanted)
