@@ -14,9 +14,13 @@ from namelink.session import materialize, on_all_cores, release
 from namelink.sources.tables import read_table
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the documents confirmed as toxic, and drop those that the model rejects. Without any, all stay."""
-    model = toxicity.train_from_labels(docs, read_table(spark, sf_dir, "labels"))
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, prior: float | None = None) -> DataFrame:
+    """Learn from the documents confirmed as toxic, and drop those that the model rejects.
+
+    The toxic share ``prior`` is estimated unless given; with too few toxic documents for that, all stay. Texts are
+    scored whole, repeated rows share their fate, and null and empty texts get the lowest score.
+    """
+    model = toxicity.train_from_labels(docs, read_table(spark, sf_dir, "labels"), prior=prior)
     return toxicity.drop_toxic(on_all_cores(docs, "doc_id"), model)
 
 
@@ -26,12 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents into which a benchmark item has leaked."""
+    """Drop the documents into which a benchmark item has leaked, however far in. Null and empty texts stay."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring ``n_chars`` up to date for the texts that change."""
+    """Replace personal data by tags throughout each text, and bring ``n_chars`` up to date. A null text stays null."""
     masked = pii.redact_personal_data(docs.select(packed_row(docs), "text"))
     changes = [F.col("text")]
     if "n_chars" in docs.columns:
@@ -40,11 +44,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, and as ``round_trips`` whether the ids decode to the text again."""
+    """Add ``token_ids`` and ``n_tokens``, and as ``round_trips`` whether the ids decode to the text again.
+
+    Texts are encoded whole, and a null or empty one has no tokens. Only columns of these three names are replaced.
+    """
     tokenizer = bpe.Tokenizer(bpe.read_ranks())
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, tokenizer), tokenizer)
-    counted = decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return counted.withColumn("round_trips", F.col("decoded") == whole_text().cast("binary")).drop("decoded")
+    decoded = bpe.decode_documents(bpe.encode_documents(docs.select(packed_row(docs), "text"), tokenizer), tokenizer)
+    round_trips = (F.col("decoded") == whole_text().cast("binary")).alias("round_trips")
+    return unpack(decoded, F.struct("token_ids", F.size("token_ids").cast("long").alias("n_tokens"), round_trips))
 
 
 STAGES = [
