@@ -118,8 +118,8 @@ def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     tokens = materialize(tokenize_both(_documents(spark, data_dir), pair).drop("text"))
     return describe_alignment(tokens, pair, count_links(tokens, pair)).select(
         "doc_id",
-        F.size("a_ids").cast("long").alias("n_a"),
-        F.size("b_ids").cast("long").alias("n_b"),
+        "n_a",
+        "n_b",
         "n_groups",
         "n_links",
         "n_best",

@@ -29,7 +29,8 @@ SHARED_PAIRS = 2_000_000
 
 # Each distinct word of this much text is encoded once.
 _ENCODED_BYTES = 4 << 20
-_ALIGNED_TOKENS = 1 << 17
+_ALIGNED_BYTES = 1 << 18
+_TOKENS = ["a_tokens", "b_tokens"]
 _PAIR_COUNTS = "array<struct<pair:bigint,count:bigint>>"
 # What follows an id in the list of groups: within a side, between a group's sides, and between groups.
 _SEPARATORS = (",", "|", ";", "")
@@ -44,7 +45,10 @@ class TokenizerPair:
 
 
 def tokenize_both(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
-    """Add ``a_ids`` and ``b_ids``. Both are empty if the text is null or empty, or if either does not spell it."""
+    """Add the numbers of tokens ``n_a`` and ``n_b``, and the packed ids ``a_tokens`` and ``b_tokens``.
+
+    There are none if the text is null or empty, or if either tokenizer does not spell it.
+    """
 
     def encode(texts: pa.Array) -> pa.Array:
         spaced = pc.binary_join_element_wise("", texts.cast(pa.utf8()), " ")
@@ -61,9 +65,20 @@ def tokenize_both(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
         sides = ids_by(pair.a), ids_by(pair.b)
         usable = pc.and_(pc.not_equal(texts, ""), pc.and_(*[ids.is_valid() for ids in sides]))
         none = pa.scalar([], sides[0].type)
-        return pa.StructArray.from_arrays([pc.if_else(usable, ids, none) for ids in sides], ["a_ids", "b_ids"])
+        a_ids, b_ids = (pc.if_else(usable, ids, none) for ids in sides)
+        fields = [a_ids.value_lengths(), b_ids.value_lengths(), pair.a.layout.pack(a_ids), pair.b.layout.pack(b_ids)]
+        pa.default_memory_pool().release_unused()
+        return pa.StructArray.from_arrays(fields, ["n_a", "n_b", *_TOKENS])
+
+    added = "n_a long, n_b long, a_tokens binary, b_tokens binary"
+    return with_fields(docs, map_texts(encode, added, slice_bytes=_ENCODED_BYTES))
+
 
-    return with_fields(docs, map_texts(encode, "a_ids array<int>, b_ids array<int>", slice_bytes=_ENCODED_BYTES))
+def with_ids(tokens: DataFrame, pair: TokenizerPair) -> DataFrame:
+    """Add the ids as the arrays ``a_ids`` and ``b_ids``."""
+    sides = zip((pair.a.layout, pair.b.layout), _TOKENS)
+    ids = [map_slices(own.unpack, "array<int>", [packed], pc.binary_length, _ALIGNED_BYTES) for own, packed in sides]
+    return tokens.withColumns(dict(zip(("a_ids", "b_ids"), ids)))
 
 
 def with_links(tokens: DataFrame, pair: TokenizerPair) -> DataFrame:
@@ -96,9 +111,9 @@ def describe_alignment(
     code = F.shiftleft(F.col("a_id").cast("long"), 32) + F.col("b_id")
     counts = materialize(counts.select(code.alias("pair"), "count", "is_best"))
     shared = _PairCounts(counts.orderBy(F.desc("count"), "pair").limit(shared_pairs).toArrow())
-    rows = tokens.select(packed_row(tokens), "doc_id", "a_ids", "b_ids")
+    rows = tokens.select(packed_row(tokens), "doc_id", *_TOKENS)
     if counts.count() > shared_pairs:
-        rows = attach(rows, F.xxhash64("a_ids"), _sums_of_rare_pairs(rows, pair, counts, shared))
+        rows = attach(rows, F.xxhash64("a_tokens"), _sums_of_rare_pairs(rows, pair, counts, shared))
     else:
         rows = rows.withColumns({"n_best": F.lit(0), "count_sum": F.lit(0)})
 
@@ -110,7 +125,7 @@ def describe_alignment(
 
 def _sums_of_rare_pairs(rows: DataFrame, pair: TokenizerPair, counts: DataFrame, shared: "_PairCounts") -> DataFrame:
     """For each distinct text, what the pairs that are not ``shared`` add to its sums."""
-    listed = rows.select(F.xxhash64("a_ids"), _map_aligned(shared.others, _PAIR_COUNTS, pair)).toDF("text", "rare")
+    listed = rows.select(F.xxhash64("a_tokens"), _map_aligned(shared.others, _PAIR_COUNTS, pair)).toDF("text", "rare")
     uses = materialize(listed.select("text", F.inline("rare")).toDF("text", "pair", "uses").distinct())
     best, total = F.sum(F.col("uses") * F.col("is_best").cast("long")), F.sum(F.col("uses") * F.col("count"))
     found = lookup(uses, counts, "pair", "inner")
@@ -118,12 +133,12 @@ def _sums_of_rare_pairs(rows: DataFrame, pair: TokenizerPair, counts: DataFrame,
 
 
 def _map_aligned(kernel: Kernel, result_type: str, pair: TokenizerPair) -> Column:
-    sizes = pair.a.token_sizes, pair.b.token_sizes
+    a, b = pair.a.layout, pair.b.layout
 
-    def over_ids(a_ids: pa.Array, b_ids: pa.Array) -> pa.Array:
-        return kernel(_Aligned(a_ids, b_ids, *sizes))
+    def over_tokens(a_tokens: pa.Array, b_tokens: pa.Array) -> pa.Array:
+        return kernel(_Aligned(a.unpack(a_tokens), b.unpack(b_tokens), a.sizes, b.sizes))
 
-    return map_slices(over_ids, result_type, ["a_ids", "b_ids"], pc.list_value_length, _ALIGNED_TOKENS)
+    return map_slices(over_tokens, result_type, _TOKENS, pc.binary_length, _ALIGNED_BYTES)
 
 
 class _Aligned:

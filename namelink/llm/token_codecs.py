@@ -20,12 +20,29 @@ _SPACE_MARK = "▁"
 _WORDS_PER_CALL = 64
 
 
+class TokenLayout:
+    """All that aligning needs of a tokenizer: the ``sizes`` of its tokens in bytes, and how its ids are stored."""
+
+    def __init__(self, sizes: np.ndarray):
+        self.sizes, self._id_type = sizes, np.min_scalar_type(len(sizes) - 1).newbyteorder("<")
+
+    def pack(self, ids: pa.ListArray) -> pa.Array:
+        """Each list of ids as one binary value, which costs Spark a fraction of the memory that an array does."""
+        bounds = bounds_of(ids.value_lengths().to_numpy()) * self._id_type.itemsize
+        return _cut_at(ids.flatten().to_numpy().astype(self._id_type), bounds).view(pa.binary())
+
+    def unpack(self, packed: pa.Array) -> pa.ListArray:
+        """The ids that :meth:`pack` was given."""
+        data, bounds = _bytes_and_bounds(packed)
+        return pa.ListArray.from_arrays(bounds // self._id_type.itemsize, data.view(self._id_type).astype(np.int32))
+
+
 class Codec(abc.ABC):
     """A tokenizer, with the ``token_bytes`` of its ids. It travels with the job, so executors need no file."""
 
     def __init__(self, token_bytes: list[bytes]):
         self.token_bytes = pa.array(token_bytes, pa.binary())
-        self.token_sizes = pc.binary_length(self.token_bytes).to_numpy()
+        self.layout = TokenLayout(pc.binary_length(self.token_bytes).to_numpy())
         self.keeps_words_apart = not any(re.search(rb"[!-~] ", token) for token in token_bytes)
 
     def __len__(self) -> int:
@@ -50,7 +67,7 @@ class Codec(abc.ABC):
         spelt = np.repeat(runs.is_valid().to_numpy(zero_copy_only=False), np.diff(run_bounds))
 
         ids = runs.flatten()
-        cuts = np.searchsorted(bounds_of(self.token_sizes[ids.to_numpy()]), bounds_of(np.diff(bounds)[spelt]))
+        cuts = np.searchsorted(bounds_of(self.layout.sizes[ids.to_numpy()]), bounds_of(np.diff(bounds)[spelt]))
         together, alone = pa.ListArray.from_arrays(cuts, ids), self.encode(words.filter(~spelt))
         return pa.concat_arrays([together, alone]).take(np.argsort(np.argsort(~spelt, kind="stable")))
 

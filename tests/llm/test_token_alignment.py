@@ -14,7 +14,14 @@ from hypothesis import given, strategies
 from namelink.llm import queries
 from namelink.llm.bpe import read_ranks
 from namelink.llm.merge_path import cross_diagonals, merge_ends
-from namelink.llm.token_alignment import TokenizerPair, count_links, describe_alignment, tokenize_both, with_links
+from namelink.llm.token_alignment import (
+    TokenizerPair,
+    count_links,
+    describe_alignment,
+    tokenize_both,
+    with_ids,
+    with_links,
+)
 from namelink.llm.token_codecs import read_codec
 from namelink.session import materialize
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
@@ -90,7 +97,8 @@ def test_ids_and_links_equal_those_of_whole_texts(spark, pair, plain_alignment,
     for codec in (pair.a, pair.b):
         assert codec.keeps_words_apart
         monkeypatch.setattr(codec, "keeps_words_apart", by_words)
-    found = rows_of(with_links(tokenize_both(documents(spark, ROWS).coalesce(2), pair), pair))
+    tokens = tokenize_both(documents(spark, ROWS).coalesce(2), pair)
+    found = rows_of(with_links(with_ids(tokens, pair), pair).select("doc_id", "text", "a_ids", "b_ids", "links"))
     assert len(found) == len(ROWS)
     for _, text, a_ids, b_ids, links in found:
         assert (a_ids, b_ids, [tuple(link.values()) for link in links]) == plain_alignment(text)
@@ -100,7 +108,7 @@ def test_ids_and_links_equal_those_of_whole_texts(spark, pair, plain_alignment,
 def test_counts_are_the_same_however_many_pairs_tasks_hold(spark, pair, plain_alignment, shared_pairs):
     tokens = materialize(tokenize_both(with_clashing_columns(documents(spark, ROWS).coalesce(2)), pair))
     described = describe_alignment(tokens, pair, count_links(tokens, pair), shared_pairs).where("row = 'row'")
-    columns = "doc_id", "size(a_ids)", "size(b_ids)", "n_groups", "n_links", "n_best", "count_sum", "groups"
+    columns = "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"
     assert described.columns[: len(tokens.columns)] == tokens.columns
     assert_rows(described.selectExpr(*columns), plain_report(ROWS, plain_alignment))
 
@@ -108,7 +116,7 @@ def test_counts_are_the_same_however_many_pairs_tasks_hold(spark, pair, plain_al
 def test_a_corpus_without_tokens_gives_zeros(spark, pair):
     tokens = tokenize_both(documents(spark, [(1, None), (2, "▁")]), pair)
     described = describe_alignment(tokens, pair, count_links(tokens, pair)).drop("text")
-    assert_rows(described, [(doc_id, [], [], "", 0, 0, 0, 0) for doc_id in (1, 2)])
+    assert_rows(described, [(doc_id, 0, 0, b"", b"", "", 0, 0, 0, 0) for doc_id in (1, 2)])
 
 
 def test_the_report_equals_a_plain_one(spark, data_root, plain_alignment):
