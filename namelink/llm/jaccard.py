@@ -28,6 +28,9 @@ SHINGLE_WORDS = 5
 
 # The share of all shingles that is watched, as a multiple of the share that a linked text can have to itself.
 _WATCHED_MULTIPLE = 1.5
+# The watched shingles make the largest shuffle, so they take turns, and only one part is on disk at a time.
+_WATCH_PASSES = 2
+_FILTER_WORDS = 1 << 19
 
 
 def shingle_set(shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -85,19 +88,38 @@ def _sets(docs: DataFrame, shingle_words: int, rule: JoinRule) -> tuple[DataFram
     seen = docs.select("doc_id", "id", map_texts(watch, "n_shingles long, watched array<bigint>").alias("set"))
     seen = materialize(seen.select("doc_id", "id", "set.*"))
     rows = materialize(seen.drop("watched"))
-    uses = seen.select("id", F.explode("watched").alias("shingle"))
-    owners = uses.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last"))
-    counts = owners.where("id = last").select("id", F.lit(1).alias("own")).unionByName(rows, allowMissingColumns=True)
-    summary = F.min("doc_id").alias("text_id"), F.max("n_shingles").alias("size"), F.count("own").alias("own")
-    texts = materialize(counts.groupBy("id").agg(*summary).where("size > 0"))
-    release(seen)
+    owned = [materialize(_own_shingles(seen, part)) for part in range(_WATCH_PASSES)]
+    counts = functools.reduce(DataFrame.union, owned).unionByName(rows, allowMissingColumns=True)
+    summary = F.min("doc_id").alias("text_id"), F.max("n_shingles").alias("size"), F.sum("count").alias("own")
+    texts = materialize(counts.groupBy("id").agg(*summary).where("size > 0").fillna({"own": 0}))
+    release(seen, *owned)
 
     hopeful = materialize(texts.where(100 * F.col("own") <= spare_percent * F.col("size")).select("id"))
-    distinct = docs.select("id", "text").dropDuplicates(["id"]).join(hopeful, "id", "left_semi")
+    likely = _probably_among(docs.select("id", "text"), hopeful)
+    distinct = likely.dropDuplicates(["id"]).join(hopeful, "id", "left_semi")
     sets = materialize(distinct.select("id", shingle_set(shingle_words).alias("elements")))
     return rows, texts.select("id", "text_id"), sets
 
 
+def _own_shingles(seen: DataFrame, part: int) -> DataFrame:
+    """For each text, the ``count`` of the watched shingles in one part of all hashes that no other text has."""
+    uses = seen.select("id", F.explode("watched").alias("shingle"))
+    in_part = uses.where(F.pmod("shingle", F.lit(_WATCH_PASSES)) == part)
+    owners = in_part.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last"))
+    return owners.where("id = last").groupBy("id").count()
+
+
+def _probably_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows whose ``id`` is one of ``ids``, and few others, by a Bloom filter of bounded size. No row is shuffled.
+
+    The filter passes more strangers as the ids grow beyond some millions, so an exact join must follow.
+    """
+    word = F.pmod("id", F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(id >>> {shift} & 63))" for shift in (40, 46, 52)))
+    words = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    return rows.join(words, (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits), "left_semi")
+
+
 def _shingle_sets(shingle_words: int, texts: pa.Array) -> pa.ListArray:
     lowered = pc.ascii_lower(texts).cast(pa.binary()).to_pylist()
     data = np.frombuffer(b" ".join([b"", *lowered, b""]), np.uint8)
