@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namelink.operators.column_roles import KINDS, learn_roles, pick_positions, profile_columns, role_accuracy
+from namelink.operators.column_roles import KINDS, RoleModel, learn_roles, pick_positions, role_accuracy
 from namelink.operators.learning import LogisticModel, held_out_accuracy
 from namelink.operators.match_model import classify_matches
 from namelink.operators.name_model import choose_names
@@ -34,7 +34,8 @@ def train_name_model(store: Store, exported: DataFrame) -> DataFrame:
 def train_role_model(store: Store, deliveries: DataFrame, fallback_encoding: str = FALLBACK_ENCODING) -> DataFrame:
     """Store ``column_role_model`` and its ``_accuracy`` per role, and return the model's columns for every file."""
     model, predictions = learn_roles(materialize(parse_deliveries(deliveries, fallback_encoding)))
-    rows = [own.to_frame(store.spark).withColumn("kind", F.lit(kind)) for kind, own in model.items()]
+    rows = [own.to_frame(store.spark).withColumn("kind", F.lit(kind)) for kind, own in model.classifiers.items()]
+    store.replace(f"{ROLE_MODEL}_endings", model.endings)
     store.replace(ROLE_MODEL, functools.reduce(DataFrame.union, rows))
     accuracy = store.replace(f"{ROLE_MODEL}_accuracy", role_accuracy(predictions := materialize(predictions)))
     logger.info("trained %s: %s", ROLE_MODEL, accuracy.first().asDict())
@@ -47,8 +48,8 @@ def choose_columns(store: Store, deliveries: DataFrame, fallback_encoding: str =
     A delivery keeps its own choices if it is unreadable, has no row, or has fewer than three columns.
     """
     stored, chunks = store.read(ROLE_MODEL), materialize(parse_deliveries(deliveries, fallback_encoding))
-    model = {kind: LogisticModel.from_frame(stored.where(F.col("kind") == kind).drop("kind")) for kind in KINDS}
-    positions = pick_positions(profile_columns(chunks), model)
+    fitted = {kind: LogisticModel.from_frame(stored.where(F.col("kind") == kind).drop("kind")) for kind in KINDS}
+    positions = pick_positions(chunks, RoleModel(fitted, store.read(f"{ROLE_MODEL}_endings")))
     picked = materialize(file_heads(chunks).select("file_id", "header").join(positions, "file_id"))
     headers = {f"{kind}_column": F.expr(f"ifnull(get(header, {kind}_position - 1), {kind}_column)") for kind in KINDS}
     return deliveries.join(picked, "file_id", "left").withColumns(headers).select(*deliveries.columns)

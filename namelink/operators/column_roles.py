@@ -1,12 +1,14 @@
 """Learning from senders' choices which columns of a delivered file hold the id, the source and the name.
 
-A column is judged by what its cells look like, and how that compares with the other columns of its file. Neither its
-header nor its position counts, so the model carries over to files in other languages and layouts.
+A column is judged by what its cells look like, how that compares with the other columns of its file, and the roles in
+which cells with the same endings were seen, as the codes of business units are. Neither its header nor its position
+counts, so the model carries over to files in other languages and layouts.
 """
 
 import functools
 import itertools
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,9 +23,15 @@ POSITIONS = [f"{kind}_position" for kind in KINDS]
 # One path in this many is held out, with all its versions, since those are nearly copies of each other.
 HOLD_OUT_EVERY = 3
 
-RoleModel = Mapping[str, LogisticModel]
-
 _COLUMN = ["file_id", "column_no"]
+_ENDING_LENGTH = 3
+
+
+class RoleModel(NamedTuple):
+    """A classifier for each kind of role, and the ``endings`` of cells with their training ``columns`` of each kind."""
+
+    classifiers: Mapping[str, LogisticModel]
+    endings: DataFrame
 
 
 def learn_roles(chunks: DataFrame) -> tuple[RoleModel, DataFrame]:
@@ -32,7 +40,7 @@ def learn_roles(chunks: DataFrame) -> tuple[RoleModel, DataFrame]:
     Returns it, and each file with a row and three columns: its ``split``, the model's ``POSITIONS``, and as ``label``
     the sender's. A file is ``unlabelled`` unless the sender chose three different headers that occur once each.
     """
-    heads, profiles = file_heads(chunks), profile_columns(chunks)
+    heads = file_heads(chunks)
     first_ids = materialize(heads.groupBy("path").agg(F.min("file_id").alias("first_id")))
     chosen = F.array(*[f"{kind}_column" for kind in KINDS])
     occurs_once = F.forall(chosen, lambda choice: F.size(F.filter("header", lambda text: text == choice)) == 1)
@@ -42,30 +50,65 @@ def learn_roles(chunks: DataFrame) -> tuple[RoleModel, DataFrame]:
     files = lookup(heads, first_ids, "path", null_safe=True)
     files = materialize(files.select("file_id", split.otherwise("train").alias("split"), label.alias("label")))
 
-    examples = materialize(profiles.join(files.where("split = 'train'"), "file_id"))
+    roles = [(F.col("label")[at] == F.col("column_no")).cast("long").alias(kind) for at, kind in enumerate(KINDS)]
+    train, counts = files.where("split = 'train'"), [F.sum(kind).alias(kind) for kind in KINDS]
+    uses = _endings(chunks).join(train, "file_id").select("ending", *roles)
+    endings = materialize(uses.groupBy("ending").agg(F.count("*").alias("columns"), *counts))
+
+    profiles = _profiles(chunks, endings, train)
+    examples = materialize(profiles.join(train, "file_id").select(*profiles.columns, *roles))
     features = [column for column in profiles.columns if column not in _COLUMN]
-    model = {
-        kind: LogisticModel.fit(examples.withColumn("label", F.col("label")[place] == F.col("column_no")), features)
-        for place, kind in enumerate(KINDS)
-    }
-    return model, files.join(pick_positions(profiles, model), "file_id")
+    classifiers = {kind: LogisticModel.fit(examples.withColumn("label", F.col(kind) > 0), features) for kind in KINDS}
+    return RoleModel(classifiers, endings), files.join(_best_positions(profiles, classifiers), "file_id")
+
+
+def pick_positions(chunks: DataFrame, model: RoleModel) -> DataFrame:
+    """The model's ``POSITIONS`` for each parsed delivery that has a row and three columns."""
+    none_learnt = chunks.limit(0).select("file_id", F.lit(None).cast("array<int>").alias("label"))
+    return _best_positions(_profiles(chunks, model.endings, none_learnt), model.classifiers)
+
+
+def role_accuracy(predictions: DataFrame) -> DataFrame:
+    """One row: the shares of the ``test`` files that get the sender's column for each role, and for all three."""
+    hits = {kind: F.col("label")[place] == F.col(POSITIONS[place]) for place, kind in enumerate(KINDS)}
+    hits["whole"] = F.col("label") == F.array(*POSITIONS)
+    shares = [F.avg(hit.cast("int")).alias(f"{kind}_accuracy") for kind, hit in hits.items()]
+    return predictions.where("split = 'test'").agg(F.count("*").alias("test_files"), *shares)
 
 
-def profile_columns(chunks: DataFrame) -> DataFrame:
-    """The features of each column of the parsed deliveries that have a row and three columns; materialized."""
-    cells = file_cells(chunks.where(F.size("header") >= len(KINDS))).withColumn("cell", F.trim("cell"))
-    traits = {name: F.ifnull(F.round(trait.cast("double"), 6), F.lit(0.0)) for name, trait in _traits().items()}
-    columns = cells.groupBy(*_COLUMN).agg(*[trait.alias(name) for name, trait in traits.items()])
-    of_file = Window.partitionBy("file_id")
-    return materialize(columns.withColumns({f"{name}_lag": F.max(name).over(of_file) - F.col(name) for name in traits}))
+def _cells(chunks: DataFrame) -> DataFrame:
+    return file_cells(chunks.where(F.size("header") >= len(KINDS))).withColumn("cell", F.trim("cell"))
 
 
-def pick_positions(profiles: DataFrame, model: RoleModel) -> DataFrame:
+def _endings(chunks: DataFrame) -> DataFrame:
+    ending = F.lower(F.right("cell", F.lit(_ENDING_LENGTH))).alias("ending")
+    return _cells(chunks).select(*_COLUMN, ending).dropna().distinct()
+
+
+def _profiles(chunks: DataFrame, endings: DataFrame, learnt: DataFrame) -> DataFrame:
+    """The features of each column. One whose file was ``learnt`` from does not count itself among the ``endings``."""
+
+    def familiarity(place: int, kind: str) -> Column:
+        own = F.col("label")[place].eqNullSafe(F.col("column_no")).cast("int")
+        return F.avg(F.ifnull((F.col(kind) - own) / (F.col("columns") + F.isnull("label").cast("int")), F.lit(0.0)))
+
+    def described(rows: DataFrame, traits: Mapping[str, Column]) -> DataFrame:
+        # Rounding hides the order in which Spark adds up, so that a rerun gives the same model.
+        return rows.groupBy(*_COLUMN).agg(*[F.round(own.cast("double"), 6).alias(name) for name, own in traits.items()])
+
+    seen = lookup(_endings(chunks), endings, "ending").join(learnt, "file_id", "left")
+    familiar = described(seen, {f"ends_like_{kind}": familiarity(place, kind) for place, kind in enumerate(KINDS)})
+    columns = described(_cells(chunks), _traits()).join(familiar, _COLUMN, "left").fillna(0.0)
+    of_file, names = Window.partitionBy("file_id"), columns.drop(*_COLUMN).columns
+    return materialize(columns.withColumns({f"{name}_lag": F.max(name).over(of_file) - F.col(name) for name in names}))
+
+
+def _best_positions(profiles: DataFrame, classifiers: Mapping[str, LogisticModel]) -> DataFrame:
     """For each file the three different ``POSITIONS``, from 1, that together are likeliest. Ties go to the left."""
 
     def shortlist(kind: str) -> Column:
         # The other roles can take at most two columns away, so the best choice lies among a role's best three.
-        options = F.struct((-model[kind].log_odds()).alias("doubt"), "column_no")
+        options = F.struct((-classifiers[kind].log_odds()).alias("doubt"), "column_no")
         return F.slice(F.sort_array(F.collect_list(options)), 1, len(KINDS)).alias(kind)
 
     shortlists = profiles.groupBy("file_id").agg(*map(shortlist, KINDS))
@@ -76,14 +119,6 @@ def pick_positions(profiles: DataFrame, model: RoleModel) -> DataFrame:
     return choices.where(differ).groupBy("file_id").agg(best).select("file_id", "best.*").drop("doubt")
 
 
-def role_accuracy(predictions: DataFrame) -> DataFrame:
-    """One row: the shares of the ``test`` files that get the sender's column for each role, and for all three."""
-    hits = {kind: F.col("label")[place] == F.col(POSITIONS[place]) for place, kind in enumerate(KINDS)}
-    hits["whole"] = F.col("label") == F.array(*POSITIONS)
-    shares = [F.avg(hit.cast("int")).alias(f"{kind}_accuracy") for kind, hit in hits.items()]
-    return predictions.where("split = 'test'").agg(F.count("*").alias("test_files"), *shares)
-
-
 def _traits() -> dict[str, Column]:
     cell, length = F.col("cell"), F.length("cell")
 
