@@ -5,6 +5,7 @@ a bounded number of rows. Each task then screens its groups by the names' sketch
 """
 
 import functools
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -30,7 +31,7 @@ _TILES_PER_BLOCK = 16
 # If one side has this many times the names of the other, most of its keys will find no partner.
 _LOPSIDED = 8
 _ROWS_PER_TASK = 300_000
-_BUCKETS_PER_TASK = 8
+_ROWS_PER_BUCKET = 60_000
 
 
 def name_id(block_by: Sequence[str] = ()) -> Column:
@@ -105,9 +106,9 @@ def _map_tiles(
         if "join_keys" not in names.columns:
             names = names.repartition(task_count(spark, key_count, _ROWS_PER_TASK), *block_by, "name")
         indexed = with_index(names, threshold, keys).withColumn("id", name_id(block_by))
-        keyed = indexed.select(*block_by, "is_right", "id", "sketch", F.explode_outer("join_keys").alias("_own"))
-        in_block = F.col("_own").withField("key", F.xxhash64(*block_by, "_own.key"))
-        return keyed.dropna(subset="_own").withColumn("_own", in_block).select("_own.*", "is_right", "id", "sketch")
+        block = F.xxhash64(*block_by, F.lit(0)).alias("block")
+        keyed = indexed.select(block, "is_right", "id", "sketch", F.inline_outer("join_keys")).dropna(subset="key")
+        return keyed.withColumn("key", F.xxhash64("block", "key")).drop("block")
 
     members = _with_possible_partners(list(map(members_of, sides, key_counts)), key_counts)
     if largest_block > MAX_TILE_SIZE:
@@ -115,15 +116,17 @@ def _map_tiles(
         tiled, copies = in_tiles(members, scheme, self_join, sizes)
     else:
         tiled, copies = in_one_tile(members), 0
-    tasks, pairs_per_way = task_count(spark, sum(key_counts) + copies, _ROWS_PER_TASK), PAIRS_PER_SIGNATURE
+    rows, pairs_per_way = sum(key_counts) + copies, PAIRS_PER_SIGNATURE
+    tasks = task_count(spark, rows, _ROWS_PER_TASK)
 
     def in_task(bucket: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, tile_a, tile_b = bucket
         yield from work(Tile(pa.Table.from_batches(batches), scheme, not self_join or tile_a != tile_b, pairs_per_way))
 
-    bucket = ["bucket", "tile_a", "tile_b"]
-    bucketed = tiled.drop("skipped", "spare").withColumn("bucket", F.pmod("key", F.lit(tasks * _BUCKETS_PER_TASK)))
-    return bucketed.repartition(tasks, *bucket).groupBy(*bucket).applyInArrow(in_task, result), tasks
+    buckets = tasks * math.ceil((rows + 1) / tasks / _ROWS_PER_BUCKET)
+    bucket = F.pmod(F.hash("key", "tile_a", "tile_b"), F.lit(buckets))
+    dealt = tiled.drop("skipped", "spare").withColumn("bucket", bucket).repartitionById(tasks, "bucket")
+    return dealt.groupBy("bucket", "tile_a", "tile_b").applyInArrow(in_task, result), tasks
 
 
 def _sizes(sides: Sequence[DataFrame], block_by: Sequence[str]) -> list[int]:

@@ -15,7 +15,7 @@ from namelink.operators.ranking import top_k
 from namelink.operators.records import named_records
 from namelink.operators.results import RESULT_COLUMNS
 from namelink.operators.similarity import both_directions, similar_pairs
-from namelink.operators.skew import equi_join, fan_out
+from namelink.operators.skew import equi_join, fan_out, fits_broadcast
 from namelink.session import materialize
 
 # Up to this many names, a similarity join costs about the same per name however they are blocked.
@@ -88,6 +88,9 @@ def rank_choices(links: DataFrame, choices: DataFrame, limit: int | None, block_
         {"name_a": "source_string", "name_b": "matched_string", "score": "similarity_score"}
     )
     partners = choices.select(*block_by, "name", "i").toDF(*block_by, "matched_string", "matched_id")
+    if fits_broadcast(partners):
+        # A link fans out to many rows. If the links are dealt out by name, those rows are ranked where they arise.
+        links = links.repartition(links.sparkSession._jconf.numShufflePartitions(), *block_by, "source_string")
     scored = fan_out(links, partners, [*block_by, "matched_string"], null_safe=bool(block_by))
     return top_k(scored, [*block_by, "source_string"], [F.desc("similarity_score"), "matched_id"], limit)
 

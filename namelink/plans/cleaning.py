@@ -35,7 +35,7 @@ def apply_name_updates(spark: SparkSession, data_dir: str, store: Store | None =
     else:
         records = read_table(spark, data_dir, "supplier_records")
         corrected = apply_updates(records, updates).drop("update_id")
-        store.replace("supplier_records", in_id_ranges(corrected, "i", records.count()))
+        store.replace("supplier_records", in_id_ranges(corrected, "i", records))
     stored = store.read("supplier_records").select("i", "supplier_name", "normalized_name")
     return stored.join(latest_updates(updates).select("i", "update_id"), "i", "left")
 

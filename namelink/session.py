@@ -79,15 +79,22 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
-@contextlib.contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> contextlib.AbstractContextManager:
     """Within the block, have Spark remove each query's shuffle files when it ends, not at some later clean-up."""
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    return with_setting(spark, _FREE_SHUFFLE_FILES, "true")
+
+
+@contextlib.contextmanager
+def with_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting of the session for the length of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.unset(name)
+        if before is not None:
+            spark.conf.set(name, before)
 
 
 def locate(spark: SparkSession, location: str) -> tuple:

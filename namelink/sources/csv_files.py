@@ -31,12 +31,16 @@ def read_cells(spark: SparkSession, path: str, encoding: str = "utf-8") -> tuple
     records = read_records(spark, path, encoding)
     head = F.when(F.col("is_header"), F.struct("cells", "file"))
     widest = F.max(F.struct(F.size("cells").alias("width"), "file", "line"))
-    one, other, widest = records.agg(F.min(head), F.max(head), widest).first()
+    damaged = F.min(F.when(F.col("problem").isNotNull(), F.struct("file", "line", "problem")))
+    one, other, widest, damaged = records.agg(F.min(head), F.max(head), widest, damaged).first()
+    if damaged:
+        raise ValueError(f"{damaged.file}, line {damaged.line}: {damaged.problem}")
     if one and one.cells != other.cells:
         raise ValueError(f"{one.file} has the header {one.cells}, but {other.file} has {other.cells}")
     if one and widest.width > len(one.cells):
         raise ValueError(f"{widest.file}, line {widest.line}: a row is longer than the header")
-    return [text or "" for text in one.cells] if one else [], records.where("NOT is_header").drop("is_header")
+    header = [text or "" for text in one.cells] if one else []
+    return header, records.where("NOT is_header").select("file", "line", "cells")
 
 
 def read_csv(spark: SparkSession, path: str, encoding: str = "utf-8") -> DataFrame:

@@ -2,60 +2,93 @@
 
 Spark cuts the files into byte ranges, and gives each task the lines of one. Whether a line break ends a record depends
 on all the quotes before it, which that task cannot know. But a range begins either inside a quoted cell or outside,
-so the task follows both cases. A prefix scan over one summary row per range then tells which is true
-(Ge et al., SIGMOD 2019). Only the lines of records that have several are shuffled.
+so a first pass follows both cases, and a prefix scan over one summary per range tells which is true (Ge et al.,
+SIGMOD 2019). The second pass then reads the records. Only those that cross the end of a range are shuffled.
 """
 
 import codecs
 import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType
 
 from namelink.functions.runs import run_starts
 from namelink.functions.text import empty_to_null
-from namelink.session import materialize, release
+from namelink.session import materialize, with_setting
 
 # One cell: its quoted part, if it starts with a quote, and its bare part, in which quotes are ordinary.
 _CELL = r'(?:"((?:[^"]++|"")*+)"|(?!"))([^,]*+)'
 _WHOLE_CELLS = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _EMPTY_LINES = ["", "\r"]
-_CASES = ["outside", "inside"]
-_LINE = pa.schema(
-    {"file": pa.string(), "start": pa.int64(), "range": pa.int64(), "text": pa.string(), "line": pa.int64()}
-    | dict.fromkeys(_CASES, pa.struct({"open": pa.bool_(), "first": pa.int64()}))
-    | {"summary": pa.struct({"first_filled": pa.int64(), "first_garbled": pa.int64()})}
-)
-_RANGE = pa.schema(
-    {"range": pa.int64(), "starts_open": pa.bool_()}
-    | dict.fromkeys(["lines_before", "carried_record", "header_line"], pa.int64())
-)
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+_PLACE = {"file": pa.string(), "start": pa.int64()}
+_STATE = pa.struct({"lines": pa.int64(), "is_open": pa.bool_(), "record": pa.int64(), "header": pa.int64()})
+_SUMMARY = pa.schema(_PLACE | {"outside": _STATE, "inside": _STATE})
+_FLAGS = dict.fromkeys(["is_header", "is_begun", "is_ended"], pa.bool_())
+_PIECE = pa.schema(_PLACE | {"line": pa.int64(), "text": pa.string()} | _FLAGS)
+
+
+class _State(NamedTuple):
+    """After so many ``lines``: whether a quote ``is_open``, and the lines at which the last and first records began."""
+
+    lines: int = 0
+    is_open: bool = False
+    record: int = 0
+    header: int = 0
+
+    def follow(self, lines: pa.RecordBatch) -> tuple["_State", np.ndarray]:
+        """The state after ``lines``, and for each the line at which its record began."""
+        outside, inside = (lines[case].to_numpy(zero_copy_only=False) for case in ("opens", "stays_open"))
+        # A line either settles the matter for both cases, or turns it round, or leaves it.
+        places, turned = np.arange(len(lines)), np.logical_xor.accumulate(outside & ~inside)
+        settled_at = np.maximum.accumulate(np.where(outside == inside, places, -1))
+        is_open = np.append(outside ^ turned, self.is_open)[settled_at] ^ turned
+        goes_on = np.append(self.is_open, is_open[:-1])
+        records = np.maximum.accumulate(np.where(goes_on, self.record, self.lines + 1 + places))
+        filled = pc.is_in(lines["text"], pa.array(_EMPTY_LINES)).index(False).as_py() + 1
+        header = self.header or filled and self.lines + filled
+        return _State(self.lines + len(lines), bool(is_open[-1]), int(records[-1]), header), records
+
+    def then(self, other: "_State") -> "_State":
+        """The state after a further range, which counted its lines from nothing."""
+        record, header = (line and self.lines + line for line in (other.record, other.header))
+        return _State(self.lines + other.lines, other.is_open, record or self.record, self.header or header)
 
 
 def read_records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Each record's ``file``, first ``line`` from 1, ``cells``, and whether it ``is_header``; materialized.
+    """Each record's ``file``, first ``line`` from 1, ``cells``, and whether it ``is_header``; read from scratch space.
 
-    A record ends at LF or CRLF outside quotes, and empty lines are none. Raises ``ValueError`` if a quote is left
-    open or the text is not in ``encoding``.
+    A record ends at LF or CRLF outside quotes, and empty lines are none. One that cannot be read has a ``problem``.
     """
-    lines = materialize(_follow_both_cases(_read_lines(spark, str(path), encoding)))
-    try:
-        # This is one row for each split of the input, of which Spark's driver keeps a list anyway.
-        summaries = lines.where("summary IS NOT NULL").select("file", "start", "range", "line", *_CASES, "summary.*")
-        ranges = pa.Table.from_pylist(list(_settle_ranges(sorted(summaries.collect()), encoding)), _RANGE)
-        return materialize(_join_lines(lines.where("summary IS NULL"), spark.createDataFrame(ranges)))
-    finally:
-        release(lines)
+    lines = _read_lines(spark, str(path), encoding)
+    # Both passes must cut the files alike, even if executors come or go in between.
+    with with_setting(spark, _LEAST_SPLITS, spark.sparkContext.defaultParallelism):
+        states = _scan_ranges(lines)
+
+        def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for place, of_range in _by_range(batches):
+                yield from _pieces(place, states.get(place, _State()), of_range)
+
+        pieces = materialize(_with_cells(lines.mapInArrow(assemble, from_arrow_schema(_PIECE))))
+    if any(state.is_open for state in states.values()):
+        texts = F.sort_array(F.collect_list(F.struct("start", "text")))["text"]
+        text = F.when(F.count("text") == F.count("*"), F.array_join(texts, "\n")).alias("text")
+        cut = pieces.where("NOT (is_begun AND is_ended)").groupBy("file", "line")
+        joined = _with_cells(cut.agg(text, *[F.bool_or(flag).alias(flag) for flag in _FLAGS]))
+        pieces = pieces.where("is_begun AND is_ended").drop("start").unionByName(materialize(joined))
+    problem = F.when(~F.col("is_ended"), "a quote is left open").when(F.isnull("cells"), f"the text is not {encoding}")
+    return pieces.select("file", "line", "cells", "is_header", problem.alias("problem"))
 
 
 def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """In order, each ``text`` up to an LF, or null if it is garbled, with the ``start`` of its ``range``."""
+    """In order, each ``text`` up to an LF, or null if it is garbled, and whether it ends in a quote in either case."""
     codec = codecs.lookup(encoding).name
 
     def decode(content: bytes) -> str | None:
@@ -72,92 +105,69 @@ def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     else:
         rows = spark.read.text(path, lineSep="\n")
         text = F.try_validate_utf8("value") if codec.startswith("utf-8") else decoded(F.col("value").cast("binary"))
-    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    return rows.select(file, start, F.xxhash64(file, start), text).toDF("file", "start", "range", "text")
+    place = "_metadata.file_path", "_metadata.file_block_start"
+    lines = rows.select(*place, F.xxhash64(*place), "_metadata.file_size", text).toDF(*_PLACE, "range", "size", "text")
+    cases = {"opens": F.ifnull("text", F.lit("")), "stays_open": F.concat_ws("", F.lit('"'), "text")}
+    return lines.withColumns({case: own.contains('"') & ~own.rlike(_WHOLE_CELLS) for case, own in cases.items()})
+
+
+def _scan_ranges(lines: DataFrame) -> dict[tuple[str, int], _State]:
+    """The state at the start of each range. That is one entry for each split, of which Spark keeps a list anyway."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, of_range in _by_range(batches):
+            cases = _State(), _State(is_open=True)
+            for part in of_range:
+                cases = [state.follow(part)[0] for state in cases]
+            yield pa.record_batch([[value] for value in (*place, *cases)], schema=_SUMMARY)
+
+    # Spark never cuts a file that is no larger than this.
+    settings, states = lines.sparkSession._jconf, {}
+    large = lines.where(F.col("size") > min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes()))
+    summaries = sorted(large.mapInArrow(summarize, from_arrow_schema(_SUMMARY)).collect())
+    for file, ranges in itertools.groupby(summaries, lambda summary: summary.file):
+        state = _State()
+        for summary in ranges:
+            states[file, summary.start] = state
+            state = state.then(_State(*(summary.inside if state.is_open else summary.outside)))
+    return states
+
+
+def _by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[pa.RecordBatch]]]:
+    parts = (
+        batch[begin:end]
+        for batch in batches
+        for begin, end in itertools.pairwise([*run_starts(batch["range"].to_numpy()), len(batch)])
+    )
+    return itertools.groupby(parts, lambda part: tuple(part[column][0].as_py() for column in _PLACE))
 
 
-def _follow_both_cases(lines: DataFrame) -> DataFrame:
-    """Number the lines of each range, and add for both cases whether each ends ``open`` and its record's ``first``.
+def _pieces(place: tuple[str, int], state: _State, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of one range, of which the first may not be begun here and the last may not be ended."""
 
-    That first line is null if the record began in an earlier range. The last line comes again with a ``summary``.
-    """
+    def joined(texts: pa.Array, records: np.ndarray, is_ended: bool) -> pa.RecordBatch:
+        starts = run_starts(records)
+        text = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(texts)), texts), "\n")
+        line, origin = records[starts], [pa.repeat(value, len(starts)) for value in place]
+        flags = line == state.header, line > lines_before, np.full(len(line), is_ended)
+        is_filled = pc.or_(pc.invert(pc.is_in(text, pa.array(_EMPTY_LINES))), not is_ended)
+        return pa.record_batch([*origin, line, text, *flags], schema=_PIECE).filter(is_filled)
+
+    lines_before, texts, records = state.lines, pa.array([], pa.string()), np.zeros(0, np.int64)
+    for part in parts:
+        state, more = state.follow(part)
+        texts, records = pa.concat_arrays([texts, part["text"].cast(pa.string())]), np.append(records, more)
+        ended = np.searchsorted(records, state.record) if state.is_open else len(records)
+        yield joined(texts[:ended], records[:ended], True)
+        texts, records = texts[ended:], records[ended:]
+    yield joined(texts, records, False)
 
-    def ends_open(text: Column) -> Column:
-        return F.ifnull(text.contains('"') & ~text.rlike(_WHOLE_CELLS), F.lit(False))
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (
-            batch[begin:end]
-            for batch in batches
-            for begin, end in itertools.pairwise([*run_starts(batch["range"].to_numpy()), len(batch)])
-        )
-        for _, of_range in itertools.groupby(pieces, lambda piece: piece["range"][0]):
-            yield from _follow_range(of_range)
-
-    texts = F.col("text"), F.concat(F.lit('"'), "text")
-    return lines.withColumns(dict(zip(_CASES, map(ends_open, texts)))).mapInArrow(follow, from_arrow_schema(_LINE))
-
-
-def _follow_range(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen, carried, summary = 0, {"outside": (False, 0), "inside": (True, 0)}, {}
-    for piece in pieces:
-        numbers, cases = seen + 1 + np.arange(len(piece)), []
-        moves = [piece[case].to_numpy(zero_copy_only=False) for case in _CASES]
-        for case, (was_open, first_line) in carried.items():
-            is_open = _scan(*moves, was_open)
-            first = np.maximum.accumulate(np.where(np.append(was_open, is_open[:-1]), first_line, numbers))
-            cases.append(pa.StructArray.from_arrays([is_open, pa.array(first, mask=first == 0)], ["open", "first"]))
-            carried[case] = is_open[-1], first[-1]
-        is_filled = pc.invert(pc.is_in(piece["text"], pa.array(_EMPTY_LINES)))
-        for name, marks in (("first_filled", is_filled), ("first_garbled", piece["text"].is_null())):
-            if marks.true_count:
-                summary.setdefault(name, numbers[marks.index(True).as_py()])
-        seen += len(piece)
-        added = [pa.array(numbers), *cases, pa.nulls(len(piece), _LINE.field("summary").type)]
-        yield (lines := pa.record_batch([*piece.drop_columns(_CASES).columns, *added], schema=_LINE))
-    yield pa.RecordBatch.from_pylist([lines[-1:].to_pylist()[0] | {"text": None, "summary": summary}], _LINE)
-
-
-def _scan(from_outside: np.ndarray, from_inside: np.ndarray, was_open: bool) -> np.ndarray:
-    """Whether each line ends open. One either settles that for both cases, or turns it round, or leaves it."""
-    turned = np.logical_xor.accumulate(from_outside & ~from_inside)
-    settled_at = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(turned)), -1))
-    return np.append(from_outside ^ turned, was_open)[settled_at] ^ turned
-
-
-def _settle_ranges(summaries: list[Row], encoding: str) -> Iterator[dict]:
-    """The same scan over the ranges of each file: how each starts, after how many lines and within which record."""
-    for file, ranges in itertools.groupby(summaries, lambda summary: summary.file):
-        is_open, before, record, header = False, 0, None, None
-        for own in ranges:
-            if own.first_garbled:
-                raise ValueError(f"{file}, line {before + own.first_garbled}: the text is not {encoding}")
-            header = header or own.first_filled and before + own.first_filled
-            yield dict(zip(_RANGE.names, (own.range, is_open, before, record, header)))
-            is_open, first = own.inside if is_open else own.outside
-            record, before = before + first if first else record, before + own.line
-        if is_open:
-            raise ValueError(f"{file}, line {record}: a quote is left open")
-
-
-def _join_lines(lines: DataFrame, ranges: DataFrame) -> DataFrame:
-    own, before = F.expr("IF(starts_open, inside, outside)"), F.col("lines_before")
-    first = F.coalesce(before + own["first"], "carried_record")
-    placed = lines.join(ranges, "range").select(
-        "file",
-        first.alias("line"),
-        first.eqNullSafe(F.col("header_line")).alias("is_header"),
-        "text",
-        (before + F.col("line")).alias("place"),
-        (own["first"].eqNullSafe(F.col("line")) & ~own["open"]).alias("is_whole"),
-    )
-    record = ["file", "line", "is_header"]
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n")
-    longer = placed.where("NOT is_whole").groupBy(*record).agg(joined)
-    records = placed.where("is_whole").select(*record, "text").union(longer).where(~F.col("text").isin(_EMPTY_LINES))
 
+def _with_cells(pieces: DataFrame) -> DataFrame:
+    """Turn the ``text`` of each whole record into its ``cells``."""
+    is_whole = F.col("is_begun") & F.col("is_ended")
     text = F.left("text", F.length("text") - F.col("text").endswith("\r").cast("int"))
-    parts = [F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(f"{_CELL},"), group) for group in (1, 2)]
+    parts = [F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"{_CELL},"), group) for group in (1, 2)]
     unquoted = F.zip_with(*parts, lambda quoted, bare: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), bare))
-    cells = F.when(F.col("text").contains('"'), unquoted).otherwise(F.split("text", ","))
-    return records.withColumn("text", text).select(*record, F.transform(cells, empty_to_null).alias("cells"))
+    cells = F.transform(F.when(F.col("text").contains('"'), unquoted).otherwise(F.split(text, ",")), empty_to_null)
+    return pieces.withColumns({"cells": F.when(is_whole, cells), "text": F.when(~is_whole, F.col("text"))})

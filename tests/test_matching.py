@@ -128,7 +128,7 @@ def test_a_run_over_the_whole_table_logs_its_progress(store, records, expected,
     with caplog.at_level("INFO", "namelink"):
         MatchJob(store, "t").run(records)
     percents = [float(percent) for percent in re.findall(r"t: ([\d.]+)% done, .*, \d+ s", caplog.text)]
-    assert percents == sorted(percents) and len(set(percents)) >= 5
+    assert percents == sorted(percents) and len(set(percents) - {0, 100}) >= 3
     count = len(expected.records)
     assert f"100.0% done, {count} of {count} records, {len(expected.match_suppliers())} matches" in caplog.text
     assert f"{len(expected.by_name)} distinct names" in caplog.text and "tasks of the present step" in caplog.text
