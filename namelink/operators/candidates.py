@@ -143,4 +143,4 @@ def _with_possible_partners(sides: Sequence[DataFrame], key_counts: Sequence[int
         return functools.reduce(DataFrame.union, sides)
     small, large = sides if key_counts[0] < key_counts[1] else reversed(sides)
     groups = materialize(small.select("key").distinct())
-    return small.union(large.join(groups, "key", "left_semi") if fits_broadcast(groups) else large)
+    return small.unionByName(large.join(groups, "key", "left_semi") if fits_broadcast(groups) else large)
