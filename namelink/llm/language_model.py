@@ -11,7 +11,6 @@ sweep reseats all contexts given the root's last seating, and then the root give
 
 import functools
 import itertools
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions.runs import bounds_of
-from namelink.llm.parcels import PARCELS, deal, look_up, pack, read_answers, sum_by_key, unpack
+from namelink.llm.keyed_random import derive
+from namelink.llm.parcels import PARCELS, deal, look_up, pack, read_answers, send, sum_by_key, unpack
 from namelink.llm.pitman_yor import PitmanYor
 from namelink.llm.word_ids import Corpus, encode_corpus, read_block
 from namelink.session import materialize, release, task_count
@@ -29,6 +29,7 @@ from namelink.session import materialize, release, task_count
 BASELINE_SMOOTHING = 0.1
 
 _APPETITE_UNIT = 2.0**-12
+_CONTEXT_TABLES, _CONTEXT_APPETITES, _ROOT_TABLES, _ROOT_APPETITE = range(4)
 # A pair is its context, its word, its customers, and its tables beyond the first summed over the samples so far.
 _PAIR_WIDTH = 4
 # A word's counts are its id, its customers and tables as a context, and its customers in the root.
@@ -40,13 +41,18 @@ _SCORES = "doc_id long, training boolean, n_tokens long, n_known long, baseline_
 
 @dataclass(frozen=True)
 class Sampling:
-    """The priors, how many sweeps are discarded, how many seatings are then averaged, and the size of a task."""
+    """The priors, how many sweeps are discarded, how many seatings are then averaged, and the size of a task.
+
+    A dish with over ``exact_customers`` gets its tables from a close approximation; ``None`` draws them all exactly,
+    at a cost of the square of the commonest word's count. The size of a task changes no result.
+    """
 
     contexts: PitmanYor = PitmanYor(discount=0.8, strength=50.0)
     root: PitmanYor = PitmanYor(discount=0.7, strength=1.0)
     burn_in: int = 3
     samples: int = 3
     seed: int = 0
+    exact_customers: int | None = 256
     tokens_per_shard: int = 1_200_000
 
 
@@ -85,25 +91,25 @@ def score_documents(docs: DataFrame, training: Column | bool = True, sampling: S
 
 
 def fit(corpus: Corpus, sampling: Sampling = Sampling()) -> LanguageModel:
-    """Count every pair in the training documents, and sample seatings. A rerun task draws the same numbers."""
+    """Count every pair in the training documents, and sample seatings. Each draw follows from its own dish."""
     if sampling.samples < 1 or sampling.burn_in < 0:
         raise ValueError("at least one seating must be sampled, after no negative number of sweeps")
     tokens, types = corpus.vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     # Every shard sends a parcel to every other, so there are no more than the text and the cores call for.
     sampler = _Sampler(sampling, task_count(corpus.blocks.sparkSession, tokens, sampling.tokens_per_shard))
 
-    counts = _each(corpus.blocks, sampler.count_pairs).groupBy("shard")
+    counts = send(corpus.blocks, sampler.count_pairs).groupBy("shard")
     pairs = materialize(counts.applyInArrow(_merge_pairs, "shard long, repeated boolean, rows binary"))
-    first_tables = materialize(_each(pairs, sampler.first_tables).groupBy("shard").applyInArrow(_merge_words, PARCELS))
+    first_tables = materialize(send(pairs, sampler.first_tables).groupBy("shard").applyInArrow(_merge_words, PARCELS))
     words, root = _reseat_root(sampler, first_tables, Root(sampling.root, types, types, types), 0)
 
     # A dish with one customer has one table for good, so only the repeated pairs take part in the sweeps.
     seating = materialize(pairs.where("repeated").select("shard", "rows"))
-    requests, samples = materialize(_each(seating, sampler.request_words)), []
+    requests, samples = materialize(send(seating, sampler.request_words)), []
     for sweep in range(1, sampling.burn_in + sampling.samples + 1):
         spent = [seating] if samples else [seating, words]
         seating = _reseat_contexts(sampler, seating, look_up(requests, words, 1, _WORD_WIDTH - 1), root, sweep)
-        words, root = _reseat_root(sampler, first_tables.union(_each(seating, sampler.further_tables)), root, sweep)
+        words, root = _reseat_root(sampler, first_tables.union(send(seating, sampler.further_tables)), root, sweep)
         release(*spent)
         if sweep > sampling.burn_in:
             samples.append((words, root))
@@ -124,8 +130,8 @@ def score(model: LanguageModel, corpus: Corpus) -> DataFrame:
     token. A model of no text knows only the unknown word, and so gives every text the score 0.
     """
     scorer = _Scorer(model.contexts, model.roots, model.shards, model.tokens)
-    pairs = materialize(look_up(_each(corpus.blocks, scorer.request_pairs), model.pairs, 2, _PAIR_WIDTH - 2))
-    words = materialize(look_up(_each(corpus.blocks, scorer.request_words), model.words, 1, scorer.word_width))
+    pairs = materialize(look_up(send(corpus.blocks, scorer.request_pairs), model.pairs, 2, _PAIR_WIDTH - 2))
+    words = materialize(look_up(send(corpus.blocks, scorer.request_words), model.words, 1, scorer.word_width))
     answers = pairs.withColumn("of_pairs", F.lit(True)).union(words.withColumn("of_pairs", F.lit(False)))
     together = corpus.blocks.groupBy("block").cogroup(answers.groupBy("shard"))
     scores = together.applyInArrow(lambda block, answered: scorer.score(block, answered), _SCORES)
@@ -165,18 +171,20 @@ class _Sampler:
         words, places = _factorize(pairs[:, :2])
         *_, customers, tables, appetites = read_answers(words[:, None], answers, self.shards, _WORD_WIDTH - 1).T
         demand = appetites[places[:, 0]] * _APPETITE_UNIT * root.probabilities(customers, tables)[places[:, 1]]
-        further = self.sampling.contexts.draw_tables(pairs[:, 2], demand, self._random(sweep, 1, shard)) - 1
+        keys = self._keys(sweep, _CONTEXT_TABLES, pairs[:, 0], pairs[:, 1])
+        further = self.sampling.contexts.draw_tables(pairs[:, 2], demand, keys, self.sampling.exact_customers) - 1
         pairs[:, 3] += further * (sweep > self.sampling.burn_in)
         return pa.table({"shard": shard["shard"], "rows": pack(pairs), "further_tables": pack(further[:, None])})
 
     def reseat_root(self, shard: pa.Table, root: Root, sweep: int) -> pa.Table:
         # Every shard draws the same appetite for the root.
-        appetite = root.prior.draw_appetites(root.tables, np.random.default_rng([self.sampling.seed, sweep]))
-        words, random = sum_by_key(unpack(shard["rows"], _COUNT_WIDTH), 1), self._random(sweep, 2, shard)
-        _, _, context_tables, customers = words.T
-        tables = root.prior.draw_tables(customers, np.full(len(words), appetite / (root.types + 1)), random)
-        appetites = np.ceil(self.sampling.contexts.draw_appetites(context_tables, random) / _APPETITE_UNIT)
-        rows = pack(np.column_stack([words, tables, appetites.astype(np.int64)]))
+        (appetite,) = root.prior.draw_appetites(np.array([root.tables]), self._keys(sweep, _ROOT_APPETITE))
+        words = sum_by_key(unpack(shard["rows"], _COUNT_WIDTH), 1)
+        ids, _, context_tables, customers = words.T
+        demand, keys = np.full(len(words), appetite / (root.types + 1)), self._keys(sweep, _ROOT_TABLES, ids)
+        tables = root.prior.draw_tables(customers, demand, keys, self.sampling.exact_customers)
+        appetites = self.sampling.contexts.draw_appetites(context_tables, self._keys(sweep, _CONTEXT_APPETITES, ids))
+        rows = pack(np.column_stack([words, tables, np.ceil(appetites / _APPETITE_UNIT).astype(np.int64)]))
         totals = {"customers": [customers.sum()], "tables": [tables.sum()]}
         return pa.table({"shard": shard["shard"][:1], "sweep": [sweep], "rows": rows} | totals)
 
@@ -187,8 +195,8 @@ class _Sampler:
         sums = [np.bincount(*by, len(ids)) for by in [(context, customers), (context, tables), (word, tables)]]
         return deal(np.column_stack([ids, *np.array(sums, np.int64)]), 1, self.shards)
 
-    def _random(self, sweep: int, step: int, shard: pa.Table) -> np.random.Generator:
-        return np.random.default_rng([self.sampling.seed, sweep, step, shard["shard"][0].as_py()])
+    def _keys(self, sweep: int, drawn: int, *ids: np.ndarray) -> np.ndarray:
+        return derive(np.zeros(1, np.uint64), self.sampling.seed, sweep, drawn, *ids)
 
 
 @dataclass(frozen=True)
@@ -253,15 +261,6 @@ def _reseat_root(sampler: _Sampler, counts: DataFrame, root: Root, sweep: int) -
     return words, Root(root.prior, root.types, customers or 0, tables or 0)
 
 
-def _each(table: DataFrame, send: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
-    """The parcels that ``send`` makes of each row."""
-
-    def row_by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (send(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
-
-    return table.mapInArrow(row_by_row, PARCELS)
-
-
 def _factorize(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in the order of their first use, and the place among them of each given one."""
     coded = pa.array(ids.ravel()).dictionary_encode()

@@ -4,6 +4,8 @@ A parcel holds, as base-128 numbers, all the rows that one ``sender`` has for on
 columns of a row are its key, and a hash of the whole key picks the shard.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,6 +53,15 @@ def deal(rows: np.ndarray, key_width: int, shards: int, sender: int = 0) -> pa.R
     )
 
 
+def send(table: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """The parcels that ``make`` gives for each row."""
+
+    def row_by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (make(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+
+    return table.mapInArrow(row_by_row, PARCELS)
+
+
 def sum_by_key(rows: np.ndarray, key_width: int) -> np.ndarray:
     """One row for each key, with the sums of the other columns, in an order that the keys alone decide."""
     rows = rows.take(np.argsort(_key_hashes(rows[:, :key_width])), 0)

@@ -9,8 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Up to this many customers, a dish's tables come from their exact distribution, and beyond from its saddle point.
-EXACT_CUSTOMERS = 256
+from namelink.llm import keyed_random
 
 
 @dataclass(frozen=True)
@@ -32,28 +31,33 @@ class PitmanYor:
         """The chance that the next customer opens a table, whose dish the parent restaurant picks."""
         return (self.strength + self.discount * all_tables) / (self.strength + all_customers)
 
-    def draw_appetites(self, all_tables: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """The auxiliary variable of restaurants with the given numbers of tables."""
-        return random.gamma(self.strength / self.discount + all_tables)
+    def draw_appetites(self, all_tables: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The auxiliary variable of restaurants with the given numbers of tables, each decided by its random key."""
+        return keyed_random.gamma(self.strength / self.discount + all_tables, keys)
 
-    def draw_tables(self, customers: np.ndarray, demand: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def draw_tables(
+        self, customers: np.ndarray, demand: np.ndarray, keys: np.ndarray, exact_customers: int | None = None
+    ) -> np.ndarray:
         """The tables of each dish, whose ``demand`` is the restaurant's appetite times the parent's probability.
 
-        ``t`` tables have a chance in proportion to ``S(customers, t) * (discount * demand) ** t``,
-        where ``S`` are the generalized Stirling numbers.
+        ``t`` tables have a chance in proportion to ``S(customers, t) * (discount * demand) ** t``, where ``S`` are
+        the generalized Stirling numbers. Those cost the square of the customers, so beyond ``exact_customers``, if
+        given, the tables are binomial around the saddle point.
         """
         tables = np.minimum(customers, 1)
-        most = min(int(customers.max(initial=1)), EXACT_CUSTOMERS)
-        order = np.argsort(np.minimum(customers, most + 1).astype(np.uint16), kind="stable")
+        most = int(np.clip(customers.max(initial=1), 1, exact_customers))
+        order = np.argsort(np.minimum(customers, most + 1).astype(np.min_scalar_type(most + 1)), kind="stable")
         _, *by_customers, crowds = np.split(order, np.searchsorted(customers[order], np.arange(2, most + 2)))
         log_stirling = np.zeros(1)
         for count, dishes in enumerate(by_customers, 2):
             joining = log_stirling + np.log(count - 1 - self.discount * np.arange(1, count))
             log_stirling = np.logaddexp(np.append(-np.inf, log_stirling), np.append(joining, -np.inf))
-            log_chances = log_stirling + np.outer(np.log(self.discount * demand[dishes]), np.arange(count))
-            tables[dishes] += (log_chances + random.gumbel(size=log_chances.shape)).argmax(axis=1)
+            if len(dishes):
+                log_chances = log_stirling[:, None] + np.outer(np.arange(count), np.log(self.discount * demand[dishes]))
+                at_most = np.exp(log_chances - log_chances.max(axis=0)).cumsum(axis=0)
+                tables[dishes] += (at_most < keyed_random.uniform(keys[dishes]) * at_most[-1]).sum(axis=0)
         others = customers[crowds] - 1
-        tables[crowds] += random.binomial(others, self._opening_share(others, demand[crowds]))
+        tables[crowds] += keyed_random.binomial(others, self._opening_share(others, demand[crowds]), keys[crowds])
         return tables
 
     def _opening_share(self, customers: np.ndarray, demand: np.ndarray) -> np.ndarray:

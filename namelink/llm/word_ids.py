@@ -1,6 +1,7 @@
 """A corpus as word ids, in blocks of whole documents that each fit a task.
 
 Words lie between ASCII white space, with A to Z in lower case. Every text ends in one more token, ``END``.
+A word goes by a hash of 77 bits, so even among ten billion words two share one with a chance of only 1 in 3,000.
 """
 
 from collections.abc import Iterator
@@ -9,24 +10,28 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.llm import parcels
 from namelink.llm.documents import text_slices, whole_text
 from namelink.operators.ranking import with_position
-from namelink.session import materialize, release
+from namelink.session import materialize, release, task_count
 
 END = ""
 UNKNOWN_ID = 0
 
 _BLOCK_BYTES = 8 << 20
+_WORDS_PER_SHARD = 500_000
+# The columns of a word's hash, with their bits.
+_KEY = {"hash": 49, "more_hash": 28}
 _DOCUMENTS = "documents array<struct<doc_id:bigint,training:boolean,n_tokens:bigint>>, tokens binary"
 
 
 @dataclass(frozen=True)
 class Corpus:
-    """The ``blocks`` (``block, documents, tokens``) and the ``vocabulary`` (``word, count, word_id``) of their ids."""
+    """The ``blocks`` (``block, documents, tokens``) and the ``vocabulary`` (hashes, ``count, word_id``) of their ids."""
 
     blocks: DataFrame
     vocabulary: DataFrame
@@ -38,20 +43,31 @@ def encode_corpus(docs: DataFrame, training: Column | bool = True, vocabulary: D
     Frequent words get the lowest ids, which take the fewest bytes. A null for ``training`` counts as false.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.lit(training), F.lit(False)), whole_text())
-    schema = f"{_DOCUMENTS}, words array<struct<word:string,count:bigint>>"
+    schema = f"{_DOCUMENTS}, words binary, n_words long"
     split = texts.toDF("doc_id", "training", "text").mapInArrow(_split, schema)
     split = materialize(split.withColumn("block", F.monotonically_increasing_id()))
-    # A word is listed once for each block, so even the commonest is no hot key.
-    words = split.select("block", F.posexplode("words")).select("block", "pos", "col.*")
+    # A word is listed once for each block, so even the commonest is a small part of its shard.
+    words = split.select("block", "words")
+    shards = task_count(docs.sparkSession, split.agg(F.sum("n_words")).first()[0] or 0, _WORDS_PER_SHARD)
     if vocabulary is None:
-        counts = words.where(F.col("count") > 0).groupBy("word").agg(F.sum("count").alias("count"))
-        numbered = with_position(counts, [F.desc("count"), "word"], "word_id")
-        vocabulary = numbered.withColumn("word_id", F.col("word_id") + UNKNOWN_ID + 1)
-
-    known = materialize(words.join(vocabulary, "word").select(F.col("block").alias("of_block"), "pos", "word_id"))
-    together = split.drop("words").groupBy("block").cogroup(known.groupBy("of_block"))
-    blocks = materialize(together.applyInArrow(_renumber, f"{_DOCUMENTS}, block long"))
-    release(split, known)
+        vocabulary = _number_words(words, shards)
+
+    def request(block: pa.RecordBatch) -> pa.RecordBatch:
+        return parcels.deal(_listed(block)[:, : len(_KEY)], len(_KEY), shards, block["block"][0].as_py())
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (parcels.deal(np.column_stack(batch.columns), len(_KEY), shards) for batch in batches)
+
+    table = vocabulary.select(*_KEY, "word_id").mapInArrow(entries, parcels.PARCELS)
+    answers = materialize(parcels.look_up(parcels.send(words, request), table, len(_KEY), 1))
+
+    def renumber(block: pa.Table, answered: pa.Table) -> pa.Table:
+        ids = parcels.read_answers(_listed(block)[:, : len(_KEY)], answered, shards, 1)
+        return block.select(["block", "documents"]).append_column("tokens", parcels.pack(ids[read_block(block)[1]]))
+
+    together = split.groupBy("block").cogroup(answers.groupBy("shard"))
+    blocks = materialize(together.applyInArrow(renumber, f"block long, {_DOCUMENTS}"))
+    release(split, answers)
     return Corpus(blocks, vocabulary)
 
 
@@ -70,11 +86,35 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             coded = pc.list_flatten(split).combine_chunks().dictionary_encode()
             tokens = coded.indices.to_numpy()
             trained = tokens[np.repeat(training.to_numpy(zero_copy_only=False), lengths)]
-            words = {"word": coded.dictionary, "count": np.bincount(trained, minlength=len(coded.dictionary))}
-            documents = {"doc_id": doc_ids, "training": training, "n_tokens": lengths}
-            yield pa.record_batch(
-                {"documents": _one_list(documents), "tokens": parcels.pack(tokens[:, None]), "words": _one_list(words)}
-            )
+            words = np.column_stack([*_keys(coded.dictionary), np.bincount(trained, minlength=len(coded.dictionary))])
+            documents = _one_list({"doc_id": doc_ids, "training": training, "n_tokens": lengths})
+            packed = {"tokens": parcels.pack(tokens[:, None]), "words": parcels.pack(words)}
+            yield pa.record_batch({"documents": documents, **packed, "n_words": [len(words)]})
+
+
+def _keys(words: pa.Array) -> list[np.ndarray]:
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words.cast(pa.binary()).to_pylist())), "<i8")
+    return [half & ((1 << bits) - 1) for half, bits in zip(digests.reshape(-1, 2).T, _KEY.values())]
+
+
+def _listed(block: pa.Table | pa.RecordBatch, column: str = "words") -> np.ndarray:
+    """Rows of a word's key and its count."""
+    return parcels.unpack(block[column], len(_KEY) + 1)
+
+
+def _number_words(words: DataFrame, shards: int) -> DataFrame:
+    def trained(block: pa.RecordBatch) -> pa.RecordBatch:
+        rows = _listed(block)
+        return parcels.deal(rows[rows[:, -1] > 0], len(_KEY), shards)
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        return pa.table(list(parcels.sum_by_key(_listed(shard, "rows"), len(_KEY)).T), [*_KEY, "count"])
+
+    schema = ", ".join(f"{column} long" for column in [*_KEY, "count"])
+    counts = materialize(parcels.send(words, trained).groupBy("shard").applyInArrow(add_up, schema))
+    numbered = with_position(counts, [F.desc("count"), *_KEY], "word_id")
+    release(counts)
+    return numbered.withColumn("word_id", F.col("word_id") + UNKNOWN_ID + 1)
 
 
 def _tokens(texts: pa.Array) -> pa.Array:
@@ -86,10 +126,3 @@ def _tokens(texts: pa.Array) -> pa.Array:
 def _one_list(fields: dict) -> pa.Array:
     items = pa.record_batch(fields).to_struct_array()
     return pa.ListArray.from_arrays([0, len(items)], items)
-
-
-def _renumber(block: pa.Table, known: pa.Table) -> pa.Table:
-    _, tokens = read_block(block)
-    ids = np.full(tokens.max() + 1, UNKNOWN_ID)
-    ids[known["pos"].to_numpy()] = known["word_id"].to_numpy()
-    return block.set_column(block.column_names.index("tokens"), "tokens", parcels.pack(ids[tokens, None]))

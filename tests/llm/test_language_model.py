@@ -3,12 +3,13 @@ import math
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from namelink.llm import parcels, pitman_yor
+from namelink.llm import keyed_random, parcels
 from namelink.llm.language_model import Sampling, fit, score
 from namelink.llm.pitman_yor import PitmanYor
 from namelink.llm.word_ids import END, encode_corpus
@@ -18,6 +19,10 @@ from tests.support import assert_rows, rows_of
 SAMPLING = Sampling(PitmanYor(0.7, 2.0), PitmanYor(0.5, 1.0), burn_in=2, samples=2, tokens_per_shard=500)
 
 
+def random_keys(count, *labels):
+    return keyed_random.derive(np.arange(count, dtype=np.uint64), *labels)
+
+
 def sentence(seed):
     """Text in which each word mostly decides the next."""
     source, words = random.Random(seed), [0]
@@ -90,22 +95,35 @@ def test_blocked_steps_seat_like_the_textbook_sampler():
             restaurant.move(dish, step)
         seen.append([len(sizes) for sizes in restaurant.dishes.values()])
 
-    source, tables = np.random.default_rng(0), np.ones((chains, 4), int)
-    for _ in range(12):
-        demand = 0.2 * prior.draw_appetites(tables.sum(axis=1), source).repeat(4)
-        tables = prior.draw_tables(np.tile(customers, chains), demand, source).reshape(chains, 4)
+    tables = np.ones((chains, 4), int)
+    for sweep in range(12):
+        demand = 0.2 * prior.draw_appetites(tables.sum(axis=1), random_keys(chains, sweep, 0)).repeat(4)
+        tables = prior.draw_tables(np.tile(customers, chains), demand, random_keys(4 * chains, sweep, 1)).reshape(-1, 4)
     assert tables.mean(axis=0) == pytest.approx(np.mean(seen, axis=0), rel=0.06)
 
 
 @pytest.mark.parametrize("demand", [0.01, 3.0, 100.0, 5_000.0])
-def test_crowded_dishes_get_about_their_exact_number_of_tables(monkeypatch, demand):
-    def mean_tables():
-        dishes = np.full(2_000, 400), np.full(2_000, demand)
-        return PitmanYor(0.8, 1).draw_tables(*dishes, np.random.default_rng(1)).mean()
-
-    approximate = mean_tables()
-    monkeypatch.setattr(pitman_yor, "EXACT_CUSTOMERS", 400)
-    assert approximate == pytest.approx(mean_tables(), rel=0.04)
+def test_crowded_dishes_get_about_their_exact_number_of_tables(demand):
+    dishes = np.full(2_000, 400), np.full(2_000, demand), random_keys(2_000, 1)
+    approximate, exact = (PitmanYor(0.8, 1).draw_tables(*dishes, most).mean() for most in (256, None))
+    assert approximate != exact and approximate == pytest.approx(exact, rel=0.04)
+
+
+def test_keyed_draws_have_the_right_moments_and_ignore_each_other():
+    count, keys = 100_000, random_keys(100_000, 7)
+    for shape in (0.3, 1.0, 60.0):
+        drawn = keyed_random.gamma(np.full(count, shape), keys)
+        assert [drawn.mean(), drawn.var()] == pytest.approx([shape, shape], rel=0.04)
+        assert (keyed_random.gamma(np.full(50, shape), keys[:100:2]) == drawn[:100:2]).all()
+    drawn = keyed_random.binomial(np.full(count, 300), np.full(count, 0.1), keys)
+    assert [drawn.mean(), drawn.var()] == pytest.approx([30, 27], rel=0.02)
+
+
+def test_scores_do_not_depend_on_shards_or_partitions(spark, corpus, model):
+    in_one_block = encode_corpus(documents(spark, ROWS).coalesce(1), F.col("doc_id") < 140)
+    other = fit(in_one_block, replace(SAMPLING, tokens_per_shard=10**6))
+    assert other.shards < model.shards
+    assert_rows(score(other, in_one_block), rows_of(score(model, corpus)))
 
 
 def test_counts_and_the_baseline_equal_their_definitions(corpus, model):
