@@ -39,6 +39,33 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(values, return_counts=True)
 
 
+def sort_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts non-negative 64-bit values, and the values in that order.
+
+    NumPy sorts values much faster than it finds their order, so each value carries its place in its lowest bits.
+    """
+    place_bits = len(values).bit_length()
+    dropped = max(int(values.max(initial=0)).bit_length() + place_bits - 64, 0)
+    order = values.view(np.uint64) >> dropped
+    order <<= place_bits
+    order |= np.arange(len(values), dtype=np.uint64)
+    order.sort()
+    order = np.bitwise_and(order, (1 << place_bits) - 1, out=order).view(np.int64)
+    ranked = values.take(order)
+    if dropped and (ranked[1:] < ranked[:-1]).any():
+        mended = ranked.argsort(kind="stable")
+        return order.take(mended), ranked.take(mended)
+    return order, ranked
+
+
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct non-negative values in rising order, and the place among them of each given one."""
+    order, ranked = sort_order(values.ravel())
+    starts, places = run_starts(ranked), np.empty(len(order), np.int32)
+    places[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(order)))
+    return ranked.take(starts), places.reshape(values.shape)
+
+
 def find_sorted(haystack: np.ndarray, needles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of those needles that a sorted haystack holds: among the needles, and in the haystack."""
     places = np.searchsorted(haystack, needles)

@@ -33,14 +33,5 @@ def gamma(shape: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def binomial(trials: np.ndarray, chance: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Numbers of successes. Each step draws the median of the trials left, which settles half of them."""
-    successes, waiting = np.zeros_like(trials), np.arange(len(keys))
-    while (left := trials > 0).any():
-        waiting, trials, chance, keys = waiting[left], trials[left], chance[left], derive(keys[left], 0)
-        rank = (trials + 1) // 2
-        below, above = gamma(rank, derive(keys, 1)), gamma(trials + 1 - rank, derive(keys, 2))
-        succeeds = (median := below / (below + above)) <= chance
-        successes[waiting] += rank * succeeds
-        trials = np.where(succeeds, trials - rank, rank - 1)
-        chance = np.where(succeeds, (chance - median) / (1 - median), chance / median)
-    return successes
+    """Numbers of successes. Each takes a generator of its own, which suits thousands of draws but not millions."""
+    return np.array([np.random.default_rng(key).binomial(*own) for key, *own in zip(keys, trials, chance)], np.int64)

@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.functions.runs import bounds_of
+from namelink.llm.arrays import factorize, tally
 from namelink.llm.keyed_random import derive
 from namelink.llm.parcels import PARCELS, deal, look_up, pack, read_answers, send, sum_by_key, unpack
 from namelink.llm.pitman_yor import PitmanYor
-from namelink.llm.word_ids import Corpus, encode_corpus, read_block
+from namelink.llm.word_ids import Corpus, encode_corpus, read_numbers
 from namelink.session import materialize, release, task_count
 
 # The count that the unigram baseline adds to every known word and to the unknown one.
@@ -131,7 +132,8 @@ def score(model: LanguageModel, corpus: Corpus) -> DataFrame:
     """
     scorer = _Scorer(model.contexts, model.roots, model.shards, model.tokens)
     pairs = materialize(look_up(send(corpus.blocks, scorer.request_pairs), model.pairs, 2, _PAIR_WIDTH - 2))
-    words = materialize(look_up(send(corpus.blocks, scorer.request_words), model.words, 1, scorer.word_width))
+    listed = corpus.blocks.select("block", "ids")
+    words = materialize(look_up(send(listed, scorer.request_words), model.words, 1, scorer.word_width))
     answers = pairs.withColumn("of_pairs", F.lit(True)).union(words.withColumn("of_pairs", F.lit(False)))
     together = corpus.blocks.groupBy("block").cogroup(answers.groupBy("shard"))
     scores = together.applyInArrow(lambda block, answered: scorer.score(block, answered), _SCORES)
@@ -147,11 +149,9 @@ class _Sampler:
     shards: int
 
     def count_pairs(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        documents, tokens = read_block(block)
+        documents, (words, _, codes) = block["documents"][0].values, _pair_codes(block)
         _, training, lengths = (field.to_numpy(zero_copy_only=False) for field in documents.flatten())
-        words, codes = _pair_codes(tokens)
-        codes, counts = np.unique(codes[np.repeat(training, lengths)], return_counts=True)
-        return deal(np.column_stack([_pairs_of(words, codes), counts]), 2, self.shards)
+        return deal(_pairs_of(words, *tally(codes[np.repeat(training, lengths)])), 2, self.shards)
 
     def first_tables(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
         contexts, words, customers, _ = unpack(pairs["rows"], _PAIR_WIDTH).T
@@ -163,12 +163,12 @@ class _Sampler:
         return self._count_by_word(contexts, words, np.zeros_like(words), further[further > 0])
 
     def request_words(self, seating: pa.RecordBatch) -> pa.RecordBatch:
-        words, _ = _factorize(unpack(seating["rows"], _PAIR_WIDTH)[:, :2])
+        words, _ = factorize(unpack(seating["rows"], _PAIR_WIDTH)[:, :2])
         return deal(words[:, None], 1, self.shards, seating["shard"][0].as_py())
 
     def reseat_contexts(self, shard: pa.Table, answers: pa.Table, root: Root, sweep: int) -> pa.Table:
         pairs = unpack(shard["rows"], _PAIR_WIDTH)
-        words, places = _factorize(pairs[:, :2])
+        words, places = factorize(pairs[:, :2])
         *_, customers, tables, appetites = read_answers(words[:, None], answers, self.shards, _WORD_WIDTH - 1).T
         demand = appetites[places[:, 0]] * _APPETITE_UNIT * root.probabilities(customers, tables)[places[:, 1]]
         keys = self._keys(sweep, _CONTEXT_TABLES, pairs[:, 0], pairs[:, 1])
@@ -191,7 +191,7 @@ class _Sampler:
     def _count_by_word(
         self, contexts: np.ndarray, words: np.ndarray, customers: np.ndarray, tables: np.ndarray
     ) -> pa.RecordBatch:
-        ids, (context, word) = _factorize(np.stack([contexts, words]))
+        ids, (context, word) = factorize(np.stack([contexts, words]))
         sums = [np.bincount(*by, len(ids)) for by in [(context, customers), (context, tables), (word, tables)]]
         return deal(np.column_stack([ids, *np.array(sums, np.int64)]), 1, self.shards)
 
@@ -213,22 +213,20 @@ class _Scorer:
         return 1 + 3 * len(self.roots)
 
     def request_words(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        words, _ = _factorize(read_block(block)[1])
-        return deal(words[:, None], 1, self.shards, block["block"][0].as_py())
+        return deal(read_numbers(block, "ids")[:, None], 1, self.shards, block["block"][0].as_py())
 
     def request_pairs(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        words, codes = _pair_codes(read_block(block)[1])
-        codes, _ = np.unique(codes, return_counts=True)
-        return deal(_pairs_of(words, codes), 2, self.shards, block["block"][0].as_py())
+        words, _, codes = _pair_codes(block)
+        return deal(_pairs_of(words, tally(codes)[0]), 2, self.shards, block["block"][0].as_py())
 
     def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        documents, tokens = read_block(block)
-        words, codes = _pair_codes(tokens)
-        codes, pair_of_token = np.unique(codes, return_inverse=True)
-        context, word = np.divmod(codes, len(words))
+        documents, (words, tokens, codes) = block["documents"][0].values, _pair_codes(block)
+        codes, pair_of_token = factorize(codes)
+        context, word = _places_of(words, codes)
         of_pairs = answers["of_pairs"].to_numpy()
         customers, further = read_answers(_pairs_of(words, codes), answers.filter(of_pairs), self.shards, 2).T
-        counts, *seatings = read_answers(words[:, None], answers.filter(~of_pairs), self.shards, self.word_width).T
+        of_words = read_answers(words[:, None], answers.filter(~of_pairs), self.shards, self.word_width)
+        counts, *seatings = of_words.T.copy()
 
         # This part is linear in the tables, so the mean over the samples needs only their sum.
         chances = self.contexts.own_share(customers, (customers > 0) + further / len(self.roots), counts[context])
@@ -238,8 +236,8 @@ class _Scorer:
         baseline = (counts + BASELINE_SMOOTHING) / (self.tokens + BASELINE_SMOOTHING * (self.roots[0].types + 1))
 
         starts = bounds_of(documents.field("n_tokens").to_numpy())[:-1]
-        by_pair = [np.minimum(counts, 1)[word], np.log10(baseline)[word], np.log10(chances)]
-        sums = [np.add.reduceat(values[pair_of_token], starts) for values in by_pair]
+        by_token = (counts > 0).take(tokens), np.log10(baseline).take(tokens), np.log10(chances).take(pair_of_token)
+        sums = [np.add.reduceat(values, starts) for values in by_token]
         return pa.table([*documents.flatten(), *sums], [column.split()[0] for column in _SCORES.split(",")])
 
 
@@ -261,20 +259,20 @@ def _reseat_root(sampler: _Sampler, counts: DataFrame, root: Root, sweep: int) -
     return words, Root(root.prior, root.types, customers or 0, tables or 0)
 
 
-def _factorize(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in the order of their first use, and the place among them of each given one."""
-    coded = pa.array(ids.ravel()).dictionary_encode()
-    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64).reshape(ids.shape)
+def _pair_codes(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of a block's words, its tokens, and for each token one number that stands for its context and itself."""
+    tokens = read_numbers(block, "tokens")
+    words = read_numbers(block, "ids")
+    return words, tokens, np.roll(tokens, 1) << len(words).bit_length() | tokens
 
 
-def _pair_codes(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words, and for each token one number that stands for its context and itself."""
-    words, places = _factorize(tokens)
-    return words, np.roll(places, 1) * len(words) + places
+def _places_of(words: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    bits = len(words).bit_length()
+    return codes >> bits, codes & ((1 << bits) - 1)
 
 
-def _pairs_of(words: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    return np.column_stack([words[places] for places in np.divmod(codes, len(words))])
+def _pairs_of(words: np.ndarray, codes: np.ndarray, *more: np.ndarray) -> np.ndarray:
+    return np.column_stack([*map(words.take, _places_of(words, codes)), *more])
 
 
 def _merge_pairs(counts: pa.Table) -> pa.Table:

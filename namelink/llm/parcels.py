@@ -4,6 +4,7 @@ A parcel holds, as base-128 numbers, all the rows that one ``sender`` has for on
 columns of a row are its key, and a hash of the whole key picks the shard.
 """
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from namelink.functions.runs import bounds_of, run_starts
-from namelink.llm.arrays import find_sorted, mix
+from namelink.llm.arrays import find_sorted, mix, sort_order
 
 PARCELS = "shard long, sender long, rows binary"
 
@@ -64,7 +65,7 @@ def send(table: DataFrame, make: Callable[[pa.RecordBatch], pa.RecordBatch]) ->
 
 def sum_by_key(rows: np.ndarray, key_width: int) -> np.ndarray:
     """One row for each key, with the sums of the other columns, in an order that the keys alone decide."""
-    rows = rows.take(np.argsort(_key_hashes(rows[:, :key_width])), 0)
+    rows = rows.take(sort_order(_key_hashes(rows[:, :key_width]))[0], 0)
     starts = run_starts(*rows[:, :key_width].T)
     summed = rows.take(starts, 0)
     for column in range(key_width, rows.shape[1]):
@@ -77,10 +78,9 @@ def look_up(requests: DataFrame, table: DataFrame, key_width: int, value_width:
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
         rows = unpack(stored["rows"], key_width + value_width)
-        hashes = _key_hashes(rows[:, :key_width])
-        wanted = _key_hashes(unpack(asked["rows"], key_width))
-        by_hash, in_turn = np.argsort(hashes), np.argsort(wanted)
-        found, places = find_sorted(hashes[by_hash], wanted[in_turn])
+        by_hash, hashes = sort_order(_key_hashes(rows[:, :key_width]))
+        in_turn, wanted = sort_order(_key_hashes(unpack(asked["rows"], key_width)))
+        found, places = find_sorted(hashes, wanted)
         row_of_key = np.full(len(wanted), len(rows))
         row_of_key[in_turn[found]] = by_hash[places]
         values = np.pad(rows[:, key_width:], [(0, 1), (0, 0)]).take(row_of_key, 0)
@@ -137,6 +137,7 @@ def _route(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
 def _key_hashes(keys: np.ndarray) -> np.ndarray:
     """These tell apart the few million keys of one shard, which is picked independently of them."""
     hashes = keys[:, 0].astype(np.uint64)
-    for column in keys.T[1:]:
-        hashes = mix(hashes + 1) + column.astype(np.uint64)
+    for first, column in itertools.product(range(0, len(keys), _STEP), keys.T[1:]):
+        part = slice(first, first + _STEP)
+        hashes[part] = mix(hashes[part] + 1) + column[part].astype(np.uint64)
     return hashes

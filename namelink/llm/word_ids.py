@@ -10,11 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namelink.functions.runs import bounds_of
 from namelink.llm import parcels
+from namelink.llm.arrays import mix
 from namelink.llm.documents import text_slices, whole_text
 from namelink.operators.ranking import with_position
 from namelink.session import materialize, release, task_count
@@ -31,7 +32,7 @@ _DOCUMENTS = "documents array<struct<doc_id:bigint,training:boolean,n_tokens:big
 
 @dataclass(frozen=True)
 class Corpus:
-    """The ``blocks`` (``block, documents, tokens``) and the ``vocabulary`` (hashes, ``count, word_id``) of their ids."""
+    """The ``blocks`` (``block, documents, tokens, ids``) and their ``vocabulary`` (hashes, ``count, word_id``)."""
 
     blocks: DataFrame
     vocabulary: DataFrame
@@ -61,19 +62,19 @@ def encode_corpus(docs: DataFrame, training: Column | bool = True, vocabulary: D
     table = vocabulary.select(*_KEY, "word_id").mapInArrow(entries, parcels.PARCELS)
     answers = materialize(parcels.look_up(parcels.send(words, request), table, len(_KEY), 1))
 
-    def renumber(block: pa.Table, answered: pa.Table) -> pa.Table:
+    def with_ids(block: pa.Table, answered: pa.Table) -> pa.Table:
         ids = parcels.read_answers(_listed(block)[:, : len(_KEY)], answered, shards, 1)
-        return block.select(["block", "documents"]).append_column("tokens", parcels.pack(ids[read_block(block)[1]]))
+        return block.select(["block", "documents", "tokens"]).append_column("ids", parcels.pack(ids))
 
     together = split.groupBy("block").cogroup(answers.groupBy("shard"))
-    blocks = materialize(together.applyInArrow(renumber, f"block long, {_DOCUMENTS}"))
+    blocks = materialize(together.applyInArrow(with_ids, f"block long, {_DOCUMENTS}, ids binary"))
     release(split, answers)
     return Corpus(blocks, vocabulary)
 
 
-def read_block(block: pa.Table | pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
-    """The documents of one block, and the ids of all their tokens in order."""
-    return block["documents"][0].values, parcels.unpack(block["tokens"], 1)[:, 0]
+def read_numbers(block: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
+    """The ``ids`` of one block's words, or its ``tokens`` as places among those."""
+    return parcels.unpack(block[column], 1)[:, 0]
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,8 +94,12 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _keys(words: pa.Array) -> list[np.ndarray]:
-    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words.cast(pa.binary()).to_pylist())), "<i8")
-    return [half & ((1 << bits) - 1) for half, bits in zip(digests.reshape(-1, 2).T, _KEY.values())]
+    """Two tabulation hashes: the sum and the XOR of a random number for each byte in each place of a word."""
+    sizes = pc.binary_length(words).to_numpy()
+    bounds, data = bounds_of(sizes), np.frombuffer(words.buffers()[2] or b"", np.uint8, sizes.sum())
+    numbers = mix(((np.arange(1, len(data) + 1) - bounds[:-1].repeat(sizes)) << 8 | data).view(np.uint64))
+    hashes = [combine.reduceat(np.pad(numbers, (0, 1)), bounds[:-1]) for combine in (np.add, np.bitwise_xor)]
+    return [(own >> (64 - bits)).view(np.int64) * (sizes > 0) for own, bits in zip(hashes, _KEY.values())]
 
 
 def _listed(block: pa.Table | pa.RecordBatch, column: str = "words") -> np.ndarray:

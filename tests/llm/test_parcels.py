@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
+from namelink.llm.arrays import factorize, sort_order
 from namelink.llm.parcels import pack, unpack
 
 
@@ -23,3 +24,12 @@ def test_rows_survive_packing(monkeypatch, bits, starts, count):
     wanted = [rows[start:end].ravel().tolist() for start, end in itertools.pairwise([*starts, count])]
     assert parcels.to_pylist() == [b"".join(map(base_128, numbers)) for numbers in wanted]
     assert unpack(parcels, 2).tolist() == rows.tolist()
+
+
+def test_the_fast_order_is_exact_where_only_the_lowest_bits_differ():
+    source = np.random.default_rng(0)
+    for values in (source.integers(0, 50, 1_000), 2**62 + source.integers(0, 50, 1_000), np.zeros(0, np.int64)):
+        order, ranked = sort_order(values)
+        assert (order == values.argsort(kind="stable")).all() and (ranked == np.sort(values)).all()
+        distinct, places = factorize(values)
+        assert (distinct == np.unique(values)).all() and (distinct[places] == values).all()
