@@ -27,8 +27,8 @@ CROWDED = 2_000
 # The shingles of a window are this share of its length. Longer ones collide less by chance, but change more often.
 _SHINGLE_SHARE = 0.4
 _MOST_WINDOWS_PER_STRETCH = 256
-_STRETCHES_PER_TASK = 60_000
-_STRETCHES = "array<struct<min_hash:bigint,crowded:boolean,first:int,windows:array<bigint>>>"
+_WINDOWS_PER_TASK = 1_000_000
+_STRETCHES = "array<struct<min_hash:bigint,crowded:boolean,first:int,size:int,windows:array<bigint>>>"
 _REPEATS = "document struct<doc_id:bigint,text_hash:bigint>, first long, after long, kept_in long"
 
 
@@ -77,8 +77,10 @@ def _compare_in_tasks(stretches: DataFrame, length: int) -> DataFrame:
         runs = {"first": word[starts], "after": word[lasts] + length, "kept_in": lowest[window[starts]]}
         return pa.table({"document": documents.take(row[starts])} | runs)
 
-    buckets = task_count(stretches.sparkSession, stretches.count(), _STRETCHES_PER_TASK)
-    return stretches.groupBy(F.pmod("min_hash", F.lit(buckets))).applyInArrow(compare, _REPEATS)
+    spark, windows = stretches.sparkSession, stretches.agg(F.sum("size")).first()[0] or 0
+    buckets = max(task_count(spark, windows, _WINDOWS_PER_TASK), spark._jconf.numShufflePartitions())
+    dealt = stretches.withColumn("bucket", F.pmod(F.hash("min_hash"), F.lit(buckets)))
+    return dealt.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(compare, _REPEATS)
 
 
 def _join(stretches: DataFrame, length: int) -> DataFrame:
@@ -122,6 +124,7 @@ def _colliding_stretches(length: int, texts: pa.Array, colliding: pa.Array, hot:
         "min_hash": min_hashes,
         "crowded": np.isin(min_hashes, hot.flatten().to_numpy()),
         "first": starts - words.bounds[words.text[starts]],
+        "size": sizes,
         "windows": pa.ListArray.from_arrays(bounds_of(sizes), ranges.between(windows, windows + length).view(np.int64)),
     }
     return pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), pa.record_batch(fields).to_struct_array())

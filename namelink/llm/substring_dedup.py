@@ -16,7 +16,10 @@ from namelink.session import materialize
 MIN_WORDS = 50
 
 _CLOSING = re.compile(r"[^\w\s]*[^\S\n]*")
-_RESULT = "text string, n_removed_words long, removed array<struct<start:int,end:int>>, kept_in array<bigint>"
+_RESULT = (
+    "text string, n_removed_words long, n_paragraph_words long, n_passage_words long, "
+    "removed array<struct<start:int,end:int>>, kept_in array<bigint>"
+)
 
 
 def remove_repeats(
@@ -26,16 +29,17 @@ def remove_repeats(
 
     With ``inside_paragraphs``, exact repeats of that length go as well, even if they are no whole paragraph.
     Case and punctuation are ignored. Added are ``n_removed_words``, the ``removed`` spans in code points of
-    the old text, and as ``kept_in`` the ids of the documents that have the originals.
+    the old text, and as ``kept_in`` the ids of the documents that have the originals. Of the removed words,
+    ``n_paragraph_words`` lie in such paragraphs and ``n_passage_words`` only in such exact repeats.
 
     Rows with the same id are one document, and what repeats only within a document stays. A null id comes
     after all others. A text without repeats stays as it is, even if null.
     """
-    repeats = repeated_paragraphs(docs, min_words, banding)
+    repeats = repeated_paragraphs(docs, min_words, banding).withColumn("is_paragraph", F.lit(1))
     if inside_paragraphs:
-        repeats = repeats.union(repeated_passages(docs, min_words))
-    # A document has fewer runs than words. Two word numbers go into one long.
-    runs = F.collect_set(F.shiftleft(F.col("first").cast("long"), 32) + F.col("after")).alias("runs")
+        repeats = repeats.union(repeated_passages(docs, min_words).withColumn("is_paragraph", F.lit(0)))
+    # A document has fewer runs than words. Two word numbers and the kind go into one long.
+    runs = F.collect_set(F.expr("(bigint(first) << 32) + (bigint(after) << 1) + is_paragraph")).alias("runs")
     cuts = materialize(repeats.groupBy("document").agg(runs, F.sort_array(F.collect_set("kept_in")).alias("kept_in")))
 
     marked = attach(docs.select(packed_row(docs), "doc_id"), document_key("row.text"), cuts)
@@ -47,16 +51,20 @@ def _cut_texts(texts: pa.Array, runs: pa.Array, kept_in: pa.Array) -> list[tuple
     return [
         (*_cut(texts[row : row + 1], runs[row].values.to_numpy()), kept_in[row].as_py())
         if runs[row].is_valid
-        else (None, 0, [], [])
+        else (None, 0, 0, 0, [], [])
         for row in range(len(texts))
     ]
 
 
-def _cut(one_text: pa.Array, runs: np.ndarray) -> tuple[str, int, list[tuple[int, int]]]:
+def _cut(one_text: pa.Array, runs: np.ndarray) -> tuple[str, int, int, int, list[tuple[int, int]]]:
     """A run of words takes its closing punctuation along, and its line break if nothing else is on the line."""
     words, text = Words(one_text), one_text[0].as_py()
-    opened, closed = (np.bincount(ends, minlength=len(words.hashes) + 1) for ends in np.divmod(runs, 1 << 32))
-    gone = np.cumsum(opened - closed) > 0
+
+    def covered_by(runs: np.ndarray) -> np.ndarray:
+        opened, closed = (np.bincount(ends, minlength=len(words.hashes) + 1) for ends in np.divmod(runs >> 1, 1 << 31))
+        return np.cumsum(opened - closed) > 0
+
+    gone, in_paragraphs = covered_by(runs), covered_by(runs[runs % 2 == 1]).sum()
     starts, ends = words.spans(*np.flatnonzero(np.diff(gone, prepend=False)).reshape(-1, 2).T)
     pieces, spans, done = [], [], 0
     for start, end in zip(starts.tolist(), ends.tolist()):
@@ -64,4 +72,4 @@ def _cut(one_text: pa.Array, runs: np.ndarray) -> tuple[str, int, list[tuple[int
         end += text[start - 1 : start] in ("", "\n") and text.startswith("\n", end)
         pieces.append(text[done:start])
         spans.append((start, done := end))
-    return "".join([*pieces, text[done:]]), int(gone.sum()), spans
+    return "".join([*pieces, text[done:]]), gone.sum(), in_paragraphs, gone.sum() - in_paragraphs, spans

@@ -70,8 +70,9 @@ def test_texts_lose_their_repeats_and_nothing_else(spark):
     ]
     result = rows_of(remove_repeats(documents(spark, untouched + [row[:2] for row in changed])))
     assert_same(
-        [(doc_id, text, words, kept_in) for doc_id, text, words, _, kept_in in result],
+        [(doc_id, text, words, kept_in) for doc_id, text, words, *_, kept_in in result],
         [(*row, 0, []) for row in untouched] + [(doc_id, text, words, [1]) for doc_id, _, text, words in changed],
     )
-    spans = next(removed for doc_id, _, _, removed, _ in result if doc_id == 4)
+    spans = next(removed for doc_id, *_, removed, _ in result if doc_id == 4)
     assert spans == [{"start": len("Intro 🙂\n"), "end": len(changed[0][1]) - len("Outro")}]
+    assert {row[0]: row[3:5] for row in result if row[2]} == {4: (80, 0), 5: (0, 50), 6: (0, 50), None: (80, 0)}
