@@ -41,10 +41,10 @@ def in_tiles(members: DataFrame, scheme: Scheme, self_join: bool, sizes: TileSiz
     """The members, or longer ones in their place, with their tiles; and about how many rows that adds."""
     tiled, added = [], 0
     members = members.withColumn("parent", F.lit(0))
-    keys, strata = _survey(members, self_join, sizes)
+    keys, strata = _crowds(members, self_join, sizes)
     while not (hopeful := _hopeful(strata)).isEmpty():
         longer = materialize(_lengthen(members.join(hopeful, "key", "left_semi"), scheme))
-        longer_keys, longer_strata = _survey(longer, self_join, sizes)
+        longer_keys, longer_strata = _crowds(longer, self_join, sizes)
         # Longer windows do not part names that go on alike. A word always gives way, as its windows can grow in turn.
         after = longer_strata.groupBy(F.col("parent").alias("key")).agg(F.sum("copies").alias("after"))
         gaining = hopeful.join(after, "key", "left").where("is_word OR ways + ifnull(after, 0) < copies")
@@ -59,7 +59,7 @@ def in_tiles(members: DataFrame, scheme: Scheme, self_join: bool, sizes: TileSiz
     return functools.reduce(DataFrame.unionByName, tiled).drop("parent"), added + _copies(strata)
 
 
-def _survey(members: DataFrame, self_join: bool, sizes: TileSizes) -> tuple[DataFrame, DataFrame]:
+def _crowds(members: DataFrame, self_join: bool, sizes: TileSizes) -> tuple[DataFrame, DataFrame]:
     """The crowded keys with their main lead-ins, and those of their strata that meet any, with those ``partners``."""
     can_grow = F.bool_or((F.col("ways") > 0) | F.col("window").isNotNull()).alias("grows")
     classes = members.groupBy("key", "lead_in").agg(F.count("*").alias("size"), can_grow)

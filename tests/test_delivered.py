@@ -37,7 +37,7 @@ def test_current_files_come_back_in_order_and_a_rerun_replaces_them(spark, store
 
 
 def test_the_history_is_the_same_if_a_version_comes_late_or_again(spark, store):
-    bodies = ["1,a,Plimko\n2,a,Drevni\n,a,No id\n", "1,a,Old\n1,a,Plimko\n", "1,a,Plimkoo\n2,a,Drevni\n", "1,,Plimkoo\n"]
+    bodies = ["1,a,Plimko\n2,a,Drevni\n,a,No id\n", "1,a,X\n1,a,Plimko\n", "1,a,Plimkoo\n2,a,Drevni\n", "1,,Plimkoo\n"]
     deliveries = deliveries_of(spark, [("a.csv", HEADER + body) for body in bodies])
     delivered.keep_history(store, deliveries.where("file_id <> 1"))
     history = delivered.keep_history(store, deliveries.where("file_id < 2"))
