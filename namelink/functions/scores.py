@@ -1,10 +1,11 @@
 """Similarity scores of two names, from 0 to 100. All are symmetric, and null if a name is null.
 
 They build on the *ratio* of two strings: 200 * LCS / (sum of their lengths), counted in code
-points. Spark splits, sorts and intersects the words; only the alignment runs in Python.
+points. For a column of scores, Spark splits, sorts and intersects the words; only the alignment runs in Python.
 """
 
-from collections.abc import Callable
+import functools
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -55,21 +56,27 @@ def weighted_score(a: ColumnOrName, b: ColumnOrName, floor: float = 0) -> Column
     """
 
     def blended(*texts: pa.Array) -> np.ndarray:
-        parts = (
-            (SORT_WEIGHT, _ratio, texts[:2]),
-            (SET_WEIGHT, _set_ratio, texts[2:5]),
-            (PARTIAL_WEIGHT, best_window_ratio, texts[5:]),
-        )
-        total, to_come = np.zeros(len(texts[0])), 100.0
-        for weight, measure, inputs in parts:
-            hopeful = total + to_come >= floor - ROUNDING_SLACK
-            total[hopeful] += weight * measure(*[text.filter(hopeful) for text in inputs])
-            to_come -= 100 * weight
-        return total
+        return _blended(texts, floor)
 
     return F.round(_aligned(blended, *_sorted_forms(a, b), *_word_sets(a, b), a, b), SCORE_DECIMALS)
 
 
+def unrounded_scores(a: pa.Array, b: pa.Array, floors: np.ndarray) -> np.ndarray:
+    """:func:`weighted_score` before rounding, for a task that picks its pairs as it goes. No name may be null."""
+
+    @functools.cache
+    def forms_of(name: str) -> tuple[str, set[str]]:
+        in_order = sorted(filter(None, name.split(" ")))
+        return " ".join(in_order), set(in_order)
+
+    def texts_of(name_a: str, name_b: str) -> tuple[str, ...]:
+        (sorted_a, in_a), (sorted_b, in_b) = forms_of(name_a), forms_of(name_b)
+        return sorted_a, sorted_b, *[" ".join(sorted(part)) for part in (in_a & in_b, in_a - in_b, in_b - in_a)]
+
+    texts = [pa.array(column, pa.string()) for column in zip(*map(texts_of, a.to_pylist(), b.to_pylist()))]
+    return _blended([*texts, a, b], floors) if texts else np.zeros(0)
+
+
 def blend(sort_score: Column, set_score: Column, fit_score: Column) -> Column:
     """The blended score from its three parts."""
     return F.round(SORT_WEIGHT * sort_score + SET_WEIGHT * set_score + PARTIAL_WEIGHT * fit_score, SCORE_DECIMALS)
@@ -90,6 +97,21 @@ def least_word_score(threshold: float) -> float:
     return max(threshold - ROUNDING_SLACK - 100 * PARTIAL_WEIGHT, 0) / (SORT_WEIGHT + SET_WEIGHT)
 
 
+def _blended(texts: Sequence[pa.Array], floor: np.ndarray | float) -> np.ndarray:
+    """The blend from the two sorted forms, the three word sets and the two names."""
+    parts = (
+        (SORT_WEIGHT, _ratio, texts[:2]),
+        (SET_WEIGHT, _set_ratio, texts[2:5]),
+        (PARTIAL_WEIGHT, best_window_ratio, texts[5:]),
+    )
+    total, to_come = np.zeros(len(texts[0])), 100.0
+    for weight, measure, inputs in parts:
+        hopeful = total + to_come >= floor - ROUNDING_SLACK
+        total[hopeful] += weight * measure(*[text.filter(hopeful) for text in inputs])
+        to_come -= 100 * weight
+    return total
+
+
 def _sorted_forms(a: ColumnOrName, b: ColumnOrName) -> list[Column]:
     return [join_sorted(words(a)), join_sorted(words(b))]
 

@@ -58,11 +58,13 @@ def candidate_pairs(
     block_by: Sequence[str] = (),
     keys: Column | None = None,
     key_threshold: float | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """The distinct ``id_a, id_b`` of names that share a block and a key, with a ``bound`` that reaches ``threshold``.
 
     Without ``right``, the names of ``left`` pair with each other and ``id_a <= id_b``. By default the keys are the
     exact ones; made for a higher ``key_threshold``, they are sure to find only the pairs that reach that.
+    The pairs of one ``id_a`` lie in all partitions, or in at most so many ``slices``.
     """
 
     def screen(tile: Tile) -> Iterator[pa.RecordBatch]:
@@ -72,8 +74,10 @@ def candidate_pairs(
     pairs, tasks = _map_tiles(screen, result, left, right, max(threshold, key_threshold or threshold), block_by, keys)
     if right is None:
         pairs = pairs.selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "bound")
+    sliced = pairs.withColumn("slice", F.pmod("id_b", F.lit(slices))) if slices else pairs
     # Pairs are small but costly to score, so Spark must not merge their partitions by size.
-    return pairs.repartition(tasks, "id_a", "id_b").groupBy("id_a", "id_b").agg(F.max("bound").alias("bound"))
+    dealt = sliced.repartition(tasks, "id_a", "slice" if slices else "id_b")
+    return dealt.groupBy(*dealt.drop("bound").columns).agg(F.max("bound").alias("bound")).drop("slice")
 
 
 def join_work(names: DataFrame, threshold: float) -> Row:

@@ -47,9 +47,10 @@ def hopeful_across(
     threshold: float,
     block_by: Sequence[str] = (),
     key_threshold: float | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """The pairs that :func:`similar_across` scores, each with a ``bound`` that its score cannot exceed."""
-    candidates = candidate_pairs(left, right, threshold, block_by, key_threshold=key_threshold)
+    candidates = candidate_pairs(left, right, threshold, block_by, key_threshold=key_threshold, slices=slices)
     return _with_rows(candidates, left, right, block_by).drop("_id_a", "_id_b")
 
 

@@ -2,11 +2,14 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from namelink.functions.scores import ROUNDING_SLACK, unrounded_scores
 from namelink.functions.signatures import Scheme
+from namelink.operators.best_links import best_links, scoring_work
 from namelink.operators.candidates import candidate_pairs, join_work
 from namelink.operators.lookups import rank_against
 from namelink.operators.records import distinct_names
@@ -14,7 +17,7 @@ from namelink.operators.similarity import similar_across, similar_pairs
 from namelink.session import materialize
 from namelink.sources.tables import read_table
 from tests.brute_force import text
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 def near_misses(seed, families):
@@ -125,7 +128,7 @@ def test_the_work_grows_far_more_slowly_than_the_square(spark, data_root):
     assert many.tested_pairs < 25 * few.tested_pairs and many.signatures < 25 * few.signatures
 
 
-def test_a_large_chain_is_ranked_exactly_from_a_fraction_of_its_candidates(spark, caplog):
+def test_a_large_chain_is_ranked_exactly_from_a_fraction_of_its_candidates(spark):
     pick = random.Random(8)
     towns = sorted({"".join(pick.choices("abcdefghiklmnoprstuvz", k=pick.randint(4, 9))) for _ in range(1_500)})
     choices = [f"zorvath office mart {town}" for town in towns + towns[:200]]
@@ -138,11 +141,41 @@ def test_a_large_chain_is_ranked_exactly_from_a_fraction_of_its_candidates(spark
     for i, probe in enumerate(probes):
         ranking = sorted((-text.score(probe, choice), j) for j, choice in enumerate(choices))[:10]
         wanted += [(i, j, -score, rank) for rank, (score, j) in enumerate(ranking, 1) if -score >= 80]
-    with caplog.at_level("DEBUG", "namelink.operators.best_links"):
-        found = rank_against(records(probes), records(choices), threshold=80, limit=10)
+    found = rank_against(records(probes), records(choices), threshold=80, limit=10)
     assert_rows(found.select("source_id", "matched_id", "similarity_score", "match_rank"), wanted)
-    scored = sum(record.args[0] for record in caplog.records if record.name.endswith("best_links"))
-    assert 0 < scored < candidate_pairs(frame(spark, set(probes)), frame(spark, set(choices)), 80).count() / 3
+    sides = frame(spark, set(probes)), frame(spark, set(choices))
+    work = scoring_work(*sides, 80, 10)
+    assert work.candidates == candidate_pairs(*sides, 80).count()
+    assert 0 < work.kept < work.scored < work.candidates / 3
+
+
+@pytest.mark.parametrize("k, step, is_large", [(1, 10**5, False), (3, 1_001, False), (12, 10**5, True)])
+def test_best_links_hold_all_ties_across_steps_and_slices(spark, scores, monkeypatch, request, k, step, is_large):
+    monkeypatch.setattr("namelink.operators.best_links.ROWS_PER_STEP", step)
+    if is_large:
+        monkeypatch.setattr("namelink.operators.best_links.BYTES_PER_SLICE", 4_000)
+        request.getfixturevalue("without_broadcast")
+    listings = {name: 1 + place % 3 for place, name in enumerate(NAMES)}
+    choices = materialize(spark.createDataFrame(list(listings.items()), "name string, listings long"))
+    found = rows_of(best_links(frame(spark, NAMES), choices, 70, k).select("name_a", "name_b", "score"))
+
+    similar = {link for link in scores if link[2] >= 70}
+    wanted = set()
+    for links in text.grouped(similar, lambda link: link[0]).values():
+        ranking = sorted((score for _, name, score in links for _ in range(listings[name])), reverse=True)
+        wanted |= {link for link in links if link[2] >= ranking[:k][-1]}
+    assert len(found) == len(set(found)) and wanted <= set(found) <= similar
+
+
+def test_scores_within_a_task_equal_the_plain_ones(scores):
+    a, b, wanted = zip(*scores)
+    found = unrounded_scores(pa.array(a), pa.array(b), np.array(wanted))
+    assert np.abs(found - wanted).max() < ROUNDING_SLACK
+
+
+def test_best_links_of_an_empty_side_are_none(spark):
+    some, none = frame(spark, ["kap"]), frame(spark, [])
+    assert best_links(some, none, 85, 1).isEmpty() and best_links(none, some, 85, 1).isEmpty()
 
 
 def test_clashing_name_hashes_change_nothing(spark, scores, monkeypatch):
