@@ -1,9 +1,12 @@
 """Spend lines that were probably entered twice: the same amount, close in time, to a similar name.
 
-A *charge* is all the lines of one name and one amount. A standing fee can make a charge of millions of lines,
-so lines are never paired with each other. Instead, each charge's lines are numbered in the order of time, which
-turns a time window into a range of places. That range is cut into a logarithmic number of aligned *segments*,
-and one sort by id counts the earlier lines of a segment for all the windows that hold it.
+A *charge* is all the lines of one name and one amount, and time is cut into *periods* as long as the span. Most
+charges have few lines in a period, and a line looks through the short list of those around its own.
+
+A standing fee can make a *crowded* charge of millions of lines, which are never paired with each other. Instead, they
+are numbered in the order of time, which turns a time window into a range of places. That range is cut into a
+logarithmic number of aligned *segments*, and one sort by id counts the earlier lines of a segment for all the windows
+that hold it.
 """
 
 from datetime import timedelta
@@ -17,10 +20,14 @@ from namelink.operators.ranking import with_running_count
 from namelink.operators.records import named_records
 from namelink.operators.similarity import both_directions, keep_similar, similar_pairs
 from namelink.operators.skew import fan_out, lookup
-from namelink.session import materialize
+from namelink.session import materialize, materialize_result
+
+# A charge is crowded if it has more lines than this in some period. That changes only the plan.
+LISTED_LINES = 256
 
 # What happens at one instant, in this order, so that a window includes the lines at both of its ends.
 _OPENING, _LINE, _CLOSING = range(3)
+_CHARGES = ["charge", "other"]
 
 
 def repeated_lines(records: DataFrame, threshold: float = THRESHOLD, span: timedelta = DOUBLE_ENTRY_SPAN) -> DataFrame:
@@ -33,22 +40,31 @@ def repeated_lines(records: DataFrame, threshold: float = THRESHOLD, span: timed
     if span < timedelta(0):
         raise ValueError(f"the time span must not be negative, but is {span}")
     reach = span // timedelta(microseconds=1)
+    return materialize_result(records.sparkSession, lambda: _repeats(records, threshold, reach))
+
+
+def _repeats(records: DataFrame, threshold: float, reach: int) -> DataFrame:
     lines = _lines_with_company(records, reach)
-    charges = materialize(lines.groupBy("amount", "name").agg(F.min("i").alias("charge")))
+    periods = lines.groupBy("amount", "name", "period").agg(F.min("i").alias("i"), F.count("*").alias("count"))
+    is_crowded = (F.max("count") > LISTED_LINES).alias("is_crowded")
+    charges = materialize(periods.groupBy("amount", "name").agg(F.min("i").alias("charge"), is_crowded))
     lines = materialize(lookup(lines, charges, ["amount", "name"], "inner"))
     alike = materialize(_charges_alike(charges, threshold))
 
-    places, windows = _places_and_windows(lines, alike.select("charge", "other"), reach)
-    repeats = (
-        _earlier_in_segments(places, windows)
-        .groupBy("i")
-        .agg(
-            F.min("first_id").alias("original_id"),
-            F.min_by("segment.charge", "first_id").alias("other"),
-            F.sum("earlier").alias("earlier_lines"),
-        )
+    def of_kind(condition: str) -> tuple[DataFrame, DataFrame]:
+        asked = fan_out(lines.select("i", "time", "period", "charge"), alike.where(condition)[_CHARGES], ["charge"])
+        return lines.where(condition), asked
+
+    found = _earlier_in_lists(*of_kind("NOT is_crowded"), reach)
+    if not charges.where("is_crowded").isEmpty():
+        in_segments = _earlier_in_segments(*_places_and_windows(*of_kind("is_crowded"), reach))
+        found = found.unionByName(in_segments.selectExpr("i", "segment.charge AS other", "earlier", "first_id"))
+    repeats = found.groupBy("i").agg(
+        F.min("first_id").alias("original_id"),
+        F.min_by("other", "first_id").alias("other"),
+        F.sum("earlier").alias("earlier_lines"),
     )
-    named = lookup(materialize(repeats.join(lines, "i")), alike, ["charge", "other"], "inner")
+    named = lookup(materialize(repeats.join(lines.drop("is_crowded"), "i")), alike, _CHARGES, "inner")
     amount = F.col("amount").cast("decimal(38,2)")
     return named.select("i", "name", amount, "original_id", "original_name", "score", "earlier_lines")
 
@@ -60,28 +76,49 @@ def _lines_with_company(records: DataFrame, reach: int) -> DataFrame:
     )
     lines = lines.where("amount <> 0 AND time IS NOT NULL").withColumn("period", F.expr(f"time DIV {reach + 1:d}"))
     lines = materialize(lines)
-    around = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1))
-    counts = lines.groupBy("amount", "period").count().withColumn("period", around)
+    counts = _in_periods_around(lines.groupBy("amount", "period").count())
     busy = counts.groupBy("amount", "period").agg(F.sum("count").alias("count")).where("count > 1").drop("count")
-    return materialize(lookup(lines, materialize(busy), ["amount", "period"], "inner").drop("period"))
+    return materialize(lookup(lines, materialize(busy), ["amount", "period"], "inner"))
+
+
+def _in_periods_around(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
 
 
 def _charges_alike(charges: DataFrame, threshold: float) -> DataFrame:
-    """Each ``charge`` with every ``other`` of its amount whose name is similar, which as a rule includes itself."""
-    twice = charges.selectExpr("amount", "name AS name_a", "name AS name_b", "charge AS charge_a", "charge AS charge_b")
-    pairs = both_directions(similar_pairs(charges, threshold, ["amount"])).unionByName(keep_similar(twice, threshold))
-    return pairs.selectExpr("charge_a AS charge", "charge_b AS other", "name_b AS original_name", "score")
+    """Each ``charge`` with every ``other`` of its amount whose name is similar, and whether that ``is_crowded``.
+
+    As a rule, the others include the charge itself.
+    """
+    sides = [F.col(column).alias(f"{column}_{side}") for column in ("name", "charge", "is_crowded") for side in "ab"]
+    twice = keep_similar(charges.select("amount", *sides), threshold)
+    pairs = both_directions(similar_pairs(charges, threshold, ["amount"])).unionByName(twice)
+    of_other = "charge_b AS other", "name_b AS original_name", "is_crowded_b AS is_crowded"
+    return pairs.selectExpr("charge_a AS charge", *of_other, "score")
+
+
+def _earlier_in_lists(members: DataFrame, asked: DataFrame, reach: int) -> DataFrame:
+    """Each ``other`` charge in which an asking line finds ``earlier`` ones, with their number and the ``first_id``."""
+    listed = _in_periods_around(members).groupBy(F.col("charge").alias("other"), "period")
+    lists = listed.agg(F.collect_list(F.struct("i", "time")).alias("lines"))
+
+    def is_repeated(line: Column) -> Column:
+        return (line.i < F.col("i")) & (F.abs(line.time - F.col("time")) <= reach)
+
+    # A generator keeps Spark from filtering the list again for each use of the ids.
+    ids = F.explode(F.array(F.filter("lines", is_repeated).i)).alias("ids")
+    found = lookup(asked, lists, ["other", "period"], "inner").select("i", "other", ids)
+    return found.where("size(ids) > 0").selectExpr("i", "other", "size(ids) AS earlier", "array_min(ids) AS first_id")
 
 
-def _places_and_windows(lines: DataFrame, alike: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
-    """Each line's ``place`` in its charge, and its windows from ``start`` up to ``stop`` in the charges alike."""
+def _places_and_windows(members: DataFrame, asked: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
+    """Each member's ``place`` in its charge, and each asking line's window from ``start`` up to ``stop`` there."""
 
     def event(kind: int, shift: int) -> Column:
         return F.struct((F.col("time") + shift).alias("time"), F.lit(kind).alias("kind"), "i")
 
     ends = F.explode(F.array(event(_OPENING, -reach), event(_CLOSING, reach)))
-    asked = fan_out(lines.select("i", "time", "charge"), alike, ["charge"])
-    events = lines.select("charge", F.lit(True).alias("is_own"), event(_LINE, 0).alias("event"))
+    events = members.select("charge", F.lit(True).alias("is_own"), event(_LINE, 0).alias("event"))
     events = materialize(events.union(asked.select("other", F.col("other") == F.col("charge"), ends)))
 
     is_line = F.col("event.kind") == _LINE

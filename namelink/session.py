@@ -5,7 +5,7 @@ import math
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +79,15 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``compute`` returns, and remove the scratch tables that it wrote on the way."""
+    with temporary_tables(spark):
+        result = materialize(compute())
+        path = _temporary_tables.get().pop()
+    _temporary_tables.get([]).append(path)
+    return result
+
+
 def freeing_shuffles(spark: SparkSession) -> contextlib.AbstractContextManager:
     """Within the block, have Spark remove each query's shuffle files when it ends, not at some later clean-up."""
     return with_setting(spark, _FREE_SHUFFLE_FILES, "true")

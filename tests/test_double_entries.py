@@ -3,11 +3,13 @@
 import random
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from namelink.operators.double_entries import repeated_lines
+from namelink.session import scratch_path, temporary_tables
 from tests.brute_force.queries import repeats_among
 from tests.support import assert_rows
 
@@ -16,7 +18,9 @@ START = datetime(2024, 3, 1, tzinfo=UTC)
 
 
 @pytest.mark.usefixtures("without_broadcast")
-def test_crowded_charges_equal_all_pairs_of_lines(spark, monkeypatch):
+@pytest.mark.parametrize("listed_lines", [0, 20, 400], ids=["all crowded", "some crowded", "none crowded"])
+def test_charges_equal_all_pairs_of_lines(spark, monkeypatch, listed_lines):
+    monkeypatch.setattr("namelink.operators.double_entries.LISTED_LINES", listed_lines)
     monkeypatch.setattr("namelink.operators.skew.ROWS_PER_SALT", 20)
     draw = random.Random(5)
     names = ["plimko printing", "plimko printng", "printing plimko", "plimko", "vandor freight"]
@@ -43,6 +47,17 @@ def test_a_standing_fee_is_counted_without_pairing_its_lines(spark):
     assert_rows(found, [(i, 0, i) for i in range(1, 60_000)])
 
 
+def test_only_the_result_stays_in_the_scratch_folder(spark):
+    def tables():
+        return set(Path(scratch_path(spark, "table")).parent.glob("table-*"))
+
+    before = tables()
+    with temporary_tables(spark):
+        found = repeated_lines(spark.createDataFrame([(i, "kap", "5", START) for i in range(3)], RECORDS))
+        assert len(tables() - before) == 1 and found.count() == 2
+    assert tables() == before
+
+
 def test_a_negative_span_is_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         repeated_lines(spark.createDataFrame([], RECORDS), span=timedelta(hours=-1))
