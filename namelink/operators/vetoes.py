@@ -1,12 +1,13 @@
 """Uniting nodes link by link, in a given order, without ever uniting the two ends of a veto.
 
 Links and vetoes are DataFrames of ``group, src, dst`` with integer nodes, and no node is in two groups. Links also
-have a ``turn`` that no two share. A group with more links than a task may take is first shrunk, by two steps that
-leave the outcome as it is:
+have a ``turn`` that no two share. A group with more links and vetoes than a task may take is first shrunk, by two
+steps that leave the outcome as it is:
 
 - A node without a veto is still alone when its first link comes up, so that link always unites. Following all such
   links at once at least halves the number of those nodes.
-- The first links of a group depend on no later ones, so one task can settle a *wave* of them.
+- The first links of a group depend on no later ones, so one task can settle a *wave* of them. A veto matters only
+  from the turn by which both of its ends have had a link, and takes a place in the wave there.
 """
 
 import math
@@ -30,13 +31,14 @@ def unite_in_turn(links: DataFrame, vetoes: DataFrame, links_per_task: int = EDG
     From the lowest ``turn`` on, each link unites the parts of its ends, unless a veto has one end in each.
     """
     parts = _nodes(links).withColumn("part", F.col("node"))
-    while not links.groupBy("group").count().where(F.col("count") > links_per_task).isEmpty():
+    while not _together(links, vetoes).groupBy("group").count().where(F.col("count") > links_per_task).isEmpty():
         for step in (_absorb_unvetoed, _settle_wave):
             merged = materialize(step(links, vetoes, links_per_task))
             parts = materialize(_renamed(parts, "part", merged))
-            vetoes = materialize(_between_parts(vetoes, merged).distinct())
+            vetoes = materialize(_between_parts(vetoes.drop("turn"), merged).distinct())
             links = _between_parts(links, merged).groupBy("group", *_ENDS).agg(F.min("turn").alias("turn"))
             links = materialize(links.join(vetoes, list(_ENDS), "left_anti"))
+            vetoes = materialize(_in_force(vetoes, links))
     return _renamed(parts, "part", materialize(_settle(links, vetoes, links_per_task)))
 
 
@@ -46,22 +48,36 @@ def _absorb_unvetoed(links: DataFrame, vetoes: DataFrame, links_per_task: int) -
     return connected_components(first_links.join(_nodes(vetoes).toDF("src"), "src", "left_anti"), links_per_task)
 
 
-def _settle_wave(links: DataFrame, vetoes: DataFrame, links_per_task: int) -> DataFrame:
-    numbered = with_running_count(links, "group", "turn", F.lit(True), "number")
-    wave = materialize(numbered.where(F.col("number") <= links_per_task).drop("number"))
-    touched = materialize(_nodes(wave))
+def _in_force(vetoes: DataFrame, links: DataFrame) -> DataFrame:
+    """The vetoes whose ends both have a link, with the ``turn`` from which that is so. No other can ever apply."""
+    ends = links.select("turn", F.explode(F.array(*_ENDS)).alias("node"))
+    first_turns = materialize(ends.groupBy("node").agg(F.min("turn").alias("turn")))
     for end in _ENDS:
-        vetoes = lookup(vetoes, touched.toDF(end), end, "inner")
-    return _settle(wave, vetoes, links_per_task)
+        vetoes = lookup(vetoes, first_turns.toDF(end, f"{end}_turn"), end, "inner")
+    return vetoes.select("group", *_ENDS, F.greatest("src_turn", "dst_turn").alias("turn"))
+
+
+def _settle_wave(links: DataFrame, vetoes: DataFrame, links_per_task: int) -> DataFrame:
+    """No veto comes before a group's first link, for links that equal a veto are gone. So every wave gets further."""
+    steps = _together(links.withColumn("is_link", F.lit(True)), vetoes.withColumn("is_link", F.lit(False)))
+    in_order = steps.withColumn("step", F.struct("turn", "is_link"))
+    numbered = with_running_count(in_order, "group", "step", F.lit(True), "number")
+    wave = materialize(numbered.where(F.col("number") <= links_per_task).drop("number", "step"))
+    return _settle(wave.where("is_link"), wave.where("NOT is_link"), links_per_task)
 
 
 def _settle(links: DataFrame, vetoes: DataFrame, links_per_task: int) -> DataFrame:
     """Most groups are tiny, so each task takes many."""
-    tasks = max(math.ceil(links.count() / links_per_task), 1)
-    buckets = links.unionByName(vetoes, allowMissingColumns=True).groupBy(F.pmod(F.xxhash64("group"), F.lit(tasks)))
+    rows = _together(links, vetoes.drop("turn"))
+    tasks = max(math.ceil(rows.count() / links_per_task), 1)
+    buckets = rows.groupBy(F.pmod(F.xxhash64("group"), F.lit(tasks)))
     return buckets.applyInArrow(_settle_in_task, "node bigint, part bigint")
 
 
+def _together(links: DataFrame, vetoes: DataFrame) -> DataFrame:
+    return links.unionByName(vetoes, allowMissingColumns=True)
+
+
 def _settle_in_task(rows: pa.Table) -> pa.Table:
     """Vetoes are the rows without a turn. Each part keeps the numbers of those that touch it."""
     parent, vetoes_of = {}, defaultdict(set)

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from namelink.operators.vetoes import unite_in_turn
+from namelink.operators.vetoes import _settle, unite_in_turn
 from namelink.session import materialize
 from tests.brute_force.queries import parts_in_turn
 from tests.brute_force.text import grouped
@@ -32,3 +32,17 @@ def test_a_tangled_group(spark, links_per_task):
 def test_a_long_chain_is_cut_at_its_last_link(spark):
     links = [(node, node + 1) for node in [*range(700), *range(701, 2_000), 700]]
     assert united(spark, links, [(0, 2_000)], 1_000) == {frozenset(range(701)), frozenset(range(701, 2_001))}
+
+
+def test_vetoes_count_towards_what_a_task_may_take(spark, monkeypatch):
+    taken = []
+
+    def counting(links, vetoes, links_per_task):
+        taken.append(links.count() + vetoes.count())
+        return _settle(links, vetoes, links_per_task)
+
+    monkeypatch.setattr("namelink.operators.vetoes._settle", counting)
+    links = random.Random(4).sample([(node, node + 1) for node in range(40)], 40)
+    vetoes = [(a, b) for a, b in itertools.combinations(range(41), 2) if b - a > 6]
+    assert united(spark, links, vetoes, 300) == parts_in_turn(links, vetoes)
+    assert max(taken) <= 300 < len(vetoes)
