@@ -14,6 +14,7 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ _WATCHED_MULTIPLE = 1.5
 # The watched shingles make the largest shuffle, so they take turns, and only one part is on disk at a time.
 _WATCH_PASSES = 2
 _FILTER_WORDS = 1 << 19
+# Polynomial hashes modulo 2 ** 64 clash on long regular words, such as Thue-Morse strings, whatever their base.
+_LONG_WORD = 64
 
 
 def shingle_set(shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -120,13 +123,20 @@ def _probably_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(words, (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits), "left_semi")
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    # No byte of UTF-8 is 255, so adding one gives even a NUL its weight in the hash.
+    hashes = RangeHashes(data + 1).between(starts, ends)
+    for word in np.flatnonzero(ends - starts > _LONG_WORD):
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
+    return hashes
+
+
 def _shingle_sets(shingle_words: int, texts: pa.Array) -> pa.ListArray:
     lowered = pc.ascii_lower(texts).cast(pa.binary()).to_pylist()
     data = np.frombuffer(b" ".join([b"", *lowered, b""]), np.uint8)
     is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
     starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
-    # No byte of UTF-8 is 255, so adding one gives even a NUL its weight in the hash.
-    words = RangeHashes(RangeHashes(data + 1).between(starts, ends))
+    words = RangeHashes(_word_hashes(data, starts, ends))
     word_bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in lowered]))
 
     counts = np.diff(word_bounds)

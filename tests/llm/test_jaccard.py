@@ -17,6 +17,11 @@ def shingles(text, length=5):
     return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1))} if words else set()
 
 
+def thue_morse(letters):
+    """A word whose polynomial hash modulo 2 ** 64 stays the same when its two letters change places."""
+    return "".join(letters[place.bit_count() % 2] for place in range(2_048))
+
+
 def plain_links(sets, percent=80):
     for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2):
         if a and 100 * len(a & b) >= percent * len(a | b):
@@ -60,6 +65,7 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
         *[edited(base, *random.Random(seed).sample(range(90), seed % 4), mark=f"m{seed}") for seed in range(60)],
         *[base.upper(), base.replace(" ", "\t\r\n"), "one", "ONE ", "one\0", "É", "é"],
         *[long_text, edited(long_text, 19_990)],
+        *[thue_morse(letters) for letters in ("ab", "ba", "AB")],
         *[f"{prose(40, 3)} {prose(seed, seed)}" for seed in range(1, 20)],
     ]
     rows = [*ODD_ROWS, *enumerate(texts, 1), (None, base)]
