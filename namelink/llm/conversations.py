@@ -4,8 +4,9 @@ A *turn* is a row with a ``conv_id``, a number ``turn``, a ``role`` and a ``text
 nulls first, and then by role and text. A null role or text counts as empty, all null ids are one conversation, a
 repeated row is a duplicate, texts count whole, other columns are ignored, and an empty table gives no rows.
 
-A long conversation is cut into *segments*. Each finds its cheapest repair between any two states in a task of its
-own, and a search over those results picks the states at the cuts. The repair is that of one search over all turns.
+A conversation with many turns or much text is cut into *segments*. Each finds its cheapest repair between any two
+states on its own, and a search over those results picks the states at the cuts. The repair is that of one search over
+all turns.
 """
 
 import functools
@@ -21,11 +22,12 @@ from namelink.llm import turn_edits
 from namelink.llm.documents import whole_text
 from namelink.llm.lattice import Layer, Step, cheapest_path, shortcuts
 from namelink.llm.turn_edits import EditCosts, EditLattice
-from namelink.operators.ranking import with_position
+from namelink.operators.ranking import with_position, with_running_count
 from namelink.operators.skew import equi_join, lookup
 from namelink.session import materialize
 
 SEGMENT_TURNS = 1_000
+SEGMENT_BYTES = 4 << 20
 FAULTS = ("blank", "duplicate", "truncated")
 
 _LEGAL_NEIGHBOURS = ("su", "ua", "au")
@@ -38,7 +40,10 @@ _SEGMENTS_PER_STEP = 256
 
 
 def repair_conversations(
-    turns: DataFrame, costs: EditCosts = EditCosts(), segment_turns: int = SEGMENT_TURNS
+    turns: DataFrame,
+    costs: EditCosts = EditCosts(),
+    segment_turns: int = SEGMENT_TURNS,
+    segment_bytes: int = SEGMENT_BYTES,
 ) -> DataFrame:
     """One row for each ``segment``, from 0, of the ``n_segments`` of each conversation; mostly there is just one.
 
@@ -49,20 +54,25 @@ def repair_conversations(
     The ``audit`` spells the edits of the lowest ``cost`` by their initials: Keep, Rerole, Delete, which blank and
     duplicate turns require, and Insert. Of equally cheap audits, the first in ASCII order wins. ``repaired`` lists
     the resulting turns; an inserted one has a null number and an empty text.
+
+    A segment holds at most ``segment_turns`` turns, and without its last at most ``segment_bytes`` of roles and texts.
     """
     if segment_turns < 2:
         raise ValueError(f"a segment must hold at least 2 turns, not {segment_turns}")
+    if segment_bytes < 1:
+        raise ValueError(f"a segment must hold at least 1 byte, not {segment_bytes}")
     lattice = EditLattice(costs)
     texts = [whole_text(column).alias(column) for column in ("role", "text")]
     rows = turns.select("conv_id", F.col("turn").cast("long"), *texts)
-    long_ones = materialize(rows.groupBy("conv_id").count().where(F.col("count") > segment_turns))
+    is_long = (F.count("*") > segment_turns) | (F.sum(_bytes()) > segment_bytes)
+    long_ones = materialize(rows.groupBy("conv_id").agg(is_long.alias("is_long")).where("is_long"))
     if long_ones.isEmpty():
         segments = _whole_conversations(rows)
     else:
         rows = rows.withColumn("origin", F.spark_partition_id())
         sized = lookup(rows, long_ones, "conv_id", null_safe=True, salt_by=["origin", "turn"])
-        cut = _cut_conversations(sized.where(F.col("count").isNotNull()), lattice, segment_turns)
-        segments = _whole_conversations(sized.where(F.col("count").isNull())).unionByName(cut)
+        cut = _cut_conversations(sized.where("is_long"), lattice, segment_turns, segment_bytes)
+        segments = _whole_conversations(sized.where("is_long IS NULL")).unionByName(cut)
 
     def search(shape: str, entry: int, exit: int) -> tuple:
         path = cheapest_path(lattice.layers(shape), entry, exit)
@@ -94,7 +104,7 @@ def _whole_conversations(rows: DataFrame) -> DataFrame:
     return _from_start_to_end(marked.groupBy("conv_id").agg(_turns_in_order())).withColumns(alone | none_before)
 
 
-def _cut_conversations(rows: DataFrame, lattice: EditLattice, size: int) -> DataFrame:
+def _cut_conversations(rows: DataFrame, lattice: EditLattice, size: int, segment_bytes: int) -> DataFrame:
     """The segments of long conversations, each with the turn before it and the states in which it begins and ends."""
     numbered = with_position(rows, ["conv_id", "turn", "role", "text", "origin"], "position")
     numbered = numbered.withColumn("wording", F.sha2("text", 256))
@@ -103,12 +113,8 @@ def _cut_conversations(rows: DataFrame, lattice: EditLattice, size: int) -> Data
     starts = materialize(firsts.groupBy("conv_id").agg(F.min("first_copy").alias("start")))
     for table, key in ((firsts, copy), (starts, "conv_id")):
         numbered = lookup(numbered, table, key, null_safe=True, salt_by=["position"])
-    marked = numbered.selectExpr(
-        "*",
-        "position > first_copy AS seen",
-        f"(position - start) DIV {size:d} AS segment",
-        f"(count - 1) DIV {size:d} + 1 AS n_segments",
-    )
+    places = _segment_numbers(numbered.select("start", "position", _bytes()), size, segment_bytes)
+    marked = numbered.withColumn("seen", F.expr("position > first_copy")).join(places, "position")
     segments = materialize(marked.groupBy(*_SEGMENT, "n_segments").agg(_turns_in_order()))
 
     steps = _by_row(lambda shape: shortcuts(lattice.layers(shape)), _STEPS, _shape(), remembered=_REMEMBERED_SHAPES)
@@ -119,6 +125,21 @@ def _cut_conversations(rows: DataFrame, lattice: EditLattice, size: int) -> Data
     return equi_join(with_before, states, _SEGMENT, null_safe=True)
 
 
+def _segment_numbers(turns: DataFrame, size: int, segment_bytes: int) -> DataFrame:
+    """The ``segment`` and ``n_segments`` for each ``position``. Blocks of ``size`` turns are cut again by ``bytes``."""
+    in_block = Window.partitionBy("start", F.expr(f"(position - start) DIV {size:d}")).orderBy("position")
+    parts = turns.withColumn("part", F.floor((F.sum("bytes").over(in_block) - F.col("bytes")) / segment_bytes))
+    opens = F.lag("part", default=-1).over(in_block) != F.col("part")
+    marked = materialize(parts.select("start", "position", opens.alias("opens")))
+    totals = materialize(marked.groupBy("start").agg(F.count_if("opens").alias("n_segments")))
+    counted = with_running_count(lookup(marked, totals, "start"), "start", "position", F.col("opens"), "opened")
+    return materialize(counted.selectExpr("position", "opened - 1 AS segment", "n_segments"))
+
+
+def _bytes() -> Column:
+    return (F.octet_length("role").cast("long") + F.octet_length("text")).alias("bytes")
+
+
 def _states_at_cuts(segments: DataFrame, size: int) -> DataFrame:
     """The ``entry`` and ``exit`` of each segment, from its ``steps``. Too many for one task are segmented in turn."""
 

@@ -69,6 +69,15 @@ def test_segments_change_nothing(spark, monkeypatch):
     assert_repairs(repair_conversations(table(spark, rows), segment_turns=4), rows)
 
 
+def test_few_turns_with_much_text_are_cut_into_segments_too(spark):
+    rows = [*made_up_turns(3, [25, 1, 2, 8]), (7, 0, "user", "Alone. " * 90)]
+    rows += [(8, turn, ROLES[turn % 5], "Längé " * words + "end.") for turn, words in enumerate([1, 90, 90, 2, 3, 50])]
+    segments = materialize(repair_conversations(table(spark, rows), segment_bytes=60))
+    assert_repairs(segments, rows)
+    sizes = segments.where("conv_id = 8").selectExpr("segment", "n_segments", "length(replace(audit, 'I'))")
+    assert_rows(sizes, [(0, 4, 2), (1, 4, 1), (2, 4, 1), (3, 4, 2)])
+
+
 def test_costs_long_texts_far_numbers_and_other_columns(spark):
     long_text = "word " * 200_000 + "."
     rows = [(1, -(2**63), "user", long_text), (1, 2**63 - 1, "user", "More?")]
