@@ -86,6 +86,15 @@ def with_links(tokens: DataFrame, pair: TokenizerPair) -> DataFrame:
     return tokens.withColumn("links", _map_aligned(_Aligned.links, "array<struct<a:int,b:int,group:int>>", pair))
 
 
+def with_groups(tokens: DataFrame, pair: TokenizerPair) -> DataFrame:
+    """Add the ``groups`` in order, each with its ``a_ids`` and ``b_ids`` and its bytes from ``start`` up to ``end``.
+
+    Offsets count the space before the text as byte 0. A text without tokens has no groups.
+    """
+    groups = "array<struct<start:int,end:int,a_ids:array<int>,b_ids:array<int>>>"
+    return tokens.withColumn("groups", _map_aligned(_Aligned.groups, groups, pair))
+
+
 def count_links(tokens: DataFrame, pair: TokenizerPair) -> DataFrame:
     """The ``count`` of links between each ``a_id`` and ``b_id``, which ``is_best`` if that B id has no higher one.
 
@@ -145,7 +154,7 @@ class _Aligned:
     """The alignment of some texts. They are merged as one, since a text's end is an end in both tokenizers."""
 
     def __init__(self, a_ids: pa.Array, b_ids: pa.Array, a_sizes: np.ndarray, b_sizes: np.ndarray):
-        self.id_count = max(len(a_sizes), len(b_sizes))
+        self.id_count, self._a_sizes = max(len(a_sizes), len(b_sizes)), a_sizes
         self._a, self._b = a_ids.flatten().to_numpy(), b_ids.flatten().to_numpy()
         self._a_bounds, self._b_bounds = (bounds_of(ids.value_lengths().to_numpy()) for ids in (a_ids, b_ids))
         self._links = merge_ends(bounds_of(a_sizes.take(self._a))[1:], bounds_of(b_sizes.take(self._b))[1:])
@@ -161,6 +170,14 @@ class _Aligned:
         places = [own - np.repeat(origin[:-1], np.diff(self.link_bounds)) for own, origin in zip(self._links, origins)]
         return pa.ListArray.from_arrays(self.link_bounds, pa.StructArray.from_arrays(places, ["a", "b", "group"]))
 
+    def groups(self) -> pa.Array:
+        (a_cuts, b_cuts), offsets = self._cuts(), bounds_of(self._a_sizes.take(self._a))
+        origins = np.repeat(offsets[self._a_bounds[:-1]], np.diff(self.group_bounds))
+        spans = offsets[a_cuts[:-1]] - origins, offsets[a_cuts[1:]] - origins
+        ids = pa.ListArray.from_arrays(a_cuts, self._a), pa.ListArray.from_arrays(b_cuts, self._b)
+        groups = pa.StructArray.from_arrays([*spans, *ids], ["start", "end", "a_ids", "b_ids"])
+        return pa.ListArray.from_arrays(self.group_bounds, groups)
+
     def total_counts(self) -> pa.Array:
         """The counts of the pairs of all the texts, listed with the last."""
         pairs, counts = tally(self.pairs())
@@ -168,8 +185,7 @@ class _Aligned:
 
     def listed_groups(self, labels: pa.Array) -> pa.Array:
         """Each text's groups, from ``labels`` that spell every id with every separator."""
-        links, (within, between_sides, between_groups, at_end) = self._links, range(len(_SEPARATORS))
-        a_cuts, b_cuts = (np.append(0, side[links.closes] + 1) for side in (links.a, links.b))
+        (a_cuts, b_cuts), (within, between_sides, between_groups, at_end) = self._cuts(), range(len(_SEPARATORS))
         is_a = np.repeat(np.tile([True, False], len(a_cuts) - 1), np.diff([a_cuts, b_cuts]).T.ravel())
         codes = np.empty(len(is_a), np.int32)
         codes[is_a], codes[~is_a] = self._a, self._b
@@ -179,6 +195,10 @@ class _Aligned:
         separators[bounds[bounds > 0] - 1] = at_end
         return pc.binary_join(pa.ListArray.from_arrays(bounds, labels.take(codes * len(_SEPARATORS) + separators)), "")
 
+    def _cuts(self) -> list[np.ndarray]:
+        """The places among the A tokens, and among the B tokens, at which groups begin and the last one ends."""
+        return [np.append(0, side[self._links.closes] + 1) for side in (self._links.a, self._links.b)]
+
 
 class _PairCounts:
     """The counts of the id pairs that every task holds."""

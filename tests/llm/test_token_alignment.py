@@ -19,6 +19,7 @@ from namelink.llm.token_alignment import (
     count_links,
     describe_alignment,
     tokenize_both,
+    with_groups,
     with_ids,
     with_links,
 )
@@ -104,6 +105,20 @@ def test_ids_and_links_equal_those_of_whole_texts(spark, pair, plain_alignment,
         assert (a_ids, b_ids, [tuple(link.values()) for link in links]) == plain_alignment(text)
 
 
+def test_groups_are_the_stretches_that_both_tokenizers_spell(spark, pair, plain_alignment):
+    spellings = pair.a.token_bytes.to_pylist(), pair.b.token_bytes.to_pylist()
+    found = with_groups(tokenize_both(documents(spark, ROWS).coalesce(2), pair), pair)
+    for text, groups in rows_of(found.select("text", "groups")):
+        *ids, links = plain_alignment(text)
+        spaced = f" {text}".encode()
+        stretches = [spaced[group["start"] : group["end"]] for group in groups]
+        assert len(groups) == len({group for *_, group in links})
+        assert all(one["end"] == following["start"] for one, following in itertools.pairwise(groups))
+        for side, own_ids, spelling in zip(("a_ids", "b_ids"), ids, spellings):
+            assert [i for group in groups for i in group[side]] == own_ids
+            assert [b"".join(spelling[i] for i in group[side]) for group in groups] == stretches
+
+
 @pytest.mark.parametrize("shared_pairs", [20, 1_000_000])
 def test_counts_are_the_same_however_many_pairs_tasks_hold(spark, pair, plain_alignment, shared_pairs):
     tokens = materialize(tokenize_both(with_clashing_columns(documents(spark, ROWS).coalesce(2)), pair))
@@ -117,6 +132,7 @@ def test_a_corpus_without_tokens_gives_zeros(spark, pair):
     tokens = tokenize_both(documents(spark, [(1, None), (2, "▁")]), pair)
     described = describe_alignment(tokens, pair, count_links(tokens, pair)).drop("text")
     assert_rows(described, [(doc_id, 0, 0, b"", b"", "", 0, 0, 0, 0) for doc_id in (1, 2)])
+    assert_rows(with_groups(tokens, pair).select("groups"), [([],), ([],)])
 
 
 def test_the_report_equals_a_plain_one(spark, data_root, plain_alignment):
