@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from namelink.llm import queries
 from namelink.llm.paragraphs import Banding, repeated_paragraphs
 from namelink.llm.passages import repeated_passages
 from namelink.llm.substring_dedup import remove_repeats
@@ -76,3 +77,47 @@ def test_texts_lose_their_repeats_and_nothing_else(spark):
     spans = next(removed for doc_id, *_, removed, _ in result if doc_id == 4)
     assert spans == [{"start": len("Intro 🙂\n"), "end": len(changed[0][1]) - len("Outro")}]
     assert {row[0]: row[3:5] for row in result if row[2]} == {4: (80, 0), 5: (0, 50), 6: (0, 50), None: (80, 0)}
+
+
+def plain_cuts(texts):
+    """For each text, the places of its words in paragraphs, and in windows, that an earlier text has too."""
+    paragraphs = []
+    for doc_id, text in enumerate(texts):
+        lines = text.split("\n")
+        for line, end in zip(lines, itertools.accumulate(len(line.split()) for line in lines)):
+            if len(line.split()) >= 50:
+                paragraphs.append((doc_id, range(end - len(line.split()), end), set(shingles(line, 5))))
+    groups = {number: frozenset([number]) for number in range(len(paragraphs))}
+    for (i, (*_, a)), (j, (*_, b)) in itertools.combinations(enumerate(paragraphs), 2):
+        if 5 * len(a & b) >= 4 * len(a | b):
+            groups |= dict.fromkeys(groups[i] | groups[j], groups[i] | groups[j])
+    repeats = [own for number, own in enumerate(paragraphs) if paragraphs[min(groups[number])][0] < own[0]]
+
+    seen = set()
+    for doc_id, text in enumerate(texts):
+        starts = [start for start, window in enumerate(shingles(text, 50)) if window in seen]
+        in_paragraphs = {place for owner, places, _ in repeats if owner == doc_id for place in places}
+        yield in_paragraphs, {place for start in starts for place in range(start, start + 50)}
+        seen.update(shingles(text, 50))
+
+
+def test_the_report_equals_a_plain_one(spark, tmp_path):
+    source, pool = random.Random(9), [prose(words, words) for words in (49, 50, 70, 90, 120, 200)]
+
+    def line():
+        shared, own = source.choice(pool), prose(source.randrange(80), source.random())
+        nearly = edited(shared, source.randrange(90), mark=f"m{source.randrange(99)}x")
+        return source.choice([own, own, shared, nearly, f"{own} {shared}", shared.replace(" ", "\n", 30)])
+
+    texts = ["\n".join(line() for _ in range(source.randrange(5))) for _ in range(80)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    wanted = []
+    for doc_id, (in_paragraphs, in_windows) in enumerate(plain_cuts(texts)):
+        gone = in_paragraphs | in_windows
+        left = [word for place, word in enumerate(texts[doc_id].split()) if place not in gone]
+        wanted.append((doc_id, bool(gone), len(in_paragraphs), len(gone - in_paragraphs), left))
+    assert any(row[2] for row in wanted) and any(row[3] for row in wanted)
+
+    report = queries.deduplicated_texts(spark, str(tmp_path))
+    found = rows_of(report.select("doc_id", "has_repeats", "n_paragraph_words", "n_passage_words", "text"))
+    assert_same([(*counts, text.split()) for *counts, text in found], wanted)
