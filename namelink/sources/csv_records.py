@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType
@@ -90,25 +90,64 @@ def read_records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
 def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     """In order, each ``text`` up to an LF, or null if it is garbled, and whether it ends in a quote in either case."""
     codec = codecs.lookup(encoding).name
+    decoded = F.arrow_udf(lambda values: pa.array(_decode(values, codec), pa.string()), StringType())
+    if not codec.startswith(("utf-16", "utf-32")):
+        text = F.try_validate_utf8("value") if codec.startswith("utf-8") else decoded(F.col("value").cast("binary"))
+        lines = _with_place(spark.read.text(path, lineSep="\n"), text)
+    elif codec.startswith("utf-32") or (lines := _utf16_lines(spark, path, codec)) is None:
+        # The bytes of an LF may lie across other characters here, so each file is one range.
+        files = spark.read.format("binaryFile").load(path)
+        lines = _with_place(files, F.explode_outer(F.split(decoded("content"), "\n")))
+    cases = {"opens": F.ifnull("text", F.lit("")), "stays_open": F.concat_ws("", F.lit('"'), "text")}
+    return lines.withColumns({case: own.contains('"') & ~own.rlike(_WHOLE_CELLS) for case, own in cases.items()})
+
+
+def _utf16_lines(spark: SparkSession, path: str, codec: str) -> DataFrame | None:
+    """The lines of UTF-16 files, cut at the two bytes of an LF; or None if that leaves any of them unreadable.
+
+    Those bytes can also end one character and begin the next, as where Gurmukhi meets Han. The first such cut leaves
+    an odd number of bytes, so if all lines decode, all cuts were true. All files must have one byte order too.
+    """
+
+    def cut_at(separator: str) -> DataFrame:
+        return _with_place(spark.read.text(path, lineSep=separator), F.col("value").cast("binary"))
+
+    order = codec
+    if is_marked := codec == "utf-16":
+        opening = cut_at("\n").where("start = 0").select(F.substring("text", 1, 2)).first()
+        order = _byte_order(opening[0] if opening else b"")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, start), parts in _by_range(batches):
+            for number, part in enumerate(parts):
+                texts = _decode(part["text"], order)
+                if is_marked and start == number == 0:
+                    agrees = texts[0] is not None and _byte_order(part["text"][0].as_py()) == order
+                    texts[0] = texts[0].removeprefix("\ufeff") if agrees else None
+                yield part.drop_columns("text").append_column("text", pa.array(texts, pa.string()))
 
+    pieces = cut_at("\n".encode(order).decode())
+    lines = pieces.mapInArrow(decode, pieces.withColumn("text", F.col("text").cast("string")).schema.toNullable())
+    return lines if lines.where("text IS NULL").count() == 0 else None
+
+
+def _byte_order(opening: bytes) -> str:
+    return "utf-16-be" if opening.startswith(codecs.BOM_UTF16_BE) else "utf-16-le"
+
+
+def _decode(values: pa.Array, codec: str) -> list[str | None]:
     def decode(content: bytes) -> str | None:
         try:
             return content.decode(codec)
         except UnicodeError:
             return None
 
-    decoded = F.arrow_udf(lambda values: pa.array(map(decode, values.to_pylist()), pa.string()), StringType())
-    if codec.startswith(("utf-16", "utf-32")):
-        # The byte of an LF also occurs within other characters here, so such a file is one range.
-        rows = spark.read.format("binaryFile").load(path)
-        text = F.explode_outer(F.split(decoded("content"), "\n"))
-    else:
-        rows = spark.read.text(path, lineSep="\n")
-        text = F.try_validate_utf8("value") if codec.startswith("utf-8") else decoded(F.col("value").cast("binary"))
+    return list(map(decode, values.to_pylist()))
+
+
+def _with_place(rows: DataFrame, text: Column) -> DataFrame:
     place = "_metadata.file_path", "_metadata.file_block_start"
-    lines = rows.select(*place, F.xxhash64(*place), "_metadata.file_size", text).toDF(*_PLACE, "range", "size", "text")
-    cases = {"opens": F.ifnull("text", F.lit("")), "stays_open": F.concat_ws("", F.lit('"'), "text")}
-    return lines.withColumns({case: own.contains('"') & ~own.rlike(_WHOLE_CELLS) for case, own in cases.items()})
+    return rows.select(*place, F.xxhash64(*place), "_metadata.file_size", text).toDF(*_PLACE, "range", "size", "text")
 
 
 def _scan_ranges(lines: DataFrame) -> dict[tuple[str, int], _State]:

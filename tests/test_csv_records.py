@@ -5,6 +5,7 @@ import random
 import pytest
 
 from namelink.sources.csv_files import csv_rows, read_cells, read_csv
+from namelink.sources.csv_records import _read_lines
 from tests.support import assert_rows, rows_of
 
 
@@ -39,7 +40,37 @@ def test_many_tasks_give_the_rows_of_one_sequential_reading(spark, tmp_path, see
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-@pytest.mark.parametrize("encoding", ["windows-1252", "utf-16"])
+@pytest.mark.usefixtures("small_ranges")
+@pytest.mark.parametrize(
+    ("written", "read"), [("utf-16-le", "utf-16"), ("utf-16-be", "utf-16"), ("utf-16-be", "utf-16-be")]
+)
+def test_many_tasks_read_utf16_wherever_their_ranges_begin(spark, tmp_path, written, read):
+    # These characters hold one byte of an LF each, and a byte order mark is text anywhere but at the start.
+    text = "\ufeff" * (read == "utf-16") + tangled_csv(3, 300) + "\n上一\n\ufeff一,上" * 500
+    (path := tmp_path / "wide text.csv").write_bytes(content := text.encode(written))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1_999)
+    assert _read_lines(spark, str(path), read).select("start").distinct().count() > 8
+    assert rows_in_order(spark, path, read) == list(csv_rows(content, read))
+
+
+@pytest.mark.parametrize(
+    ("cell", "orders"), [("一ਅ一", ["utf-16-le"]), ("一ਅ一", ["utf-16-be"]), ("я", ["utf-16-le", "utf-16-be"])]
+)
+def test_utf16_that_cannot_be_cut_is_still_read(spark, tmp_path, cell, orders):
+    for order in orders:
+        (tmp_path / f"{order}.csv").write_bytes(f"\ufeffимя\n{cell}".encode(order))
+    assert rows_in_order(spark, tmp_path, "utf-16") == [["имя"], *[[cell]] * len(orders)]
+
+
+def test_empty_and_cut_off_utf16(spark, tmp_path):
+    (tmp_path / "empty.csv").write_bytes(b"")
+    assert rows_in_order(spark, tmp_path, "utf-16") == [[]]
+    (tmp_path / "half.csv").write_bytes("a\nb".encode("utf-16")[:-1])
+    with pytest.raises(ValueError, match="half.csv, line 1: the text is not utf-16"):
+        read_cells(spark, tmp_path, "utf-16")
+
+
+@pytest.mark.parametrize("encoding", ["windows-1252", "utf-16", "utf-32"])
 def test_other_encodings(spark, tmp_path, encoding):
     (path := tmp_path / "file.csv").write_bytes('a,b\r\n"é\n€",\nx,y\r\n'.encode(encoding))
     assert rows_in_order(spark, path, encoding) == [["a", "b"], ["é\n€", None], ["x", "y"]]
