@@ -1,20 +1,20 @@
 """How far matching has got: cursors, batches and closing counts."""
 
-import functools
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from namelink.defaults import BATCH_SIZE
-from namelink.operators.ranking import with_position
+from namelink.operators.ranking import with_position, with_running_count
 from namelink.operators.records import ensure_input_columns
 from namelink.operators.results import flag_matched
+from namelink.operators.skew import lookup
+from namelink.session import materialize, materialize_result
 
 _QUANTILE_ACCURACY = 10_000
-# Checkpoints are counted this many at a time, which bounds the size of the plan.
-_CHECKPOINTS_PER_PASS = 100
+# At most this many checkpoints become conditions of a plan, which bounds its size and what the driver holds.
+_FEW_CHECKPOINTS = 100
 
 
 def current_checkpoint(status: DataFrame) -> Row:
@@ -68,11 +68,17 @@ def summarize(records: DataFrame, results: DataFrame) -> DataFrame:
 def checkpoint_progress(records: DataFrame, status: DataFrame) -> DataFrame:
     """For each checkpoint, how many records it covers and how many of those arrived after it was saved.
 
-    The checkpoints become conditions of one aggregation, so the records are neither joined nor shuffled.
+    A few checkpoints become conditions of one aggregation, so the records are neither joined nor shuffled.
+    A longer log is sorted together with the records, at a cost that grows with the logarithm of its length.
     """
-    checkpoints = status.select("id", "last_processed_id", F.unix_micros("saved_at")).toLocalIterator()
-    pages = list(itertools.batched(checkpoints, _CHECKPOINTS_PER_PASS)) or [()]
-    counts = functools.reduce(DataFrame.union, [_count_covered(ensure_input_columns(records), page) for page in pages])
+    records = ensure_input_columns(records)
+    checkpoints = status.dropna(subset="id").selectExpr(
+        "bigint(id) AS checkpoint_id", "bigint(last_processed_id) AS last_processed_id", "unix_micros(saved_at) AS time"
+    )
+    if len(few := checkpoints.take(_FEW_CHECKPOINTS + 1)) <= _FEW_CHECKPOINTS:
+        counts = _count_covered(records, few)
+    else:
+        counts = materialize_result(records.sparkSession, lambda: _count_by_sorting(records, checkpoints))
     return counts.select(
         "checkpoint_id",
         "last_processed_id",
@@ -102,3 +108,32 @@ def _count_covered(records: DataFrame, checkpoints: Sequence[Row]) -> DataFrame:
         F.array(*entries).alias("entries"),
     )
     return totals.select("*", F.inline("entries")).drop("entries").where(F.col("checkpoint_id").isNotNull())
+
+
+def _count_by_sorting(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """:func:`_count_covered` for a table of checkpoints, as a dominance count (Bentley, CACM 1980).
+
+    Give each row as its ``rank`` the number of checkpoints up to it in id order. A checkpoint then covers the records
+    of lower rank. Each such pair meets in exactly one ``node``: that of the highest bit in which their ranks differ.
+    Within a node, a running count from the latest time backwards gives the late records, and no pair is formed.
+    """
+    total, awaiting = records.agg(F.count("*"), F.count_if(F.col("normalized_name").isNull())).first()
+    checkpoints = materialize(checkpoints.withColumn("entry", F.monotonically_increasing_id()))
+    arrivals = records.dropna(subset="i").selectExpr("i", "unix_micros(loaded_at) AS time", "NULL AS entry")
+    rows, is_record = arrivals.union(checkpoints.select("last_processed_id", "time", "entry")), F.isnull("entry")
+
+    by_id = rows.withColumns({"node": F.lit(0), "order": F.struct("i", "entry")})
+    ranked = with_running_count(by_id, "node", "order", ~is_record, "rank")
+    bits = ranked.withColumn("bit", F.explode(F.lit(list(range(checkpoints.count().bit_length())))))
+    bits = bits.where(F.expr("getbit(rank, bit) = 0") == is_record)
+    # A record that arrives as a checkpoint is saved is not late. The id lets many tasks share the rows of one time.
+    latest_first = F.struct(-F.col("time"), is_record, "i")
+    by_time = bits.withColumns({"node": F.expr("shiftleft(shiftright(rank, bit) | 1, bit)"), "order": latest_first})
+    counted = with_running_count(by_time, "node", "order", is_record & F.isnotnull("time"), "late")
+
+    # All records of a node fall into one row, which has no entry.
+    nodes = materialize(counted.groupBy("node", "entry").agg(F.count("*").alias("size"), F.max("late").alias("late")))
+    met = lookup(nodes.where(~is_record).drop("size"), nodes.where(is_record).select("node", "size"), "node")
+    sums = F.ifnull(F.sum("size"), F.lit(0)).alias("processed_records"), F.sum("late").alias("late_records")
+    totals = {"total_records": F.lit(total).cast("bigint"), "awaiting_normalization": F.lit(awaiting).cast("bigint")}
+    return checkpoints.join(met.groupBy("entry").agg(*sums), "entry").withColumns(totals)
