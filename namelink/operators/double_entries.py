@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink.defaults import DOUBLE_ENTRY_SPAN, THRESHOLD
+from namelink.functions.scores import self_score
 from namelink.functions.values import parse_amount
 from namelink.operators.ranking import with_running_count
 from namelink.operators.records import named_records
-from namelink.operators.similarity import both_directions, keep_similar, similar_pairs
+from namelink.operators.similarity import both_directions, similar_pairs
 from namelink.operators.skew import fan_out, lookup
 from namelink.session import materialize, materialize_result
 
@@ -91,7 +92,7 @@ def _charges_alike(charges: DataFrame, threshold: float) -> DataFrame:
     As a rule, the others include the charge itself.
     """
     sides = [F.col(column).alias(f"{column}_{side}") for column in ("name", "charge", "is_crowded") for side in "ab"]
-    twice = keep_similar(charges.select("amount", *sides), threshold)
+    twice = charges.select("amount", *sides, self_score("name").alias("score")).where(F.col("score") >= threshold)
     pairs = both_directions(similar_pairs(charges, threshold, ["amount"])).unionByName(twice)
     of_other = "charge_b AS other", "name_b AS original_name", "is_crowded_b AS is_crowded"
     return pairs.selectExpr("charge_a AS charge", *of_other, "score")
