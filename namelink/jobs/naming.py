@@ -7,13 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namelink.defaults import ANSWERS_PER_WAVE
+from namelink.defaults import ANSWERS_PER_WAVE, PLAIN_EXPORT_ROWS
 from namelink.jobs.matching import MatchJob
 from namelink.jobs.progress_log import ProgressLog
 from namelink.operators.naming import (
     NAME_PAIR,
     PAIR_DETAILS,
     NamingModel,
+    attach_rule_suggestions,
     attach_suggestions,
     distinct_pairs,
     suggest_by_model,
@@ -138,9 +139,12 @@ def name_new_pairs(
     return store.read(SUGGESTIONS)
 
 
-def match_and_name(job: MatchJob, records: DataFrame, model: NamingModel | None = None) -> DataFrame:
+def match_and_name(
+    job: MatchJob, records: DataFrame, model: NamingModel | None = None, plain_rows: int = PLAIN_EXPORT_ROWS
+) -> DataFrame:
     """Match the records, and export every match with a suggested name as the CSV ``named_<results table>``.
 
+    An export of more than ``plain_rows`` is compressed with gzip, and ``read_export`` reads either kind.
     Returns the first match of each distinct pair of names, with its ``row_count`` and suggestion.
     """
     job.match(records)
@@ -148,7 +152,10 @@ def match_and_name(job: MatchJob, records: DataFrame, model: NamingModel | None
     pairs = materialize(distinct_pairs(matches, PAIR_KEY))
     if model is None:
         suggestions = materialize(suggest_by_rule(pairs, matches))
+        named = attach_rule_suggestions(matches, suggestions)
     else:
         suggestions = name_new_pairs(job.store, matches, PAIR_KEY, model)
-    job.store.export_csv(f"named_{job.results_table}", attach_suggestions(matches, suggestions))
+        named = attach_suggestions(matches, suggestions)
+    is_large = (pairs.agg(F.sum("row_count")).first()[0] or 0) > plain_rows
+    job.store.export_csv(f"named_{job.results_table}", named, "gzip" if is_large else None)
     return attach_suggestions(pairs, suggestions)

@@ -122,6 +122,13 @@ def attach_suggestions(rows: DataFrame, suggestions: DataFrame) -> DataFrame:
     return lookup(rows.drop("suggested_new_name"), answers, NAME_PAIR, null_safe=True)
 
 
+def attach_rule_suggestions(rows: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """:func:`attach_suggestions` for those of the rule. Equal names leave it no choice, so their rows need no join."""
+    is_equal, own = F.col("source_string").eqNullSafe(F.col("matched_string")), F.col("source_string")
+    settled = rows.where(is_equal).withColumn("suggested_new_name", F.when(has_words(own), own))
+    return attach_suggestions(rows.where(~is_equal), suggestions).unionByName(settled)
+
+
 def with_preferences(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``source_preference`` and ``matched_preference``, sort keys of which the lower is the better name.
 
