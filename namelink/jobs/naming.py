@@ -1,13 +1,14 @@
 """Naming the pairs of a CSV export or of a match run."""
 
 import math
+import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namelink.defaults import ANSWERS_PER_WAVE, PLAIN_EXPORT_ROWS
+from namelink.defaults import ANSWERS_PER_WAVE, PLAIN_EXPORT_ROWS, SHORT_WAVE
 from namelink.jobs.matching import MatchJob
 from namelink.jobs.progress_log import ProgressLog
 from namelink.operators.naming import (
@@ -106,7 +107,8 @@ def name_new_pairs(
 
     Without a ``model``, a rule picks one of the two names. Pairs are taken in the order of their first rows, and after
     each wave its answers are stored and the progress is logged. A wave has ``answers_per_wave``, or as many as
-    would answer all pairs in so many ``waves``; by default a few thousand for a model, and all for the rule.
+    would answer all pairs in so many ``waves``; by default all for the rule. A model then starts with a few thousand,
+    and gets more only while a wave takes it less than ``SHORT_WAVE``.
     """
     if min(size for size in (answers_per_wave, waves, 1) if size is not None) < 1:
         raise ValueError("there must be at least one wave, of at least one answer")
@@ -124,14 +126,19 @@ def name_new_pairs(
         queue = with_position(store.absent_from(SUGGESTIONS, pairs, NAME_PAIR), order_by, "_place")
         queue = materialize(queue if model else with_rule_suggestion(queue, rows).orderBy("_place"))
         usual = ANSWERS_PER_WAVE if model and not waves else math.ceil(progress.total_pairs / (waves or 1))
-        size = answers_per_wave or max(usual, 1)
-        for first in range(0, progress.total_pairs - progress.answered_pairs, size):
+        size = least = answers_per_wave or max(usual, 1)
+        first, unanswered = 0, progress.total_pairs - progress.answered_pairs
+        while first < unanswered:
+            began = time.monotonic()
             with temporary_tables(store.spark):
                 wave = queue.where(F.col("_place").between(first, first + size - 1))
                 if model:
                     wave = equi_join(wave, suggest_by_model(wave, model), NAME_PAIR, null_safe=True)
                 store.append(SUGGESTIONS, wave.select(*NAME_PAIR, _SUGGESTED, F.lit(run_no).alias("run_no")))
                 progress = progress.after(wave)
+            first += size
+            if answers_per_wave is waves is None:
+                size = 2 * size if time.monotonic() - began < SHORT_WAVE.total_seconds() else max(size // 2, least)
             counts = progress.answered_pairs, progress.total_pairs, progress.answered_rows, progress.total_rows
             log.report(progress.percent_done, "%d of %d pairs answered, for %d of %d rows", *counts)
             if on_progress:
