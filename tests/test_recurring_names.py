@@ -2,7 +2,7 @@
 
 import pytest
 
-from namelink.jobs.staging import match_deliveries
+from namelink.jobs.staging import match_deliveries, match_pooled_deliveries
 from namelink.operators import matching
 from tests.support import assert_rows, deliveries_of
 
@@ -24,6 +24,14 @@ def test_small_files_with_the_same_names_are_each_compared_whole(spark, store, j
     assert joins == [["file_id", "table_name"]]
 
 
+def test_small_pools_with_the_same_names_are_each_compared_whole(spark, store, joins):
+    deliveries = deliveries_of(spark, [(f"{number}.csv", SUPPLIERS) for number in range(4)])
+    of_four_customers = deliveries.withColumn("customer", deliveries.path.substr(1, 1))
+    pairs = match_pooled_deliveries(store, of_four_customers).select("customer", "source_i", "matched_i")
+    assert_rows(pairs, [(str(number), "1", "2") for number in range(4)])
+    assert joins == [["customer"]]
+
+
 @pytest.mark.parametrize(("blocks", "tile_size"), [(40, 10_000), (4, 2)])
 def test_names_of_very_many_or_large_blocks_are_still_linked_once(spark, monkeypatch, joins, blocks, tile_size):
     monkeypatch.setattr(matching, "MAX_TILE_SIZE", tile_size)
